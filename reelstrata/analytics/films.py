@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelstrata.functions.text import list_items
 from reelstrata.operators.joins import with_values
 from reelstrata.operators.ranking import highest, lowest, top_per_key
+from reelstrata.plans.normalise import LIST_COLUMNS
 
 # The filters offered on gold, and the column that tells whether a row of the cube is broken down by each.
 _FACETS = {"releaseYear": "byYear", "ageCertification": "byCertification", "scoreBand": "byScore"}
@@ -29,17 +30,17 @@ def facet_cube(movies: DataFrame) -> DataFrame:
     return cube.select(*_FACETS.values(), *_FACETS, "Movies", "avgScore")
 
 
-def yearly_shares(movies: DataFrame, list_column: str, item: str) -> DataFrame:
-    """Per release year and `item` of a list column: its films, their share of the year's, their score and votes."""
+def yearly_shares(movies: DataFrame, kind: str) -> DataFrame:
+    """Per release year and 'genre' or 'country': its films, their share of the year's, their score and votes."""
     # Every film is also filed under a null item, whose count is the year's total.
-    filed = F.array_append(F.coalesce(F.array_distinct(list_items(list_column)), F.array()), F.lit(None))
+    filed = F.array_append(F.coalesce(F.array_distinct(list_items(LIST_COLUMNS[kind])), F.array()), F.lit(None))
     summary = (
-        movies.withColumn(item, F.explode(filed))
-        .groupBy(item, "releaseYear")
+        movies.withColumn(kind, F.explode(filed))
+        .groupBy(kind, "releaseYear")
         .agg(F.count("*").alias("Movies"), F.avg("imdbScore").alias("avgScore"), F.sum("imdbVotes").alias("totalVotes"))
     )
     shares = summary.withColumn("share", F.col("Movies") / F.max("Movies").over(Window.partitionBy("releaseYear")))
-    return with_values(shares, item).select(item, "releaseYear", "Movies", "share", "avgScore", "totalVotes")
+    return with_values(shares, kind).select(kind, "releaseYear", "Movies", "share", "avgScore", "totalVotes")
 
 
 def best_per_year(movies: DataFrame, count: int = 10) -> DataFrame:

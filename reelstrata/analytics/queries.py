@@ -14,7 +14,7 @@ def gold_facet_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each genre's number of films, share and score develop over the release years."""
-    return films.yearly_shares(Snapshot(spark, data_dir).winners(), "genres", "genre")
+    return films.yearly_shares(Snapshot(spark, data_dir).winners(), "genre")
 
 
 def top_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

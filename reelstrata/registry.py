@@ -1,12 +1,26 @@
-"""All queries by name, for the command line."""
+"""What the command line can run, by name."""
 
 import importlib
 import inspect
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstrata.analytics import estimates, films, people, ratings
+from reelstrata.matching import by_id, by_title, identity
+from reelstrata.models import labels, scores, segments, similar
+from reelstrata.plans import gold, history
+from reelstrata.plans.bronze import bronze_table
+from reelstrata.plans.reports import REPORTS, report
+from reelstrata.plans.silver import clean_credits, clean_ratings
+from reelstrata.quality import audit, catalog, merged
+from reelstrata.sources.datasets import ADVANCED, CREDITS, MERGED, MOVIES, TITLES
+from reelstrata.storage.lakehouse import Lakehouse
+from reelstrata.streaming import jobs
+
 Query = Callable[[SparkSession, str], DataFrame]
+LakeReport = Callable[[Lakehouse], DataFrame]
 
 _PACKAGES = ("plans", "quality", "matching", "analytics", "models", "streaming")
 
@@ -20,3 +34,73 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+_INPUTS: dict[str, LakeReport] = {
+    "titles": lambda lake: lake.titles.read(),
+    "credits": lambda lake: lake.credits.read(),
+    "ratings": lambda lake: lake.ratings.read(),
+    "movies": lambda lake: lake.movies.read(),
+    "winners": lambda lake: gold.winning_rows(lake.titles.read(), lake.ratings.read()),
+    "ratings of all years": lambda lake: clean_ratings(bronze_table(lake, MERGED).read(), years=None),
+    "credits with repeats": lambda lake: clean_credits(bronze_table(lake, CREDITS).read()),
+    "bronze titles": lambda lake: bronze_table(lake, TITLES).read(),
+    "bronze merged": lambda lake: bronze_table(lake, MERGED).read(),
+    "bronze movies": lambda lake: bronze_table(lake, MOVIES).read(),
+    "bronze advanced": lambda lake: bronze_table(lake, ADVANCED).read(),
+}
+
+
+def _on(analysis: Callable[..., DataFrame], *inputs: str) -> LakeReport:
+    readers = [_INPUTS[name] for name in inputs]
+    return lambda lake: analysis(*(read(lake) for read in readers))
+
+
+# Everything that can be answered from a lakehouse's stored tables, under the name of the matching query.
+LAKE_REPORTS: dict[str, LakeReport] = {
+    "gold_movies": _INPUTS["movies"],
+    **{name: partial(report, name=name) for name in REPORTS},
+    "film_director": _on(gold.counted_directors, "credits"),
+    "title_history": history.title_versions,
+    "conflicting_title_ids": _on(catalog.conflicting_ids, "titles"),
+    "credit_integrity_check": _on(catalog.credit_problems, "titles", "credits"),
+    "merged_rebuild": _on(merged.rebuild_merged, "bronze movies", "bronze advanced"),
+    "merged_reconciliation": _on(merged.reconcile_merged, "bronze merged", "bronze movies", "bronze advanced"),
+    "rating_source_by_year": _on(audit.score_sources_by_year, "winners"),
+    "gold_dropped_ids": _on(audit.dropped_ids, "titles", "winners"),
+    "unmatched_movies": _on(by_id.unrated_movies, "titles", "ratings of all years"),
+    "ratings_outside_catalog": _on(by_id.uncatalogued_films, "titles", "ratings"),
+    "score_disagreement": _on(by_id.score_gaps, "titles", "ratings"),
+    "id_vs_title_match": _on(by_title.match_outcomes, "titles", "ratings"),
+    "title_year_id_recovery": _on(by_title.recovered_ids, "titles", "ratings"),
+    "fuzzy_title_match": _on(by_title.proposed_ids, "titles", "ratings"),
+    "film_identity_clusters": _on(identity.identity_clusters, "titles"),
+    "gold_facet_cube": _on(films.facet_cube, "movies"),
+    "genre_year_summary": _on(partial(films.yearly_shares, kind="genre"), "movies"),
+    "top_movies_per_year": _on(films.best_per_year, "movies"),
+    "director_careers": _on(films.careers, "movies"),
+    "rating_drift": _on(ratings.yearly_drift, "ratings"),
+    "box_office_by_year": _on(ratings.box_office, "ratings"),
+    "codirector_credit_gap": _on(people.lost_director_credits, "titles", "credits"),
+    "director_actor_pairs": _on(people.regular_actors, "titles", "credits"),
+    "frequent_costars": _on(people.costars, "credits"),
+    "person_influence_rank": _on(people.influence, "credits"),
+    "collaboration_distance": _on(people.distances_from_busiest_director, "credits"),
+    "approx_people_per_year": _on(estimates.people_per_year, "titles", "credits"),
+    "approx_vote_quantiles": _on(estimates.vote_quantiles, "bronze merged"),
+    "approx_frequent_directors": _on(estimates.frequent_directors, "credits with repeats"),
+    "score_imputation": _on(scores.impute_scores, "bronze titles"),
+    "age_certification_prediction": _on(labels.predict_certifications, "titles"),
+    "genre_from_description": _on(labels.predict_genres, "titles"),
+    "movie_segments": _on(segments.segment_movies, "titles"),
+    "similar_movies": _on(similar.similar_films, "winners", "credits"),
+}
+
+# The streaming jobs that follow a folder of Parquet files, each with the export whose schema those files have.
+STREAMS = {
+    "ratings": ("ratings_merged", jobs.follow_ratings),
+    "directors": ("catalog_credits", jobs.follow_directors),
+    "daily-changes": ("title_changes", jobs.follow_daily_changes),
+    "movies-per-year": ("title_changes", jobs.follow_movies_per_year),
+    "enriched-changes": ("title_changes", jobs.follow_enriched_changes),
+}

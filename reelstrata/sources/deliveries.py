@@ -11,7 +11,7 @@ DELIVERIES = 3
 
 
 def delivery_folders(export: DataFrame, arrival: str | None = None, count: int = DELIVERIES) -> list[str]:
-    """Write all rows, in one pass, to at most `count` Parquet folders of about equal size.
+    """Write all rows, in one pass, to `count` Parquet folders of about equal size.
 
     With an `arrival` timestamp column the folders follow it in order; without, rows are dealt out in turn.
     """
@@ -19,8 +19,10 @@ def delivery_folders(export: DataFrame, arrival: str | None = None, count: int =
     number = _by_arrival(export, arrival, count) if arrival else F.pmod("_metadata.row_index", F.lit(count))
     staging = scratch_folder(spark, "deliveries")
     export.withColumn("delivery", number).write.partitionBy("delivery").parquet(staging)
-    folders = (f"{staging}/delivery={index}" for index in range(count))
-    return [folder for folder in folders if files.exists(spark, folder)]
+    folders = [f"{staging}/delivery={index}" for index in range(count)]
+    for folder in folders:
+        files.make_folder(spark, folder)
+    return folders
 
 
 def deliveries(export: DataFrame, arrival: str | None = None, count: int = DELIVERIES) -> list[DataFrame]:

@@ -36,8 +36,9 @@ class Table:
         return self._manifest()["runId"] if self.exists() else None
 
     def read(self) -> DataFrame:
-        """The stored rows."""
+        """The stored rows, those that a stream or another process has added included."""
         self._register()
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def partition_values(self) -> list[str]:
@@ -64,14 +65,7 @@ class Table:
             raise ValueError(f"{self.name} has no partitions")
         self.create_if_absent(rows.schema)
         self._writer(rows, "dynamic").save(self.location)
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Make the catalog see files that were added to the table's folder."""
-        if self.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
-        else:
-            self.spark.catalog.refreshTable(self.name)
+        self.spark.catalog.recoverPartitions(self.name)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
@@ -89,7 +83,7 @@ class Table:
             args={"path": self.location},
         )
         if self.partition_by:
-            self.refresh()
+            self.spark.catalog.recoverPartitions(self.name)
 
     @property
     def _manifest_path(self) -> str:

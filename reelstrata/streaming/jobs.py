@@ -7,6 +7,7 @@ fact, never as a list per key, so a busy title or day spreads over all partition
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from reelstrata.operators.joins import having_key, lacking_key, with_values
 from reelstrata.operators.ranking import first_per_key
@@ -24,6 +25,10 @@ from reelstrata.streaming.inbox import file_stream
 from reelstrata.streaming.sinks import append_stream, for_each_batch, upsert_stream
 
 LATE_AFTER = "24 hours"
+_ENRICHED_CHANGE = (
+    "changeId bigint, id string, title string, movieLink string, imdbScore double, imdbVotes int, director string, "
+    "batch int"
+)
 
 
 def landed_table(lake: Lakehouse, dataset: Dataset) -> Table:
@@ -141,16 +146,13 @@ def enriched_changes_table(lake: Lakehouse) -> Table:
 def follow_enriched_changes(lake: Lakehouse, raw_changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Give each new or changed movie its preferred rating and its director from the stored silver tables."""
     table = enriched_changes_table(lake)
+    schema = StructType.fromDDL(_ENRICHED_CHANGE)
+    table.create_if_absent(schema)
 
     def enrich(changes: DataFrame, batch: int) -> None:
-        if table.exists():
-            changes = lacking_key(changes, table.read().where(F.col("batch") < batch), ["changeId"])
-        fresh = materialize(changes)
+        fresh = materialize(lacking_key(changes, table.read().where(F.col("batch") < batch), ["changeId"]))
         ratings, credits = ratings_and_credits_of(lake, fresh)
         best = first_per_key(gold.contending_pairings(fresh, ratings), ["changeId"], gold.pairing_order())
-        enriched = gold.with_director(best, credits).withColumn("batch", F.lit(batch))
-        table.replace_partitions(
-            enriched.select("changeId", "id", "title", "movieLink", "imdbScore", "imdbVotes", "director", "batch")
-        )
+        table.replace_partitions(gold.with_director(best, credits).withColumn("batch", F.lit(batch)).to(schema))
 
     return for_each_batch(gold.movies_among(clean_changes(raw_changes)).where(~F.col("deleted")), table, enrich, every)

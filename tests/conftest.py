@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from reelstrata.session import build_session
 from reelstrata.storage.lakehouse import Lakehouse
+from tests.awkward import write_awkward_exports
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,11 @@ def exports(test_data: Path) -> str:
     return str(test_data / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_exports(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def lake(spark: SparkSession) -> Lakehouse:
     return Lakehouse.scratch(spark)
