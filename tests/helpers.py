@@ -74,7 +74,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
     def ordered(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
         rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
-        return sorted(rows, key=lambda row: [f"{x:.6g}" if isinstance(x, float) else repr(x) for x in row])
+        return sorted(rows, key=lambda row: [f"{x + 0.0:.6g}" if isinstance(x, float) else repr(x) for x in row])
 
     def same(a: object, b: object) -> bool:
         return math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
