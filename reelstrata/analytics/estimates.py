@@ -23,11 +23,14 @@ _VOTE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def people_per_year(titles: DataFrame, credits: DataFrame) -> DataFrame:
     """About how many different people worked on each release year's movies, and on all movies up to that year."""
-    years = with_values(movies_among(titles), "releaseYear").select("id", "releaseYear").distinct()
+    dated = with_values(movies_among(titles), "releaseYear").select("id", "releaseYear").distinct()
+    # An id with conflicting years is sketched once for that set of years, so its credits are not multiplied.
+    years = dated.groupBy("id").agg(F.sort_array(F.collect_list("releaseYear")).alias("years"))
     work = lookup(with_values(credits, "personId", "id").select("id", "personId"), years, ["id"], "inner")
-    parts = _in_merge_groups(work).groupBy("releaseYear", "mergeGroup")
+    parts = _in_merge_groups(work).groupBy("years", "mergeGroup")
     yearly = (
         parts.agg(F.hll_sketch_agg("personId", _HLL_BITS).alias("sketch"))
+        .select(F.explode("years").alias("releaseYear"), "sketch")
         .groupBy("releaseYear")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
@@ -42,7 +45,7 @@ def people_per_year(titles: DataFrame, credits: DataFrame) -> DataFrame:
 
 def vote_quantiles(bronze_ratings: DataFrame, years: Years = RATING_YEARS) -> DataFrame:
     """The spread of vote counts per file year. They are read as 64-bit numbers, to show those that silver loses."""
-    votes = bronze_ratings.where(years.cover()).select("fileYear", scaled_count(F.trim("votes"), "bigint").alias("votes"))
+    votes = bronze_ratings.where(years.cover()).withColumn("votes", scaled_count(F.trim("votes"), "bigint"))
     parts = (
         _in_merge_groups(votes)
         .where(F.isnotnull("votes"))
@@ -64,12 +67,10 @@ def frequent_directors(credits: DataFrame, share: float = 0.0015) -> DataFrame:
     """The names on about `share` or more of all director credits, repeats included, with their estimated counts."""
     names = with_values(credits.where(equals_any_case("role", "director")), "name").select("name")
     tracked = F.lit(_TRACKED_NAMES)
-    parts = (
-        _in_merge_groups(names)
-        .groupBy("mergeGroup")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("name"), tracked).alias("sketch"), F.count("*").alias("n"))
-    )
-    whole = parts.agg(
+    sketch = F.call_function("approx_top_k_accumulate", F.col("name"), tracked)
+    parts = _in_merge_groups(names).groupBy("mergeGroup").agg(sketch.alias("sketch"), F.count("*").alias("n"))
+    # Grouping by a constant gives no row for no input, where combining no sketches at all would fail.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("total")
     )
     tracked_names = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked))

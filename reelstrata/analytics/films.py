@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstrata.functions.text import list_items
-from reelstrata.operators.joins import with_values
+from reelstrata.operators.joins import lookup, with_values
 from reelstrata.operators.ranking import highest, lowest, top_per_key
 from reelstrata.plans.normalise import LIST_COLUMNS
+from reelstrata.storage.scratch import materialize
 
 # The filters offered on gold, and the column that tells whether a row of the cube is broken down by each.
 _FACETS = {"releaseYear": "byYear", "ageCertification": "byCertification", "scoreBand": "byScore"}
@@ -50,6 +51,22 @@ def best_per_year(movies: DataFrame, count: int = 10) -> DataFrame:
     return best.select("releaseYear", "place", "title", "director", "imdbScore", "imdbVotes")
 
 
+def best_by_weighted_score(movies: DataFrame, count: int = 10, prior_votes: int = 5000) -> DataFrame:
+    """Each year's best films once a high score from a handful of votes no longer wins.
+
+    Every film is given `prior_votes` further votes at the mean score of its year's voted films.
+    """
+    scored = with_values(movies, "releaseYear").where(F.col("imdbScore").between(1, 10) & (F.col("imdbVotes") > 0))
+    voted = materialize(scored.select("releaseYear", "title", "imdbScore", "imdbVotes"))
+    means = voted.groupBy("releaseYear").agg(F.avg("imdbScore").alias("mean"))
+    votes = F.col("imdbVotes").cast("double")
+    # The mean's last digits vary with the order of summation and must not decide a place.
+    weighted = F.round((votes * F.col("imdbScore") + prior_votes * F.col("mean")) / (votes + prior_votes), 6)
+    rated = lookup(voted, materialize(means), ["releaseYear"]).withColumn("weightedScore", weighted)
+    best = top_per_key(rated, ["releaseYear"], highest("weightedScore") + lowest("title"), count)
+    return best.select("releaseYear", "place", "title", "imdbScore", "imdbVotes", "weightedScore")
+
+
 def careers(movies: DataFrame) -> DataFrame:
     """Per director name: number of films, first and last year, mean score and best film."""
     score, votes = F.col("imdbScore"), F.col("imdbVotes").cast("bigint")

@@ -26,6 +26,20 @@ def lost_director_credits(titles: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
+def busiest_directors(winners: DataFrame, credits: DataFrame, count: int = 10) -> DataFrame:
+    """The people with the most gold films, under the name that most of those films carry.
+
+    Counting by name, as the standing report does, splits a person between spellings and adds up namesakes.
+    """
+    directed = lookup(winners.select("id"), with_values(chosen_directors(credits), "personId"), ["id"], "inner")
+    spellings = directed.groupBy("personId", "director").count()
+    commonest = F.min(F.when(F.isnotnull("director"), F.struct(-F.col("count"), "director")))["director"]
+    people = spellings.groupBy("personId").agg(
+        commonest.alias("director"), F.count("director").alias("spellings"), F.sum("count").alias("Movies")
+    )
+    return people.orderBy(F.desc("Movies"), "personId").limit(count)
+
+
 def regular_actors(titles: DataFrame, credits: DataFrame, at_least: int = 2) -> DataFrame:
     """The actors who are in `at_least` movies of one chosen director."""
     directors = with_values(chosen_directors(credits), "personId").select("id", F.col("personId").alias("directorId"))
@@ -47,7 +61,10 @@ def costars(credits: DataFrame, at_least: int = 3) -> DataFrame:
 
 def influence(credits: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each person's number of titles and PageRank in the network of people and titles."""
-    edges = with_values(credits, "personId", "id").select("personId", "id").distinct()
+    parts = with_values(credits, "personId", "id")
+    # Titles are numbered once, because every iteration sorts and shuffles them.
+    numbers = materialize(parts.select("id").distinct().withColumn("number", F.monotonically_increasing_id()))
+    edges = lookup(parts, numbers, ["id"], "inner").select("personId", "number").distinct()
     return bipartite_page_rank(edges, iterations, damping).toDF("personId", "titles", "influence")
 
 

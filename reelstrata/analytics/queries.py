@@ -17,11 +17,27 @@ def genre_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return films.yearly_shares(Snapshot(spark, data_dir).winners(), "genre")
 
 
+def country_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each production country's number of films, share and score develop over the release years."""
+    return films.yearly_shares(Snapshot(spark, data_dir).winners(), "country")
+
+
 def top_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best-rated gold films of every release year."""
     return films.best_per_year(Snapshot(spark, data_dir).movies())
 
 
+def weighted_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each year's ten best gold films by a score that weighs in how many people voted."""
+    return films.best_by_weighted_score(Snapshot(spark, data_dir).winners())
+
+
+def top_directors_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the ten directors with the most gold films by person, whatever the spelling of their names."""
+    snapshot = Snapshot(spark, data_dir)
+    return people.busiest_directors(snapshot.winners(), snapshot.credits())
+
+
 def director_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up every gold director's output, active years and scores."""
     return films.careers(Snapshot(spark, data_dir).movies())
@@ -37,6 +53,11 @@ def box_office_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.box_office(Snapshot(spark, data_dir).ratings())
 
 
+def budget_return_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per release year what films took for each dollar of their budgets."""
+    return ratings.budget_returns(Snapshot(spark, data_dir).ratings())
+
+
 def codirector_credit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each director's movies the one-director rule gives to someone else."""
     snapshot = Snapshot(spark, data_dir)

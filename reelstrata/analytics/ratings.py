@@ -52,3 +52,19 @@ def box_office(ratings: DataFrame) -> DataFrame:
     return lookup(totals, medians, ["releaseYear"], nulls_match=True).select(
         "releaseYear", "films", "totalGross", "medianGross", "topImdbId"
     )
+
+
+def budget_returns(ratings: DataFrame) -> DataFrame:
+    """Per release year, what the films took worldwide for each dollar of budget, and how many took more than theirs.
+
+    A film counts once, by its latest rating that gives both figures in dollars.
+    """
+    money = identified(ratings).withColumns({name: dollars(F.col(name)) for name in ("budget", "grossWorldwide")})
+    known = with_values(money, "grossWorldwide").where(F.col("budget") > 0)
+    films = first_per_key(known, ["imdbId"], highest("fileYear", "grossWorldwide", "budget") + lowest("releaseYear"))
+    budget, gross = (F.sum(F.col(name).cast("double")) for name in ("budget", "grossWorldwide"))
+    return films.groupBy("releaseYear").agg(
+        F.count("*").alias("films"),
+        F.count_if(F.col("grossWorldwide") > F.col("budget")).alias("aboveBudget"),
+        (gross / budget).alias("grossPerBudgetDollar"),
+    )

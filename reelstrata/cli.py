@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 
 from reelstrata import registry
 from reelstrata.plans import bronze, changes, gold, history, normalise, refresh, silver
-from reelstrata.quality import audit, landing
+from reelstrata.quality import audit, landing, values
 from reelstrata.session import build_session
+from reelstrata.sources.archive import restore_files
 from reelstrata.sources.datasets import DATASETS, MERGED
-from reelstrata.sources.exports import SCHEMAS
-from reelstrata.sources.landing import list_files, read_contents
+from reelstrata.sources.exports import SCHEMAS, read_export
+from reelstrata.sources.landing import read_records
+from reelstrata.sources.listing import list_files, read_headers
+from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse, Namespaces
 from reelstrata.storage.tables import MissingTableError
 from reelstrata.streaming import jobs
@@ -20,7 +23,14 @@ from reelstrata.streaming.inbox import read_inbox
 
 Arguments = argparse.Namespace
 
-_LANDING_CHECKS = {"names": landing.header_names, "headers": landing.header_drift, "types": landing.field_types}
+# Each check of a landing folder, after what it reads from there.
+_LANDING_CHECKS = {
+    "files": (list_files, landing.csv_inventory),
+    "names": (read_headers, landing.header_names),
+    "headers": (read_headers, landing.header_drift),
+    "types": (read_records, landing.field_types),
+    "records": (read_records, landing.ragged_records),
+}
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
 
 
@@ -32,7 +42,7 @@ def _init(args: Arguments) -> None:
 def _bronze(args: Arguments) -> DataFrame:
     """Overwrite the five bronze tables from a landing folder."""
     lake = _lake(args)
-    bronze.run_bronze(lake, args.landing, infer=args.infer_types)
+    bronze.run_bronze(lake, _landing(args))
     return bronze.bronze_inventory(lake).orderBy("dataset", "fileYear")
 
 
@@ -47,13 +57,14 @@ def _gold(args: Arguments) -> DataFrame | None:
     """Overwrite the gold table from silver."""
     if args.differences:
         return changes.rebuild_gold_with_differences(_lake(args)).read()
-    return gold.run_gold(_lake(args))
+    gold.run_gold(_lake(args))
+    return None
 
 
 def _refresh(args: Arguments) -> DataFrame:
     """Run bronze, silver, gold and the three reports."""
     lake = _lake(args)
-    refresh.refresh_from_landing(lake, args.landing, args.years, args.run_id)
+    refresh.refresh_from_landing(lake, _landing(args), args.years, args.run_id)
     return refresh.table_sizes(lake)
 
 
@@ -62,6 +73,14 @@ def _report(args: Arguments) -> DataFrame:
     return registry.LAKE_REPORTS[args.name](_lake(args))
 
 
+def _sql(args: Arguments) -> DataFrame:
+    """Run an SQL statement; each stored table's current rows go by its plain name, such as movies."""
+    lake = _lake(args)
+    for name, table in registry.stored_tables(lake).items():
+        table.read().createOrReplaceTempView(name)
+    return lake.spark.sql(args.statement)
+
+
 def _audit(args: Arguments) -> DataFrame:
     """Fail unless gold keeps its promises, and count the rows on the way to it."""
     lake = _lake(args)
@@ -77,24 +96,35 @@ def _normalise(args: Arguments) -> None:
     normalise.store_people(lake, lake.credits.read())
 
 
+def _restore(args: Arguments) -> None:
+    """Unpack the export of landed files into a landing folder."""
+    restore_files(read_export(build_session(), args.exports, "landing_files"), args.landing)
+
+
 def _check_landing(args: Arguments) -> DataFrame:
-    """Inspect the files, header names, header drift or column types of a landing folder."""
-    spark = build_session()
-    if args.check == "files":
-        return landing.csv_inventory(list_files(spark, args.landing))
-    return _LANDING_CHECKS[args.check](read_contents(spark, args.landing))
+    """Inspect the files, header names, header drift, column types or ragged records of a landing folder."""
+    read, check = _LANDING_CHECKS[args.check]
+    return check(read(build_session(), args.landing))
 
 
-def _quarantine(args: Arguments) -> DataFrame:
+def _quarantine_records(args: Arguments) -> DataFrame:
     """Store the landed records that have too few or too many fields."""
     lake = _lake(args)
-    return landing.quarantine_ragged_records(lake, read_contents(lake.spark, args.landing)).read()
+    return landing.quarantine_ragged_records(lake, read_records(lake.spark, args.landing)).read()
+
+
+def _quarantine_values(args: Arguments) -> DataFrame:
+    """Store the bronze rows whose numbers or links silver cannot read, and count each offending value."""
+    lake = _lake(args)
+    parsed = [dataset for dataset in DATASETS if dataset.table in values.PARSED_COLUMNS]
+    sources = {dataset.table: bronze.bronze_table(lake, dataset).read() for dataset in parsed}
+    return values.offending_values(values.quarantine_unreadable_rows(lake, sources).read())
 
 
 def _reload_years(args: Arguments) -> DataFrame:
     """Replace the silver ratings of the file years found in a landing folder."""
     lake = _lake(args)
-    silver.reload_rating_years(lake, bronze.from_landing(lake.spark, args.landing, MERGED), args.years)
+    silver.reload_rating_years(lake, bronze.from_landing(lake.spark, _landing(args), MERGED), args.years)
     return silver.ratings_by_file_year(lake.ratings.read()).orderBy("fileYear")
 
 
@@ -107,10 +137,10 @@ def _apply_changes(args: Arguments) -> None:
 
 
 def _compact(args: Arguments) -> None:
-    """Fold the applied changes into the plain silver titles and gold tables."""
-    lake = _lake(args)
-    lake.titles.compact()
-    lake.movies.compact()
+    """Fold all applied changes into their base tables. No job may be running or waiting for its rerun."""
+    for table in registry.stored_tables(_lake(args)).values():
+        if isinstance(table, KeyedTable):
+            table.compact()
 
 
 def _follow_landing(args: Arguments) -> None:
@@ -140,6 +170,10 @@ def _lake(args: Arguments) -> Lakehouse:
     return Lakehouse.open(build_session(), args.root, Namespaces(*args.namespaces), args.format)
 
 
+def _landing(args: Arguments) -> bronze.Landing:
+    return bronze.Landing(args.landing, args.by_name, args.infer_types)
+
+
 def _years(text: str) -> silver.Years:
     match text.split("-"):
         case [first, last] if first.isdecimal() and last.isdecimal() and int(first) <= int(last) <= 9999:
@@ -148,16 +182,19 @@ def _years(text: str) -> silver.Years:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, folder, years, result, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, folder, load, exports, years, result, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--root", required=True, help="the folder that holds the tables")
     lake.add_argument("--namespaces", nargs=3, default=Namespaces(), metavar=("BRONZE", "SILVER", "GOLD"))
     lake.add_argument("--format", default="parquet", choices=["parquet", "orc"], help="the tables' file format")
     folder.add_argument("--landing", required=True, help="the folder that holds the providers' folders")
+    load.add_argument("--by-name", action="store_true", help="fill columns by each file's header, not by position")
+    load.add_argument("--infer-types", action="store_true", help="fit the column types to the values, in a second pass")
+    exports.add_argument("--exports", required=True, help="the folder of Parquet exports")
     years.add_argument("--years", type=_years, default=silver.RATING_YEARS, help="the file years whose ratings count")
     result.add_argument("--where", help="an SQL condition on the result")
     result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=100, help="how many rows to show")
-    trigger.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default, catch up and stop")
+    trigger.add_argument("--every", help="go on at this interval, such as '1 minute', once caught up")
 
     parser = argparse.ArgumentParser(prog="reelstrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -168,33 +205,34 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("init", _init, lake)
-    command("bronze", _bronze, lake, folder, result).add_argument(
-        "--infer-types", action="store_true", help="read the files twice, to fit the column types to the values"
-    )
+    command("bronze", _bronze, lake, folder, load, result)
     command("silver", _silver, lake, years, result)
     command("gold", _gold, lake, result).add_argument(
         "--differences", action="store_true", help="also store and show how the films differ from the previous gold"
     )
-    command("refresh", _refresh, lake, folder, years, result).add_argument(
+    command("refresh", _refresh, lake, folder, load, years, result).add_argument(
         "--run-id", help="started again with the same id, a refresh skips the tables it had finished"
     )
     command("report", _report, lake, result).add_argument(
         "name", choices=registry.LAKE_REPORTS, metavar="NAME", help="one of %(choices)s"
     )
+    command("sql", _sql, lake, result).add_argument("statement")
     command("audit", _audit, lake, years, result)
     command("normalise", _normalise, lake)
-    command("check-landing", _check_landing, folder, result).add_argument("check", choices=["files", *_LANDING_CHECKS])
-    command("quarantine", _quarantine, lake, folder, result)
-    command("reload-years", _reload_years, lake, folder, years, result)
+    command("restore", _restore, exports, folder)
+    command("check-landing", _check_landing, folder, result).add_argument("check", choices=_LANDING_CHECKS)
+    command("quarantine-records", _quarantine_records, lake, folder, result)
+    command("quarantine-values", _quarantine_values, lake, result)
+    command("reload-years", _reload_years, lake, folder, load, years, result)
     command("apply-changes", _apply_changes, lake).add_argument("delivery", help="a Parquet file or folder of changes")
     command("compact", _compact, lake)
     command("follow-landing", _follow_landing, lake, folder, trigger).add_argument("dataset", choices=_DATASETS)
     follow = command("follow", _follow, lake, trigger)
     follow.add_argument("job", choices=registry.STREAMS)
     follow.add_argument("--inbox", required=True, help="the folder in which files arrive")
-    query = command("query", _query, result)
-    query.add_argument("name", choices=registry.all_queries(), metavar="NAME", help="see the command 'queries'")
-    query.add_argument("--exports", required=True, help="the folder of Parquet exports")
+    command("query", _query, exports, result).add_argument(
+        "name", choices=registry.all_queries(), metavar="NAME", help="see the command 'queries'"
+    )
     command("queries", _queries)
     return parser
 

@@ -1,8 +1,4 @@
-"""The records and fields of CSV text, exactly as written.
-
-Spark's CSV reader fits every record to a schema, which hides what the checks of landed files look for: headers that
-differ and records with too few or too many fields.
-"""
+"""The records and fields of CSV text, exactly as written."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +17,8 @@ def records(content: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """A record's fields, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def unquoted(field: Column) -> Column:

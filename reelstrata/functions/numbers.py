@@ -13,6 +13,8 @@ _FIXED_POINT = r"[+-]?\d++\.?\d*+"
 _DECIMAL = r"([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?"
 _SCALED = rf"\A{_DECIMAL}[KM]?\z"
 _BIGINT_DIGITS = 19
+# Text this short stays below 10^15 even in millions, so a double holds its whole part exactly.
+_EXACT_LENGTH = 10
 
 # Column types from narrowest to widest; each holds every value of those before it.
 TYPE_LADDER = ("int", "bigint", "double", "string")
@@ -29,9 +31,9 @@ def decimal_number(text: Column) -> Column:
     return F.when(matches_whole(text, _DECIMAL) & (F.abs(number) < math.inf), number)
 
 
-def integer(text: Column, dtype: str = "bigint") -> Column:
-    """The integer that the text spells as sign and digits alone."""
-    return F.when(matches_whole(text, _INTEGER), text.try_cast(dtype))
+def integer(text: Column) -> Column:
+    """The bigint that the text spells as sign and digits alone."""
+    return F.when(matches_whole(text, _INTEGER), text.try_cast("bigint"))
 
 
 def whole_part(text: Column, dtype: str = "int") -> Column:
@@ -44,15 +46,23 @@ def whole_part(text: Column, dtype: str = "int") -> Column:
 def scaled_count(text: Column, dtype: str = "int") -> Column:
     """A count that may end in K for thousands or M for millions, without its fraction.
 
-    The decimal point is moved within the digits, because 2.01 * 1e6 falls just short of 2010000 in floating point.
+    The unit is read as an exponent rather than multiplied in, because 2.01 * 1e6 falls just short of 2010000.
     """
+    fits_double = (F.octet_length(text) <= _EXACT_LENGTH) & matches_whole(text, f"{_FIXED_POINT}[KM]?")
+    scientific = F.replace(F.replace(text, F.lit("K"), F.lit("e3")), F.lit("M"), F.lit("e6"))
+    return F.when(fits_double, scientific.try_cast("double").try_cast(dtype)).when(
+        text.rlike(_SCALED), _whole_digits(text).try_cast(dtype)
+    )
+
+
+def _whole_digits(text: Column) -> Column:
+    """The sign and whole digits of a count of any length, found by moving its decimal point."""
     sign, whole, fraction, exponent = (F.regexp_extract(text, _SCALED, group) for group in (1, 2, 3, 4))
     unit_zeros = F.when(text.endswith("K"), 3).when(text.endswith("M"), 6).otherwise(0)
     point = F.length(whole) + unit_zeros + F.coalesce(non_empty(exponent).cast("double"), F.lit(0))
     # Padding beyond this width overflows in any case, so an absurd exponent costs no memory.
     width = F.least(F.greatest(point, F.lit(0)), F.length(text) + _BIGINT_DIGITS).cast("int")
-    digits = F.rpad(F.concat(whole, fraction), width, "0")
-    return F.when(text.rlike(_SCALED), F.concat(sign, F.lit("0"), digits).try_cast(dtype))
+    return F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), width, "0"))
 
 
 def without_unit(text: Column) -> Column:
@@ -62,11 +72,11 @@ def without_unit(text: Column) -> Column:
 
 def fitting_type(text: Column) -> Column:
     """Aggregate: the narrowest type of `TYPE_LADDER` that holds every non-null text, 'string' if there is none."""
-    number = integer(text)
+    # Letters sort after the colon and numbers before it, so most words are told apart without a pattern.
     rung = (
-        F.when(number.between(-(2**31), 2**31 - 1), TYPE_LADDER.index("int"))
-        .when(number.isNotNull(), TYPE_LADDER.index("bigint"))
-        .when(matches_whole(F.trim(text), _DECIMAL), TYPE_LADDER.index("double"))
-        .when(text.isNotNull(), TYPE_LADDER.index("string"))
+        F.when((text > ":") | ~matches_whole(text, f" *+{_DECIMAL} *+"), TYPE_LADDER.index("string"))
+        .when(integer(text).between(-(2**31), 2**31 - 1), TYPE_LADDER.index("int"))
+        .when(integer(text).isNotNull(), TYPE_LADDER.index("bigint"))
+        .when(text.isNotNull(), TYPE_LADDER.index("double"))
     )
     return F.coalesce(F.get(F.lit(list(TYPE_LADDER)), F.max(rung)), F.lit("string"))

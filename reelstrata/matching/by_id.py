@@ -1,13 +1,15 @@
 """What the match by id, on which gold rests, leaves out or papers over. Inputs are cleaned rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.functions.text import match_key
+from reelstrata.functions.measures import minutes
+from reelstrata.functions.text import match_key, non_empty
 from reelstrata.operators.joins import lacking_key, lookup, with_values
 from reelstrata.operators.ranking import first_per_key, highest, lowest
 from reelstrata.plans.gold import identified, movies_among
 from reelstrata.plans.silver import RATING_YEARS, Years
+from reelstrata.storage.lakehouse import FILM_KEY
 
 
 def unrated_movies(titles: DataFrame, all_ratings: DataFrame, years: Years = RATING_YEARS) -> DataFrame:
@@ -42,3 +44,24 @@ def score_gaps(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     differing = lookup(movies, latest, ["imdbId"], "inner").where(F.col("ratingsScore") != F.col("catalogScore"))
     return differing.distinct().withColumn("gap", F.col("ratingsScore") - F.col("catalogScore"))
+
+
+def fillable_gaps(winners: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The gold films that lack a certification or a running time which the ratings provider has, with its value.
+
+    The latest file year that has a value supplies it; if there are several, the highest.
+    """
+    offered = identified(ratings).withColumns(
+        {"ageCertification": non_empty(F.col("ageCertification")), "runtime": minutes(F.col("runtime"))}
+    )
+
+    def latest(name: str) -> Column:
+        return F.max(F.when(F.isnotnull(name), F.struct("fileYear", name)))[name]
+
+    offers = offered.groupBy("imdbId").agg(latest("ageCertification").alias("mpa"), latest("runtime").alias("minutes"))
+    fills = lookup(winners, offers, ["imdbId"], "inner").select(
+        *FILM_KEY,
+        F.when(non_empty(F.col("ageCertification")).isNull(), F.col("mpa")).alias("ageCertification"),
+        F.when(F.isnull("runtime"), F.col("minutes")).alias("runtime"),
+    )
+    return fills.dropna(how="all", subset=["ageCertification", "runtime"])

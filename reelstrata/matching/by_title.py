@@ -15,7 +15,7 @@ _NAME = ["title", "releaseYear"]
 
 def match_outcomes(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """How many movies match by id, by title and year, by both in agreement or in conflict, or not at all."""
-    rated = _comparable(identified(ratings))
+    rated = materialize(_comparable(identified(ratings)).select("imdbId", *_NAME))
     movies = _comparable(movies_among(titles).withColumn("exactTitle", F.col("title")))
     judged = movies.select("id", "exactTitle", "imdbId", *_NAME).distinct()
     for flag, key in {"byId": ["imdbId"], "byTitle": _NAME, "byBoth": [*_NAME, "imdbId"]}.items():
@@ -50,7 +50,8 @@ def recovered_ids(titles: DataFrame, ratings: DataFrame) -> DataFrame:
 
     counted = main.join(extra, "id", "left").fillna(0, ["films", "extraFilms"])
     candidates = F.col("films") + F.col("extraFilms")
-    return counted.select("id", candidates.alias("candidates"), F.when(candidates == 1, F.col("onlyId")).alias("imdbId"))
+    only_id = F.when(candidates == 1, F.col("onlyId"))
+    return counted.select("id", candidates.alias("candidates"), only_id.alias("imdbId"))
 
 
 def proposed_ids(titles: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -61,8 +62,12 @@ def proposed_ids(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     seekers, rated = materialize_all(with_values(_seekers(titles), *_NAME), _rated_names(ratings))
     year = F.col("releaseYear").cast("bigint")
     films = rated.select(F.col("title").alias("ratedTitle"), year.alias("ratedYear"), "imdbId")
-    probes = seekers.select(*_NAME).distinct().withColumn("ratedYear", F.explode(F.sequence(year - 1, year + 1)))
-    names = materialize(near_texts(probes, films.drop("imdbId").distinct(), "title", "ratedTitle", ["ratedYear"]))
+    # Three adjacent years lie within two biennia, so a name is looked up twice rather than three times.
+    biennia = F.array(F.shiftright(year - 1, 1), F.shiftright(year + 1, 1))
+    probes = seekers.select(*_NAME).distinct().withColumn("biennium", F.explode(biennia))
+    known = films.drop("imdbId").distinct().withColumn("biennium", F.shiftright("ratedYear", 1))
+    near = near_texts(probes, known, "title", "ratedTitle", ["biennium"])
+    names = materialize(near.where(F.abs(year - F.col("ratedYear")) <= 1))
     named_films = tiled_join(names, films, ["ratedTitle", "ratedYear"])
     closest = materialize(named_films.groupBy(*_NAME, "imdbId").agg(F.min("edits").alias("edits")))
     return tiled_join(seekers, closest, _NAME).groupBy("id", "imdbId").agg(F.min("edits").alias("edits"))

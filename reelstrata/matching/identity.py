@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions.text import match_key, non_empty
-from reelstrata.operators.graphs import connected_components
+from reelstrata.operators.components import connected_components
 from reelstrata.operators.joins import lookup, with_values
 from reelstrata.plans.gold import movies_among
 from reelstrata.storage.scratch import materialize
@@ -20,14 +20,12 @@ def identity_clusters(titles: DataFrame) -> DataFrame:
     by_name = F.concat(F.col("releaseYear").cast("string"), F.lit(" "), non_empty(F.col("title")))
     marks = with_values(movies.select("id", F.explode(F.array(by_id, by_name)).alias("mark")), "mark")
     spans = marks.groupBy("mark").agg(F.min("id").alias("lowestId"), F.max("id").alias("highestId"))
-    shared = spans.where(F.col("lowestId") != F.col("highestId"))
-    components = materialize(connected_components(lookup(marks, shared, ["mark"], "inner").select("id", "lowestId")))
+    shared = materialize(spans.where(F.col("lowestId") != F.col("highestId")))
+    components = connected_components(lookup(marks, shared, ["mark"], "inner").select("id", "lowestId"))
 
     clusters = components.groupBy("component").agg(F.min("node").alias("clusterId"), F.count("*").alias("size"))
     members = lookup(components, clusters, ["component"]).withColumnRenamed("node", "id")
-    return (
-        movies.select("id")
-        .distinct()
-        .join(members, "id", "left")
-        .select("id", F.coalesce("clusterId", "id").alias("clusterId"), F.coalesce("size", F.lit(1)).alias("clusterSize"))
+    everyone = movies.select("id").distinct().join(members, "id", "left")
+    return everyone.select(
+        "id", F.coalesce("clusterId", "id").alias("clusterId"), F.coalesce("size", F.lit(1)).alias("clusterSize")
     )

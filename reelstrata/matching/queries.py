@@ -26,6 +26,12 @@ def score_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_id.score_gaps(snapshot.titles(), snapshot.ratings())
 
 
+def gold_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the ratings provider's certification and running time for the gold films that lack their own."""
+    snapshot = Snapshot(spark, data_dir)
+    return by_id.fillable_gaps(snapshot.winners(), snapshot.ratings())
+
+
 def id_vs_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare matching the providers by id with matching them by title and year."""
     snapshot = Snapshot(spark, data_dir)

@@ -39,7 +39,8 @@ def impute_scores(bronze_titles: DataFrame) -> DataFrame:
     if training_rows(examples).isEmpty():
         scored = rows.withColumn("prediction", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
     else:
-        scored = LinearRegression(labelCol="known", solver="normal", regParam=0.01).fit(training_rows(rows)).transform(rows)
+        model = LinearRegression(labelCol="known", solver="normal", regParam=0.01).fit(training_rows(rows))
+        scored = model.transform(rows)
     predicted = F.least(F.greatest("prediction", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
     return scored.select(
         "id", F.col("known").alias("knownScore"), held_out().alias("heldOut"), predicted.alias("predictedScore")

@@ -24,13 +24,20 @@ def segment_movies(titles: DataFrame, segments: int = 8) -> DataFrame:
     per_id = with_values(movies_among(titles), "id").groupBy("id").agg(*(F.max(name).alias(name) for name in _MEASURES))
     movies = materialize(with_values(per_id, *_MEASURES).where(F.col("imdbVotes") >= 0))
     features = [F.log1p(name) if name == "imdbVotes" else F.col(name) for name in _MEASURES]
-    count, *moments = movies.agg(F.count("*"), *(F.struct(F.avg(x), F.stddev_pop(x)) for x in features)).first()
-    if count == 0:
+    count, points, *moments = movies.agg(
+        F.count("*"),
+        F.approx_count_distinct(F.struct(*_MEASURES)),
+        *(F.struct(F.avg(x), F.stddev_pop(x)) for x in features),
+    ).first()
+    if points < 2:
         return movies.withColumn("segment", F.lit(0))
 
     vector = array_to_vector(F.array(*(_standardised(x, *moment) for x, moment in zip(features, moments, strict=True))))
     laid_out = movies.repartition(math.ceil(count / _MOVIES_PER_TASK), "id").sortWithinPartitions("id")
-    model = KMeans(k=segments, seed=_SEED, predictionCol="segment").fit(laid_out.select(vector.alias("features")))
+    # K-means fails if its seeding finds fewer than k different points, which takes more draws when there are few.
+    draws = 20 if points < 10 * segments else 2
+    learner = KMeans(k=min(segments, points), initSteps=draws, seed=_SEED, predictionCol="segment")
+    model = learner.fit(laid_out.select(vector.alias("features")))
     return model.transform(movies.withColumn("features", vector)).drop("features")
 
 

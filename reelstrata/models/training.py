@@ -32,12 +32,15 @@ def classify(examples: DataFrame, smoothing: float) -> DataFrame:
     by_frequency = training_rows(examples).groupBy("known").count().orderBy(F.desc("count"), "known")
     labels = [row.known for row in by_frequency.take(_MOST_LABELS)]
     if not labels:
-        return examples.select("id", "known", held_out().alias("heldOut"), F.lit(None).cast("string").alias("predicted"))
+        return _predictions(examples, F.lit(None).cast("string"))
 
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TOKEN_BUCKETS)
     hashed = hashing.transform(examples)
     numbered = training_rows(hashed).withColumn("label", F.array_position(F.lit(labels), F.col("known")) - 1)
     learner = NaiveBayes(smoothing=smoothing, rawPredictionCol="", probabilityCol="")
     scored = learner.fit(numbered.where(F.col("label") >= 0)).transform(hashed)
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return scored.select("id", "known", held_out().alias("heldOut"), predicted.alias("predicted"))
+    return _predictions(scored, F.get(F.lit(labels), F.col("prediction").cast("int")))
+
+
+def _predictions(examples: DataFrame, predicted: Column) -> DataFrame:
+    return examples.select("id", "known", held_out().alias("heldOut"), predicted.alias("predicted"))

@@ -6,7 +6,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.operators.joins import tiled_join
+from reelstrata.operators.joins import spread, tiled_join
 
 MAX_EDITS = 2
 _SEGMENTS = 6
@@ -56,7 +56,6 @@ def _signed(rows: DataFrame, text: str, cuts: list[tuple[int, int, int, int]]) -
         piece(start(i + 1) + growth_i, start(j) + growth_i),
         piece(start(j + 1) + growth_i + growth_j, F.col("_length")),
     )
-    cut_rows = rows.withColumn("_length", F.length(text)).select(
-        "*", F.inline(cut_table).alias("_i", "_j", "_growthI", "_growthJ")
-    )
+    measured = spread(rows, text).withColumn("_length", F.length(text))
+    cut_rows = measured.select("*", F.inline(cut_table).alias("_i", "_j", "_growthI", "_growthJ"))
     return cut_rows.select(*rows.columns, signature.alias("_signature"))

@@ -1,60 +1,25 @@
-"""Graph algorithms as joins and aggregations.
+"""Ranks and distances in a network of members and groups, as joins and aggregations.
 
 No node's edges are ever held together, and each iteration's result goes to shared storage, so a lost executor costs
 the current iteration only.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.operators.joins import lacking_key, lookup
-from reelstrata.storage.scratch import materialize, materialize_all
+from reelstrata.session import run_together
+from reelstrata.storage.scratch import materialize
 
-NEIGHBOURS_PER_SHARD = 20_000
+NEIGHBOURS_PER_SHARD = 50_000
 _ITERATIONS_PER_CHECKPOINT = 5
 _LEVELS_PER_PRUNING = 12
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """The `component` of each `node` that a two-column table of undirected links ties to another node.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
-    lowest hash, until no links are left. The graph shrinks by a constant share each time, so a chain of any length
-    takes a logarithmic number of iterations. A component is labelled with one of its nodes.
-    """
-    remaining = materialize(_without_loops(links.toDF("a", "b")))
-    mergers = [_leaders(remaining, seed=0)]
-    while not (remaining := materialize(_contracted(remaining, mergers[-1]))).isEmpty():
-        mergers.append(_leaders(remaining, seed=len(mergers)))
-
-    def followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        onward = lookup(earlier, later.toDF("leader", "last"), ["leader"])
-        return onward.select("node", F.coalesce("last", "leader").alias("leader"))
-
-    return reduce(followed, reversed(mergers)).toDF("node", "component")
-
-
-def _without_loops(links: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("end")) for end in "ab"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["end"].alias("leader"))
-
-
-def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in "ab":
-        links = lookup(links, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
-    return _without_loops(links)
-
-
 def bipartite_page_rank(
     edges: DataFrame, iterations: int, damping: float, neighbours_per_shard: int = NEIGHBOURS_PER_SHARD
 ) -> DataFrame:
@@ -63,34 +28,45 @@ def bipartite_page_rank(
     All nodes start at 1 and are updated at once. One side's values depend only on the other side's previous ones, so
     each iteration computes a single side: the one that leads up to the first column's last values.
     """
-    stored = materialize(edges.toDF("first", "second"))
-    sides = [stored, stored.select("second", "first")]
-    adjacency = materialize_all(*(_sharded_adjacency(side, neighbours_per_shard) for side in sides))
-    start = adjacency[iterations % 2].groupBy("node").agg(F.sum(F.size("neighbours")).alias("degree"))
-    values = start.withColumn("value", F.lit(1.0))
-    shard = F.explode(F.sequence(F.lit(0), _shards(neighbours_per_shard) - 1)).alias("shard")
-    share = (F.col("value") / F.col("degree")).alias("share")
-    recipient = F.explode("neighbours").alias("node")
+    stored = materialize(edges.toDF("node", "neighbour"))
+    directions = stored, stored.toDF("neighbour", "node")
+    sides = run_together(edges.sparkSession, [partial(_side, pairs, neighbours_per_shard) for pairs in directions])
+    values = sides[iterations % 2].degrees.withColumn("value", F.lit(1.0))
     update = F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("value")
     for left in range(iterations, 0, -1):
-        sent = values.select("node", shard, share).join(adjacency[left % 2], ["node", "shard"])
-        values = sent.select(recipient, "share").groupBy("node").agg(*update)
+        values = sides[left % 2].share_out(values).groupBy("node").agg(*update)
         if left > 1 and left % _ITERATIONS_PER_CHECKPOINT == 1:
             values = materialize(values)
     return values
 
 
-def _shards(neighbours_per_shard: int) -> Column:
-    return F.ceil(F.col("degree") / neighbours_per_shard)
+class _Side(NamedTuple):
+    """One side's nodes with lists of their neighbours. A hub's list is salted into `shards` that lie apart."""
+
+    degrees: DataFrame
+    lists: DataFrame
+    # How many lists a node of this `degree` has; None if the side has no hubs.
+    shards: Column | None
+
+    def share_out(self, values: DataFrame) -> DataFrame:
+        """The `share` of these values that each edge brings to the `node` at its other end.
+
+        Without hubs the join is by node alone, so it needs no shuffle after the aggregation that gave the values.
+        """
+        shares, key = values.withColumn("share", F.col("value") / F.col("degree")), ["node"]
+        if self.shards is not None:
+            shares, key = shares.withColumn("shard", F.explode(F.sequence(F.lit(1), self.shards))), ["node", "shard"]
+        return shares.hint("merge").join(self.lists, key).select(F.explode("neighbours").alias("node"), "share")
 
 
-def _sharded_adjacency(edges: DataFrame, neighbours_per_shard: int) -> DataFrame:
-    """Each node's neighbours, salted into as many lists as keeps them near `neighbours_per_shard` long."""
-    pairs = edges.toDF("node", "neighbour")
+def _side(pairs: DataFrame, neighbours_per_shard: int) -> _Side:
     degrees = pairs.groupBy("node").agg(F.count("*").alias("degree"))
-    sized = lookup(pairs, degrees.where(F.col("degree") > neighbours_per_shard), ["node"])
-    shard = F.coalesce(F.pmod(F.xxhash64("neighbour"), _shards(neighbours_per_shard)), F.lit(0))
-    return sized.groupBy("node", shard.alias("shard")).agg(F.collect_list("neighbour").alias("neighbours"))
+    hubs = materialize(degrees.where(F.col("degree") > neighbours_per_shard))
+    shards = F.ceil(F.col("degree") / neighbours_per_shard)
+    shard = F.coalesce(F.pmod(F.xxhash64("neighbour"), shards), F.lit(0)) + 1
+    sharded = lookup(pairs, hubs, ["node"]).groupBy("node", shard.alias("shard"))
+    lists = materialize(sharded.agg(F.collect_list("neighbour").alias("neighbours")))
+    return _Side(degrees, lists, None if hubs.isEmpty() else shards)
 
 
 def bipartite_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:

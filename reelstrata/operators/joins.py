@@ -1,20 +1,31 @@
 """Joins that stay parallel when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAIRS_PER_TILE = 2_000_000
-# Three numbers per tiled key are broadcast, so this bounds the broadcast at a few megabytes.
+# Five small values per tiled key are broadcast, so this bounds the broadcast at a few megabytes.
 _MOST_TILED_KEYS = 50_000
+_NULL_KEY_BANDS = 2**20
+_KEY_HASH = ["_keyHigh", "_keyLow"]
 
 
 def with_values(rows: DataFrame, *names: str) -> DataFrame:
     """The rows in which none of these columns is null, as a filter that reaches the scan."""
-    return rows.where(reduce(and_, (F.isnotnull(name) for name in names)))
+    return rows.where(_complete(names))
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal the rows out to all shuffle partitions, for work that is far greater than their size suggests.
+
+    Adaptive execution goes by size, so left to itself it would merge such rows into a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
 def lookup(
@@ -42,46 +53,66 @@ def lacking_key(rows: DataFrame, others: DataFrame, on: Sequence[str], *, nulls_
     return lookup(rows, others.select(*on).distinct(), on, "left_anti", nulls_match=nulls_match)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_tile: int = PAIRS_PER_TILE) -> DataFrame:
-    """An inner join for keys that may be frequent on both sides.
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", pairs_per_tile: int = PAIRS_PER_TILE
+) -> DataFrame:
+    """An inner, left or full join for keys that may be frequent on both sides. Each side is read twice.
 
     Such a key can have little input and still yield too many pairs for one task, which adaptive execution cannot see.
     Its rows are therefore salted into bands on each side, and every pair of bands, a tile, is joined on its own. The
-    result is that of a plain join, whichever keys are tiled.
+    result is that of a plain join, whichever keys are tiled. The key columns must have the same types on both sides.
     """
     grids = F.broadcast(_grids(left, right, on, pairs_per_tile))
+    tile = [*on, "_leftBand", "_rightBand"]
 
     def banded(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_bands, other_bands = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
-        return rows.join(grids, F.xxhash64(*on) == F.col("_keyHash"), "left").select(
+        own_bands = F.when(_complete(on), F.coalesce(f"_{own}Bands", F.lit(1))).otherwise(_NULL_KEY_BANDS)
+        other_bands = F.coalesce(f"_{other}Bands", F.lit(1))
+        sized = _with_key_hash(rows, on).join(grids, _KEY_HASH, "left")
+        copies = sized.select(
             *rows.columns,
-            F.pmod(F.hash(*rows.columns), own_bands).alias(own),
-            F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(other),
+            F.pmod(F.hash(*rows.columns), own_bands).alias(f"_{own}Band"),
+            F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"_{other}Band"),
+            F.col("_hasPairs").alias(f"_{own}HasPairs"),
         )
+        return spread(copies, *tile)
 
-    tiles = banded(left, "_leftBand", "_rightBand").join(
-        banded(right, "_rightBand", "_leftBand"), [*on, "_leftBand", "_rightBand"]
-    )
-    return tiles.drop("_leftBand", "_rightBand")
+    # Spark's size estimates ignore exploded rows, so it must not be left to broadcast a side.
+    tiles = banded(left, "left", "right").hint("merge").join(banded(right, "right", "left"), tile, how)
+    if how != "inner":
+        # A row that is alone in its tile, though its key has pairs, finds its partners in other tiles.
+        tiles = tiles.where(F.col("_leftHasPairs").eqNullSafe(F.col("_rightHasPairs")))
+    return tiles.drop("_leftBand", "_rightBand", "_leftHasPairs", "_rightHasPairs")
 
 
 def _grids(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_tile: int) -> DataFrame:
-    """For the keys with the most pairs, the number of bands on each side that makes their tiles near square."""
+    """For the keys with the most output, the number of bands on each side that makes their tiles near square."""
 
     def keys(rows: DataFrame, is_left: bool) -> DataFrame:
-        return with_values(rows, *on).select(F.xxhash64(*on).alias("_keyHash"), F.lit(is_left).alias("isLeft"))
+        return _with_key_hash(rows, on).select(*_KEY_HASH, F.when(_complete(on), is_left).alias("left"))
 
     sizes = (
         keys(left, True)
         .union(keys(right, False))
-        .groupBy("_keyHash")
-        .agg(F.count_if("isLeft").alias("lefts"), F.count_if(~F.col("isLeft")).alias("rights"))
-        .withColumn("tiles", F.col("lefts") / pairs_per_tile * F.col("rights"))
+        .groupBy(*_KEY_HASH)
+        .agg(F.count_if("left").alias("lefts"), F.count_if(~F.col("left")).alias("rights"))
     )
-    heaviest = sizes.where(F.col("tiles") > 1).orderBy(F.desc("tiles"), "_keyHash").limit(_MOST_TILED_KEYS)
-    left_bands = F.ceil(F.least(F.sqrt(F.col("tiles") * F.col("lefts") / F.col("rights")), F.col("tiles")))
+    lefts, rights = (F.greatest(count, F.lit(1)) for count in ("lefts", "rights"))
+    tiles = lefts / pairs_per_tile * rights
+    heaviest = sizes.where(tiles > 1).orderBy(tiles.desc(), *_KEY_HASH).limit(_MOST_TILED_KEYS)
+    left_bands = F.ceil(F.least(lefts / math.sqrt(pairs_per_tile), tiles))
     return heaviest.select(
-        "_keyHash",
+        *_KEY_HASH,
         left_bands.cast("int").alias("_leftBands"),
-        F.ceil(F.col("tiles") / left_bands).cast("int").alias("_rightBands"),
+        F.ceil(tiles / left_bands).cast("int").alias("_rightBands"),
+        F.when(F.least("lefts", "rights") > 0, True).alias("_hasPairs"),
     )
+
+
+def _with_key_hash(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add 128 bits that stand for a key of any length."""
+    return rows.withColumns({name: F.xxhash64(F.lit(name), *on) for name in _KEY_HASH})
+
+
+def _complete(names: Sequence[str]) -> Column:
+    return reduce(and_, (F.isnotnull(name) for name in names))

@@ -21,8 +21,9 @@ def overlapping_pairs(memberships: DataFrame, at_least: int, crowd_size: int = C
     `at_least - 1` larger ones, and that join is tiled.
     """
     edges = materialize(_of_busy_members(memberships.toDF("member", "group").distinct(), at_least))
-    crowds = edges.groupBy("group").count().where(F.col("count") > crowd_size)
-    largest = top_per_key(lookup(edges, crowds, ["group"], "inner"), ["member"], highest("count", "group"), at_least - 1)
+    crowds = materialize(edges.groupBy("group").count().where(F.col("count") > crowd_size))
+    in_crowds = lookup(edges, crowds, ["group"], "inner")
+    largest = top_per_key(in_crowds, ["member"], highest("count", "group"), at_least - 1)
     set_aside = largest.groupBy("member").agg(F.array_sort(F.collect_list("group")).alias("aside"))
     marked = lookup(edges, set_aside, ["member"]).withColumn("aside", F.coalesce("aside", F.array()))
     meeting = materialize(marked.where(~F.array_contains("aside", F.col("group"))))
@@ -35,9 +36,9 @@ def overlapping_pairs(memberships: DataFrame, at_least: int, crowd_size: int = C
         .where(F.col("met") + F.size("unchecked") >= at_least)
     )
     checks = candidates.select("a", "b", "met", F.explode_outer("unchecked").alias("group"))
-    in_crowds = lookup(edges, crowds, ["group"], "left_semi").withColumn("present", F.lit(True))
+    presence = in_crowds.select("member", "group", F.lit(True))
     for side in "ab":
-        checks = lookup(checks, in_crowds.toDF(side, "group", f"{side}Present"), [side, "group"])
+        checks = lookup(checks, presence.toDF(side, "group", f"{side}Present"), [side, "group"])
     shared = F.col("met") + F.count_if(F.col("aPresent") & F.col("bPresent"))
     return checks.groupBy("a", "b", "met").agg(shared.alias("shared")).where(F.col("shared") >= at_least).drop("met")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +12,36 @@ from reelstrata.functions.text import file_year
 from reelstrata.operators.columns import camel_case_columns, infer_types
 from reelstrata.plans.steps import Step, run_steps
 from reelstrata.sources.datasets import DATASETS, Dataset
+from reelstrata.sources.headers import read_dataset_by_name
 from reelstrata.sources.landing import read_dataset
 from reelstrata.storage.lakehouse import Lakehouse
 from reelstrata.storage.tables import Table
 
 
-def bronze_table(lake: Lakehouse, dataset: Dataset) -> Table:
-    """The bronze table of a dataset."""
-    return lake.table("bronze", dataset.table)
+class Landing(NamedTuple):
+    """A landing folder and how to load it. By default that takes one pass over the files."""
 
+    root: str
+    # Whether fields go to columns by each file's own header rather than by position.
+    by_name: bool = False
+    # Whether columns get the narrowest types that hold all their values, in a further pass, or the declared ones.
+    infer_types: bool = False
 
-def from_landing(spark: SparkSession, landing: str, dataset: Dataset, infer: bool = False) -> DataFrame:
-    """A dataset's bronze rows from its CSV files.
 
-    Columns have the dataset's declared types, which takes one pass over the files. With `infer` they get the
-    narrowest types that hold all their values, which takes two.
+def bronze_table(lake: Lakehouse, dataset: Dataset) -> Table:
+    """The bronze table of a dataset.
+
+    It needs no partitions: a landed file's rows stay together, so a filter on `fileYear` skips them by statistics.
     """
-    records = read_dataset(spark, landing, dataset).drop("path")
-    if infer:
-        return infer_types(records, dataset.columns)
+    return lake.table("bronze", dataset.table)
+
+
+def from_landing(spark: SparkSession, landing: Landing, dataset: Dataset) -> DataFrame:
+    """A dataset's bronze rows from its CSV files."""
+    read = read_dataset_by_name if landing.by_name else read_dataset
+    records = read(spark, landing.root, dataset).drop("path")
+    if landing.infer_types:
+        return infer_types(records, records.drop("fileYear").columns)
     readers = {"double": decimal_number, "bigint": integer}
     return records.withColumns({name: readers[dtype](F.trim(name)) for name, dtype in dataset.numbers.items()})
 
@@ -40,19 +52,15 @@ def from_export(export: DataFrame) -> DataFrame:
     return rows.withColumn("fileYear", file_year("filePath")).drop("filePath") if "filePath" in rows.columns else rows
 
 
-def bronze_steps(
-    lake: Lakehouse, landing: str, datasets: Sequence[Dataset] = DATASETS, infer: bool = False
-) -> list[Step]:
+def bronze_steps(lake: Lakehouse, landing: Landing, datasets: Sequence[Dataset] = DATASETS) -> list[Step]:
     """The steps that load these datasets from a landing folder."""
-    return [
-        Step(bronze_table(lake, dataset), partial(from_landing, lake.spark, landing, dataset, infer))
-        for dataset in datasets
-    ]
+    load = partial(from_landing, lake.spark, landing)
+    return [Step(bronze_table(lake, dataset), partial(load, dataset)) for dataset in datasets]
 
 
-def run_bronze(lake: Lakehouse, landing: str, datasets: Sequence[Dataset] = DATASETS, infer: bool = False) -> None:
-    """Overwrite the bronze tables from a landing folder. Nothing is shuffled."""
-    run_steps(lake.spark, bronze_steps(lake, landing, datasets, infer))
+def run_bronze(lake: Lakehouse, landing: Landing, datasets: Sequence[Dataset] = DATASETS) -> None:
+    """Overwrite the bronze tables from a landing folder."""
+    run_steps(lake.spark, bronze_steps(lake, landing, datasets))
 
 
 def bronze_inventory(lake: Lakehouse) -> DataFrame:

@@ -38,6 +38,11 @@ def touched_films(titles: KeyedTable, changes: DataFrame) -> DataFrame:
     return materialize(versions.select(*FILM_KEY).distinct())
 
 
+def contenders_for(films: DataFrame, titles: DataFrame) -> DataFrame:
+    """The movie rows of these distinct titles and years."""
+    return lookup(titled_movies(titles), films, FILM_KEY, "left_semi", nulls_match=True)
+
+
 def ratings_and_credits_of(lake: Lakehouse, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored silver rows that bear on these titles. For a small delivery the rest is never shuffled."""
     rated_ids = titles.select(match_key("imdbId").alias("imdbId"))
@@ -52,7 +57,7 @@ def apply_changes(lake: Lakehouse, changes: DataFrame) -> None:
     """
     merge_title_changes(lake.titles, changes)
     touched = touched_films(lake.titles, changes)
-    contenders = materialize(having_key(titled_movies(lake.titles.read()), touched, FILM_KEY, nulls_match=True))
+    contenders = materialize(contenders_for(touched, lake.titles.read()))
     films = conform_movies(contenders, *ratings_and_credits_of(lake, contenders)).withColumn(DELETED, F.lit(False))
     lake.movies.upsert(lookup(touched, films, FILM_KEY, nulls_match=True).fillna({DELETED: True}))
 
@@ -72,10 +77,15 @@ def movie_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def differences_table(lake: Lakehouse) -> Table:
+    """The `movie_differences` that the latest rebuild made."""
+    return lake.table("gold", "movie_differences")
+
+
 def rebuild_gold_with_differences(lake: Lakehouse) -> Table:
     """Overwrite gold in full from the current silver tables, and store what that changed in the returned table."""
     old = materialize(lake.movies.read())
     run_gold(lake)
-    differences = lake.table("gold", "movie_differences")
+    differences = differences_table(lake)
     differences.overwrite(movie_differences(old, lake.movies.read()))
     return differences

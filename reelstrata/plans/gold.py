@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstrata.functions.text import equals_any_case, match_key
 from reelstrata.operators.columns import prefer
-from reelstrata.operators.joins import lacking_key, lookup, tiled_join, with_values
+from reelstrata.operators.joins import lookup, tiled_join, with_values
 from reelstrata.operators.ranking import first_per_key, highest, lowest
 from reelstrata.plans.steps import Step
 from reelstrata.storage.lakehouse import FILM_KEY, Lakehouse
@@ -84,9 +84,13 @@ def counted_directors(credits: DataFrame) -> DataFrame:
 
 def all_pairings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each title once for every rating with its `imdbId`, or once if there is none."""
-    keyed, offers = _keyed(titles), _offers(ratings)
-    paired = tiled_join(keyed, offers, ["imdbId"])
-    return _preferring_ratings(paired.unionByName(lacking_key(keyed, offers, ["imdbId"]), allowMissingColumns=True))
+    return _preferring_ratings(tiled_join(_keyed(titles), _offers(ratings), ["imdbId"], "left"))
+
+
+def rating_choices(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """What gold chooses from: `all_pairings` of the movies with the source of each score. Repeats count here."""
+    movies = movies_among(titles).select("id", *FILM_KEY, "imdbId", *_RATED)
+    return all_pairings(movies, ratings).select("id", *FILM_KEY, "movieLink", "fileYear", *_RATED, "imdbRatingSource")
 
 
 def contending_pairings(titles: DataFrame, ratings: DataFrame) -> DataFrame:

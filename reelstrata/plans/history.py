@@ -9,7 +9,7 @@ from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse
 
 
-def _periods(lake: Lakehouse) -> KeyedTable:
+def periods_table(lake: Lakehouse) -> KeyedTable:
     """One row per change that counts. Deletions are kept as `absent` periods, since a late change may end at one."""
     return KeyedTable(lake.table("silver", "title_history"), key=("id", "validFrom"))
 
@@ -19,7 +19,7 @@ def record_history(lake: Lakehouse, changes: DataFrame) -> None:
 
     A late change splits the period it falls into. Only new periods and those whose end moves are written.
     """
-    table = _periods(lake)
+    table = periods_table(lake)
     delivered = changes.select(
         "id",
         F.col("changedAt").alias("validFrom"),
@@ -41,4 +41,4 @@ def record_history(lake: Lakehouse, changes: DataFrame) -> None:
 
 def title_versions(lake: Lakehouse) -> DataFrame:
     """The stored versions; `validTo` is null for the one that still holds."""
-    return _periods(lake).read().where(~F.col("absent")).drop("absent")
+    return periods_table(lake).read().where(~F.col("absent")).drop("absent")

@@ -55,16 +55,22 @@ def people(credits: DataFrame) -> DataFrame:
     return names.join(counts, "personId")
 
 
+def normalised_tables(lake: Lakehouse) -> dict[str, Table]:
+    """This module's tables by name."""
+    names = ("rating_measures", *(f"title_{kind}" for kind in LIST_COLUMNS), "people", "person_credits")
+    return {name: lake.table("silver", name) for name in names}
+
+
 def store_measures(lake: Lakehouse, ratings: DataFrame) -> Table:
     """Overwrite the table of `rating_measures` and return it."""
-    table = lake.table("silver", "rating_measures")
+    table = normalised_tables(lake)["rating_measures"]
     table.overwrite(rating_measures(ratings))
     return table
 
 
 def store_list_links(lake: Lakehouse, titles: DataFrame) -> dict[str, Table]:
     """Overwrite the title-genre and title-country tables and return them by kind."""
-    tables = {kind: lake.table("silver", f"title_{kind}") for kind in LIST_COLUMNS}
+    tables = {kind: normalised_tables(lake)[f"title_{kind}"] for kind in LIST_COLUMNS}
     steps = [Step(tables[kind], partial(list_links, titles, name)) for kind, name in LIST_COLUMNS.items()]
     run_steps(lake.spark, steps)
     return tables
@@ -72,6 +78,6 @@ def store_list_links(lake: Lakehouse, titles: DataFrame) -> dict[str, Table]:
 
 def store_people(lake: Lakehouse, credits: DataFrame) -> Table:
     """Overwrite the tables of `people` and `person_credits`, and return the first."""
-    table, links = lake.table("silver", "people"), lake.table("silver", "person_credits")
+    table, links = (normalised_tables(lake)[name] for name in ("people", "person_credits"))
     run_steps(lake.spark, [Step(table, partial(people, credits)), Step(links, partial(person_credits, credits))])
     return table

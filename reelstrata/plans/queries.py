@@ -25,7 +25,7 @@ RECENT_ADULT_DRAMAS = {
 def bronze_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed CSV files into five bronze tables with inferred types, and count their rows per file year."""
     lake = Lakehouse.scratch(spark)
-    bronze.run_bronze(lake, Snapshot(spark, data_dir).landing_folder(), infer=True)
+    bronze.run_bronze(lake, bronze.Landing(Snapshot(spark, data_dir).landing_folder(), infer_types=True))
     return bronze.bronze_inventory(lake)
 
 
@@ -34,6 +34,11 @@ def bronze_ratings_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, MERGED)
 
 
+def bronze_merged_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the merged ratings by each file's own header, so that reordered files fill the right columns too."""
+    return _loaded(spark, data_dir, MERGED, by_name=True).select(*MERGED.columns, "fileYear")
+
+
 def bronze_ratings_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yearly film lists into bronze."""
     return _loaded(spark, data_dir, MOVIES)
@@ -109,7 +114,7 @@ def gold_filter(
 def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from landed CSV files to the gold table and its reports, and return the gold rows."""
     lake = Lakehouse.scratch(spark)
-    refresh.refresh_from_landing(lake, Snapshot(spark, data_dir).landing_folder())
+    refresh.refresh_from_landing(lake, bronze.Landing(Snapshot(spark, data_dir).landing_folder()))
     return lake.movies.read()
 
 
@@ -131,13 +136,7 @@ def film_director(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every pairing of a movie with its ratings, before gold picks one, and whose score each carries."""
     snapshot = Snapshot(spark, data_dir)
-    movies = gold.movies_among(snapshot.titles()).distinct()
-    pairings = gold.all_pairings(
-        movies.select("id", "title", "releaseYear", "imdbId", "imdbScore", "imdbVotes"), snapshot.ratings().distinct()
-    )
-    return pairings.select(
-        "id", "title", "releaseYear", "movieLink", "fileYear", "imdbScore", "imdbVotes", "imdbRatingSource"
-    )
+    return gold.rating_choices(snapshot.titles().distinct(), snapshot.ratings().distinct())
 
 
 def silver_ratings_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +157,10 @@ def person_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def titles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the catalogue's changes into the silver titles, delivery by delivery, the first arriving twice."""
+    """Merge the catalogue's changes into the silver titles, delivery by delivery."""
     snapshot = Snapshot(spark, data_dir)
     titles = snapshot.stored_silver("titles").titles
-    deliveries = snapshot.change_deliveries()
-    for delivery in deliveries + deliveries[:1]:
+    for delivery in snapshot.change_deliveries():
         changes.merge_title_changes(titles, delivery)
     return titles.read()
 
@@ -195,18 +193,17 @@ def gold_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the silver ratings up to 2024, take the files of 2024 to 2026 twice over, and sum up each stored year."""
+    """Store the silver ratings up to 2024, take a delivery of 2024 to 2026, and sum up each stored year."""
     lake = Lakehouse.scratch(spark)
     ratings = Snapshot(spark, data_dir).bronze(MERGED)
-    first_load, redelivery = silver.Years(2010, 2024), silver.Years(2024, 2026)
-    for years in (first_load, redelivery, redelivery):
-        silver.reload_rating_years(lake, ratings.where(years.cover()))
+    for delivered in (silver.Years(2010, 2024), silver.Years(2024, 2026)):
+        silver.reload_rating_years(lake, ratings.where(delivered.cover()))
     return silver.ratings_by_file_year(lake.ratings.read())
 
 
-def _loaded(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+def _loaded(spark: SparkSession, data_dir: str, dataset: Dataset, by_name: bool = False) -> DataFrame:
     lake = Lakehouse.scratch(spark)
-    bronze.run_bronze(lake, Snapshot(spark, data_dir).landing_folder(), [dataset])
+    bronze.run_bronze(lake, bronze.Landing(Snapshot(spark, data_dir).landing_folder(), by_name), [dataset])
     return bronze.bronze_table(lake, dataset).read()
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.plans.bronze import bronze_steps, bronze_table
+from reelstrata.plans.bronze import Landing, bronze_steps, bronze_table
 from reelstrata.plans.gold import gold_step
 from reelstrata.plans.reports import report_steps
 from reelstrata.plans.silver import RATING_YEARS, Years, silver_specs, silver_steps
@@ -37,7 +37,9 @@ def refresh_layers(
         run_steps(lake.spark, steps, run_id)
 
 
-def refresh_from_landing(lake: Lakehouse, landing: str, years: Years = RATING_YEARS, run_id: str | None = None) -> None:
+def refresh_from_landing(
+    lake: Lakehouse, landing: Landing, years: Years = RATING_YEARS, run_id: str | None = None
+) -> None:
     """Go from landed CSV files to the gold table and its three stored reports."""
     refresh_layers(lake, bronze_steps(lake, landing), years, run_id)
     run_steps(lake.spark, report_steps(lake), run_id)

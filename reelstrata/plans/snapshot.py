@@ -10,10 +10,10 @@ from reelstrata.plans.changes import clean_changes
 from reelstrata.plans.gold import conform_movies, winning_rows
 from reelstrata.plans.silver import SilverSpec, clean_credits, clean_ratings, clean_titles, silver_specs
 from reelstrata.plans.steps import Step, run_steps
+from reelstrata.sources.archive import restore_files
 from reelstrata.sources.datasets import CREDITS, MERGED, TITLES, Dataset
 from reelstrata.sources.deliveries import deliveries
 from reelstrata.sources.exports import read_export
-from reelstrata.sources.landing import restore_files
 from reelstrata.storage.lakehouse import Lakehouse
 from reelstrata.storage.scratch import scratch_folder
 

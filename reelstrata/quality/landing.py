@@ -1,4 +1,7 @@
-"""Checks of landed files, given as rows of `path` and `content`, before they are loaded."""
+"""Checks of landed files before they are loaded.
+
+They take a listing, the files' headers or their records, which `sources` reads from a folder or an archive table.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +9,11 @@ from pyspark.sql import functions as F
 from reelstrata.functions import csv_text
 from reelstrata.functions.names import bare_name, camel_cased
 from reelstrata.functions.numbers import fitting_type
-from reelstrata.functions.text import file_year, non_empty
-from reelstrata.operators.joins import with_values
-from reelstrata.operators.ranking import first_per_key, highest, lowest
+from reelstrata.functions.text import file_year
 from reelstrata.sources.datasets import dataset_name
+from reelstrata.sources.headers import usual_headers
 from reelstrata.storage.lakehouse import Lakehouse
+from reelstrata.storage.scratch import materialize
 from reelstrata.storage.tables import Table
 
 
@@ -22,34 +25,25 @@ def csv_inventory(listing: DataFrame) -> DataFrame:
     )
 
 
-def header_names(landed: DataFrame) -> DataFrame:
+def header_names(headers: DataFrame) -> DataFrame:
     """Each dataset's raw header names, their camelCase form, and whether any file would get that form twice."""
-    headers = _headers(landed).withColumn("camelNames", F.transform("header", camel_cased))
-    names = headers.select(
-        "dataset",
-        "camelNames",
-        F.inline(F.array_distinct(F.arrays_zip("header", "camelNames"))).alias("rawName", "camelName"),
+    variants = headers.groupBy("dataset", "header").count().withColumn("camelNames", F.transform("header", camel_cased))
+    names = variants.select(
+        "*", F.inline(F.array_distinct(F.arrays_zip("header", "camelNames"))).alias("rawName", "camelName")
     )
     clashes = F.size("camelNames") - F.size(F.array_remove("camelNames", F.col("camelName"))) > 1
     return (
         names.where(F.col("rawName") != "")
         .groupBy("dataset", "rawName", "camelName")
-        .agg(F.count("*").alias("fileCount"), F.bool_or(clashes).alias("clashes"))
+        .agg(F.sum("count").alias("fileCount"), F.bool_or(clashes).alias("clashes"))
     )
 
 
-def header_drift(landed: DataFrame) -> DataFrame:
+def header_drift(headers: DataFrame) -> DataFrame:
     """How each file's header relates to the most frequent one of its dataset.
 
     A load by position survives 'respelled', but puts the values of a 'reordered' or 'changed' file in wrong columns.
     """
-    headers = _headers(landed)
-    variants = (
-        with_values(headers, "header")
-        .groupBy("dataset", F.col("header").alias("usual"))
-        .agg(F.count("*").alias("files"), F.min("path").alias("firstPath"))
-    )
-    usual = first_per_key(variants, ["dataset"], highest("files") + lowest("firstPath")).select("dataset", "usual")
     own_names, usual_names = F.transform("header", bare_name), F.transform("usual", bare_name)
     status = (
         F.when(F.isnull("header"), "empty")
@@ -58,17 +52,17 @@ def header_drift(landed: DataFrame) -> DataFrame:
         .when(F.sort_array(own_names) == F.sort_array(usual_names), "reordered")
         .otherwise("changed")
     )
+    stored = materialize(headers)
     # There is one usual header per dataset, five rows in all.
-    return headers.join(F.broadcast(usual), "dataset", "left").select(
+    return stored.join(F.broadcast(usual_headers(stored)), "dataset", "left").select(
         "path", "dataset", F.coalesce(F.array_size("header"), F.lit(0)).alias("fieldCount"), status.alias("status")
     )
 
 
-def field_types(landed: DataFrame) -> DataFrame:
+def field_types(records: DataFrame) -> DataFrame:
     """Per dataset and field position, the narrowest type that holds all its values, and how many there are."""
-    fields = _records(landed).select(
-        "dataset", "recordNumber", F.posexplode(F.slice("fields", 1, F.col("expectedFields"))).alias("index", "field")
-    )
+    named = F.slice(csv_text.fields(F.col("record")), 1, F.col("expectedFields"))
+    fields = records.select("dataset", "recordNumber", F.posexplode(named).alias("index", "field"))
     # The header takes part without values, so that a position with none still gets its row.
     values = fields.withColumn("value", F.when(F.col("recordNumber") > 0, _value(F.col("field"))))
     return values.groupBy("dataset", (F.col("index") + 1).alias("position")).agg(
@@ -76,48 +70,32 @@ def field_types(landed: DataFrame) -> DataFrame:
     )
 
 
-def ragged_records(landed: DataFrame) -> DataFrame:
+def ragged_records(records: DataFrame) -> DataFrame:
     """The records with more or fewer fields than their own file's header, each with its text as `record`."""
-    return (
-        _records(landed)
-        .where(F.size("fields") != F.col("expectedFields"))
-        .select(
-            "path",
-            "recordNumber",
-            "dataset",
-            "expectedFields",
-            F.size("fields").alias("foundFields"),
-            _value(F.get("fields", 0)).alias("firstField"),
-            "record",
-        )
+    fields = csv_text.fields(F.col("record"))
+    return records.where(F.size(fields) != F.col("expectedFields")).select(
+        "path",
+        "recordNumber",
+        "dataset",
+        "expectedFields",
+        F.size(fields).alias("foundFields"),
+        _value(F.get(fields, 0)).alias("firstField"),
+        "record",
     )
 
 
-def quarantine_ragged_records(lake: Lakehouse, landed: DataFrame) -> Table:
-    """Overwrite the quarantine table of `ragged_records` and return it."""
-    table = lake.table("bronze", "quarantined_records")
-    table.overwrite(ragged_records(landed))
-    return table
+def ragged_records_table(lake: Lakehouse) -> Table:
+    """The quarantine table of `ragged_records`."""
+    return lake.table("bronze", "quarantined_records")
 
 
-def _dataset_files(landed: DataFrame) -> DataFrame:
-    return with_values(landed.withColumn("dataset", dataset_name(F.col("path"))), "dataset")
-
-
-def _headers(landed: DataFrame) -> DataFrame:
-    return _dataset_files(landed).select("path", "dataset", csv_text.header(F.col("content")).alias("header"))
-
-
-def _records(landed: DataFrame) -> DataFrame:
-    """One row per record with its raw `fields`; the header is record 0."""
-    split = _dataset_files(landed).select("path", "dataset", csv_text.records(F.col("content")).alias("records"))
-    sized = split.withColumn("expectedFields", F.size(csv_text.fields(F.get("records", 0))))
-    # The outer form keeps Spark from inferring a filter that would split every file a second time.
-    records = sized.select("path", "dataset", "expectedFields", F.posexplode_outer("records").alias("index", "record"))
-    return with_values(records, "record").withColumns(
-        {"recordNumber": F.col("index").cast("bigint"), "fields": csv_text.fields(F.col("record"))}
-    )
+def quarantine_ragged_records(lake: Lakehouse, records: DataFrame) -> Table:
+    """Overwrite the quarantine table with the ragged ones among these records, and return it."""
+    table = ragged_records_table(lake)
+    table.overwrite(ragged_records(records))
+    return table
 
 
 def _value(field: Column) -> Column:
-    return non_empty(csv_text.unquoted(field))
+    """The field's text, or null if it is empty."""
+    return F.when(~field.isin("", '""'), csv_text.unquoted(field))

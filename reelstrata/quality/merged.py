@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.operators.columns import trim_text
-from reelstrata.operators.joins import lacking_key, lookup, tiled_join
+from reelstrata.operators.joins import lookup, tiled_join
 from reelstrata.sources.datasets import ADVANCED, MERGED, MOVIES, Dataset
 
 _KEY = ["fileYear", "movieLink"]
@@ -19,12 +19,10 @@ _KEY = ["fileYear", "movieLink"]
 def rebuild_merged(movies: DataFrame, advanced: DataFrame) -> DataFrame:
     """The distinct merged rows that the halves give: every pair that belongs together, and lone halves with nulls."""
     lists, details = _distinct(movies), _distinct(advanced)
-    paired = tiled_join(lists.where(_linked()), details.where(_linked()), _KEY)
-    lone = lacking_key(lists, details.where(_linked()), _KEY).unionByName(
-        lacking_key(details, lists.where(_linked()), _KEY), allowMissingColumns=True
-    )
-    # Pairs of distinct halves are distinct, but two lone halves that hold nothing but their key look alike.
-    return paired.unionByName(lone.distinct()).select(*MERGED.columns, "fileYear")
+    linked = tiled_join(lists.where(_linked()), details.where(_linked()), _KEY, "full")
+    unlinked = lists.where(~_linked()).unionByName(details.where(~_linked()), allowMissingColumns=True)
+    # Joined distinct halves are distinct, but two halves without a link look alike if they hold nothing else.
+    return linked.unionByName(unlinked.distinct()).select(*MERGED.columns, "fileYear")
 
 
 def reconcile_merged(merged: DataFrame, movies: DataFrame, advanced: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def _distinct(bronze: DataFrame) -> DataFrame:
 
 
 def _linked() -> Column:
-    return F.col("movieLink") != ""
+    return F.isnotnull("movieLink") & (F.col("movieLink") != "")
 
 
 def _blank(half: Dataset) -> Column:

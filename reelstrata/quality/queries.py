@@ -4,12 +4,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstrata.operators.columns import camel_case_columns
 from reelstrata.plans.gold import run_gold, winning_rows
 from reelstrata.plans.snapshot import Snapshot
 from reelstrata.quality import audit, catalog, landing, merged, values
+from reelstrata.sources.archive import archived_headers, archived_records
 from reelstrata.sources.datasets import ADVANCED, CREDITS, MERGED, MOVIES, TITLES
 from reelstrata.sources.exports import read_export
-from reelstrata.sources.landing import list_files
+from reelstrata.sources.listing import list_files
 from reelstrata.storage.lakehouse import Lakehouse
 
 
@@ -20,28 +22,28 @@ def landing_csv_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_camel_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every raw header name to its column name and flag those that would clash."""
-    return landing.header_names(read_export(spark, data_dir, "landing_files"))
+    return landing.header_names(archived_headers(read_export(spark, data_dir, "landing_files")))
 
 
 def header_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each landed file's header with the usual one of its dataset."""
-    return landing.header_drift(read_export(spark, data_dir, "landing_files"))
+    return landing.header_drift(archived_headers(read_export(spark, data_dir, "landing_files")))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each dataset's column types from all its CSV values."""
-    return landing.field_types(read_export(spark, data_dir, "landing_files"))
+    return landing.field_types(archived_records(read_export(spark, data_dir, "landing_files")))
 
 
 def csv_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV records with too few or too many fields."""
-    landed = read_export(spark, data_dir, "landing_files")
-    return landing.quarantine_ragged_records(Lakehouse.scratch(spark), landed).read().drop("record")
+    records = archived_records(read_export(spark, data_dir, "landing_files"))
+    return landing.quarantine_ragged_records(Lakehouse.scratch(spark), records).read().drop("record")
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows whose numbers or links silver would lose, and count each offending value."""
-    sources = {name: read_export(spark, data_dir, name) for name in values.PARSED_COLUMNS}
+    sources = {name: camel_case_columns(read_export(spark, data_dir, name)) for name in values.PARSED_COLUMNS}
     return values.offending_values(values.quarantine_unreadable_rows(Lakehouse.scratch(spark), sources).read())
 
 

@@ -1,4 +1,4 @@
-"""Checks of raw values, under the source's own table and column names."""
+"""Checks of raw values: what cleaning they need, and what it would lose."""
 
 from collections.abc import Callable, Mapping
 from functools import reduce
@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstrata.functions.names import camel_case
 from reelstrata.functions.numbers import decimal_number, scaled_count, whole_part, without_unit
 from reelstrata.functions.text import link_id
 from reelstrata.operators.columns import column, text_columns
@@ -42,10 +43,13 @@ PARSED_COLUMNS: Mapping[str, Mapping[str, Callable[[Column], Column]]] = {
 
 
 def unreadable_rows(source_table: str, rows: DataFrame) -> DataFrame:
-    """One row per non-empty value that silver cannot read, with the reason and its whole source row as JSON."""
+    """One row per non-empty value that silver cannot read, with the reason and its whole row as JSON.
+
+    `rows` has camelCase names, as in bronze.
+    """
 
     def finding(name: str, problem: Callable[[Column], Column]) -> Column:
-        text = F.trim(name)
+        text = F.trim(F.col(camel_case(name)).cast("string"))
         reason = F.when(text != "", problem(text))
         return F.struct(F.lit(name).alias("sourceColumn"), text.alias("rawValue"), reason.alias("reason"))
 
@@ -55,9 +59,14 @@ def unreadable_rows(source_table: str, rows: DataFrame) -> DataFrame:
     return failed.select(F.lit(source_table).alias("sourceTable"), "sourceColumn", "rawValue", "reason", source_row)
 
 
+def unreadable_rows_table(lake: Lakehouse) -> Table:
+    """The quarantine table of `unreadable_rows`."""
+    return lake.table("silver", "quarantined_rows")
+
+
 def quarantine_unreadable_rows(lake: Lakehouse, sources: Mapping[str, DataFrame]) -> Table:
     """Overwrite the quarantine table with the `unreadable_rows` of these source tables, and return it."""
-    table = lake.table("silver", "quarantined_rows")
+    table = unreadable_rows_table(lake)
     table.overwrite(reduce(DataFrame.union, (unreadable_rows(name, rows) for name, rows in sources.items())))
     return table
 

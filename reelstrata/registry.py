@@ -3,20 +3,22 @@
 import importlib
 import inspect
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstrata.analytics import estimates, films, people, ratings
 from reelstrata.matching import by_id, by_title, identity
 from reelstrata.models import labels, scores, segments, similar
-from reelstrata.plans import gold, history
+from reelstrata.plans import changes, gold, history, normalise
 from reelstrata.plans.bronze import bronze_table
-from reelstrata.plans.reports import REPORTS, report
+from reelstrata.plans.reports import REPORTS, report, report_steps
 from reelstrata.plans.silver import clean_credits, clean_ratings
-from reelstrata.quality import audit, catalog, merged
-from reelstrata.sources.datasets import ADVANCED, CREDITS, MERGED, MOVIES, TITLES
+from reelstrata.quality import audit, catalog, landing, merged, values
+from reelstrata.sources.datasets import ADVANCED, CREDITS, DATASETS, MERGED, MOVIES, TITLES
+from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse
+from reelstrata.storage.tables import Table
 from reelstrata.streaming import jobs
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -56,12 +58,19 @@ def _on(analysis: Callable[..., DataFrame], *inputs: str) -> LakeReport:
     return lambda lake: analysis(*(read(lake) for read in readers))
 
 
+def _bronze_profile(lake: Lakehouse) -> DataFrame:
+    profiles = (values.profile_text(dataset.table, bronze_table(lake, dataset).read()) for dataset in DATASETS)
+    return reduce(DataFrame.union, profiles)
+
+
 # Everything that can be answered from a lakehouse's stored tables, under the name of the matching query.
 LAKE_REPORTS: dict[str, LakeReport] = {
     "gold_movies": _INPUTS["movies"],
     **{name: partial(report, name=name) for name in REPORTS},
     "film_director": _on(gold.counted_directors, "credits"),
+    "rating_candidates": _on(gold.rating_choices, "titles", "ratings"),
     "title_history": history.title_versions,
+    "column_profile": _bronze_profile,
     "conflicting_title_ids": _on(catalog.conflicting_ids, "titles"),
     "credit_integrity_check": _on(catalog.credit_problems, "titles", "credits"),
     "merged_rebuild": _on(merged.rebuild_merged, "bronze movies", "bronze advanced"),
@@ -71,16 +80,21 @@ LAKE_REPORTS: dict[str, LakeReport] = {
     "unmatched_movies": _on(by_id.unrated_movies, "titles", "ratings of all years"),
     "ratings_outside_catalog": _on(by_id.uncatalogued_films, "titles", "ratings"),
     "score_disagreement": _on(by_id.score_gaps, "titles", "ratings"),
+    "gold_gap_fill": _on(by_id.fillable_gaps, "winners", "ratings"),
     "id_vs_title_match": _on(by_title.match_outcomes, "titles", "ratings"),
     "title_year_id_recovery": _on(by_title.recovered_ids, "titles", "ratings"),
     "fuzzy_title_match": _on(by_title.proposed_ids, "titles", "ratings"),
     "film_identity_clusters": _on(identity.identity_clusters, "titles"),
     "gold_facet_cube": _on(films.facet_cube, "movies"),
     "genre_year_summary": _on(partial(films.yearly_shares, kind="genre"), "movies"),
+    "country_year_summary": _on(partial(films.yearly_shares, kind="country"), "movies"),
     "top_movies_per_year": _on(films.best_per_year, "movies"),
+    "weighted_top_movies": _on(films.best_by_weighted_score, "movies"),
+    "top_directors_by_person": _on(people.busiest_directors, "winners", "credits"),
     "director_careers": _on(films.careers, "movies"),
     "rating_drift": _on(ratings.yearly_drift, "ratings"),
     "box_office_by_year": _on(ratings.box_office, "ratings"),
+    "budget_return_by_year": _on(ratings.budget_returns, "ratings"),
     "codirector_credit_gap": _on(people.lost_director_credits, "titles", "credits"),
     "director_actor_pairs": _on(people.regular_actors, "titles", "credits"),
     "frequent_costars": _on(people.costars, "credits"),
@@ -104,3 +118,22 @@ STREAMS = {
     "movies-per-year": ("title_changes", jobs.follow_movies_per_year),
     "enriched-changes": ("title_changes", jobs.follow_enriched_changes),
 }
+
+
+def stored_tables(lake: Lakehouse) -> dict[str, Table | KeyedTable]:
+    """The tables that the jobs have written so far, by their names without the namespace."""
+    tables = [
+        *(bronze_table(lake, dataset) for dataset in DATASETS),
+        lake.ratings,
+        lake.titles,
+        lake.credits,
+        lake.movies,
+        *(step.table for step in report_steps(lake)),
+        *normalise.normalised_tables(lake).values(),
+        history.periods_table(lake),
+        changes.differences_table(lake),
+        landing.ragged_records_table(lake),
+        values.unreadable_rows_table(lake),
+        *jobs.live_tables(lake),
+    ]
+    return {table.name.rpartition(".")[2]: table for table in tables if table.exists()}

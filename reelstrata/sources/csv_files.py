@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelstrata.functions.names import camel_case
 from reelstrata.functions.text import non_empty
 from reelstrata.operators.columns import camel_case_columns, column
 
@@ -33,11 +34,22 @@ def read_csv(
     reader, a file whose header differs fails the read.
     """
     if header is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in header]))
+        reader = reader.schema(_text_schema(header))
     rows = camel_case_columns(reader.options(header=True, mode="PERMISSIVE", **dialect.value).csv(path))
     return _without_closing_cr(rows) if dialect is Dialect.MULTI_LINE else rows
 
 
+def parse_records(rows: DataFrame, dialect: Dialect, header: Sequence[str]) -> DataFrame:
+    """Replace the text of each `record` by its fields, as `read_csv` would give them."""
+    quoting = {option: dialect.value[option] for option in ("quote", "escape")}
+    fields = F.from_csv("record", _text_schema([camel_case(name) for name in header]).toDDL(), quoting)
+    return rows.withColumn("record", fields).select("*", "record.*").drop("record")
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _without_closing_cr(rows: DataFrame) -> DataFrame:
     def stripped(field: Column, following: Column) -> Column:
         closes_record = field.endswith("\r") & following.isNull()

@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions.names import camel_case
@@ -105,3 +105,8 @@ DATASETS = (MERGED, MOVIES, ADVANCED, TITLES, CREDITS)
 def dataset_name(path: Column) -> Column:
     """The name of the dataset that a file belongs to; null for a stray file."""
     return F.coalesce(*(F.when(dataset.holds(path), dataset.name) for dataset in DATASETS))
+
+
+def dataset_files(rows: DataFrame) -> DataFrame:
+    """The rows whose `path` belongs to a dataset, with its name as `dataset`."""
+    return rows.withColumn("dataset", dataset_name(F.col("path"))).where(F.isnotnull("dataset"))

@@ -10,11 +10,14 @@ from reelstrata.storage.scratch import scratch_folder
 DELIVERIES = 3
 
 
-def delivery_folders(export: DataFrame, arrival: str | None = None, count: int = DELIVERIES) -> list[str]:
-    """Write all rows, in one pass, to `count` Parquet folders of about equal size.
+def deliveries(export: DataFrame, arrival: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """All rows in `count` parts of about equal size, in the order of the timestamp column `arrival`."""
+    number = _by_arrival(export, arrival, count)
+    return [export.where(number == index) for index in range(count)]
+
 
-    With an `arrival` timestamp column the folders follow it in order; without, rows are dealt out in turn.
-    """
+def delivery_folders(export: DataFrame, arrival: str | None = None, count: int = DELIVERIES) -> list[str]:
+    """Write the `deliveries`, in one pass, to a Parquet folder each. Without `arrival`, rows are dealt out in turn."""
     spark = export.sparkSession
     number = _by_arrival(export, arrival, count) if arrival else F.pmod("_metadata.row_index", F.lit(count))
     staging = scratch_folder(spark, "deliveries")
@@ -25,12 +28,6 @@ def delivery_folders(export: DataFrame, arrival: str | None = None, count: int =
     return folders
 
 
-def deliveries(export: DataFrame, arrival: str | None = None, count: int = DELIVERIES) -> list[DataFrame]:
-    """The rows of each of the `delivery_folders`."""
-    reader = export.sparkSession.read.schema(export.schema)
-    return [reader.parquet(folder) for folder in delivery_folders(export, arrival, count)]
-
-
 def _by_arrival(export: DataFrame, arrival: str, count: int) -> Column:
     seconds = epoch_seconds(F.col(arrival))
     shares = [(index + 1) / count for index in range(count)]

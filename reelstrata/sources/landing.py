@@ -1,116 +1,83 @@
-"""The landing folder: reading a dataset from it, listing it, and restoring it from an archive table.
+"""Reading the datasets' files from a landing folder.
 
-Paths are given relative to the landing root, so that the root's own name never passes for a dataset or a year. The
-functions that run on executors use nothing of this package, which therefore need not be installed there.
+Paths are taken relative to the landing root, so that the root's own name never passes for a dataset or a year. As
+everywhere in Spark, folders whose names begin with `_` or `.` are hidden, so uploads can be staged in them.
 """
 
-import posixpath
-import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelstrata.functions.text import file_year
-from reelstrata.sources.csv_files import read_csv
-from reelstrata.sources.datasets import Dataset
+from reelstrata.sources.csv_files import Dialect, parse_records, read_csv
+from reelstrata.sources.csv_records import join_lines, records_from_contents, records_from_lines
+from reelstrata.sources.datasets import Dataset, dataset_files, dataset_name
 from reelstrata.storage import files
 
-# Folders down to this depth (provider, `Data`, year) are dealt out to tasks, which search the rest on their own.
-_SHARED_OUT_LEVELS = 3
+# One task streams through a file of up to this many bytes. Sharing a larger one out costs a shuffle of its lines.
+LARGEST_STREAMED_FILE = 2**30
+# One task holds a file of up to this many bytes in memory.
+LARGEST_HELD_FILE = 2**26
+
+_FILE_SIZE = "_metadata.file_size"
 
 
 def read_dataset(
-    spark: SparkSession, root: str, dataset: Dataset, reader: DataFrameReader | DataStreamReader | None = None
+    spark: SparkSession, root: str, dataset: Dataset, split_above: int = LARGEST_STREAMED_FILE
 ) -> DataFrame:
     """The dataset's records as text, with `fileYear` if its files are yearly, and each record's `path`.
 
-    Files of other datasets are dropped from the listing and never opened. Pass a stream reader to follow the folder.
+    Files of other datasets are dropped from the listing and never opened. A file of more than `split_above` bytes is
+    read by many tasks, even if its fields span lines.
     """
-    reader = (reader or spark.read).options(recursiveFileLookup=True, pathGlobFilter=dataset.file_glob)
-    path = _relative_path(spark, root)
-    records = read_csv(reader, root, dataset.dialect, dataset.header).where(dataset.holds(path))
-    return records.withColumns({"fileYear": file_year(path), "path": path} if dataset.yearly else {"path": path})
+    address = _address(spark, root)
+    records = _scan(spark.read, root, dataset, address)
+    is_large = F.col(_FILE_SIZE) > split_above
+    if dataset.dialect is Dialect.SINGLE_LINE or records.where(is_large).isEmpty():
+        return _with_origin(records, dataset, address)
 
+    lines = _lines(spark, root, is_large & dataset.holds(address), address)
+    large = parse_records(join_lines(lines).where(F.col("position") > 1), dataset.dialect, dataset.header)
+    small = _with_origin(records.where(~is_large), dataset, address)
+    return small.union(_with_origin(large, dataset, F.col("path")).to(small.schema))
 
-def read_contents(spark: SparkSession, root: str) -> DataFrame:
-    """The `path` and whole `content` of every `.csv` file, each of which must be smaller than 2 GB."""
-    filled = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    empty = list_files(spark, root).where(F.col("path").endswith(".csv") & (F.col("sizeBytes") == 0))
-    return filled.select(_relative_path(spark, root).alias("path"), F.col("value").alias("content")).union(
-        empty.select("path", F.lit(""))
-    )
 
+def stream_dataset(spark: SparkSession, reader: DataStreamReader, root: str, dataset: Dataset) -> DataFrame:
+    """The rows of `read_dataset` as a stream that follows the folder."""
+    address = _address(spark, root)
+    return _with_origin(_scan(reader, root, dataset, address), dataset, address)
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `path` and `sizeBytes` of every file at any depth, listed by the executors.
 
-    Spark's file sources cannot do this, because they pass over empty and hidden files.
-    """
-    file_system, base = _arrow_location(spark, root)
-    schema = pa.schema([("path", pa.string()), ("isFolder", pa.bool_()), ("sizeBytes", pa.int64())])
-
-    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
-        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(batch["sizeBytes"].is_valid()).cast(schema)
-                for folder in batch.filter(batch["isFolder"])["path"].to_pylist():
-                    found = file_system.get_file_info(fs.FileSelector(folder, recursive=recursive))
-                    columns = [
-                        [entry.path for entry in found],
-                        [entry.type == fs.FileType.Directory for entry in found],
-                        [entry.size for entry in found],
-                    ]
-                    yield pa.record_batch(columns, schema)
-
-        return entries.mapInArrow(open_folders, "path string, isFolder boolean, sizeBytes bigint")
-
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit(base).alias("path"), F.lit(True).alias("isFolder"), F.lit(None).cast("bigint").alias("sizeBytes")
-    )
-    for _ in range(_SHARED_OUT_LEVELS):
-        entries = opened(entries, recursive=False).repartition(spark.sparkContext.defaultParallelism, "path")
-    found_files = opened(entries, recursive=True).where(F.isnotnull("sizeBytes"))
-    return found_files.select(F.substr("path", F.lit(len(base) + 2)).alias("path"), "sizeBytes")
-
-
-def restore_files(archive: DataFrame, root: str) -> None:
-    """Write each row's `content` to its `path` under the root, from the executors.
-
-    A file gets its name only once it is whole, so a lost or repeated task leaves nothing half written for a load.
-    """
-    spark = archive.sparkSession
-    files.make_folder(spark, root)
-    file_system, base = _arrow_location(spark, root)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draft_name = f".draft-{uuid.uuid4().hex}"
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                target = posixpath.normpath(posixpath.join(base, path))
-                if not target.startswith(f"{base}/"):
-                    raise ValueError(f"{path!r} lies outside the landing folder")
-                folder = posixpath.dirname(target)
-                file_system.create_dir(folder)
-                with file_system.open_output_stream(f"{folder}/{draft_name}", compression=None) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(f"{folder}/{draft_name}", target)
-            yield batch.select(["path"])
-
-    archive.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
-
-
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    """The path of a scanned row's file below the root. Spark gives it as a percent-encoded address."""
-    root_pattern = rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]++){{{files.depth(spark, root)}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", root_pattern, "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
-def _arrow_location(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = files.qualified(spark, path).partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+def read_records(spark: SparkSession, root: str, split_above: int = LARGEST_HELD_FILE) -> DataFrame:
+    """The records of the datasets' files, with `path` and `dataset`, as `records_from_contents` gives them."""
+    address = _address(spark, root)
+    is_loaded, is_large = dataset_name(address).isNotNull(), F.col(_FILE_SIZE) > split_above
+    whole = spark.read.text(root, wholetext=True, recursiveFileLookup=True).where(is_loaded & ~is_large)
+    contents = whole.select(_decoded(address).alias("path"), F.col("value").alias("content"))
+    records = records_from_contents(dataset_files(contents))
+    lines = _lines(spark, root, is_loaded & is_large, _decoded(address))
+    return records if lines.isEmpty() else records.unionByName(dataset_files(records_from_lines(lines)))
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, root: str, dataset: Dataset, address: Column) -> DataFrame:
+    searching = reader.options(recursiveFileLookup=True, pathGlobFilter=dataset.file_glob)
+    return read_csv(searching, root, dataset.dialect, dataset.header).where(dataset.holds(address))
+
+
+def _lines(spark: SparkSession, root: str, wanted: Column, path: Column) -> DataFrame:
+    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(wanted)
+    return text.select(path.alias("path"), F.col("_metadata.file_block_start").alias("block"), "value")
+
+
+def _with_origin(records: DataFrame, dataset: Dataset, address: Column) -> DataFrame:
+    year = {"fileYear": file_year(address)} if dataset.yearly else {}
+    return records.withColumns({**year, "path": _decoded(address)})
+
+
+def _address(spark: SparkSession, root: str) -> Column:
+    """The path of a scanned row's file below the root, still percent-encoded as Spark gives it."""
+    return F.substr("_metadata.file_path", F.lit(len(files.address(spark, root).rstrip("/")) + 2))
+
+
+def _decoded(address: Column) -> Column:
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))

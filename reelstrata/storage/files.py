@@ -1,7 +1,10 @@
 """Single-path operations on whichever file system Spark resolves a path to."""
 
+import uuid
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -16,9 +19,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names in the absolute form of a path."""
-    return _resolve(spark, path)[1].depth()
+def address(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, percent-encoded as in the `_metadata` of scanned rows."""
+    return _resolve(spark, qualified(spark, path))[1].toUri().toString()
+
+
+def arrow_location(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which Python code on an executor reaches the same place."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,6 +42,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name inside `parent`. That folder, and nothing else, goes when the application ends."""
+    file_system, target = _resolve(spark, f"{parent}/reelstrata-{uuid.uuid4().hex}")
+    file_system.mkdirs(target)
+    file_system.deleteOnExit(target)
+    return target.toString()
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final path, which must be free."""
     file_system, target = _resolve(spark, path)

@@ -14,6 +14,7 @@ from reelstrata.storage.tables import Table
 DELETED = "deleted"
 _REVISION = "revision"
 _COMPACTED = -1
+_AFTER_ALL = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,10 @@ class KeyedTable:
             partition_by=(_REVISION,),
         )
 
+    def exists(self) -> bool:
+        """Whether the base table has been written."""
+        return self.base.exists()
+
     def written_by(self) -> str | None:
         """The id of the run that last overwrote the table, if it gave one."""
         return self.base.written_by()
@@ -67,10 +72,9 @@ class KeyedTable:
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        number = self._next_revision() if revision is None else revision
-        self.revisions.replace_partitions(changes.withColumn(_REVISION, F.lit(number)))
+        self.revisions.replace_partition(self._next_revision() if revision is None else revision, changes)
 
-    def read(self, *, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(self, *, only: DataFrame | None = None, before: int = _AFTER_ALL) -> DataFrame:
         """The current rows, or those that held `before` a revision.
 
         `only` holds values of some or all key columns and limits the result to them.
@@ -82,18 +86,14 @@ class KeyedTable:
         rows = wanted(self.base.read())
         if not self.revisions.exists():
             return rows
-        changes = wanted(self.revisions.read())
-        if before is not None:
-            changes = changes.where(F.col(_REVISION) < before)
-        unchanged = lacking_key(rows, changes, self.key, nulls_match=True)
-        return unchanged.unionByName(self._latest(changes).where(~F.col(DELETED)).select(*rows.columns))
+        # The partition filter also makes Spark measure the changes: if they are few, the base is not shuffled.
+        changes = wanted(self.revisions.read().where(F.col(_REVISION) < before))
+        return _with_changed(lacking_key(rows, changes, self.key, nulls_match=True), self._latest(changes))
 
     def every_version(self) -> DataFrame:
         """All rows stored since the last overwrite or compaction, superseded ones included."""
         rows = self.base.read()
-        if not self.revisions.exists():
-            return rows
-        return rows.unionByName(self.revisions.read().where(~F.col(DELETED)).select(*rows.columns))
+        return _with_changed(rows, self.revisions.read()) if self.revisions.exists() else rows
 
     def compact(self) -> None:
         """Fold the changes into the base table, for cheaper reads and for users of plain SQL.
@@ -118,3 +118,7 @@ class KeyedTable:
 
     def _next_revision(self) -> int:
         return max(map(int, self.revisions.partition_values()), default=_COMPACTED) + 1
+
+
+def _with_changed(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    return rows.unionByName(changes.where(~F.col(DELETED)), allowMissingColumns=True).select(*rows.columns)

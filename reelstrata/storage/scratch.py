@@ -1,42 +1,43 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results, kept where they outlive any executor and removed when the application ends."""
 
-import functools
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstrata.session import run_together
+from reelstrata.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDERS: dict[tuple[str, str], str] = {}
 
-@functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="reelstrata-", ignore_cleanup_errors=True)
 
-
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it out."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        return f"file:{_local_folder().name}"
+        return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder named by `spark.checkpoint.dir`.
-
-    Only a local session may leave the setting out; it gets a temporary folder that goes when the process ends.
-    """
-    return f"{_shared_folder(spark)}/reelstrata/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in this application's own part of the `shared_folder`."""
+    parent = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, parent)
+    if owner not in _OWN_FOLDERS:
+        _OWN_FOLDERS[owner] = files.make_temporary_folder(spark, parent)
+    return f"{_OWN_FOLDERS[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a scan of shared storage.
 
-    This cuts the lineage, and tells Spark their true size, so it broadcasts them exactly when they are small.
+    This cuts the lineage. Unlike `checkpoint` it also tells Spark their true size before the next job is planned, so
+    that a join broadcasts them if they are small, without first shuffling its other side.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
@@ -46,4 +47,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` several independent results side by side."""
-    return run_together(frames[0].sparkSession, [functools.partial(materialize, rows) for rows in frames])
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])

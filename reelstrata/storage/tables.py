@@ -4,7 +4,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelstrata.storage import files
 
@@ -36,7 +36,7 @@ class Table:
         return self._manifest()["runId"] if self.exists() else None
 
     def read(self) -> DataFrame:
-        """The stored rows, those that a stream or another process has added included."""
+        """The stored rows, those that a stream has added since the last read included."""
         self._register()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
@@ -67,15 +67,22 @@ class Table:
         self._writer(rows, "dynamic").save(self.location)
         self.spark.catalog.recoverPartitions(self.name)
 
+    def replace_partition(self, number: int, rows: DataFrame) -> None:
+        """Make `rows` the whole content of one partition of a table that is partitioned by a number."""
+        (column,) = self.partition_by
+        self.create_if_absent(StructType([*rows.schema, StructField(column, IntegerType())]))
+        rows.write.format(self.file_format).mode("overwrite").save(f"{self.location}/{column}={number:d}")
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({column} = {number:d})")
+
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
     def _register(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            return
         if not self.exists():
             raise MissingTableError(f"{self.name} has not been written to {self.location}")
+        if self.spark.catalog.tableExists(self.name):
+            return
         columns = StructType.fromJson(self._manifest()["schema"]).toNullable().toDDL()
         partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelstrata.operators.joins import having_key, lacking_key, with_values
+from reelstrata.operators.joins import with_values
 from reelstrata.operators.ranking import first_per_key
 from reelstrata.plans import gold
 from reelstrata.plans.bronze import from_export
-from reelstrata.plans.changes import clean_changes, merge_title_changes, ratings_and_credits_of, touched_films
+from reelstrata.plans.changes import (
+    clean_changes,
+    contenders_for,
+    merge_title_changes,
+    ratings_and_credits_of,
+    touched_films,
+)
 from reelstrata.plans.silver import clean_credits, clean_ratings
-from reelstrata.sources.datasets import Dataset
-from reelstrata.sources.landing import read_dataset
+from reelstrata.sources.datasets import DATASETS, Dataset
+from reelstrata.sources.landing import stream_dataset
 from reelstrata.storage.keyed import DELETED, KeyedTable
 from reelstrata.storage.lakehouse import CHANGE_ORDER, FILM_KEY, Lakehouse
 from reelstrata.storage.scratch import materialize
@@ -26,8 +32,7 @@ from reelstrata.streaming.sinks import append_stream, for_each_batch, upsert_str
 
 LATE_AFTER = "24 hours"
 _ENRICHED_CHANGE = (
-    "changeId bigint, id string, title string, movieLink string, imdbScore double, imdbVotes int, director string, "
-    "batch int"
+    "changeId bigint, id string, title string, movieLink string, imdbScore double, imdbVotes int, director string"
 )
 
 
@@ -38,7 +43,7 @@ def landed_table(lake: Lakehouse, dataset: Dataset) -> Table:
 
 def follow_landing(lake: Lakehouse, landing: str, dataset: Dataset, every: str | None = None) -> StreamingQuery:
     """Append the records of a dataset's CSV files to bronze as the files land, each with its file's `path`."""
-    records = read_dataset(lake.spark, landing, dataset, file_stream(lake.spark))
+    records = stream_dataset(lake.spark, file_stream(lake.spark), landing, dataset)
     return append_stream(records, landed_table(lake, dataset), every)
 
 
@@ -108,18 +113,22 @@ def movies_per_year_table(lake: Lakehouse) -> KeyedTable:
     return KeyedTable(lake.table("gold", "movies_per_year_live"), key=("releaseYear",))
 
 
+def title_names_table(lake: Lakehouse) -> KeyedTable:
+    """The type, title and year of every id as `follow_movies_per_year` has seen them so far."""
+    return KeyedTable(lake.table("silver", "title_names_live"), key=("id",), sequence_by=CHANGE_ORDER)
+
+
 def follow_movies_per_year(lake: Lakehouse, raw_changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the number of films per release year current, starting from the stored silver titles.
 
     A batch moves each year's count by the touched films that came into being or ceased to be. It works from the state
     before its own revision, so running it again gives the same counts.
     """
-    names = KeyedTable(lake.table("silver", "title_names_live"), key=("id",), sequence_by=CHANGE_ORDER)
+    names, report = title_names_table(lake), movies_per_year_table(lake)
     name_columns = ["id", "type", *FILM_KEY]
-    report = movies_per_year_table(lake)
 
-    def films(titles: DataFrame, weight: int) -> DataFrame:
-        return gold.titled_movies(titles).select(*FILM_KEY).distinct().select("releaseYear", F.lit(weight).alias("Movies"))
+    def films(movies: DataFrame, weight: int) -> DataFrame:
+        return movies.select(*FILM_KEY).distinct().select("releaseYear", F.lit(weight).alias("Movies"))
 
     def totals(counts: DataFrame) -> DataFrame:
         return counts.groupBy("releaseYear").agg(F.sum("Movies").alias("Movies"))
@@ -127,13 +136,13 @@ def follow_movies_per_year(lake: Lakehouse, raw_changes: DataFrame, every: str |
     def update(changes: DataFrame, batch: int) -> None:
         merge_title_changes(names, changes, revision=batch)
         touched = touched_films(names, changes)
-        old, new = (having_key(names.read(before=n), touched, FILM_KEY, nulls_match=True) for n in (batch, batch + 1))
+        old, new = (contenders_for(touched, names.read(before=number)) for number in (batch, batch + 1))
         counts = totals(report.read(before=batch).union(films(old, -1)).union(films(new, 1)))
         report.upsert(counts.withColumn(DELETED, F.col("Movies") == 0), revision=batch)
 
-    if not report.base.exists():
+    if not report.exists():
         names.overwrite(lake.titles.read().select(*name_columns))
-        report.overwrite(totals(films(names.read(), 1)))
+        report.overwrite(totals(films(gold.titled_movies(names.read()), 1)))
     changes = clean_changes(raw_changes).select(*name_columns, *CHANGE_ORDER, DELETED)
     return for_each_batch(changes, report.base, update, every)
 
@@ -146,13 +155,26 @@ def enriched_changes_table(lake: Lakehouse) -> Table:
 def follow_enriched_changes(lake: Lakehouse, raw_changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Give each new or changed movie its preferred rating and its director from the stored silver tables."""
     table = enriched_changes_table(lake)
-    schema = StructType.fromDDL(_ENRICHED_CHANGE)
-    table.create_if_absent(schema)
-
-    def enrich(changes: DataFrame, batch: int) -> None:
-        fresh = materialize(lacking_key(changes, table.read().where(F.col("batch") < batch), ["changeId"]))
-        ratings, credits = ratings_and_credits_of(lake, fresh)
-        best = first_per_key(gold.contending_pairings(fresh, ratings), ["changeId"], gold.pairing_order())
-        table.replace_partitions(gold.with_director(best, credits).withColumn("batch", F.lit(batch)).to(schema))
-
-    return for_each_batch(gold.movies_among(clean_changes(raw_changes)).where(~F.col("deleted")), table, enrich, every)
+    table.create_if_absent(StructType.fromDDL(f"{_ENRICHED_CHANGE}, batch int"))
+
+    def enrich(batch_rows: DataFrame, batch: int) -> None:
+        changes = materialize(batch_rows)
+        ratings, credits = ratings_and_credits_of(lake, changes)
+        best = first_per_key(gold.contending_pairings(changes, ratings), ["changeId"], gold.pairing_order())
+        table.replace_partition(batch, gold.with_director(best, credits).to(StructType.fromDDL(_ENRICHED_CHANGE)))
+
+    movies = gold.movies_among(clean_changes(raw_changes)).where(~F.col(DELETED))
+    return for_each_batch(movies.dropDuplicates(["changeId"]), table, enrich, every)
+
+
+def live_tables(lake: Lakehouse) -> list[Table | KeyedTable]:
+    """Every table that a streaming job writes."""
+    return [
+        *(landed_table(lake, dataset) for dataset in DATASETS),
+        ratings_table(lake),
+        directors_table(lake),
+        daily_changes_table(lake),
+        movies_per_year_table(lake),
+        title_names_table(lake),
+        enriched_changes_table(lake),
+    ]

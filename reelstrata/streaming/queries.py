@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstrata.plans.snapshot import Snapshot
+from reelstrata.sources.archive import restore_files
 from reelstrata.sources.datasets import MERGED
 from reelstrata.sources.deliveries import deliveries
 from reelstrata.sources.exports import read_export
-from reelstrata.sources.landing import restore_files
 from reelstrata.storage.lakehouse import Lakehouse
 from reelstrata.storage.scratch import scratch_folder
 from reelstrata.streaming import jobs

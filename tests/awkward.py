@@ -14,7 +14,7 @@ from reelstrata.sources.datasets import ADVANCED, CREDITS, MERGED, MOVIES, TITLE
 from tests.helpers import write_exports
 
 IDS = [*(f"tm{n}" for n in range(40)), "tm1", "tm1", " tm2 ", "tm3\t", "TM4", "", None]
-NAMES = ["Dawn", "Dawn", " Dawn ", "dawn", "Dawns", "Ünter, \"Zwei\"", "Заря", "🎬 Take", "Ａ", "two\nlines", "", " ", None]
+NAMES = ["Dawn", "Dawn", " Dawn ", "dawn", "Dawns", 'Ünter, "Zwei"', "Заря", "🎬 Take", "Ａ", "two\nlines", "", " ", None]
 YEARS = ["2014", "2014", "2014.0", " 2015 ", "2016.9", "+2013", "2.017e3", "-1", "3e9", "TBD", "2014\t", "1d", "", None]
 SCORES = [6.0, 6.0, 7.5, 9.9, 0.0, -0.0, -2.5, 1e12, math.nan, math.inf, None, None]
 MONEY = [
@@ -66,7 +66,9 @@ def write_awkward_exports(folder: Path, seed: int = 0) -> str:
 
     def draw(pools: dict[str, list], count: int) -> list[dict]:
         rows = [{name: chance.choice(pool) for name, pool in pools.items()} for _ in range(count)]
-        near_copies = [{**row, name: chance.choice(pools[name])} for row in rows[::4] for name in [chance.choice([*pools])]]
+        near_copies = [
+            {**row, name: chance.choice(pools[name])} for row in rows[::4] for name in [chance.choice([*pools])]
+        ]
         return [*rows, *near_copies, *rows[::9], dict.fromkeys(pools)]
 
     def filed(rows: list[dict]) -> list[dict]:
@@ -123,7 +125,8 @@ def _landed_files(chance: random.Random, draw) -> dict[str, str]:
         return out.getvalue().rstrip("\r\n") if chance.random() < 0.5 else out.getvalue()
 
     merged_pools, usual = FILM_LIST_POOLS | MONEY_POOLS, MERGED.header
-    drifted = [None, None, None, tuple(map(str.upper, usual)), usual[::-1], usual[:4], (*usual, "movie_link", "***", "")]
+    longer = (*usual, "movie_link", "***", "")
+    drifted = [None, None, None, tuple(map(str.upper, usual)), usual[::-1], usual[:4], longer]
     advanced_pools = {"movie_link": FILM_LIST_POOLS["movie_link"], **MONEY_POOLS}
     return {
         **{

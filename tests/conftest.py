@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from reelstrata.session import build_session
 from reelstrata.storage.lakehouse import Lakehouse
 from tests.awkward import write_awkward_exports
+from tests.helpers import write_exports
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,17 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_exports(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_exports(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["awkward", "exports", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three folders of exports in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark: SparkSession) -> Lakehouse:
     return Lakehouse.scratch(spark)

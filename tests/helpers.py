@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -36,6 +37,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def change(number: int, **record: object) -> dict:
+    """A raw catalogue change; a higher number took effect later."""
+    time = datetime(2026, 1, 1) + timedelta(hours=number)
+    return {"change_id": number, "changed_at": time, "received_at": time, "deleted": False, **record}
+
+
 def write_exports(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a folder of exports; those not given are empty."""
     assert set(tables) <= set(SCHEMAS)

@@ -31,6 +31,11 @@ def test_on_provider_exports_under_other_settings(spark, exports, name):
         assert_matches_plain_sql(QUERIES[name](spark, exports), exports, name)
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_on_empty_exports(spark, empty, name):
+    assert_matches_plain_sql(QUERIES[name](spark, empty), empty, name)
+
+
 @pytest.mark.parametrize("name", ["movies_per_year", "top_directors", "top_age_certifications"])
 def test_reports_come_in_order(spark, awkward, name):
     assert rows_of(QUERIES[name](spark, awkward)) == sql_rows(awkward, plain_sql(name))
