@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from reelstrata.session import build_session
 from reelstrata.sources.archive import restore_files
 from reelstrata.sources.datasets import DATASETS, MERGED
 from reelstrata.sources.exports import SCHEMAS, read_export
-from reelstrata.sources.landing import read_records
+from reelstrata.sources.landing import LARGEST_STREAMED_FILE, read_records
 from reelstrata.sources.listing import list_files, read_headers
 from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse, Namespaces
@@ -122,9 +123,10 @@ def _quarantine_values(args: Arguments) -> DataFrame:
 
 
 def _reload_years(args: Arguments) -> DataFrame:
-    """Replace the silver ratings of the file years found in a landing folder."""
+    """Replace the silver ratings of the file years in a landing folder, and update gold if there is one."""
     lake = _lake(args)
-    silver.reload_rating_years(lake, bronze.from_landing(lake.spark, _landing(args), MERGED), args.years)
+    reload = changes.apply_ratings if lake.movies.exists() else silver.reload_rating_years
+    reload(lake, bronze.from_landing(lake.spark, _landing(args), MERGED), args.years)
     return silver.ratings_by_file_year(lake.ratings.read()).orderBy("fileYear")
 
 
@@ -148,6 +150,11 @@ def _follow_landing(args: Arguments) -> None:
     jobs.follow_landing(_lake(args), args.landing, _DATASETS[args.dataset], args.every).awaitTermination()
 
 
+def _follow_bronze(args: Arguments) -> None:
+    """Clean the merged ratings that follow-landing loads into silver."""
+    jobs.follow_landed_ratings(_lake(args), args.every).awaitTermination()
+
+
 def _follow(args: Arguments) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     lake = _lake(args)
@@ -171,7 +178,7 @@ def _lake(args: Arguments) -> Lakehouse:
 
 
 def _landing(args: Arguments) -> bronze.Landing:
-    return bronze.Landing(args.landing, args.by_name, args.infer_types)
+    return bronze.Landing(args.landing, args.by_name, args.infer_types, args.split_above)
 
 
 def _years(text: str) -> silver.Years:
@@ -189,6 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("--landing", required=True, help="the folder that holds the providers' folders")
     load.add_argument("--by-name", action="store_true", help="fill columns by each file's header, not by position")
     load.add_argument("--infer-types", action="store_true", help="fit the column types to the values, in a second pass")
+    load.add_argument(
+        "--split-above", type=int, default=LARGEST_STREAMED_FILE, metavar="BYTES", help="read larger files in blocks"
+    )
     exports.add_argument("--exports", required=True, help="the folder of Parquet exports")
     years.add_argument("--years", type=_years, default=silver.RATING_YEARS, help="the file years whose ratings count")
     result.add_argument("--where", help="an SQL condition on the result")
@@ -227,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     command("apply-changes", _apply_changes, lake).add_argument("delivery", help="a Parquet file or folder of changes")
     command("compact", _compact, lake)
     command("follow-landing", _follow_landing, lake, folder, trigger).add_argument("dataset", choices=_DATASETS)
+    command("follow-bronze", _follow_bronze, lake, trigger)
     follow = command("follow", _follow, lake, trigger)
     follow.add_argument("job", choices=registry.STREAMS)
     follow.add_argument("--inbox", required=True, help="the folder in which files arrive")
@@ -240,6 +251,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("reelstrata").setLevel(logging.INFO)
     try:
         rows = args.run(args)
     except (audit.AuditError, MissingTableError) as error:

@@ -1,44 +1,30 @@
 """What depends on the order of all a key's rows, computed without sorting that key in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstrata.functions.measures import epoch_seconds
 from reelstrata.operators.joins import lookup
 
-_SLICE_SECONDS = 3600
+_SLICE_SECONDS = 60
 _DIGIT_BITS = 21
 
 
 def with_next_time(rows: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
     """Add, as `name`, the key's next later `time`, or null for its last. A key's times must be distinct.
 
-    This is `lead` in two levels: within each hour, and from the end of an hour to the start of the key's next one.
+    This is `lead` in two levels. Each minute in which the key has rows is told when the next such minute's first row
+    lies, and then only the rows of one minute are sorted together.
     """
     sliced = rows.withColumn("_slice", F.floor(epoch_seconds(F.col(time)) / _SLICE_SECONDS))
     starts = sliced.groupBy(*key, "_slice").agg(F.min(time).alias(time))
     next_start = F.lead(time).over(Window.partitionBy(*key).orderBy("_slice"))
-    within = sliced.withColumn(name, F.lead(time).over(Window.partitionBy(*key, "_slice").orderBy(time)))
-    onward = starts.select(*key, "_slice", next_start.alias("_next"))
-    linked = lookup(within, onward, [*key, "_slice"], nulls_match=True)
-    return linked.withColumn(name, F.coalesce(name, "_next")).drop("_slice", "_next")
-
-
-def with_running_sums(
-    rows: DataFrame, key: Sequence[str], block: str, order: str, terms: Mapping[str, Column]
-) -> DataFrame:
-    """Add each term's sum over the key's rows up to and including the row itself, ordered by `block`, then `order`.
-
-    Only a block's rows are sorted together; what came before it is taken from the totals of the earlier blocks.
-    """
-    totals = rows.groupBy(*key, block).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    blocks = Window.partitionBy(*key).orderBy(block)
-    offsets = totals.withColumns({name: F.sum(name).over(blocks) - F.col(name) for name in terms})
-    within = Window.partitionBy(*key, block).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.col(name) + F.sum(term).over(within) for name, term in terms.items()}
-    return rows.join(offsets, [*key, block]).withColumns(sums)
+    ends = starts.withColumns({time: next_start, "_isEnd": F.lit(True)})
+    within = Window.partitionBy(*key, "_slice").orderBy(F.asc_nulls_last(time))
+    linked = sliced.unionByName(ends, allowMissingColumns=True).withColumn(name, F.lead(time).over(within))
+    return linked.where(F.isnull("_isEnd")).drop("_slice", "_isEnd")
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:

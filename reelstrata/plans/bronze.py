@@ -13,7 +13,7 @@ from reelstrata.operators.columns import camel_case_columns, infer_types
 from reelstrata.plans.steps import Step, run_steps
 from reelstrata.sources.datasets import DATASETS, Dataset
 from reelstrata.sources.headers import read_dataset_by_name
-from reelstrata.sources.landing import read_dataset
+from reelstrata.sources.landing import LARGEST_STREAMED_FILE, read_dataset
 from reelstrata.storage.lakehouse import Lakehouse
 from reelstrata.storage.tables import Table
 
@@ -26,6 +26,8 @@ class Landing(NamedTuple):
     by_name: bool = False
     # Whether columns get the narrowest types that hold all their values, in a further pass, or the declared ones.
     infer_types: bool = False
+    # The size in bytes above which a file whose fields span lines is shared out between tasks.
+    split_above: int = LARGEST_STREAMED_FILE
 
 
 def bronze_table(lake: Lakehouse, dataset: Dataset) -> Table:
@@ -39,7 +41,7 @@ def bronze_table(lake: Lakehouse, dataset: Dataset) -> Table:
 def from_landing(spark: SparkSession, landing: Landing, dataset: Dataset) -> DataFrame:
     """A dataset's bronze rows from its CSV files."""
     read = read_dataset_by_name if landing.by_name else read_dataset
-    records = read(spark, landing.root, dataset).drop("path")
+    records = read(spark, landing.root, dataset, landing.split_above).drop("path")
     if landing.infer_types:
         return infer_types(records, records.drop("fileYear").columns)
     readers = {"double": decimal_number, "bigint": integer}

@@ -1,4 +1,4 @@
-"""Catalogue changes, merged into silver and carried on to gold.
+"""Catalogue changes and redelivered ratings, merged into silver and carried on to gold.
 
 A change is an id's whole new record, or its deletion. The change that took effect last decides, whenever it arrives,
 so deliveries may come in any order and any number of times.
@@ -11,8 +11,8 @@ from reelstrata.functions.text import match_key
 from reelstrata.operators.joins import having_key, lookup
 from reelstrata.operators.ranking import first_per_key, highest
 from reelstrata.plans.bronze import from_export
-from reelstrata.plans.gold import MOVIE_COLUMNS, conform_movies, run_gold, titled_movies
-from reelstrata.plans.silver import clean_titles
+from reelstrata.plans.gold import MOVIE_COLUMNS, conform_movies, gold_step, titled_movies
+from reelstrata.plans.silver import RATING_YEARS, Years, clean_titles, silver_specs
 from reelstrata.storage.keyed import DELETED, KeyedTable
 from reelstrata.storage.lakehouse import CHANGE_ORDER, FILM_KEY, Lakehouse
 from reelstrata.storage.scratch import materialize
@@ -34,8 +34,7 @@ def touched_films(titles: KeyedTable, changes: DataFrame) -> DataFrame:
 
     Superseded versions count too, so the answer stays complete when a delivery is run again after a stop.
     """
-    versions = having_key(titled_movies(titles.every_version()), changes, ["id"])
-    return materialize(versions.select(*FILM_KEY).distinct())
+    return _films_of(having_key(titles.every_version(), changes, ["id"]))
 
 
 def contenders_for(films: DataFrame, titles: DataFrame) -> DataFrame:
@@ -43,23 +42,37 @@ def contenders_for(films: DataFrame, titles: DataFrame) -> DataFrame:
     return lookup(titled_movies(titles), films, FILM_KEY, "left_semi", nulls_match=True)
 
 
-def ratings_and_credits_of(lake: Lakehouse, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored silver rows that bear on these titles. For a small delivery the rest is never shuffled."""
-    rated_ids = titles.select(match_key("imdbId").alias("imdbId"))
-    return having_key(lake.ratings.read(), rated_ids, ["imdbId"]), having_key(lake.credits.read(), titles, ["id"])
+def ratings_of(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ratings that bear on these titles. If the titles are few, the other ratings are never shuffled."""
+    return having_key(ratings, titles.select(match_key("imdbId").alias("imdbId")), ["imdbId"])
+
+
+def credits_of(titles: DataFrame, credits: DataFrame) -> DataFrame:
+    """The credits of these titles. If the titles are few, the other credits are never shuffled."""
+    return having_key(credits, titles, ["id"])
 
 
 def apply_changes(lake: Lakehouse, changes: DataFrame) -> None:
-    """Merge a delivery into the silver titles and recompute just the gold films that it touches.
+    """Merge a delivery into the silver titles and recompute just the gold films that it touches."""
+    merge_title_changes(lake.titles, changes)
+    _recompute(lake, touched_films(lake.titles, changes), lake.ratings.read())
 
-    All rows of a touched title and year compete again, so the next best takes over when a winner leaves, and the film
-    is deleted when none is left.
+
+def apply_ratings(lake: Lakehouse, delivery: DataFrame, years: Years = RATING_YEARS) -> None:
+    """Replace the file years of a delivery of bronze ratings, and recompute the gold films whose ratings it alters.
+
+    Silver is written last, so a run that stopped before then finds the same films when it is repeated.
     """
-    merge_title_changes(lake.titles, changes)
-    touched = touched_films(lake.titles, changes)
-    contenders = materialize(contenders_for(touched, lake.titles.read()))
-    films = conform_movies(contenders, *ratings_and_credits_of(lake, contenders)).withColumn(DELETED, F.lit(False))
-    lake.movies.upsert(lookup(touched, films, FILM_KEY, nulls_match=True).fillna({DELETED: True}))
+    delivered = materialize(silver_specs(lake, years)["ratings"].rows(delivery))
+    stored = lake.ratings.read()
+    is_replaced = F.col("fileYear").isin([year for (year,) in delivered.select("fileYear").distinct().collect()])
+    old, new = stored.where(is_replaced).withColumn("isNew", F.lit(False)), delivered.withColumn("isNew", F.lit(True))
+    offers = old.unionByName(new).groupBy("imdbId", "movieLink", "imdbScore", "imdbVotes")
+    altered = offers.agg((F.min("isNew") == F.max("isNew")).alias("oneSided")).where("oneSided")
+    titles = lake.titles.read().withColumn("imdbId", match_key("imdbId"))
+    touched = _films_of(having_key(titles, altered, ["imdbId"]))
+    _recompute(lake, touched, stored.where(~is_replaced).unionByName(delivered))
+    lake.ratings.replace_partitions(delivered)
 
 
 def movie_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -83,9 +96,24 @@ def differences_table(lake: Lakehouse) -> Table:
 
 
 def rebuild_gold_with_differences(lake: Lakehouse) -> Table:
-    """Overwrite gold in full from the current silver tables, and store what that changed in the returned table."""
-    old = materialize(lake.movies.read())
-    run_gold(lake)
+    """Overwrite gold in full from the current silver tables, and store what that changed in the returned table.
+
+    The differences are stored first, so a stop cannot lose them together with the old gold.
+    """
+    new = materialize(gold_step(lake).rows())
     differences = differences_table(lake)
-    differences.overwrite(movie_differences(old, lake.movies.read()))
+    differences.overwrite(movie_differences(lake.movies.read(), new))
+    lake.movies.overwrite(new)
     return differences
+
+
+def _films_of(titles: DataFrame) -> DataFrame:
+    return materialize(titled_movies(titles).select(*FILM_KEY).distinct())
+
+
+def _recompute(lake: Lakehouse, films: DataFrame, ratings: DataFrame) -> None:
+    """Let all rows of these films compete again: the next best takes over from a winner that left, or the film goes."""
+    contenders = materialize(contenders_for(films, lake.titles.read()))
+    winners = conform_movies(contenders, ratings_of(contenders, ratings), credits_of(contenders, lake.credits.read()))
+    outcome = lookup(films, winners.withColumn(DELETED, F.lit(False)), FILM_KEY, nulls_match=True)
+    lake.movies.upsert(outcome.fillna({DELETED: True}))

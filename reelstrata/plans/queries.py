@@ -20,6 +20,7 @@ RECENT_ADULT_DRAMAS = {
     "genres": containing("drama"),
     "imdbScore": at_least(6),
 }
+_FIRST_LOAD, _REDELIVERY = silver.Years(2010, 2024), silver.Years(2024, 2026)
 
 
 def bronze_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,11 +197,21 @@ def ratings_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver ratings up to 2024, take a delivery of 2024 to 2026, and sum up each stored year."""
     lake = Lakehouse.scratch(spark)
     ratings = Snapshot(spark, data_dir).bronze(MERGED)
-    for delivered in (silver.Years(2010, 2024), silver.Years(2024, 2026)):
+    for delivered in (_FIRST_LOAD, _REDELIVERY):
         silver.reload_rating_years(lake, ratings.where(delivered.cover()))
     return silver.ratings_by_file_year(lake.ratings.read())
 
 
+def gold_ratings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold from the ratings up to 2024, then carry a delivery of 2024 to 2026 into just the films it alters."""
+    snapshot = Snapshot(spark, data_dir)
+    lake, ratings = snapshot.stored_silver("titles", "credits"), snapshot.bronze(MERGED)
+    silver.reload_rating_years(lake, ratings.where(_FIRST_LOAD.cover()))
+    gold.run_gold(lake)
+    changes.apply_ratings(lake, ratings.where(_REDELIVERY.cover()))
+    return lake.movies.read()
+
+
 def _loaded(spark: SparkSession, data_dir: str, dataset: Dataset, by_name: bool = False) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     bronze.run_bronze(lake, bronze.Landing(Snapshot(spark, data_dir).landing_folder(), by_name), [dataset])

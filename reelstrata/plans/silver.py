@@ -115,22 +115,20 @@ def run_silver(lake: Lakehouse, years: Years = RATING_YEARS) -> None:
 def silver_accounts(lake: Lakehouse, years: Years = RATING_YEARS) -> DataFrame:
     """Per silver table, what became of the bronze rows: outside the years, dropped as a repeat, or stored."""
 
-    def entries(name: str, spec: SilverSpec) -> DataFrame:
+    def account(name: str, spec: SilverSpec) -> DataFrame:
         outside = ~years.cover() if spec.source.yearly else F.lit(False)
         read = bronze_table(lake, spec.source).read().select(F.lit(False).alias("stored"), outside.alias("outside"))
-        return read.union(spec.table.read().select(F.lit(True), F.lit(False))).withColumn("dataset", F.lit(name))
-
-    rows_in, outside_years, rows_out = F.count_if(~F.col("stored")), F.count_if("outside"), F.count_if("stored")
-    return (
-        reduce(DataFrame.union, (entries(name, spec) for name, spec in silver_specs(lake, years).items()))
-        .groupBy("dataset")
-        .agg(
+        entries = read.union(spec.table.read().select(F.lit(True), F.lit(False)))
+        rows_in, outside_years, rows_out = F.count_if(~F.col("stored")), F.count_if("outside"), F.count_if("stored")
+        return entries.agg(
+            F.lit(name).alias("dataset"),
             rows_in.alias("rowsIn"),
             outside_years.alias("outsideYears"),
             (rows_in - outside_years - rows_out).alias("duplicates"),
             rows_out.alias("rowsOut"),
         )
-    )
+
+    return reduce(DataFrame.union, (account(name, spec) for name, spec in silver_specs(lake, years).items()))
 
 
 def reload_rating_years(lake: Lakehouse, delivery: DataFrame, years: Years = RATING_YEARS) -> None:

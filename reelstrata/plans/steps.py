@@ -1,5 +1,7 @@
 """A layer is a list of tables, each overwritten from the layer before it."""
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -10,6 +12,8 @@ from reelstrata.session import run_together
 from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 class Step(NamedTuple):
     """A table and how to compute its rows once their inputs are stored."""
@@ -19,8 +23,12 @@ class Step(NamedTuple):
 
     def run(self, run_id: str | None = None) -> None:
         """Overwrite the table, unless a run of this id has done so already."""
-        if run_id is None or self.table.written_by() != run_id:
-            self.table.overwrite(self.rows(), run_id)
+        if run_id is not None and self.table.written_by() == run_id:
+            _log.info("kept %s, which run %s has written already", self.table.name, run_id)
+            return
+        start = time.monotonic()
+        self.table.overwrite(self.rows(), run_id)
+        _log.info("wrote %s in %.1f s", self.table.name, time.monotonic() - start)
 
 
 def run_steps(spark: SparkSession, steps: Sequence[Step], run_id: str | None = None) -> None:

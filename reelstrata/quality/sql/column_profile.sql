@@ -8,9 +8,12 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (raw FOR sourceColumn IN (id, name, "character", role))
     UNION ALL SELECT 'ratings_merged', sourceColumn, raw FROM ratings_merged
     UNPIVOT INCLUDE NULLS (raw FOR sourceColumn IN (*))
+), text_columns AS (
+    SELECT table_name AS sourceTable, column_name AS sourceColumn FROM information_schema.columns
+    WHERE table_name IN ('catalog_titles', 'catalog_credits', 'ratings_merged') AND data_type = 'VARCHAR'
 )
-SELECT sourceTable, sourceColumn, count(*) AS rowCount, count(*) - count(raw) AS "nulls",
+SELECT sourceTable, sourceColumn, count(cells.sourceColumn) AS rowCount, rowCount - count(raw) AS "nulls",
        count(*) FILTER (trim(raw, ' ') = '') AS blanks, count(*) FILTER (trim(raw, ' ') <> raw) AS padded,
        count(DISTINCT trim(raw, ' ')) AS distinctValues, max(length(raw))::INT AS maxLength
-FROM cells
-GROUP BY ALL
+FROM text_columns LEFT JOIN cells USING (sourceTable, sourceColumn)
+GROUP BY sourceTable, sourceColumn

@@ -13,6 +13,7 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Deliveries, batches and iterations repeat their plans, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording each column's call site and formatting each plan in full make planning noticeably slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

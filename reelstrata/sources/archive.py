@@ -9,19 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions import csv_text
+from reelstrata.operators.joins import spread
 from reelstrata.sources.csv_records import records_from_contents
 from reelstrata.sources.datasets import dataset_files
 from reelstrata.storage import files
 
+_LARGEST_UNSHARED_FILE = 2**23
+
 
 def archived_headers(archive: DataFrame) -> DataFrame:
     """The `path`, `dataset` and `header` of the datasets' files; the header is null for a file without records."""
     return dataset_files(archive).select("path", "dataset", csv_text.header(F.col("content")).alias("header"))
 
 
-def archived_records(archive: DataFrame) -> DataFrame:
-    """The records of the datasets' files, with `path` and `dataset`, as `records_from_contents` gives them."""
-    return records_from_contents(dataset_files(archive))
+def archived_records(archive: DataFrame, split_above: int = _LARGEST_UNSHARED_FILE) -> DataFrame:
+    """The records of the datasets' files, with `path` and `dataset`, as `records_from_contents` gives them.
+
+    The records of a file of more than `split_above` bytes are dealt out to all tasks; the others are not shuffled.
+    """
+    loaded, is_large = dataset_files(archive), F.octet_length("content") > split_above
+    small, large = (records_from_contents(loaded.where(wanted)) for wanted in (~is_large, is_large))
+    return small.union(spread(large, "path", "recordNumber"))
 
 
 def restore_files(archive: DataFrame, root: str) -> None:

@@ -1,15 +1,11 @@
-"""The records of CSV files as text, for what Spark's CSV reader cannot do.
-
-That reader fits every record to a schema, which hides those with too few or too many fields. And it gives a file whose
-fields may span lines to a single task, however large the file is.
-"""
+"""The records of CSV files as text. Spark's reader fits them to a schema, which hides missing and extra fields."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions import csv_text
 from reelstrata.operators.joins import lookup, with_values
-from reelstrata.operators.ordered import with_running_sums
+from reelstrata.sources.large_files import read_pieces
 from reelstrata.storage.scratch import materialize
 
 
@@ -25,43 +21,8 @@ def records_from_contents(files: DataFrame) -> DataFrame:
     return records.withColumn("recordNumber", F.col("recordNumber").cast("bigint")).drop("content", "records")
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """As `records_from_contents`, for files too large to hold whole; `lines` is as for `join_lines`."""
-    records = materialize(join_lines(lines))
-    headers = records.where(F.col("position") == 1)
+def records_from_pieces(root: str, pieces: DataFrame) -> DataFrame:
+    """As `records_from_contents`, for files too large to hold whole that `find_pieces` has cut up."""
+    headers = read_pieces(root, pieces.where(F.col("firstNumber") == 0)).where(F.col("recordNumber") == 0)
     widths = materialize(headers.select("path", F.size(csv_text.fields(F.col("record"))).alias("expectedFields")))
-    counted = with_running_sums(records, ["path"], "block", "position", {"count": F.lit(1)})
-    return lookup(counted.select("path", (F.col("count") - 1).alias("recordNumber"), "record"), widths, ["path"])
-
-
-def join_lines(lines: DataFrame) -> DataFrame:
-    """Put together the records of files that were read line by line, in blocks that may begin inside a field.
-
-    `lines` comes straight from a text scan, with each line's `path`, the offset of its `block` and its `value`. A
-    line with an odd number of quotes leads into a quoted field or out of it, so a record that spans lines reaches
-    from a file's first such line to its second, from the third to the fourth, and so on. Other lines are records as
-    they are. The result has `path`, `block`, `record` and a rising `position`, which is 1 for the header.
-
-    A stray quote would shift all later records of its file, so it fails the job.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    marked = lines.withColumns(
-        {"order": F.monotonically_increasing_id(), "odd": quotes % 2, "filled": ~F.col("value").isin("", "\r")}
-    )
-    terms = {"lineNumber": F.lit(1), "oddLines": F.col("odd"), "position": F.col("filled").cast("int")}
-    numbered = with_running_sums(marked, ["path"], "block", "order", terms)
-
-    spanning = (F.col("odd") == 1) | (F.col("oddLines") % 2 == 1)
-    one_liners = numbered.where(~spanning & F.col("filled")).select(
-        "path", "block", "position", F.regexp_replace("value", r"\r\z", "").alias("record")
-    )
-    ended = F.concat("value", F.lit("\n")).alias("line")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("lineNumber", ended)))["line"], "")
-    spans = (
-        numbered.where(spanning)
-        .groupBy("path", F.ceil(F.col("oddLines") / 2))
-        .agg(F.min("block").alias("block"), F.min("position").alias("position"), csv_text.records(text).alias("found"))
-    )
-    complaint = F.raise_error(F.concat(F.lit("unbalanced quotes in "), "path"))
-    record = F.when(F.size("found") == 1, F.get("found", 0)).otherwise(complaint)
-    return one_liners.union(spans.select("path", "block", "position", record))
+    return lookup(read_pieces(root, pieces), widths, ["path"])

@@ -10,7 +10,7 @@ from reelstrata.functions.names import bare_name, camel_case
 from reelstrata.operators.joins import lookup, with_values
 from reelstrata.operators.ranking import first_per_key, highest, lowest
 from reelstrata.sources.datasets import Dataset
-from reelstrata.sources.landing import read_dataset
+from reelstrata.sources.landing import LARGEST_STREAMED_FILE, read_dataset
 from reelstrata.sources.listing import read_headers
 from reelstrata.storage.scratch import materialize
 
@@ -25,7 +25,9 @@ def usual_headers(headers: DataFrame) -> DataFrame:
     return first_per_key(variants, ["dataset"], highest("files") + lowest("firstPath")).select("dataset", "usual")
 
 
-def read_dataset_by_name(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
+def read_dataset_by_name(
+    spark: SparkSession, root: str, dataset: Dataset, split_above: int = LARGEST_STREAMED_FILE
+) -> DataFrame:
     """As `read_dataset`, but each field goes to the column that its own file's header names, however that is spelled.
 
     The dataset's columns come first and are null where a file lacks them. Further names in the usual header become
@@ -39,7 +41,8 @@ def read_dataset_by_name(spark: SparkSession, root: str, dataset: Dataset) -> Da
 
     written = F.transform("header", bare_name)
     places = F.transform(F.lit(names), lambda name: F.array_position(written, bare_name(name)).cast("int") - 1)
-    placed = lookup(read_dataset(spark, root, by_position), own.select("path", places.alias("at")), ["path"], "inner")
+    records = read_dataset(spark, root, by_position, split_above)
+    placed = lookup(records, own.select("path", places.alias("at")), ["path"], "inner")
     fields = F.array(*by_position.columns)
     columns = (F.get(fields, F.col("at")[index]).alias(camel_case(name)) for index, name in enumerate(names))
     return placed.select(*columns, *(["fileYear"] if dataset.yearly else []), "path")

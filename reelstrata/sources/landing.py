@@ -4,23 +4,26 @@ Paths are taken relative to the landing root, so that the root's own name never
 everywhere in Spark, folders whose names begin with `_` or `.` are hidden, so uploads can be staged in them.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelstrata.functions.text import file_year
 from reelstrata.sources.csv_files import Dialect, parse_records, read_csv
-from reelstrata.sources.csv_records import join_lines, records_from_contents, records_from_lines
+from reelstrata.sources.csv_records import records_from_contents, records_from_pieces
 from reelstrata.sources.datasets import Dataset, dataset_files, dataset_name
+from reelstrata.sources.large_files import find_pieces, read_pieces
 from reelstrata.storage import files
 
-# One task streams through a file of up to this many bytes. Sharing a larger one out costs a shuffle of its lines.
-LARGEST_STREAMED_FILE = 2**30
-# One task holds a file of up to this many bytes in memory.
-LARGEST_HELD_FILE = 2**26
-
+# One task streams through a file of up to this many bytes, or holds one of up to this many in memory.
+LARGEST_STREAMED_FILE, LARGEST_HELD_FILE = 2**28, 2**26
+_FEWEST_PIECES, _SMALLEST_BLOCK = 16, 4
 _FILE_SIZE = "_metadata.file_size"
 
+_log = logging.getLogger(__name__)
+
 
 def read_dataset(
     spark: SparkSession, root: str, dataset: Dataset, split_above: int = LARGEST_STREAMED_FILE
@@ -32,31 +35,29 @@ def read_dataset(
     """
     address = _address(spark, root)
     records = _scan(spark.read, root, dataset, address)
-    is_large = F.col(_FILE_SIZE) > split_above
-    if dataset.dialect is Dialect.SINGLE_LINE or records.where(is_large).isEmpty():
-        return _with_origin(records, dataset, address)
+    if dataset.dialect is Dialect.SINGLE_LINE or records.where(F.col(_FILE_SIZE) > split_above).isEmpty():
+        return _with_origin(records, dataset, address, _decoded(address))
 
-    lines = _lines(spark, root, is_large & dataset.holds(address), address)
-    large = parse_records(join_lines(lines).where(F.col("position") > 1), dataset.dialect, dataset.header)
-    small = _with_origin(records.where(~is_large), dataset, address)
-    return small.union(_with_origin(large, dataset, F.col("path")).to(small.schema))
+    pieces, is_uncut = _cut_large_files(spark, root, dataset.holds(address), split_above)
+    cut = parse_records(read_pieces(root, pieces).where(F.col("recordNumber") > 0), dataset.dialect, dataset.header)
+    uncut = _with_origin(records.where(is_uncut), dataset, address, _decoded(address))
+    return uncut.union(_with_origin(cut, dataset, F.col("path"), F.col("path")).select(*uncut.columns))
 
 
 def stream_dataset(spark: SparkSession, reader: DataStreamReader, root: str, dataset: Dataset) -> DataFrame:
     """The rows of `read_dataset` as a stream that follows the folder."""
     address = _address(spark, root)
-    return _with_origin(_scan(reader, root, dataset, address), dataset, address)
+    return _with_origin(_scan(reader, root, dataset, address), dataset, address, _decoded(address))
 
 
 def read_records(spark: SparkSession, root: str, split_above: int = LARGEST_HELD_FILE) -> DataFrame:
     """The records of the datasets' files, with `path` and `dataset`, as `records_from_contents` gives them."""
     address = _address(spark, root)
-    is_loaded, is_large = dataset_name(address).isNotNull(), F.col(_FILE_SIZE) > split_above
-    whole = spark.read.text(root, wholetext=True, recursiveFileLookup=True).where(is_loaded & ~is_large)
+    is_loaded = dataset_name(address).isNotNull()
+    pieces, is_uncut = _cut_large_files(spark, root, is_loaded, split_above)
+    whole = spark.read.text(root, wholetext=True, recursiveFileLookup=True).where(is_loaded & is_uncut)
     contents = whole.select(_decoded(address).alias("path"), F.col("value").alias("content"))
-    records = records_from_contents(dataset_files(contents))
-    lines = _lines(spark, root, is_loaded & is_large, _decoded(address))
-    return records if lines.isEmpty() else records.unionByName(dataset_files(records_from_lines(lines)))
+    return records_from_contents(dataset_files(contents)).unionByName(dataset_files(records_from_pieces(root, pieces)))
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, root: str, dataset: Dataset, address: Column) -> DataFrame:
@@ -64,14 +65,21 @@ def _scan(reader: DataFrameReader | DataStreamReader, root: str, dataset: Datase
     return read_csv(searching, root, dataset.dialect, dataset.header).where(dataset.holds(address))
 
 
-def _lines(spark: SparkSession, root: str, wanted: Column, path: Column) -> DataFrame:
-    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(wanted)
-    return text.select(path.alias("path"), F.col("_metadata.file_block_start").alias("block"), "value")
+def _cut_large_files(spark: SparkSession, root: str, wanted: Column, split_above: int) -> tuple[DataFrame, Column]:
+    """The pieces of the wanted files above this size, and the condition for a scan to read all that they leave."""
+    path, size = _decoded(_address(spark, root)), F.col(_FILE_SIZE)
+    large = spark.read.load(root, "binaryFile", recursiveFileLookup=True).where(wanted & (size > split_above))
+    listing = large.select(path.alias("path"), size.alias("sizeBytes"))
+    pieces = find_pieces(root, listing, max(split_above // _FEWEST_PIECES, _SMALLEST_BLOCK))
+    irregular = [row.path for row in pieces.where(~F.col("regular")).select("path").distinct().collect()]
+    for name in irregular:
+        _log.warning("%s has a stray quote, so one task must read all of it", name)
+    return pieces, (size <= split_above) | path.isin(irregular)
 
 
-def _with_origin(records: DataFrame, dataset: Dataset, address: Column) -> DataFrame:
-    year = {"fileYear": file_year(address)} if dataset.yearly else {}
-    return records.withColumns({**year, "path": _decoded(address)})
+def _with_origin(records: DataFrame, dataset: Dataset, address: Column, path: Column) -> DataFrame:
+    """Add the file's year and path. The year needs no decoding, which is thus spared wherever the path is dropped."""
+    return records.withColumns({"fileYear": file_year(address), "path": path} if dataset.yearly else {"path": path})
 
 
 def _address(spark: SparkSession, root: str) -> Column:

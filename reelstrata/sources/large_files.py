@@ -1,0 +1,110 @@
+"""Reading a huge CSV file with many tasks although its fields span lines, which Spark's own reader leaves to one.
+
+A line break ends a record if an even number of quotes comes before it. So a first pass counts the quotes in each block
+of the file, which tells where its records end, and a second reads the pieces between such ends (Ge and others, 2019).
+Only a few numbers per block are shuffled. The functions that run on executors use nothing of this package.
+"""
+
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelstrata.operators.joins import spread
+from reelstrata.storage import files
+from reelstrata.storage.scratch import materialize
+
+_QUOTE, _COMMA, _CR, _LF = b'",\r\n'
+_READING = "path string, start bigint, inQuotes bigint, quotes bigint, records bigint, end bigint, regular boolean"
+
+
+def find_pieces(root: str, listing: DataFrame, block_bytes: int) -> DataFrame:
+    """Cut the files of a listing (`path`, `sizeBytes`) into pieces of whole records, about `block_bytes` long.
+
+    A piece has its file's `path`, the offsets `begin` and `end`, its number of `records` and the `firstNumber` among
+    them. `regular` is false throughout a file with a stray or unclosed quote, whose pieces mean nothing.
+    """
+    starts = F.sequence(F.lit(0), F.col("sizeBytes") - 1, F.lit(block_bytes))
+    readings = _readings(root, listing.select("path", F.explode(starts).alias("start")), block_bytes)
+    file = Window.partitionBy("path")
+    earlier = file.orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
+    quotes_before = F.sum(F.when(F.col("inQuotes") == 0, F.col("quotes"))).over(earlier)
+    blocks = readings.withColumn("fits", F.zeroifnull(quotes_before) % 2 == F.col("inQuotes")).where("fits")
+    return materialize(
+        blocks.select(
+            "path",
+            F.zeroifnull(F.max("end").over(earlier)).alias("begin"),
+            "end",
+            "records",
+            F.zeroifnull(F.sum("records").over(earlier)).alias("firstNumber"),
+            (F.bool_and("regular").over(file) & (F.sum("quotes").over(file) % 2 == 0)).alias("regular"),
+        )
+    )
+
+
+def _readings(root: str, blocks: DataFrame, block_bytes: int) -> DataFrame:
+    """What each block holds if it starts outside quotes, and what if it starts `inQuotes`.
+
+    That is how many non-empty `records` end in it, where the last record does, and whether every quote that opens a
+    field stands at the field's start.
+    """
+    file_system, base = files.arrow_location(blocks.sparkSession, root)
+
+    def both_ways(path: str, start: int) -> Iterator[dict]:
+        with file_system.open_input_file(f"{base}/{path}") as file:
+            lead_in = file.read_at(min(start, 2), max(start - 2, 0)).rjust(2, b"\n")
+            text = file.read_at(block_bytes, start) + (b"\n" if start + block_bytes >= file.size() else b"")
+        if start == 0 and text.startswith(BOM_UTF8):
+            text = text.replace(BOM_UTF8, b"\n" * len(BOM_UTF8), 1)
+        second_before = np.frombuffer(lead_in + text, np.uint8)
+        before, at = second_before[1:], second_before[2:]
+        quotes, breaks = np.flatnonzero(at == _QUOTE), np.flatnonzero(at == _LF)
+        is_blank = (before[breaks] == _LF) | ((before[breaks] == _CR) & (second_before[breaks] == _LF))
+        for in_quotes in (0, 1):
+            ends_record = np.searchsorted(quotes, breaks) % 2 == in_quotes
+            yield {
+                "path": path,
+                "start": start,
+                "inQuotes": in_quotes,
+                "quotes": len(quotes),
+                "records": np.count_nonzero(ends_record & ~is_blank),
+                "end": (start + breaks[ends_record] + 1).max(initial=0),
+                "regular": np.isin(before[quotes[in_quotes::2]], (_QUOTE, _COMMA, _LF)).all(),
+            }
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(both_ways(**block)))
+
+    return spread(blocks, "path", "start").mapInArrow(survey, _READING)
+
+
+def read_pieces(root: str, pieces: DataFrame) -> DataFrame:
+    """The `path`, `recordNumber` (0 for the header) and text of every `record` in the regular ones of these pieces."""
+    file_system, base = files.arrow_location(pieces.sparkSession, root)
+
+    def records_in(path: str, begin: int, end: int) -> pa.Array:
+        with file_system.open_input_file(f"{base}/{path}") as file:
+            text = file.read_at(end - begin, begin).decode("utf-8" if begin else "utf-8-sig", "replace").encode()
+        at = np.frombuffer(text, np.uint8)
+        breaks = np.flatnonzero(at == _LF)
+        ends = breaks[np.searchsorted(np.flatnonzero(at == _QUOTE), breaks) % 2 == 0] + 1
+        offsets = np.concatenate([[0], ends, [len(text)]]).astype(np.int64)
+        lines = pa.LargeStringArray.from_buffers(len(ends) + 1, pa.py_buffer(offsets), pa.py_buffer(text))
+        records = pc.ascii_rtrim(lines, "\r\n").cast(pa.string())
+        return records.filter(pc.not_equal(records, ""))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in batch.to_pylist():
+                records = records_in(piece["path"], piece["begin"], piece["end"])
+                paths, numbers = pa.repeat(piece["path"], len(records)), piece["firstNumber"] + np.arange(len(records))
+                yield pa.record_batch({"path": paths, "recordNumber": numbers, "record": records})
+
+    filled = pieces.where(F.col("regular") & (F.col("records") > 0))
+    return spread(filled, "path", "begin").mapInArrow(read, "path string, recordNumber bigint, record string")

@@ -1,4 +1,4 @@
-"""Upserts and deletes by key, for file formats that have no MERGE."""
+"""Upserts and deletes by key, for file formats that have no MERGE: a table of changes beside the table itself."""
 
 from dataclasses import dataclass, replace
 
@@ -8,13 +8,12 @@ from pyspark.sql.types import StructType
 
 from reelstrata.operators.joins import having_key, lacking_key
 from reelstrata.operators.ranking import first_per_key
-from reelstrata.storage.scratch import materialize
 from reelstrata.storage.tables import Table
 
 DELETED = "deleted"
 _REVISION = "revision"
-_COMPACTED = -1
-_AFTER_ALL = 2**31 - 1
+_BEFORE_ALL, _AFTER_ALL = -1, 2**31 - 1
+_COMPACTING = "compacting"
 
 
 @dataclass(frozen=True)
@@ -39,16 +38,11 @@ class KeyedTable:
     @property
     def revisions(self) -> Table:
         """The table of changes, with one partition per upsert."""
-        return replace(
-            self.base,
-            name=f"{self.base.name}_revisions",
-            location=f"{self.base.location}_revisions",
-            partition_by=(_REVISION,),
-        )
+        return self._sibling("revisions", _REVISION)
 
     def exists(self) -> bool:
-        """Whether the base table has been written."""
-        return self.base.exists()
+        """Whether the table has been written."""
+        return self.base.exists() or self._is_compacting()
 
     def written_by(self) -> str | None:
         """The id of the run that last overwrote the table, if it gave one."""
@@ -56,12 +50,13 @@ class KeyedTable:
 
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
+        self._finish_compacting()
         self.base.create_if_absent(schema)
 
     def overwrite(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Replace the whole table; earlier changes no longer apply."""
-        if self.revisions.exists():
-            self._forget_changes()
+        self._finish_compacting()
+        self.revisions.truncate()
         self.base.overwrite(rows, run_id)
 
     def upsert(self, changes: DataFrame, revision: int | None = None) -> None:
@@ -70,9 +65,12 @@ class KeyedTable:
         `changes` has the table's columns and the `sequence_by` columns. Writing a `revision` again replaces it, which
         makes the retry of a stream's batch harmless; by default the next free number is taken.
         """
+        self._finish_compacting()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        self.revisions.replace_partition(self._next_revision() if revision is None else revision, changes)
+        if revision is None:
+            revision = max(map(int, self.revisions.partition_values()), default=_BEFORE_ALL) + 1
+        self.revisions.replace_partition(revision, changes)
 
     def read(self, *, only: DataFrame | None = None, before: int = _AFTER_ALL) -> DataFrame:
         """The current rows, or those that held `before` a revision.
@@ -99,25 +97,32 @@ class KeyedTable:
         """Fold the changes into the base table, for cheaper reads and for users of plain SQL.
 
         With `sequence_by`, each key's latest change is kept as well, so that an older one arriving later still loses.
-        Run this between deliveries, never between a failed delivery and its rerun.
+        The outcome is stored apart first, so if this is stopped nothing is lost, and the next write finishes it. Run it
+        between deliveries, never between a failed delivery and its rerun.
         """
-        if not self.revisions.exists():
-            return
-        self.base.overwrite(materialize(self.read()))
-        if self.sequence_by:
-            latest = materialize(self._latest(self.revisions.read()))
-            self.revisions.overwrite(latest.withColumn(_REVISION, F.lit(_COMPACTED)))
-        else:
-            self._forget_changes()
+        if self.revisions.exists() and not self._is_compacting():
+            kept = self._latest(self.revisions.read()).where(F.lit(bool(self.sequence_by)))
+            changes = kept.withColumn(_REVISION, F.lit(_BEFORE_ALL)).select(F.struct("*").alias("change"))
+            rows = self.read().select(F.struct("*").alias("row"))
+            self._sibling("compacted").overwrite(rows.unionByName(changes, allowMissingColumns=True), _COMPACTING)
+        self._finish_compacting()
+
+    def _is_compacting(self) -> bool:
+        return self._sibling("compacted").written_by() == _COMPACTING
+
+    def _finish_compacting(self) -> None:
+        if self._is_compacting():
+            outcome = self._sibling("compacted")
+            for table, part in ((self.base, "row"), (self.revisions, "change")):
+                table.overwrite(outcome.read().where(F.isnotnull(part)).select(f"{part}.*"))
+            outcome.truncate()
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return first_per_key(changes, self.key, [F.desc(column) for column in (*self.sequence_by, _REVISION)])
 
-    def _forget_changes(self) -> None:
-        self.revisions.overwrite(self.base.spark.createDataFrame([], self.revisions.read().schema))
-
-    def _next_revision(self) -> int:
-        return max(map(int, self.revisions.partition_values()), default=_COMPACTED) + 1
+    def _sibling(self, suffix: str, *partition_by: str) -> Table:
+        name, location = f"{self.base.name}_{suffix}", f"{self.base.location}_{suffix}"
+        return replace(self.base, name=name, location=location, partition_by=partition_by)
 
 
 def _with_changed(rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -59,6 +59,11 @@ class Table:
         self._writer(rows, "static").option("path", self.location).saveAsTable(self.name)
         self._write_manifest(rows.schema, run_id)
 
+    def truncate(self) -> None:
+        """Leave the table without rows, if it exists."""
+        if self.exists():
+            self.overwrite(self.spark.createDataFrame([], self._schema()).limit(0))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the files of all others as they are."""
         if not self.partition_by:
@@ -83,7 +88,7 @@ class Table:
             raise MissingTableError(f"{self.name} has not been written to {self.location}")
         if self.spark.catalog.tableExists(self.name):
             return
-        columns = StructType.fromJson(self._manifest()["schema"]).toNullable().toDDL()
+        columns = self._schema().toDDL()
         partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.file_format} {partitions} LOCATION :path",
@@ -99,5 +104,8 @@ class Table:
     def _manifest(self) -> dict:
         return json.loads(files.read_text(self.spark, self._manifest_path))
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._manifest()["schema"]).toNullable()
+
     def _write_manifest(self, schema: StructType, run_id: str | None) -> None:
         files.create_text(self.spark, self._manifest_path, json.dumps({"schema": schema.jsonValue(), "runId": run_id}))

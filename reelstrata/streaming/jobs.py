@@ -16,12 +16,13 @@ from reelstrata.plans.bronze import from_export
 from reelstrata.plans.changes import (
     clean_changes,
     contenders_for,
+    credits_of,
     merge_title_changes,
-    ratings_and_credits_of,
+    ratings_of,
     touched_films,
 )
 from reelstrata.plans.silver import clean_credits, clean_ratings
-from reelstrata.sources.datasets import DATASETS, Dataset
+from reelstrata.sources.datasets import DATASETS, MERGED, Dataset
 from reelstrata.sources.landing import stream_dataset
 from reelstrata.storage.keyed import DELETED, KeyedTable
 from reelstrata.storage.lakehouse import CHANGE_ORDER, FILM_KEY, Lakehouse
@@ -53,9 +54,20 @@ def ratings_table(lake: Lakehouse) -> Table:
 
 
 def follow_ratings(lake: Lakehouse, raw_ratings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Clean ratings into silver and drop repeats, remembering each row by its SHA-256 alone."""
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    ratings = clean_ratings(from_export(raw_ratings)).withColumn("fingerprint", fingerprint)
+    """Clean exported ratings into silver and drop repeats, however far apart they arrive."""
+    return _append_new_ratings(lake, from_export(raw_ratings), every)
+
+
+def follow_landed_ratings(lake: Lakehouse, every: str | None = None) -> StreamingQuery:
+    """As `follow_ratings`, from the merged ratings that `follow_landing` loads. Use one of the two, not both."""
+    bronze = landed_table(lake, MERGED)
+    rows = file_stream(lake.spark).load(bronze.location, bronze.file_format, bronze.read().schema)
+    return _append_new_ratings(lake, rows.drop("path"), every)
+
+
+def _append_new_ratings(lake: Lakehouse, bronze: DataFrame, every: str | None) -> StreamingQuery:
+    # The state holds each row's SHA-256 alone.
+    ratings = clean_ratings(bronze).withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
     return append_stream(ratings.dropDuplicates(["fingerprint"]).drop("fingerprint"), ratings_table(lake), every)
 
 
@@ -159,7 +171,7 @@ def follow_enriched_changes(lake: Lakehouse, raw_changes: DataFrame, every: str
 
     def enrich(batch_rows: DataFrame, batch: int) -> None:
         changes = materialize(batch_rows)
-        ratings, credits = ratings_and_credits_of(lake, changes)
+        ratings, credits = ratings_of(changes, lake.ratings.read()), credits_of(changes, lake.credits.read())
         best = first_per_key(gold.contending_pairings(changes, ratings), ["changeId"], gold.pairing_order())
         table.replace_partition(batch, gold.with_director(best, credits).to(StructType.fromDDL(_ENRICHED_CHANGE)))
 

@@ -89,7 +89,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     got, wanted = ordered(actual), ordered(expected)
     for row, wanted_row in zip(got, wanted, strict=False):
         assert len(row) == len(wanted_row) and all(map(same, row, wanted_row)), f"{row} is not {wanted_row}"
-    assert len(got) == len(wanted)
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
 def assert_matches_plain_sql(result: DataFrame, data_dir: str, name: str) -> None:
@@ -97,7 +97,7 @@ def assert_matches_plain_sql(result: DataFrame, data_dir: str, name: str) -> Non
     with duck(data_dir) as connection:
         expected = connection.sql(plain_sql(name))
         types = [_SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True))
+        assert result.dtypes == list(zip(expected.columns, types, strict=True)), f"{result.dtypes} are not {types}"
         assert_same_rows(result, expected.fetchall())
 
 

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from reelstrata.plans import changes, gold, history
+from reelstrata.plans.bronze import from_export
 from reelstrata.plans.snapshot import Snapshot
 from reelstrata.sources.exports import SCHEMAS
 from tests.helpers import assert_matches_plain_sql, assert_same_rows, change, frame, write_exports
@@ -41,3 +42,21 @@ def test_a_stopped_delivery_is_rerun_and_rewrites_only_the_films_it_touches(spar
     films = lake.movies.read().select("title", "imdbScore")
     assert_same_rows(films, [("Dawn", 5.0), ("Dusk", 9.0), ("Untouched", 7.0)])
     assert_same_rows(lake.movies.revisions.read().select("title"), [("Dawn",), ("Dusk",), ("Ebb",)])
+
+
+def test_redelivered_ratings_rewrite_only_the_films_they_alter(spark, tmp_path):
+    def rating(film: int, year: int, score: str) -> dict:
+        return {"movie_link": f"/title/tt{film}/", "rating": score, "file_path": f"r/Data/{year}/x.csv"}
+
+    names = ["Corrected", "Withdrawn", "Repeated", "Other year"]
+    titles = [{"id": name, "title": name, "type": "MOVIE", "imdb_id": f"TT{n}"} for n, name in enumerate(names)]
+    stored = [*(rating(film, 2024, "9") for film in (0, 1, 2)), rating(1, 2023, "4"), rating(3, 2023, "5")]
+    lake = Snapshot(spark, write_exports(tmp_path, catalog_titles=titles, ratings_merged=stored)).stored_silver()
+    gold.run_gold(lake)
+    delivery = from_export(frame(spark, SCHEMAS["ratings_merged"], [rating(0, 2024, "6"), rating(2, 2024, "9")]))
+    for _ in range(2):
+        changes.apply_ratings(lake, delivery)
+
+    assert_same_rows(lake.movies.read().select("title", "imdbScore"), zip(names, [6.0, 4.0, 9.0, 5.0], strict=True))
+    assert_same_rows(lake.movies.revisions.read().select("title"), [("Corrected",), ("Withdrawn",)])
+    assert lake.ratings.read().count() == 4

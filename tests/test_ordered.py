@@ -3,12 +3,10 @@
 import random
 from datetime import datetime, timedelta
 from fractions import Fraction
-from itertools import accumulate, zip_longest
+from itertools import zip_longest
 from statistics import median
 
-from pyspark.sql import functions as F
-
-from reelstrata.operators.ordered import exact_median, with_next_time, with_running_sums
+from reelstrata.operators.ordered import exact_median, with_next_time
 from reelstrata.operators.ranking import highest, lowest, top_per_key
 from tests.helpers import assert_same_rows, executed_plan, frame
 
@@ -20,7 +18,7 @@ def test_the_top_rows_of_a_key_are_chosen_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in executed_plan(top)
 
 
-def test_next_time_crosses_hours_and_gaps(spark):
+def test_next_time_crosses_minutes_and_gaps(spark):
     chance, start = random.Random(5), datetime(1969, 12, 31, 20)
     times = {
         key: sorted(start + timedelta(seconds=n / 2) for n in chance.sample(range(span), count))
@@ -31,15 +29,6 @@ def test_next_time_crosses_hours_and_gaps(spark):
     assert_same_rows(with_next_time(rows, ["k"], "at", "next"), expected)
 
 
-def test_running_sums_carry_on_across_blocks(spark):
-    values = [random.Random(n).randrange(-5, 9) for n in range(50)]
-    placed = [(k, *divmod(n, 7), value) for k in (1, 2) for n, value in enumerate(values)]
-    rows = frame(spark, "k int, block int, n int, v int", placed)
-    summed = with_running_sums(rows, ["k"], "block", "n", {"total": F.col("v"), "count": F.lit(1)})
-    expected = [(k, *pair) for k in (1, 2) for pair in enumerate(accumulate(values), 1)]
-    assert_same_rows(summed.select("k", "count", "total"), expected)
-
-
 def test_the_median_is_exact_over_the_whole_range(spark):
     chance = random.Random(6)
     groups = {

@@ -1,5 +1,8 @@
 """Every query that SQL can state, against that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from reelstrata.plain_sql import has_plain_sql, plain_sql
@@ -9,31 +12,40 @@ from tests.helpers import assert_matches_plain_sql, rows_of, settings, sql_rows
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_plain_sql(name)]
 
-# No result may depend on any of these.
-OTHER_SETTINGS = {
-    "spark.sql.ansi.enabled": "false",
-    "spark.sql.session.timeZone": "America/New_York",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+# The settings under which each folder of exports is tried. No result may depend on any of them.
+SETTINGS = {
+    "awkward": {"spark.sql.session.timeZone": "America/New_York"},
+    "exports": {
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    },
+    "empty": {},
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_exports(spark, awkward, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_plain_sql(QUERIES[name](spark, awkward), awkward, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start all selected comparisons, a few at a time: on data this small, one query alone leaves most cores idle."""
+    folders = {folder: request.getfixturevalue(folder) for folder in SETTINGS}
 
+    def compare(folder: str, name: str) -> None:
+        session = spark.newSession()
+        with settings(session, SETTINGS[folder]):
+            assert_matches_plain_sql(QUERIES[name](session, folders[folder]), folders[folder], name)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_provider_exports_under_other_settings(spark, exports, name):
-    with settings(spark, OTHER_SETTINGS):
-        assert_matches_plain_sql(QUERIES[name](spark, exports), exports, name)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["folder"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("folder", SETTINGS)
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_exports(spark, empty, name):
-    assert_matches_plain_sql(QUERIES[name](spark, empty), empty, name)
+def test_query_equals_its_statement(comparisons, folder, name):
+    comparisons[folder, name].result()
 
 
 @pytest.mark.parametrize("name", ["movies_per_year", "top_directors", "top_age_certifications"])

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 import pytest
-from pyspark.errors import PythonException, SparkRuntimeException
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from reelstrata.sources.archive import archived_headers, archived_records, restore_files
@@ -14,9 +14,7 @@ from reelstrata.sources.exports import read_export
 from reelstrata.sources.headers import read_dataset_by_name
 from reelstrata.sources.landing import read_dataset, read_records
 from reelstrata.sources.listing import list_files, read_headers
-from tests.helpers import assert_same_rows, frame, rows_of, settings, write_files
-
-TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "8"}
+from tests.helpers import assert_same_rows, frame, rows_of, write_files
 
 
 @pytest.fixture(scope="module", params=["awkward", "exports"])
@@ -39,36 +37,40 @@ def test_restored_files_are_listed_with_their_sizes(spark, archive, landing):
 def test_a_folder_gives_the_headers_and_records_of_its_archive(spark, archive, landing):
     assert_same_rows(read_headers(spark, landing), archived_headers(archive))
     records = read_records(spark, landing)
-    assert_same_rows(records, archived_records(archive).select(*records.columns))
+    assert_same_rows(records, archived_records(archive, split_above=2000).select(*records.columns))
 
 
 @pytest.mark.parametrize("dataset", [MERGED, TITLES], ids=lambda dataset: dataset.name)
-def test_large_files_read_in_blocks_give_the_same_rows(spark, landing, dataset):
-    whole = read_dataset(spark, landing, dataset)
-    with settings(spark, TINY_BLOCKS):
-        split = read_dataset(spark, landing, dataset, split_above=2000)
-        assert split.dtypes == whole.dtypes
-        assert_same_rows(split, whole)
+def test_large_files_read_in_blocks_give_the_same_rows(spark, landing, dataset, caplog):
+    whole, split = read_dataset(spark, landing, dataset), read_dataset(spark, landing, dataset, split_above=2000)
+    assert split.dtypes == whole.dtypes
+    assert_same_rows(split, whole)
+    assert "stray quote" not in caplog.text
 
 
 def test_large_files_read_in_blocks_give_the_same_records(spark, landing):
-    with settings(spark, TINY_BLOCKS):
-        assert_same_rows(read_records(spark, landing, split_above=2000), read_records(spark, landing))
+    assert_same_rows(read_records(spark, landing, split_above=2000), read_records(spark, landing))
 
 
-def test_a_field_may_span_many_blocks(spark, tmp_path):
-    description = 'line,"one"\r\n\n' * 100
+def test_a_block_may_begin_anywhere(spark, tmp_path, caplog):
+    """Blocks of four bytes, and files that differ in their padding, put a block's edge at every byte."""
+    description = 'line,"ü"\r\n\n' * 3
     quoted = description.replace('"', '""')
-    root = write_files(tmp_path, {"c/titles.csv": f'\n\n"i\nd",title\ntm1,A,MOVIE,"{quoted}","x\ny"\r\n\r\ntm2,B'})
-    with settings(spark, TINY_BLOCKS):
-        titles = read_dataset(spark, root, TITLES, split_above=0).select("id", "description", "releaseYear")
-        assert_same_rows(titles, [("tm1", description, "x\ny"), ("tm2", None, None)])
-
-
-def test_a_stray_quote_in_a_large_file_fails_by_name(spark, tmp_path):
-    root = write_files(tmp_path, {"c/titles.csv": 'id,title\ntm1,A 5" Reel\ntm2,B\ntm3,C\n'})
-    with pytest.raises(SparkRuntimeException, match="unbalanced quotes in c/titles.csv"):
-        read_dataset(spark, root, TITLES, split_above=0).collect()
+    text = f'"i\nd",title\n\ntm1,A,MOVIE,"{quoted}","x\ny"\r\n\r\ntm2,""'
+    contents = {f"{n}/titles.csv": "\N{BYTE ORDER MARK}" + "\n" * n + text for n in range(4)}
+    root = write_files(tmp_path, contents)
+    titles = read_dataset(spark, root, TITLES, split_above=0).select("id", "description", "releaseYear")
+    assert_same_rows(titles, [("tm1", description, "x\ny"), ("tm2", None, None)] * 4)
+    numbers = read_records(spark, root, split_above=0).select("recordNumber", "expectedFields")
+    assert_same_rows(numbers, [(0, 2), (1, 2), (2, 2)] * 4)
+    assert "stray quote" not in caplog.text
+
+
+def test_a_large_file_with_stray_quotes_is_left_to_one_task(spark, tmp_path, caplog):
+    contents = {"a/titles.csv": 'id,title\ntm1,A 5" Reel\ntm2,B\ntm3,A 7" Reel\n', "b/titles.csv": 'id\ntm4\n"tm5\n'}
+    root = write_files(tmp_path, contents)
+    assert_same_rows(read_dataset(spark, root, TITLES, split_above=0), read_dataset(spark, root, TITLES))
+    assert all(f"{path} has a stray quote" in caplog.text for path in contents)
 
 
 def test_credits_escape_quotes_with_a_backslash(spark, tmp_path):

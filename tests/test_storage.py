@@ -1,7 +1,7 @@
 """Tables, upserts and scratch space."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse, Namespaces
 from reelstrata.storage.scratch import materialize, shared_folder
-from reelstrata.storage.tables import MissingTableError
+from reelstrata.storage.tables import MissingTableError, Table
 from tests.helpers import assert_same_rows, executed_plan, frame
 
 
@@ -73,6 +73,23 @@ def test_an_older_change_loses_even_after_compaction(spark, lake):
     assert_same_rows(table.read(), [(1, "new")])
 
 
+@pytest.mark.parametrize("stopped_in", ["t_compacted", "t", "t_revisions"])
+def test_a_stopped_compaction_loses_nothing(spark, lake, stopped_in):
+    table, schema = KeyedTable(lake.table("silver", "t"), ("k",), ("at",)), "k int, v string, at int"
+    table.overwrite(frame(spark, "k int, v string", [(1, "a"), (2, "b")]))
+    table.upsert(frame(spark, schema, [(1, "new", 5)]))
+    overwrite = Table.overwrite
+
+    def failing(target: Table, rows, run_id=None):
+        fails = target.name.endswith(f".{stopped_in}")
+        overwrite(target, rows.withColumn("x", F.raise_error("stop").cast("int")) if fails else rows, run_id)
+
+    with patch.object(Table, "overwrite", failing), pytest.raises(SparkRuntimeException):
+        table.compact()
+    table.upsert(frame(spark, schema, [(1, "old", 4), (3, "c", 4)]))
+    assert_same_rows(table.read(), [(1, "new"), (2, "b"), (3, "c")])
+
+
 def test_a_few_changes_do_not_make_a_read_shuffle_the_base(spark, lake):
     table = KeyedTable(lake.table("silver", "t"), key=("id",))
     table.overwrite(spark.range(100))

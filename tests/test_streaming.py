@@ -59,3 +59,11 @@ def test_a_file_is_loaded_once_however_old_its_time_stamp(lake, tmp_path):
     running.stop()
     loaded = jobs.landed_table(lake, MERGED).read().select("title", "path")
     assert_same_rows(loaded, [("New", new), ("Old", old), ("Old", old)])
+
+
+def test_landed_ratings_flow_on_to_silver(lake, tmp_path):
+    for number, records in enumerate(["Dawn\n", " Dawn \nEbb\n"]):
+        landing = write_files(tmp_path, {f"r/Data/2020/merged_movies_data_{number}.csv": f"Title\n{records}"})
+        jobs.follow_landing(lake, landing, MERGED).awaitTermination()
+        jobs.follow_landed_ratings(lake).awaitTermination()
+    assert_same_rows(jobs.ratings_table(lake).read().select("title"), [("Dawn",), ("Ebb",)])
