@@ -42,10 +42,11 @@ def busiest_directors(winners: DataFrame, credits: DataFrame, count: int = 10) -
 
 def regular_actors(titles: DataFrame, credits: DataFrame, at_least: int = 2) -> DataFrame:
     """The actors who are in `at_least` movies of one chosen director."""
-    directors = with_values(chosen_directors(credits), "personId").select("id", F.col("personId").alias("directorId"))
+    chosen = chosen_directors(having_key(credits, movies_among(titles), ["id"]))
+    directors = with_values(chosen, "personId").select("id", F.col("personId").alias("directorId"))
     actors = credited_as(credits, "actor").select("id", F.col("personId").alias("actorId"))
     return (
-        lookup(actors, having_key(directors, movies_among(titles), ["id"]), ["id"], "inner")
+        lookup(actors, directors, ["id"], "inner")
         .where(F.col("actorId") != F.col("directorId"))
         .groupBy("directorId", "actorId")
         .agg(F.count_distinct("id").alias("Movies"))

@@ -1,61 +1,104 @@
-"""An exact join of texts that are at most two edits apart."""
+"""An exact join of texts that are at most two edits apart.
+
+A known text is cut into six segments, of which two edits leave at least four untouched. Its signatures are therefore
+the 15 ways of leaving out two segments, and only texts that share a signature are compared. Where a crowd of texts
+shares one, as the parts of a series do, their left-out segments are signed again in the same way, until each text has
+few to be compared with or all of them match.
+"""
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.operators.joins import spread, tiled_join
+from reelstrata.operators.joins import lookup, spread, tiled_join
+from reelstrata.storage.scratch import materialize, materialize_all
 
 MAX_EDITS = 2
 _SEGMENTS = 6
+# Making and shuffling a signature costs about as much as this many comparisons.
+SIGNATURE_COST = 8
 
 # A cut is two segments that may hold the edits, and by how much the edits lengthen each of them.
 _SEGMENT_PAIRS = list(combinations(range(_SEGMENTS), 2))
-_UNEDITED_CUTS = [(i, j, 0, 0) for i, j in _SEGMENT_PAIRS]
-_EDITED_CUTS = [
+_KNOWN_CUTS = [(i, j, 0, 0) for i, j in _SEGMENT_PAIRS]
+_PROBE_CUTS = [
     *((i, j, *growth) for i, j in _SEGMENT_PAIRS for growth in product((-1, 0, 1), repeat=2)),
     *((0, 1, growth, 0) for growth in (-2, 2)),
     *((0, j, 0, growth) for j in range(1, _SEGMENTS) for growth in (-2, 2)),
 ]
 
 
-def near_texts(probes: DataFrame, known: DataFrame, probe_text: str, known_text: str, on: Sequence[str]) -> DataFrame:
+def near_texts(
+    probes: DataFrame,
+    known: DataFrame,
+    probe_text: str,
+    known_text: str,
+    on: Sequence[str],
+    signature_cost: float = SIGNATURE_COST,
+) -> DataFrame:
     """Join rows with equal `on` columns whose texts are at most two `edits` of one code point apart.
 
-    A known text is cut into six segments, of which two edits leave at least four untouched. Its signatures are
-    therefore the 15 ways of leaving out two segments. A probe makes every signature that it could share with such a
-    text, about ten times as many, so it should be the smaller side. As a signature spans two thirds of the text, a
-    common word alone makes no candidates. Repeated rows are wasted work and appear once.
+    A probe makes every signature that it could share with a known text, ten times as many as that text makes, so the
+    probes should be the smaller side. Repeated rows are wasted work and appear once.
     """
-    candidates = tiled_join(
-        _signed(probes, probe_text, _EDITED_CUTS), _signed(known, known_text, _UNEDITED_CUTS), [*on, "_signature"]
-    )
+    candidates = candidate_pairs(probes, known, probe_text, known_text, on, signature_cost)
     measured = candidates.withColumn("edits", F.levenshtein(probe_text, known_text, MAX_EDITS))
-    return measured.where(F.col("edits") >= 0).drop("_signature").distinct()
+    return measured.where(F.col("edits") >= 0).distinct()
+
 
+def candidate_pairs(
+    probes: DataFrame, known: DataFrame, probe_text: str, known_text: str, on: Sequence[str], signature_cost: float
+) -> DataFrame:
+    """The joined rows that `near_texts` has to compare, once for each signature they share."""
+    sides = [
+        rows.withColumns({"_signature": F.xxhash64(*on), "_rest": F.col(text)})
+        for rows, text in ((probes, probe_text), (known, known_text))
+    ]
+    candidates = []
+    while sides:
+        signed = _signed(sides[0], _PROBE_CUTS), _signed(sides[1], _KNOWN_CUTS)
+        shared = materialize(_shared_signatures(*signed, signature_cost))
+        settled, sides = materialize_all(*(_among(rows, shared) for rows in signed)), []
+        if not (crowded := shared.where("crowded")).isEmpty():
+            sides = [_among(rows, crowded) for rows in settled]
+            settled = [_among(rows, shared.where(~F.col("crowded"))) for rows in settled]
+        candidates.append(tiled_join(*(rows.drop("_rest") for rows in settled), [*on, "_signature"]))
+    return reduce(DataFrame.union, candidates).drop("_signature")
 
-def _signed(rows: DataFrame, text: str, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """One row per cut, with the hash of what the cut leaves of the text and of the unedited text's length."""
+
+def _signed(rows: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
+    """One row per cut of `_rest`: what the cut keeps goes into `_signature`, and what it leaves out is the new rest."""
     cut_table = F.expr(f"array({', '.join(f'struct{cut}' for cut in cuts)})")
     i, j, growth_i, growth_j = map(F.col, ("_i", "_j", "_growthI", "_growthJ"))
-    length = F.col("_length") - growth_i - growth_j
+    unedited_length = F.col("_length") - growth_i - growth_j
 
     def start(segment: Column) -> Column:
-        return F.floor(segment * length / _SEGMENTS)
-
-    def piece(begin: Column, end: Column) -> Column:
-        return F.substr(text, begin + 1, end - begin)
-
-    signature = F.xxhash64(
-        length,
-        i,
-        j,
-        piece(F.lit(0), start(i)),
-        piece(start(i + 1) + growth_i, start(j) + growth_i),
-        piece(start(j + 1) + growth_i + growth_j, F.col("_length")),
-    )
-    measured = spread(rows, text).withColumn("_length", F.length(text))
+        return F.floor(segment * unedited_length / _SEGMENTS)
+
+    edges = [start(i), start(i + 1) + growth_i, start(j) + growth_i, start(j + 1) + growth_i + growth_j]
+    parts = [F.substr("_rest", begin + 1, end - begin) for begin, end in pairwise([F.lit(0), *edges, F.col("_length")])]
+    measured = spread(rows, "_signature", "_rest").withColumn("_length", F.length("_rest"))
     cut_rows = measured.select("*", F.inline(cut_table).alias("_i", "_j", "_growthI", "_growthJ"))
-    return cut_rows.select(*rows.columns, signature.alias("_signature"))
+    signature = F.xxhash64("_signature", unedited_length, i, j, *parts[::2])
+    return cut_rows.withColumns({"_signature": signature, "_rest": F.concat(*parts[1::2])}).select(*rows.columns)
+
+
+def _shared_signatures(probes: DataFrame, known: DataFrame, signature_cost: float) -> DataFrame:
+    """The signatures of both sides; one is `crowded` if signing its texts again is cheaper than comparing them."""
+    lengths = known.select("_signature", F.length("_rest").alias("restLength"))
+    counts = (
+        lengths.unionByName(probes.select("_signature"), allowMissingColumns=True)
+        .groupBy("_signature")
+        .agg(F.count("*").alias("texts"), F.count("restLength").alias("known"), F.min("restLength").alias("restLength"))
+    )
+    knowns, probing = F.col("known").cast("double"), F.col("texts") - F.col("known")
+    signing = (probing * len(_PROBE_CUTS) + knowns * len(_KNOWN_CUTS)) * signature_cost
+    crowded = (probing * knowns > signing) & (F.col("restLength") > MAX_EDITS)
+    return counts.where(probing * knowns > 0).select("_signature", crowded.alias("crowded"))
+
+
+def _among(rows: DataFrame, signatures: DataFrame) -> DataFrame:
+    return lookup(rows, signatures, ["_signature"], "left_semi")

@@ -36,6 +36,7 @@ def lookup(
     Spark broadcasts the table if it measures it to be small. Otherwise adaptive execution splits the hot partitions of
     `rows`, but only if each side comes straight from a shuffle whose partitioning no other operator shares. A plain
     join to an aggregate of the same key fails that test; comparing null-safely gives the join keys of its own.
+    Another lookup on the same key would share those, so neither side may come straight from one.
     """
     aliases = {name: f"_table_{name}" for name in on}
     partners = (table if nulls_match else with_values(table, *on)).withColumnsRenamed(aliases)
@@ -97,10 +98,12 @@ def _grids(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_tile:
         .groupBy(*_KEY_HASH)
         .agg(F.count_if("left").alias("lefts"), F.count_if(~F.col("left")).alias("rights"))
     )
-    lefts, rights = (F.greatest(count, F.lit(1)) for count in ("lefts", "rights"))
+    # Sorting a row costs as much as many pairs, so even a side without rows counts as a sliver of a tile's edge.
+    edge = math.sqrt(pairs_per_tile)
+    lefts, rights = (F.greatest(count, F.lit(max(edge / 16, 1))) for count in ("lefts", "rights"))
     tiles = lefts / pairs_per_tile * rights
     heaviest = sizes.where(tiles > 1).orderBy(tiles.desc(), *_KEY_HASH).limit(_MOST_TILED_KEYS)
-    left_bands = F.ceil(F.least(lefts / math.sqrt(pairs_per_tile), tiles))
+    left_bands = F.ceil(F.least(lefts / edge, tiles))
     return heaviest.select(
         *_KEY_HASH,
         left_bands.cast("int").alias("_leftBands"),

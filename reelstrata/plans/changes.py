@@ -11,7 +11,7 @@ from reelstrata.functions.text import match_key
 from reelstrata.operators.joins import having_key, lookup
 from reelstrata.operators.ranking import first_per_key, highest
 from reelstrata.plans.bronze import from_export
-from reelstrata.plans.gold import MOVIE_COLUMNS, conform_movies, gold_step, titled_movies
+from reelstrata.plans.gold import MOVIE_COLUMNS, conform_movies, films_of, gold_step, titled_movies
 from reelstrata.plans.silver import RATING_YEARS, Years, clean_titles, silver_specs
 from reelstrata.storage.keyed import DELETED, KeyedTable
 from reelstrata.storage.lakehouse import CHANGE_ORDER, FILM_KEY, Lakehouse
@@ -34,12 +34,7 @@ def touched_films(titles: KeyedTable, changes: DataFrame) -> DataFrame:
 
     Superseded versions count too, so the answer stays complete when a delivery is run again after a stop.
     """
-    return _films_of(having_key(titles.every_version(), changes, ["id"]))
-
-
-def contenders_for(films: DataFrame, titles: DataFrame) -> DataFrame:
-    """The movie rows of these distinct titles and years."""
-    return lookup(titled_movies(titles), films, FILM_KEY, "left_semi", nulls_match=True)
+    return films_of(having_key(titles.every_version(), changes, ["id"]))
 
 
 def ratings_of(titles: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -70,7 +65,7 @@ def apply_ratings(lake: Lakehouse, delivery: DataFrame, years: Years = RATING_YE
     offers = old.unionByName(new).groupBy("imdbId", "movieLink", "imdbScore", "imdbVotes")
     altered = offers.agg((F.min("isNew") == F.max("isNew")).alias("oneSided")).where("oneSided")
     titles = lake.titles.read().withColumn("imdbId", match_key("imdbId"))
-    touched = _films_of(having_key(titles, altered, ["imdbId"]))
+    touched = films_of(having_key(titles, altered, ["imdbId"]))
     _recompute(lake, touched, stored.where(~is_replaced).unionByName(delivered))
     lake.ratings.replace_partitions(delivered)
 
@@ -107,13 +102,10 @@ def rebuild_gold_with_differences(lake: Lakehouse) -> Table:
     return differences
 
 
-def _films_of(titles: DataFrame) -> DataFrame:
-    return materialize(titled_movies(titles).select(*FILM_KEY).distinct())
-
-
 def _recompute(lake: Lakehouse, films: DataFrame, ratings: DataFrame) -> None:
     """Let all rows of these films compete again: the next best takes over from a winner that left, or the film goes."""
-    contenders = materialize(contenders_for(films, lake.titles.read()))
+    films = materialize(films)
+    contenders = materialize(lookup(titled_movies(lake.titles.read()), films, FILM_KEY, "left_semi", nulls_match=True))
     winners = conform_movies(contenders, ratings_of(contenders, ratings), credits_of(contenders, lake.credits.read()))
     outcome = lookup(films, winners.withColumn(DELETED, F.lit(False)), FILM_KEY, nulls_match=True)
     lake.movies.upsert(outcome.fillna({DELETED: True}))

@@ -48,6 +48,11 @@ def titled_movies(titles: DataFrame) -> DataFrame:
     return with_values(movies_among(titles), "title")
 
 
+def films_of(titles: DataFrame) -> DataFrame:
+    """The title and release year of each gold film that these titles make."""
+    return titled_movies(titles).select(*FILM_KEY).distinct()
+
+
 def identified(ratings: DataFrame) -> DataFrame:
     """The ratings whose link gave a film id."""
     return ratings.where(F.col("imdbId") != "")

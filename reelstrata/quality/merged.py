@@ -18,7 +18,7 @@ _KEY = ["fileYear", "movieLink"]
 
 def rebuild_merged(movies: DataFrame, advanced: DataFrame) -> DataFrame:
     """The distinct merged rows that the halves give: every pair that belongs together, and lone halves with nulls."""
-    lists, details = _distinct(movies), _distinct(advanced)
+    lists, details = _distinct(movies, MOVIES), _distinct(advanced, ADVANCED)
     linked = tiled_join(lists.where(_linked()), details.where(_linked()), _KEY, "full")
     unlinked = lists.where(~_linked()).unionByName(details.where(~_linked()), allowMissingColumns=True)
     # Joined distinct halves are distinct, but two halves without a link look alike if they hold nothing else.
@@ -31,8 +31,8 @@ def reconcile_merged(merged: DataFrame, movies: DataFrame, advanced: DataFrame)
     The pairs are never built. Their number is the product of the halves' numbers, and a merged row is one of them if
     both its halves exist. So a link that is frequent on both sides costs no more than its rows.
     """
-    lists, details = _distinct(movies), _distinct(advanced)
-    checked = _distinct(merged)
+    lists, details = _distinct(movies, MOVIES), _distinct(advanced, ADVANCED)
+    checked = _distinct(merged, MERGED)
     for half, flag in ((lists, "listed"), (details, "detailed")):
         checked = lookup(checked, half.withColumn(flag, F.lit(True)), half.columns, nulls_match=True)
     listed, detailed = F.col("listed"), F.col("detailed")
@@ -65,8 +65,9 @@ def reconcile_merged(merged: DataFrame, movies: DataFrame, advanced: DataFrame)
     )
 
 
-def _distinct(bronze: DataFrame) -> DataFrame:
-    return trim_text(bronze).distinct()
+def _distinct(bronze: DataFrame, dataset: Dataset) -> DataFrame:
+    """The distinct rows of the dataset's declared columns, as trimmed text."""
+    return trim_text(bronze.select(*(F.col(name).cast("string") for name in dataset.columns), "fileYear")).distinct()
 
 
 def _linked() -> Column:

@@ -76,12 +76,12 @@ def _readings(root: str, blocks: DataFrame, block_bytes: int) -> DataFrame:
                 "regular": np.isin(before[quotes[in_quotes::2]], (_QUOTE, _COMMA, _LF)).all(),
             }
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(list(both_ways(**block)))
 
-    return spread(blocks, "path", "start").mapInArrow(survey, _READING)
+    return spread(blocks, "path", "start").mapInArrow(read, _READING)
 
 
 def read_pieces(root: str, pieces: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstrata.operators.joins import having_key, lacking_key
+from reelstrata.operators.joins import having_key, lookup
 from reelstrata.operators.ranking import first_per_key
 from reelstrata.storage.tables import Table
 
@@ -62,15 +62,13 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, revision: int | None = None) -> None:
         """Put each change in the place of all rows with its key, or remove them if its `deleted` column is true.
 
-        `changes` has the table's columns and the `sequence_by` columns. Writing a `revision` again replaces it, which
-        makes the retry of a stream's batch harmless; by default the next free number is taken.
+        `changes` has one row per key, with the table's columns and the `sequence_by` columns. Writing a `revision`
+        again replaces it, which makes the retry of a stream's batch harmless; by default the next free number is taken.
         """
         self._finish_compacting()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        if revision is None:
-            revision = max(map(int, self.revisions.partition_values()), default=_BEFORE_ALL) + 1
-        self.revisions.replace_partition(revision, changes)
+        self.revisions.write_partition(self._last_revision() + 1 if revision is None else revision, changes)
 
     def read(self, *, only: DataFrame | None = None, before: int = _AFTER_ALL) -> DataFrame:
         """The current rows, or those that held `before` a revision.
@@ -86,7 +84,7 @@ class KeyedTable:
             return rows
         # The partition filter also makes Spark measure the changes: if they are few, the base is not shuffled.
         changes = wanted(self.revisions.read().where(F.col(_REVISION) < before))
-        return _with_changed(lacking_key(rows, changes, self.key, nulls_match=True), self._latest(changes))
+        return _with_changed(lookup(rows, changes, self.key, "left_anti", nulls_match=True), self._latest(changes))
 
     def every_version(self) -> DataFrame:
         """All rows stored since the last overwrite or compaction, superseded ones included."""
@@ -100,7 +98,7 @@ class KeyedTable:
         The outcome is stored apart first, so if this is stopped nothing is lost, and the next write finishes it. Run it
         between deliveries, never between a failed delivery and its rerun.
         """
-        if self.revisions.exists() and not self._is_compacting():
+        if not self._is_compacting() and self._last_revision() > _BEFORE_ALL:
             kept = self._latest(self.revisions.read()).where(F.lit(bool(self.sequence_by)))
             changes = kept.withColumn(_REVISION, F.lit(_BEFORE_ALL)).select(F.struct("*").alias("change"))
             rows = self.read().select(F.struct("*").alias("row"))
@@ -117,6 +115,9 @@ class KeyedTable:
                 table.overwrite(outcome.read().where(F.isnotnull(part)).select(f"{part}.*"))
             outcome.truncate()
 
+    def _last_revision(self) -> int:
+        return max(map(int, self.revisions.partition_values()), default=_BEFORE_ALL)
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         return first_per_key(changes, self.key, [F.desc(column) for column in (*self.sequence_by, _REVISION)])
 

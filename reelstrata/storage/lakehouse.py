@@ -14,6 +14,7 @@ from reelstrata.storage.tables import Table
 
 FILM_KEY = ("title", "releaseYear")
 CHANGE_ORDER = ("changedAt", "changeId")
+_COMMENT = "A layer of a film lakehouse"
 
 
 class Namespaces(NamedTuple):
@@ -40,9 +41,7 @@ class Lakehouse:
         """Open the lakehouse in `root`, creating the namespaces that are absent and keeping those that exist."""
         lake = cls(spark, files.qualified(spark, root), namespaces or Namespaces(), file_format)
         for layer, namespace in lake.namespaces._asdict().items():
-            if not re.fullmatch(r"\w+(\.\w+)*", namespace):
-                raise ValueError(f"{namespace!r} is not a valid namespace")
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION :path", args={"path": f"{lake.root}/{layer}"})
+            _claim_namespace(spark, namespace, f"{lake.root}/{layer}")
         return lake
 
     @classmethod
@@ -76,3 +75,15 @@ class Lakehouse:
     def movies(self) -> KeyedTable:
         """The gold films, one per title and release year."""
         return KeyedTable(self.table("gold", "movies"), key=FILM_KEY)
+
+
+def _claim_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
+    """Create the namespace if it is absent. One that another lakehouse created would show that one's tables."""
+    if not re.fullmatch(r"\w+(\.\w+)*", namespace):
+        raise ValueError(f"{namespace!r} is not a valid namespace")
+    if not spark.catalog.databaseExists(namespace):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} COMMENT '{_COMMENT}' LOCATION :path", {"path": folder})
+        return
+    found = spark.catalog.getDatabase(namespace)
+    if found.description == _COMMENT and found.locationUri != files.address(spark, folder):
+        raise ValueError(f"the namespace {namespace} belongs to the lakehouse layer in {found.locationUri}")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike `checkpoint` it also tells Spark their true size before the next job is planned, so
     that a join broadcasts them if they are small, without first shuffling its other side.
     """
-    spark = rows.sparkSession
+    return scratch_slot(rows.sparkSession)(rows)
+
+
+def scratch_slot(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for endless jobs: each call replaces the previous one's rows, and returns a scan of `spark`."""
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def store(rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    return store
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -72,7 +72,7 @@ class Table:
         self._writer(rows, "dynamic").save(self.location)
         self.spark.catalog.recoverPartitions(self.name)
 
-    def replace_partition(self, number: int, rows: DataFrame) -> None:
+    def write_partition(self, number: int, rows: DataFrame) -> None:
         """Make `rows` the whole content of one partition of a table that is partitioned by a number."""
         (column,) = self.partition_by
         self.create_if_absent(StructType([*rows.schema, StructField(column, IntegerType())]))

@@ -9,24 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelstrata.operators.joins import with_values
+from reelstrata.operators.joins import lookup, with_values
 from reelstrata.operators.ranking import first_per_key
 from reelstrata.plans import gold
 from reelstrata.plans.bronze import from_export
-from reelstrata.plans.changes import (
-    clean_changes,
-    contenders_for,
-    credits_of,
-    merge_title_changes,
-    ratings_of,
-    touched_films,
-)
+from reelstrata.plans.changes import clean_changes, credits_of, merge_title_changes, ratings_of, touched_films
 from reelstrata.plans.silver import clean_credits, clean_ratings
 from reelstrata.sources.datasets import DATASETS, MERGED, Dataset
 from reelstrata.sources.landing import stream_dataset
 from reelstrata.storage.keyed import DELETED, KeyedTable
 from reelstrata.storage.lakehouse import CHANGE_ORDER, FILM_KEY, Lakehouse
-from reelstrata.storage.scratch import materialize
+from reelstrata.storage.scratch import scratch_slot
 from reelstrata.storage.tables import Table
 from reelstrata.streaming.inbox import file_stream
 from reelstrata.streaming.sinks import append_stream, for_each_batch, upsert_stream
@@ -137,24 +130,27 @@ def follow_movies_per_year(lake: Lakehouse, raw_changes: DataFrame, every: str |
     before its own revision, so running it again gives the same counts.
     """
     names, report = title_names_table(lake), movies_per_year_table(lake)
-    name_columns = ["id", "type", *FILM_KEY]
+    name_columns, store = ["id", "type", *FILM_KEY], scratch_slot(lake.spark)
 
-    def films(movies: DataFrame, weight: int) -> DataFrame:
-        return movies.select(*FILM_KEY).distinct().select("releaseYear", F.lit(weight).alias("Movies"))
+    def counted(films: DataFrame, each: int) -> DataFrame:
+        return films.select("releaseYear", F.lit(each).alias("Movies"))
 
     def totals(counts: DataFrame) -> DataFrame:
         return counts.groupBy("releaseYear").agg(F.sum("Movies").alias("Movies"))
 
     def update(changes: DataFrame, batch: int) -> None:
         merge_title_changes(names, changes, revision=batch)
-        touched = touched_films(names, changes)
-        old, new = (contenders_for(touched, names.read(before=number)) for number in (batch, batch + 1))
-        counts = totals(report.read(before=batch).union(films(old, -1)).union(films(new, 1)))
+        touched = store(touched_films(names, changes))
+        old, new = (
+            lookup(gold.films_of(names.read(before=revision)), touched, FILM_KEY, "left_semi", nulls_match=True)
+            for revision in (batch, batch + 1)
+        )
+        counts = totals(report.read(before=batch).union(counted(old, -1)).union(counted(new, 1)))
         report.upsert(counts.withColumn(DELETED, F.col("Movies") == 0), revision=batch)
 
     if not report.exists():
         names.overwrite(lake.titles.read().select(*name_columns))
-        report.overwrite(totals(films(gold.titled_movies(names.read()), 1)))
+        report.overwrite(totals(counted(gold.films_of(names.read()), 1)))
     changes = clean_changes(raw_changes).select(*name_columns, *CHANGE_ORDER, DELETED)
     return for_each_batch(changes, report.base, update, every)
 
@@ -168,12 +164,14 @@ def follow_enriched_changes(lake: Lakehouse, raw_changes: DataFrame, every: str
     """Give each new or changed movie its preferred rating and its director from the stored silver tables."""
     table = enriched_changes_table(lake)
     table.create_if_absent(StructType.fromDDL(f"{_ENRICHED_CHANGE}, batch int"))
+    store = scratch_slot(lake.spark)
 
     def enrich(batch_rows: DataFrame, batch: int) -> None:
-        changes = materialize(batch_rows)
+        # This also moves the joins out of the stream's own session, where no adaptive execution would split a hot key.
+        changes = store(batch_rows)
         ratings, credits = ratings_of(changes, lake.ratings.read()), credits_of(changes, lake.credits.read())
         best = first_per_key(gold.contending_pairings(changes, ratings), ["changeId"], gold.pairing_order())
-        table.replace_partition(batch, gold.with_director(best, credits).to(StructType.fromDDL(_ENRICHED_CHANGE)))
+        table.write_partition(batch, gold.with_director(best, credits).to(StructType.fromDDL(_ENRICHED_CHANGE)))
 
     movies = gold.movies_among(clean_changes(raw_changes)).where(~F.col(DELETED))
     return for_each_batch(movies.dropDuplicates(["changeId"]), table, enrich, every)

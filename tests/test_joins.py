@@ -7,12 +7,21 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from reelstrata.operators.edit_distance import near_texts
+from reelstrata.analytics.people import regular_actors
+from reelstrata.operators.edit_distance import SIGNATURE_COST, candidate_pairs, near_texts
 from reelstrata.operators.joins import having_key, lacking_key, lookup, tiled_join
 from reelstrata.operators.overlap import overlapping_pairs
 from tests.brute_force import edit_distance
 from tests.helpers import assert_same_rows, executed_plan, frame, rows_of, settings
 
+# With these, Spark treats a few thousand rows as it would treat billions.
+EVERYTHING_IS_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 
 def test_null_keys_match_only_on_request(spark):
     rows = frame(spark, "k string", [("a",), ("",), (None,)])
@@ -25,13 +34,7 @@ def test_null_keys_match_only_on_request(spark):
 
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark):
     rows = spark.range(60_000, numPartitions=8).withColumn("k", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with settings(spark, small_cluster):
+    with settings(spark, EVERYTHING_IS_LARGE):
         joined = lookup(rows, rows.groupBy("k").count(), ["k"]).groupBy("k").agg(F.max(F.col("id") + F.col("count")))
         assert "skew=true" in executed_plan(joined)
 
@@ -57,7 +60,8 @@ def test_a_tiled_join_shares_one_key_out(spark, key, partners):
     assert max(sizes) < sum(sizes) / 3
 
 
-def test_near_texts_misses_nothing(spark):
+@pytest.mark.parametrize("signature_cost", [0, SIGNATURE_COST])
+def test_near_texts_misses_nothing_however_often_it_signs(spark, signature_cost):
     chance = random.Random(3)
 
     def edited(text):
@@ -75,11 +79,22 @@ def test_near_texts_misses_nothing(spark):
         "probe",
         "known",
         ["block"],
+        signature_cost,
     )
     pairs = [(a, b, edit_distance(a, b)) for a in probes for b in known if abs(len(a) - len(b)) <= 2]
     assert_same_rows(found.select("probe", "known", "edits"), [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_the_parts_of_a_long_series_are_not_all_compared(spark):
+    def series(count: int, name: str):
+        part = F.substring(F.sha1(F.col("id").cast("string")), 1, 20)
+        return spark.range(count).select(F.lit(1).alias("block"), F.concat(F.lit("The Saga " * 12), part).alias(name))
+
+    compared = candidate_pairs(series(400, "probe"), series(4000, "known"), "probe", "known", ["block"], SIGNATURE_COST)
+    assert compared.count() < 400 * 4000 / 10
+    assert compared.where("probe = known").distinct().count() == 400
+
+
 @pytest.mark.parametrize(("at_least", "crowd_size"), [(3, 1), (3, 12), (2, 12), (1, 12), (3, 1000)])
 def test_overlapping_pairs_are_exact_for_any_crowd_size(spark, at_least, crowd_size):
     chance = random.Random(4)
@@ -97,3 +112,16 @@ def test_the_members_of_huge_groups_are_not_paired(spark):
     groups = F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2))
     pairs = overlapping_pairs(spark.range(100_000).select("id", F.explode(groups)), at_least=3)
     assert rows_of(pairs.groupBy(F.col("b") - F.col("a"), "shared").count()) == [(1, 3, 50_000)]
+
+
+def test_an_enormous_cast_is_split_on_its_way_to_the_director(spark):
+    number = F.col("id")
+    credits = spark.range(60_000, numPartitions=8).select(
+        F.xxhash64(number).alias("personId"),
+        F.when(number % 2 == 0, 0).otherwise(number % 5000).cast("string").alias("id"),
+        F.lit("Ann").alias("name"),
+        F.when(number < 5000, "DIRECTOR").otherwise("ACTOR").alias("role"),
+    )
+    titles = spark.range(5000).select(number.cast("string"), F.lit("MOVIE").alias("type"))
+    with settings(spark, EVERYTHING_IS_LARGE):
+        assert "skew=true" in executed_plan(regular_actors(titles, credits, at_least=1))

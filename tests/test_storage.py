@@ -47,6 +47,15 @@ def test_namespaces_must_be_plain_names(spark, tmp_path):
         Lakehouse.open(spark, str(tmp_path), Namespaces(bronze="a b"))
 
 
+def test_existing_namespaces_are_kept_unless_another_lakehouse_made_them(spark, tmp_path):
+    namespaces, root = Namespaces("by_hand", "shared_silver", "shared_gold"), f"{tmp_path}/one lake"
+    spark.sql(f"CREATE SCHEMA by_hand LOCATION '{tmp_path}/elsewhere'")
+    Lakehouse.open(spark, root, namespaces).table("bronze", "t").overwrite(spark.range(1))
+    assert Lakehouse.open(spark, root, namespaces).table("bronze", "t").read().count() == 1
+    with pytest.raises(ValueError, match="shared_silver belongs to"):
+        Lakehouse.open(spark, f"{tmp_path}/another", namespaces)
+
+
 def test_upserts_replace_add_and_delete_by_key(spark, lake):
     table = KeyedTable(lake.table("silver", "t"), key=("k",))
     table.overwrite(frame(spark, "k int, v string", [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")]))
