@@ -164,7 +164,8 @@ def _follow(args: Arguments) -> None:
 
 def _query(args: Arguments) -> DataFrame:
     """Run a query on a folder of Parquet exports, without touching any lakehouse."""
-    return registry.all_queries()[args.name](build_session(), args.exports)
+    spark = build_session(settings={"spark.sql.catalogImplementation": "in-memory"})
+    return registry.all_queries()[args.name](spark, args.exports)
 
 
 def _queries(args: Arguments) -> None:

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelstrata.functions.text import non_empty
-
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
@@ -28,7 +26,6 @@ def unquoted(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def header(content: Column) -> Column:
-    """The unquoted fields of a file's first record; null for a file without records."""
-    first = non_empty(F.regexp_extract(content, rf"\A(?:\r?\n)*+({_RECORD})", 1))
-    return F.transform(fields(first), unquoted)
+def first_record(content: Column) -> Column:
+    """A file's first record, or '' if it has none."""
+    return F.regexp_extract(content, rf"\A(?:\r?\n)*+({_RECORD})", 1)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelstrata.functions.text import non_empty
 
 _DURATION = r"\A(?=\d)(?:(\d++)h)?(?: ?(\d++)m)?\z"
-_MONEY = r"\A([^\d ]++)(\d[\d,]*+)(?: \(estimated\))?\z"
+_AMOUNT = r"(\d[\d,]*+)(?: \(estimated\))?\z"
+_MONEY = rf"\A([^\d ]++){_AMOUNT}"
 
 
 def minutes(duration: Column) -> Column:
@@ -30,7 +31,8 @@ def amount(money: Column) -> Column:
 
 def dollars(money: Column) -> Column:
     """The amount if its mark is a plain `$`, else null."""
-    return F.when(currency(money) == "$", amount(money))
+    digits = F.replace(F.substring_index(F.substr(money, F.lit(2)), " ", 1), F.lit(","))
+    return F.when(money.rlike(rf"\A\${_AMOUNT}"), digits.try_cast("bigint"))
 
 
 def epoch_seconds(time: Column) -> Column:

@@ -8,6 +8,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstrata.session import task_count
+
 PAIRS_PER_TILE = 2_000_000
 # Five small values per tiled key are broadcast, so this bounds the broadcast at a few megabytes.
 _MOST_TILED_KEYS = 50_000
@@ -21,11 +23,11 @@ def with_values(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal the rows out to all shuffle partitions, for work that is far greater than their size suggests.
+    """Deal the rows out to many tasks, for work that is far greater than their size suggests.
 
     Adaptive execution goes by size, so left to itself it would merge such rows into a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(task_count(rows.sparkSession), *by)
 
 
 def lookup(

@@ -30,8 +30,7 @@ def read_csv(
     """Read a CSV file, glob or folder as untrimmed text under camelCase names; empty fields are null.
 
     Fields fill the columns by position: short records are padded and long ones cut. The columns are named after
-    `header`, or after one file's own header if it is not given. With the option `enforceSchema` turned off on the
-    reader, a file whose header differs fails the read.
+    `header`, or after one file's own header if it is not given.
     """
     if header is not None:
         reader = reader.schema(_text_schema(header))

@@ -15,8 +15,8 @@ def records_from_contents(files: DataFrame) -> DataFrame:
     `recordNumber` is 0 for a file's header, and `expectedFields` is that header's number of fields.
     """
     split = files.withColumn("records", csv_text.records(F.col("content")))
-    sized = split.withColumn("expectedFields", F.size(csv_text.fields(F.get("records", 0))))
-    # The outer form keeps Spark from inferring a filter that would split every file a second time.
+    # A count that is never null and the outer explode keep Spark from inferring filters that split every file again.
+    sized = split.withColumn("expectedFields", F.coalesce(F.size(csv_text.fields(F.get("records", 0))), F.lit(0)))
     records = with_values(sized.select("*", F.posexplode_outer("records").alias("recordNumber", "record")), "record")
     return records.withColumn("recordNumber", F.col("recordNumber").cast("bigint")).drop("content", "records")
 

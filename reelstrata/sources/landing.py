@@ -18,7 +18,7 @@ from reelstrata.sources.large_files import find_pieces, read_pieces
 from reelstrata.storage import files
 
 # One task streams through a file of up to this many bytes, or holds one of up to this many in memory.
-LARGEST_STREAMED_FILE, LARGEST_HELD_FILE = 2**28, 2**26
+LARGEST_STREAMED_FILE, LARGEST_HELD_FILE = 2**28, 2**25
 _FEWEST_PIECES, _SMALLEST_BLOCK = 16, 4
 _FILE_SIZE = "_metadata.file_size"
 

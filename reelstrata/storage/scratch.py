@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstrata.session import run_together
+from reelstrata.session import is_local, run_together
 from reelstrata.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 

@@ -1,11 +1,11 @@
 """Starting a stream that writes one table, exactly once across stops and failures."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelstrata.session import PARTITIONS_SETTING, default_settings, task_count
 from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.tables import Table
 
@@ -41,18 +41,5 @@ def for_each_batch(
 
 def _start(writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(table.spark, _STATE_ON_DISK):
+    with default_settings(table.spark, {**_STATE_ON_DISK, PARTITIONS_SETTING: str(task_count(table.spark))}):
         return timed.option("checkpointLocation", f"{table.location}_checkpoint").start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, for as long as it takes a starting query to copy them."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -41,13 +41,13 @@ CASES = {
     },
     measures.currency: {"CA$1,200 (estimated)": "CA$", "€3": "€", "$,1": "$,", **dict.fromkeys(["12", "$ 5", None])},
     measures.amount: {"CA$1,200 (estimated)": 1200, "€3,,0": 30, **dict.fromkeys(["$1.5", f"${'9' * 20}", None])},
-    measures.dollars: {"$1,234": 1234, "CA$1,234": None},
+    measures.dollars: {"$1,234": 1234, "$5 (estimated)": 5, **dict.fromkeys(["CA$1,234", "$,1", f"${'9' * 20}"])},
     names.camel_cased: HEADER_NAMES,
     text.link_id: {"x/title/tt1/?a": "tt1", "x/title/tt1": "", "/title/TT1/": "", "/name/nm1/": "", None: None},
     text.file_year: {"r/Data/2019/a.csv": "2019", "r/Data/2019_old/a.csv": "", "r/data/2019/a.csv": ""},
     text.list_items: {"['a', ' b c ', '', 'a']": ["a", "b c", "a"], "['it's']": ["it"], "[]": [], None: None},
     text.words: {"Über-all, 2 «заря»_x": ["über", "all", "2", "заря", "x"]},
-    csv_text.header: {'\r\n\na,"b ""c"",\nd",\r\n1,2': ["a", 'b "c",\nd', ""], "\n\r\n": None, "": None},
+    csv_text.first_record: {'\r\n\na,"b ""c"",\nd",\r\n1,2': 'a,"b ""c"",\nd",', "\n\r\n": "", "": ""},
 }
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstrata.models import queries
-from reelstrata.operators.neighbours import nearest_neighbours
+from reelstrata.operators.neighbours import UNDAMPED_UP_TO, nearest_neighbours
 from reelstrata.plain_sql import plain_sql
 from reelstrata.sources.exports import read_export
 from tests.helpers import assert_same_rows, frame, rows_of, sql_rows, write_exports
@@ -117,6 +117,7 @@ def test_nearest_neighbours_equal_comparing_all_pairs(spark):
         item: {(kind, pool[int(len(pool) * chance.random() ** 3)]) for kind, pool in pools.items() for _ in range(n)}
         for item, n in enumerate(chance.choices(range(7), k=120))
     }
+    traits[120] = {("word", word) for word in pools["word"]}
     holders = Counter(trait for own in traits.values() for trait in own)
 
     def description(item: int) -> set:
@@ -124,9 +125,16 @@ def test_nearest_neighbours_equal_comparing_all_pairs(spark):
         common = {kind: [t for t in by_rarity if t[0] == kind and holders[t] > rare_up_to] for kind in sizes}
         return traits[item].difference(*(common[kind][size:] for kind, size in sizes.items()))
 
+    def rare(item: int) -> set:
+        return {trait for trait in traits[item] if 1 < holders[trait] <= rare_up_to}
+
+    def weight(shared: set) -> int:
+        return sum(round(math.log1p(len(traits) / holders[trait]) * 1e6) for trait in shared)
+
     def similarity(a: int, b: int) -> float:
-        shared = description(a) & description(b)
-        return sum(round(math.log1p(len(traits) / holders[trait]) * 1e6) for trait in shared) / 1e6
+        first, second = (math.sqrt(UNDAMPED_UP_TO / max(len(rare(item)), UNDAMPED_UP_TO)) for item in (a, b))
+        damped = math.floor(weight(rare(a) & rare(b)) * first * second)
+        return (damped + weight((description(a) & description(b)) - rare(a))) / 1e6
 
     expected = []
     for item in traits:
@@ -154,3 +162,9 @@ def test_a_sequel_is_suggested_first(spark, tmp_path):
     folder = write_exports(tmp_path, catalog_titles=titles, catalog_credits=credits)
     first = {row.title: row.similarTitle for row in queries.similar_movies(spark, folder).where("place = 1").collect()}
     assert [first[f"Film {n}"] for n in (3, 17, 5, 21)] == [f"Film {n}" for n in (17, 3, 21, 5)]
+
+
+def test_no_film_is_suggested_for_the_mere_size_of_its_cast(spark, exports):
+    suggestions = Counter(row[3:5] for row in rows_of(queries.similar_movies(spark, exports)))
+    films = suggestions.total() / 5
+    assert max(suggestions.values()) < films / 10

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from reelstrata.quality.landing import field_types, ragged_records
 from reelstrata.sources.archive import archived_headers, archived_records, restore_files
 from reelstrata.sources.csv_files import Dialect, read_csv
 from reelstrata.sources.datasets import ADVANCED, CREDITS, MERGED, TITLES
@@ -14,7 +15,7 @@ from reelstrata.sources.exports import read_export
 from reelstrata.sources.headers import read_dataset_by_name
 from reelstrata.sources.landing import read_dataset, read_records
 from reelstrata.sources.listing import list_files, read_headers
-from tests.helpers import assert_same_rows, frame, rows_of, write_files
+from tests.helpers import assert_same_rows, executed_plan, frame, rows_of, write_files
 
 
 @pytest.fixture(scope="module", params=["awkward", "exports"])
@@ -37,7 +38,8 @@ def test_restored_files_are_listed_with_their_sizes(spark, archive, landing):
 def test_a_folder_gives_the_headers_and_records_of_its_archive(spark, archive, landing):
     assert_same_rows(read_headers(spark, landing), archived_headers(archive))
     records = read_records(spark, landing)
-    assert_same_rows(records, archived_records(archive, split_above=2000).select(*records.columns))
+    for split_above in (2000, 10**9):
+        assert_same_rows(records, archived_records(archive, split_above).select(*records.columns))
 
 
 @pytest.mark.parametrize("dataset", [MERGED, TITLES], ids=lambda dataset: dataset.name)
@@ -73,6 +75,12 @@ def test_a_large_file_with_stray_quotes_is_left_to_one_task(spark, tmp_path, cap
     assert all(f"{path} has a stray quote" in caplog.text for path in contents)
 
 
+@pytest.mark.parametrize("check", [field_types, ragged_records])
+def test_a_check_splits_each_file_once(spark, awkward, check):
+    plan = executed_plan(check(archived_records(read_export(spark, awkward, "landing_files"))))
+    assert plan.count("regexp_extract_all(content") == 1
+
+
 def test_credits_escape_quotes_with_a_backslash(spark, tmp_path):
     lines = ["person_id,id,name", r'1,tm1,"Ab \"Cd\", Ef"', '2,tm1,"Ab ""Cd"" Ef"', "", '3,,"",a,b,extra']
     credits = read_dataset(spark, write_files(tmp_path, {"c/credits.csv": "\r\n".join(lines)}), CREDITS)
