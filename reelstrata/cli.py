@@ -12,9 +12,9 @@ from reelstrata.plans import bronze, changes, gold, history, normalise, refresh,
 from reelstrata.quality import audit, landing, values
 from reelstrata.session import build_session
 from reelstrata.sources.archive import restore_files
-from reelstrata.sources.datasets import DATASETS, MERGED
+from reelstrata.sources.datasets import CREDITS, DATASETS, MERGED, TITLES, Dataset
 from reelstrata.sources.exports import SCHEMAS, read_export
-from reelstrata.sources.landing import LARGEST_STREAMED_FILE, read_records
+from reelstrata.sources.landing import LARGEST_STREAMED_FILE, has_records, read_records
 from reelstrata.sources.listing import list_files, read_headers
 from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse, Namespaces
@@ -126,7 +126,7 @@ def _reload_years(args: Arguments) -> DataFrame:
     """Replace the silver ratings of the file years in a landing folder, and update gold if there is one."""
     lake = _lake(args)
     reload = changes.apply_ratings if lake.movies.exists() else silver.reload_rating_years
-    reload(lake, bronze.from_landing(lake.spark, _landing(args), MERGED), args.years)
+    reload(lake, bronze.from_landing(lake.spark, _landing(args, [MERGED]), MERGED), args.years)
     return silver.ratings_by_file_year(lake.ratings.read()).orderBy("fileYear")
 
 
@@ -178,7 +178,11 @@ def _lake(args: Arguments) -> Lakehouse:
     return Lakehouse.open(build_session(), args.root, Namespaces(*args.namespaces), args.format)
 
 
-def _landing(args: Arguments) -> bronze.Landing:
+def _landing(args: Arguments, needed: Sequence[Dataset] = (MERGED, TITLES, CREDITS)) -> bronze.Landing:
+    """The landing folder, once it is known that a mistyped path will not overwrite the tables with nothing."""
+    missing = [dataset.path_ending for dataset in needed if not has_records(build_session(), args.landing, dataset)]
+    if missing:
+        raise SystemExit(f"reelstrata: {args.landing} has no records in files that end in {', '.join(missing)}")
     return bronze.Landing(args.landing, args.by_name, args.infer_types, args.split_above)
 
 

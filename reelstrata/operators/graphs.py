@@ -1,7 +1,7 @@
 """Ranks and distances in a network of members and groups, as joins and aggregations.
 
-No node's edges are ever held together, and each iteration's result goes to shared storage, so a lost executor costs
-the current iteration only.
+A hub's edges are never held together. Results go to shared storage at least every few iterations, so a lost executor
+costs only the work since then.
 """
 
 from functools import partial, reduce

@@ -14,13 +14,10 @@ from reelstrata.plans.steps import Step, run_steps
 from reelstrata.session import default_settings
 from reelstrata.sources.datasets import DATASETS, Dataset
 from reelstrata.sources.headers import read_dataset_by_name
-from reelstrata.sources.landing import LARGEST_STREAMED_FILE, read_dataset
+from reelstrata.sources.landing import LARGEST_STREAMED_FILE, load_settings, read_dataset
 from reelstrata.storage.lakehouse import Lakehouse
 from reelstrata.storage.tables import Table
 
-# Spark counts 4 MB for opening a file. Where most files are tiny, that packs all the larger ones into the first tasks.
-LOAD_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
-
 
 class Landing(NamedTuple):
     """A landing folder and how to load it. By default that takes one pass over the files."""
@@ -66,7 +63,7 @@ def bronze_steps(lake: Lakehouse, landing: Landing, datasets: Sequence[Dataset]
 
 def run_bronze(lake: Lakehouse, landing: Landing, datasets: Sequence[Dataset] = DATASETS) -> None:
     """Overwrite the bronze tables from a landing folder."""
-    with default_settings(lake.spark, LOAD_SETTINGS):
+    with default_settings(lake.spark, load_settings(lake.spark)):
         run_steps(lake.spark, bronze_steps(lake, landing, datasets))
 
 

@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.plans.bronze import LOAD_SETTINGS, Landing, bronze_steps, bronze_table
+from reelstrata.plans.bronze import Landing, bronze_steps, bronze_table
 from reelstrata.plans.gold import gold_step
 from reelstrata.plans.reports import report_steps
 from reelstrata.plans.silver import RATING_YEARS, Years, silver_specs, silver_steps
 from reelstrata.plans.steps import Step, run_steps
 from reelstrata.session import default_settings
+from reelstrata.sources.landing import load_settings
 from reelstrata.storage.lakehouse import Lakehouse
 
 
@@ -42,7 +43,7 @@ def refresh_from_landing(
     lake: Lakehouse, landing: Landing, years: Years = RATING_YEARS, run_id: str | None = None
 ) -> None:
     """Go from landed CSV files to the gold table and its three stored reports."""
-    with default_settings(lake.spark, LOAD_SETTINGS):
+    with default_settings(lake.spark, load_settings(lake.spark)):
         refresh_layers(lake, bronze_steps(lake, landing), years, run_id)
     run_steps(lake.spark, report_steps(lake), run_id)
 

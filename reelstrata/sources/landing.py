@@ -11,20 +11,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelstrata.functions.text import file_year
+from reelstrata.session import task_count
 from reelstrata.sources.csv_files import Dialect, parse_records, read_csv
 from reelstrata.sources.csv_records import records_from_contents, records_from_pieces
 from reelstrata.sources.datasets import Dataset, dataset_files, dataset_name
 from reelstrata.sources.large_files import find_pieces, read_pieces
 from reelstrata.storage import files
 
-# One task streams through a file of up to this many bytes, or holds one of up to this many in memory.
-LARGEST_STREAMED_FILE, LARGEST_HELD_FILE = 2**28, 2**25
-_FEWEST_PIECES, _SMALLEST_BLOCK = 16, 4
+# The bytes of the largest file that one task reads alone: as a stream, and if it must hold all of it in memory.
+LARGEST_STREAMED_FILE = 256 * 2**20
+LARGEST_HELD_FILE = 32 * 2**20
+# A larger file is cut into at least this many blocks, each at least long enough for a byte order mark.
+_FEWEST_PIECES = 16
+_SMALLEST_BLOCK = 4
+
 _FILE_SIZE = "_metadata.file_size"
 
 _log = logging.getLogger(__name__)
 
 
+def load_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that suit many small folders whose files are of very uneven size."""
+    return {
+        # At Spark's 4 MB, tiny files fill most tasks and all the larger ones are packed into the first few.
+        "spark.sql.files.openCostInBytes": "64k",
+        # Spark would start a task for every folder that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+    }
+
+
 def read_dataset(
     spark: SparkSession, root: str, dataset: Dataset, split_above: int = LARGEST_STREAMED_FILE
 ) -> DataFrame:
@@ -44,6 +59,11 @@ def read_dataset(
     return uncut.union(_with_origin(cut, dataset, F.col("path"), F.col("path")).select(*uncut.columns))
 
 
+def has_records(spark: SparkSession, root: str, dataset: Dataset) -> bool:
+    """Whether any record of the dataset has landed."""
+    return not _scan(spark.read, root, dataset, _address(spark, root)).isEmpty()
+
+
 def stream_dataset(spark: SparkSession, reader: DataStreamReader, root: str, dataset: Dataset) -> DataFrame:
     """The rows of `read_dataset` as a stream that follows the folder."""
     address = _address(spark, root)

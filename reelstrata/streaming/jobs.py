@@ -15,8 +15,9 @@ from reelstrata.plans import gold
 from reelstrata.plans.bronze import from_export
 from reelstrata.plans.changes import clean_changes, credits_of, merge_title_changes, ratings_of, touched_films
 from reelstrata.plans.silver import clean_credits, clean_ratings
+from reelstrata.session import default_settings
 from reelstrata.sources.datasets import DATASETS, MERGED, Dataset
-from reelstrata.sources.landing import stream_dataset
+from reelstrata.sources.landing import load_settings, stream_dataset
 from reelstrata.storage.keyed import DELETED, KeyedTable
 from reelstrata.storage.lakehouse import CHANGE_ORDER, FILM_KEY, Lakehouse
 from reelstrata.storage.scratch import scratch_slot
@@ -38,7 +39,8 @@ def landed_table(lake: Lakehouse, dataset: Dataset) -> Table:
 def follow_landing(lake: Lakehouse, landing: str, dataset: Dataset, every: str | None = None) -> StreamingQuery:
     """Append the records of a dataset's CSV files to bronze as the files land, each with its file's `path`."""
     records = stream_dataset(lake.spark, file_stream(lake.spark), landing, dataset)
-    return append_stream(records, landed_table(lake, dataset), every)
+    with default_settings(lake.spark, load_settings(lake.spark)):
+        return append_stream(records, landed_table(lake, dataset), every)
 
 
 def ratings_table(lake: Lakehouse) -> Table:

@@ -11,7 +11,7 @@ from reelstrata.cli import main
 from reelstrata.registry import LAKE_REPORTS, all_queries
 from reelstrata.sources.exports import SCHEMAS
 from tests.helpers import arrow_table, assert_same_rows, change, write_exports, write_files
-from tests.sample import GOLD_ROWS, LANDED_FILES
+from tests.sample import GOLD_ROWS, LANDED_FILES, RATINGS_HEADER
 
 
 def lake_options(root: Path) -> list[str]:
@@ -55,6 +55,12 @@ def test_gold_can_be_filtered_and_asked_in_sql(refreshed, answer):
     assert answer("sql", "SELECT count(*) FROM movies m WHERE m.director = 'Ann'", *refreshed) == [(2,)]
 
 
+def test_a_wrong_landing_folder_leaves_the_tables_alone(refreshed, tmp_path, answer):
+    with pytest.raises(SystemExit, match="no records in files that end in"):
+        main(["refresh", *refreshed, "--landing", str(tmp_path)])
+    assert_same_rows(answer("report", "gold_movies", *refreshed), GOLD_ROWS)
+
+
 def test_checks_and_further_tables(refreshed, landing, answer):
     assert dict(answer("audit", *refreshed)) == {"titles": 6, "movies": 5, "titled": 4, "paired": 5, "gold": 3}
     assert len(answer("check-landing", "files", *landing)) == 7
@@ -84,6 +90,26 @@ def test_layers_run_one_by_one_and_then_take_changes(spark, landing, tmp_path, a
     assert answer("gold", "--differences", *lake) == []
 
 
+def test_a_redelivered_year_reaches_gold(landing, tmp_path, answer):
+    lake = lake_options(tmp_path / "lake")
+    main(["refresh", *lake, *landing])
+    correction = {"ratings/Data/2025/merged_movies_data_2025.csv": RATINGS_HEADER + "Old,/title/tt4/,2009,,,8.5,1K\n"}
+    years = answer("reload-years", *lake, "--landing", write_files(tmp_path / "redelivery", correction))
+    assert years == [("2010", 3, 3, 360_987), ("2025", 1, 1, 1000)]
+    scores = answer("sql", "SELECT title, imdbScore FROM movies", *lake)
+    assert_same_rows(scores, [("Dawn", 7.4), ("Ebb", 5.5), ("Old", 8.5)])
+
+
+def test_restored_files_stream_through_bronze_into_silver(spark, tmp_path, answer):
+    archive = [{"path": path, "content": content} for path, content in LANDED_FILES.items()]
+    lake, landing = lake_options(tmp_path / "lake"), ["--landing", f"{tmp_path}/landing"]
+    main(["restore", "--exports", write_exports(tmp_path / "exports", landing_files=archive), *landing])
+    main(["init", *lake])
+    main(["follow-landing", "merged", *lake, *landing])
+    main(["follow-bronze", *lake])
+    assert answer("sql", "SELECT count(*) FROM ratings_live", *lake) == [(4,)]
+
+
 def test_queries_are_listed_and_run_on_exports(awkward, answer, capsys):
     main(["queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
