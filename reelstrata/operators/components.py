@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.operators.joins import lookup
-from reelstrata.storage.scratch import materialize
+from reelstrata.storage.scratch import materialize, release
 
 # A task follows chains through this many Arrow batches of links at a time: a million links at Spark's default size.
 BATCHES_AT_ONCE = 100
@@ -24,19 +24,23 @@ BATCHES_AT_ONCE = 100
 def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
     """The `component` of each `node` that a two-column table of undirected links ties to another node.
 
-    A component is labelled with one of its nodes.
+    A component is labelled with one of its nodes. The result is materialized.
     """
     remaining = materialize(_without_loops(links.toDF("a", "b")))
     mergers = []
     while not mergers or not remaining.isEmpty():
         mergers.append(materialize(_leaders(remaining, len(mergers), batches_at_once)))
-        remaining = materialize(_contracted(remaining, mergers[-1]))
+        merged, remaining = remaining, materialize(_contracted(remaining, mergers[-1]))
+        release(merged)
+    release(remaining)
 
     def followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
         onward = lookup(earlier, later.toDF("leader", "last"), ["leader"])
         return onward.select("node", F.coalesce("last", "leader").alias("leader"))
 
-    return reduce(followed, reversed(mergers)).toDF("node", "component")
+    components = materialize(reduce(followed, reversed(mergers)).toDF("node", "component"))
+    release(*mergers)
+    return components
 
 
 def _without_loops(links: DataFrame) -> DataFrame:

@@ -50,6 +50,19 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return target.toString()
 
 
+class OwnFolder:
+    """A path under a new, random name inside `parent`. Only this run writes there, so it may also remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        file_system, target = _resolve(self._spark, self.path)
+        file_system.delete(target, True)
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final path, which must be free."""
     file_system, target = _resolve(spark, path)
@@ -68,8 +81,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see whole or not at all."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all."""
     draft = f"{path}.draft"
     file_system, target = _resolve(spark, draft)
     with closing(file_system.create(target)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     publish(spark, draft, path)

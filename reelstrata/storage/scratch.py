@@ -1,9 +1,9 @@
 """Intermediate results, kept where they outlive any executor and removed when the application ends."""
 
 import tempfile
-import uuid
 from collections.abc import Callable
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,8 @@ from reelstrata.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_OWN_FOLDERS: dict[tuple[str, str], str] = {}
+_APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
+_MATERIALIZED: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,11 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own part of the `shared_folder`."""
+    return _own_folder(spark, purpose).path
+
+
+def _own_folder(spark: SparkSession, purpose: str) -> files.OwnFolder:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
-    if owner not in _OWN_FOLDERS:
-        _OWN_FOLDERS[owner] = files.make_temporary_folder(spark, parent)
-    return f"{_OWN_FOLDERS[owner]}/{purpose}-{uuid.uuid4().hex}"
+    if owner not in _APPLICATION_FOLDERS:
+        _APPLICATION_FOLDERS[owner] = files.make_temporary_folder(spark, parent)
+    return files.OwnFolder(spark, _APPLICATION_FOLDERS[owner], purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,7 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike `checkpoint` it also tells Spark their true size before the next job is planned, so
     that a join broadcasts them if they are small, without first shuffling its other side.
     """
-    return scratch_slot(rows.sparkSession)(rows)
+    folder = _own_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*materialized: DataFrame) -> None:
+    """Free the storage of results of `materialize` that nothing will read again."""
+    for rows in materialized:
+        _MATERIALIZED.pop(rows).remove()
 
 
 def scratch_slot(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
