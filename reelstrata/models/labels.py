@@ -20,13 +20,15 @@ def predict_certifications(titles: DataFrame) -> DataFrame:
         F.min(F.lower("type")).alias("type"),
         F.min(first_item("genres")).alias("genre"),
     ).fillna("", ["type", "genre"])
-    examples = facts.select("id", "known", F.array("type", F.concat_ws("/", "type", "genre")).alias("tokens"))
-    return classify(examples, smoothing=0.001).toDF("id", "knownCertification", "heldOut", "predictedCertification")
+    tokens = facts.select("id", F.explode(F.array("type", F.concat_ws("/", "type", "genre"))).alias("token"))
+    predictions = classify(facts.select("id", "known"), tokens, smoothing=0.001)
+    return predictions.toDF("id", "knownCertification", "heldOut", "predictedCertification")
 
 
 def predict_genres(titles: DataFrame) -> DataFrame:
-    """Learn the main genre of each described id from all the words of its fullest description."""
+    """Learn the main genre of each described id from all the words of all its different descriptions."""
     described = with_values(titles, "id").where(F.col("description") != "")
-    fullest = F.max(F.struct(F.length("description"), "description"))["description"]
-    examples = described.groupBy("id").agg(F.min(first_item("genres")).alias("known"), words(fullest).alias("tokens"))
-    return classify(examples, smoothing=0.05).toDF("id", "knownGenre", "heldOut", "predictedGenre")
+    examples = described.groupBy("id").agg(F.min(first_item("genres")).alias("known"))
+    descriptions = described.select("id", "description").distinct()
+    tokens = descriptions.select("id", F.explode(words("description")).alias("token"))
+    return classify(examples, tokens, smoothing=0.5).toDF("id", "knownGenre", "heldOut", "predictedGenre")

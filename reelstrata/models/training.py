@@ -1,15 +1,14 @@
 """What the supervised models share: which titles they may learn from, and a classifier."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.storage.scratch import materialize
+from reelstrata.operators.joins import lookup, tiled_join
+from reelstrata.operators.ranking import first_per_key, highest, lowest
+from reelstrata.storage.scratch import materialize, materialize_all
 
-# The model has one weight per label and hashed token, so these two bound its size whatever the data.
-_MOST_LABELS = 100
-_TOKEN_BUCKETS = 2**15
+# Logarithms are whole multiples of one part in this many, so that sums do not depend on the order of their terms.
+_LOG_UNIT = 1_000_000
 
 
 def held_out() -> Column:
@@ -22,25 +21,33 @@ def training_rows(examples: DataFrame) -> DataFrame:
     return examples.where(F.isnotnull("known") & ~held_out())
 
 
-def classify(examples: DataFrame, smoothing: float) -> DataFrame:
-    """Learn the `known` label of each `id` from its `tokens`, and return `id`, `known`, `heldOut` and `predicted`.
+def classify(examples: DataFrame, tokens: DataFrame, smoothing: float) -> DataFrame:
+    """Learn the `known` label of each `id` from its rows of `token`; return `id`, `known`, `heldOut` and `predicted`.
 
-    Naive Bayes needs one pass and only counts, so its predictions do not depend on the order or partitioning of the
-    rows. It chooses among the hundred most frequent training labels; without any, the prediction is null.
+    This is naive Bayes on counts that stay in DataFrames, so there may be any number of labels and tokens. A share
+    `smoothing` of each label's token probabilities is that of all labels together. A token then favours only the labels
+    that it was seen with, and of all others only the commonest can win. Without any label, the prediction is null.
     """
-    examples = materialize(examples)
-    by_frequency = training_rows(examples).groupBy("known").count().orderBy(F.desc("count"), "known")
-    labels = [row.known for row in by_frequency.take(_MOST_LABELS)]
-    if not labels:
-        return _predictions(examples, F.lit(None).cast("string"))
-
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TOKEN_BUCKETS)
-    hashed = hashing.transform(examples)
-    numbered = training_rows(hashed).withColumn("label", F.array_position(F.lit(labels), F.col("known")) - 1)
-    learner = NaiveBayes(smoothing=smoothing, rawPredictionCol="", probabilityCol="")
-    scored = learner.fit(numbered.where(F.col("label") >= 0)).transform(hashed)
-    return _predictions(scored, F.get(F.lit(labels), F.col("prediction").cast("int")))
-
-
-def _predictions(examples: DataFrame, predicted: Column) -> DataFrame:
-    return examples.select("id", "known", held_out().alias("heldOut"), predicted.alias("predicted"))
+    examples, tokens = materialize_all(examples, tokens.groupBy("id", "token").agg(F.count("*").alias("times")))
+    teaching = training_rows(examples)
+    seen = lookup(tokens, teaching, ["id"], "inner").groupBy("token", "known").agg(F.sum("times").alias("both"))
+    sizes = teaching.groupBy("known").count().withColumn("label", F.monotonically_increasing_id())
+    seen, labels = materialize_all(seen, sizes)
+
+    totals = {name: seen.groupBy(name).agg(F.sum("both").alias(f"{name}Total")) for name in ("token", "known")}
+    counts = lookup(lookup(seen, totals["token"], ["token"]), totals["known"].join(labels, "known"), ["known"])
+    lift = F.col("both") / F.col("knownTotal") / F.col("tokenTotal") * seen.agg(F.sum("both")).scalar()
+    gains = materialize(counts.select("token", "label", _log(1 + (1 - smoothing) / smoothing * lift).alias("gain")))
+
+    evidence = tiled_join(tokens, gains, ["token"]).selectExpr("id", "label", "times * gain AS gain")
+    commonest = labels.orderBy(F.desc("count"), "known").limit(1).select("label").scalar()
+    votes = evidence.union(examples.select("id", commonest, F.lit(0)))
+    scored = lookup(votes.groupBy("id", "label").agg(F.sum("gain").alias("gain")), labels, ["label"], "inner")
+    score = F.col("gain") + _log(F.col("count"))
+    scored = scored.select("id", F.col("known").alias("predicted"), score.alias("score"))
+    best = first_per_key(scored, ["id"], highest("score") + lowest("predicted"))
+    return examples.join(best, "id", "left").select("id", "known", held_out().alias("heldOut"), "predicted")
+
+
+def _log(value: Column) -> Column:
+    return (F.log(value) * _LOG_UNIT).cast("bigint")

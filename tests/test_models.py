@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstrata.models import queries
-from reelstrata.operators.neighbours import UNDAMPED_UP_TO, nearest_neighbours
+from reelstrata.operators.neighbours import bucketed, nearest_neighbours
 from reelstrata.plain_sql import plain_sql
 from reelstrata.sources.exports import read_export
 from tests.helpers import assert_same_rows, frame, rows_of, sql_rows, write_exports
@@ -31,6 +31,14 @@ MEASURES = f"""
     FROM {TITLES} WHERE lower(type) = 'movie' AND id IS NOT NULL GROUP BY id
     HAVING year IS NOT NULL AND length IS NOT NULL AND score IS NOT NULL AND votes >= 0
 """
+FILM_TRAITS = rf"""
+    SELECT title, releaseYear, list_concat(
+        regexp_extract_all(lower(description), '[\pL\pN]+'),
+        ['genre ' || trim(x) FOR x IN regexp_extract_all(genres, '\x27([^\x27]*)\x27', 1) IF trim(x) <> ''],
+        (SELECT list('person ' || person_id) FROM catalog_credits c
+         WHERE trim(c.id, ' ') = w.id AND person_id NOT NULL))
+    FROM ({plain_sql("winning_rows")}) w
+"""
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -110,39 +118,64 @@ def test_segments_are_tight_and_repeatable(spark, catalog):
     assert_same_rows(queries.movie_segments(spark, catalog), rows)
 
 
-def test_nearest_neighbours_equal_comparing_all_pairs(spark):
-    chance, sizes, rare_up_to, count = random.Random(10), {"word": 3, "genre": 1}, 3, 4
-    pools = {"word": range(100, 190), "genre": range(5)}
-    traits = {
-        item: {(kind, pool[int(len(pool) * chance.random() ** 3)]) for kind, pool in pools.items() for _ in range(n)}
-        for item, n in enumerate(chance.choices(range(7), k=120))
-    }
-    traits[120] = {("word", word) for word in pools["word"]}
-    holders = Counter(trait for own in traits.values() for trait in own)
+def test_any_number_of_labels_is_learned_from_all_descriptions(spark, tmp_path):
+    def title(number: int, ending: int, description: str) -> dict:
+        return {"id": f"tm{number}{ending}", "description": description, "genres": f"['genre{number}']"}
+
+    # The telling word is in the shorter of each id's two descriptions.
+    titles = [title(n, ending, text) for n in range(150) for ending in (0, 2) for text in (f"word{n}", "a longer text")]
+    rows = rows_of(queries.genre_from_description(spark, write_exports(tmp_path, catalog_titles=titles)))
+    assert len(rows) == 300 and all(known == predicted for _, known, _, predicted in rows)
 
-    def description(item: int) -> set:
-        by_rarity = sorted(traits[item], key=lambda trait: (holders[trait], trait))
-        common = {kind: [t for t in by_rarity if t[0] == kind and holders[t] > rare_up_to] for kind in sizes}
-        return traits[item].difference(*(common[kind][size:] for kind, size in sizes.items()))
 
-    def rare(item: int) -> set:
-        return {trait for trait in traits[item] if 1 < holders[trait] <= rare_up_to}
+def cosines(traits: dict[object, set]) -> dict[object, dict]:
+    """The similarity of all pairs, over all their traits."""
+    holders = Counter(trait for own in traits.values() for trait in own)
+    weights = {trait: math.log1p(len(traits) / count) ** 2 for trait, count in holders.items()}
+    norms = {item: math.sqrt(sum(map(weights.get, own))) or 1 for item, own in traits.items()}
+    return {
+        a: {b: sum(map(weights.get, traits[a] & traits[b])) / norms[a] / norms[b] for b in traits if b != a}
+        for a in traits
+    }
+
 
-    def weight(shared: set) -> int:
-        return sum(round(math.log1p(len(traits) / holders[trait]) * 1e6) for trait in shared)
+def recall(found: list[tuple], exact: dict[object, dict], count: int) -> float:
+    """The share of suggestions that are among the true best, once their scores are seen to be exact."""
+    assert [score for _, _, score in found] == pytest.approx([exact[a][b] for a, b, _ in found], abs=1e-3)
+    least = {item: sorted(scores.values())[-count] for item, scores in exact.items()}
+    return sum(exact[a][b] >= least[a] - 1e-4 for a, b, _ in found) / (count * len(exact))
 
-    def similarity(a: int, b: int) -> float:
-        first, second = (math.sqrt(UNDAMPED_UP_TO / max(len(rare(item)), UNDAMPED_UP_TO)) for item in (a, b))
-        damped = math.floor(weight(rare(a) & rare(b)) * first * second)
-        return (damped + weight((description(a) & description(b)) - rare(a))) / 1e6
 
-    expected = []
-    for item in traits:
-        ranked = sorted((-similarity(item, other), other) for other in traits if other != item)
-        expected += [(item, other, -score, place) for place, (score, other) in enumerate(ranked[:count], 1)]
+def test_neighbours_are_scored_alike_in_one_row_and_by_joins(spark):
+    chance = random.Random(10)
+    traits = {item: {int(90 * chance.random() ** 3) for _ in range(item % 9)} for item in range(150)}
+    traits |= {150: set(range(90)), 151: {-1}}
     items = frame(spark, "item bigint", [(item,) for item in traits])
-    held = frame(spark, "item bigint, kind string, trait bigint", [(i, *t) for i in traits for t in traits[i]])
-    assert_same_rows(nearest_neighbours(items, held, sizes, count, rare_up_to), expected)
+    held = frame(spark, "item bigint, trait bigint", [(item, trait) for item in traits for trait in traits[item]])
+    held = held.withColumn("trait", F.xxhash64("trait"))
+    found = rows_of(nearest_neighbours(items, held, 4))
+    assert recall([row[:3] for row in found], cosines(traits), 4) > 0.97
+    assert_same_rows(nearest_neighbours(items, held.repartition(5), 4, longest_vector=3), found)
+
+
+def test_no_bucket_of_equal_items_is_paired_whole(spark):
+    profiles = spark.range(5000).select(F.col("id").alias("item"), F.lit([0.1, 0.2]).alias("draws"))
+    assert bucketed(profiles, 20).groupBy("bucket").count().agg(F.max("count")).first()[0] < 50
+
+
+def test_suggestions_are_nearly_those_of_comparing_all_films(spark, exports):
+    films = sql_rows(exports, FILM_TRAITS)
+    exact = cosines({(title, year): set(traits) for title, year, traits in films})
+    found = [(row[:2], row[3:5], row[5]) for row in rows_of(queries.similar_movies(spark, exports))]
+    assert recall(found, exact, 5) > 0.9
+
+
+def test_films_that_share_most_of_their_common_words_find_each_other(spark, tmp_path):
+    chance, common = random.Random(3), [f"word{n}" for n in range(60)]
+    descriptions = [common[:33], common[3:36], *(chance.sample(common, 12) for _ in range(400))]
+    titles = [{"title": str(n), "type": "MOVIE", "description": " ".join(own)} for n, own in enumerate(descriptions)]
+    first = queries.similar_movies(spark, write_exports(tmp_path, catalog_titles=titles)).where("place = 1")
+    assert_same_rows(first.where("title in ('0', '1')").select("title", "similarTitle"), [("0", "1"), ("1", "0")])
 
 
 def test_every_gold_film_gets_five_other_gold_films(spark, data_dir):
