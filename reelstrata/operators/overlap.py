@@ -1,10 +1,11 @@
 """Pairs of members that have several groups in common, found without pairing the members of huge groups."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.operators.joins import lookup, tiled_join
-from reelstrata.operators.ranking import highest, top_per_key
+from reelstrata.operators.joins import lacking_key, lookup, tiled_join
 from reelstrata.storage.scratch import materialize
 
 CROWD_SIZE = 64
@@ -15,34 +16,58 @@ def overlapping_pairs(memberships: DataFrame, at_least: int, crowd_size: int = C
 
     `memberships` has a member and a group column without nulls. The result is exact for any `crowd_size`.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each member sets aside their `at_least - 1` largest
-    groups, as far as these are crowds. The smallest group of a qualifying pair is never among those, so the pair still
-    meets there, and the groups set aside are then checked by lookup. Members meet in a crowd only if they are also in
-    `at_least - 1` larger ones, and that join is tiled.
+    The members of an ordinary group are paired, and the crowds that such a pair shares as well are looked up. A pair
+    that shares only crowds is found by a key of `at_least` crowds that both are in, so it meets only if it qualifies.
+    A group of more than `crowd_size` members is a crowd, unless its keys would cost more than pairing it.
     """
-    edges = materialize(_of_busy_members(memberships.toDF("member", "group").distinct(), at_least))
-    crowds = materialize(edges.groupBy("group").count().where(F.col("count") > crowd_size))
-    in_crowds = lookup(edges, crowds, ["group"], "inner")
-    largest = top_per_key(in_crowds, ["member"], highest("count", "group"), at_least - 1)
-    set_aside = largest.groupBy("member").agg(F.array_sort(F.collect_list("group")).alias("aside"))
-    marked = lookup(edges, set_aside, ["member"]).withColumn("aside", F.coalesce("aside", F.array()))
-    meeting = materialize(marked.where(~F.array_contains("aside", F.col("group"))))
-
-    meetings = tiled_join(meeting.toDF("a", "group", "asideA"), meeting.toDF("b", "group", "asideB"), ["group"])
-    candidates = (
-        meetings.where(F.col("a") < F.col("b"))
-        .groupBy("a", "b", F.array_union("asideA", "asideB").alias("unchecked"))
-        .agg(F.count("*").alias("met"))
-        .where(F.col("met") + F.size("unchecked") >= at_least)
-    )
-    checks = candidates.select("a", "b", "met", F.explode_outer("unchecked").alias("group"))
-    presence = in_crowds.select("member", "group", F.lit(True))
-    for side in "ab":
-        checks = lookup(checks, presence.toDF(side, "group", f"{side}Present"), [side, "group"])
-    shared = F.col("met") + F.count_if(F.col("aPresent") & F.col("bPresent"))
-    return checks.groupBy("a", "b", "met").agg(shared.alias("shared")).where(F.col("shared") >= at_least).drop("met")
+    edges = materialize(_of_busy_members(memberships.toDF("member", "group").distinct(), at_least).drop("groups"))
+    large = lookup(edges, edges.groupBy("group").count().where(F.col("count") > crowd_size), ["group"], "left_semi")
+    in_crowds, keys = materialize(_of_busy_members(large, 1)), None
+    if not in_crowds.where(F.col("groups") >= at_least).isEmpty():
+        in_crowds, keys = _keyed_crowds(in_crowds, at_least)
+
+    crowd_counts = in_crowds.select("member", "groups").distinct()
+    ordinary = lookup(lacking_key(edges, in_crowds, ["group"]), crowd_counts, ["member"]).fillna({"groups": 0})
+    meetings = _pairs(materialize(ordinary), "group", met=1)
+    if keys is not None:
+        meetings = meetings.union(_pairs(lookup(keys, crowd_counts, ["member"]), "key", met=0))
+    counted = meetings.groupBy("a", "b", "aCrowds", "bCrowds").agg(F.sum("met").alias("met"))
+    candidates = counted.where(F.col("met") + F.least("aCrowds", "bCrowds") >= at_least)
+
+    ends = {"member": F.expr("if(aCrowds <= bCrowds, a, b)"), "partner": F.expr("if(aCrowds <= bCrowds, b, a)")}
+    checks = lookup(candidates.withColumns(ends), in_crowds.select("member", "group"), ["member"])
+    presence = in_crowds.select(F.col("member").alias("partner"), "group", F.lit(True).alias("both"))
+    pairs = lookup(checks, presence, ["partner", "group"]).groupBy("a", "b", "met")
+    return pairs.agg((F.col("met") + F.count("both")).alias("shared")).where(F.col("shared") >= at_least).drop("met")
 
 
 def _of_busy_members(edges: DataFrame, at_least: int) -> DataFrame:
-    busy = edges.groupBy("member").count().where(F.col("count") >= at_least)
-    return lookup(edges, busy, ["member"], "left_semi")
+    """The edges of members with so many, and that number as `groups`."""
+    busy = edges.groupBy("member").agg(F.count("*").alias("groups")).where(F.col("groups") >= at_least)
+    return lookup(edges.select("member", "group"), busy, ["member"], "inner")
+
+
+def _keyed_crowds(in_large: DataFrame, at_least: int) -> tuple[DataFrame, DataFrame]:
+    """The edges of those large groups that are crowds, and each member's keys that begin with such a group."""
+    keys_per_edge = F.pow(F.col("groups") - 1, at_least - 1) / math.factorial(at_least - 1)
+    costs = in_large.groupBy("group").agg(F.pow(F.count("*"), 2).alias("pairing"), F.sum(keys_per_edge).alias("keying"))
+    affordable = materialize(lookup(in_large, costs.where("keying <= pairing"), ["group"], "inner"))
+    keys = affordable.select("member", "group", "pairing", F.array("group").alias("key"))
+    for _ in range(at_least - 1):
+        longer = tiled_join(keys, affordable.select("member", F.col("group").alias("next")), ["member"])
+        ascending = longer.where(F.col("next") > F.element_at("key", -1))
+        keys = materialize(ascending.withColumn("key", F.array_append("key", F.col("next"))).drop("next"))
+
+    # A company that shares many crowds would meet under so many keys that pairing it is cheaper after all.
+    holders = keys.groupBy("group", "pairing", "key").count()
+    meetings = holders.groupBy("group", "pairing").agg(F.sum(F.col("count") * (F.col("count") - 1.0)).alias("meetings"))
+    dear = materialize(meetings.where("meetings > pairing"))
+    in_crowds = materialize(_of_busy_members(lacking_key(affordable, dear, ["group"]), 1))
+    return in_crowds, lacking_key(keys, dear, ["group"])
+
+
+def _pairs(rows: DataFrame, on: str, met: int) -> DataFrame:
+    """The members who share a value of `on`, each with their number of crowds."""
+    first, second = (rows.select(on, "member", "groups").toDF(on, end, f"{end}Crowds") for end in "ab")
+    pairs = tiled_join(first, second, [on]).where("a < b")
+    return pairs.select("a", "b", "aCrowds", "bCrowds", F.lit(met).alias("met"))

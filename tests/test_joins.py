@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstrata.analytics.people import regular_actors
+from reelstrata.operators import overlap
 from reelstrata.operators.edit_distance import SIGNATURE_COST, candidate_pairs, near_texts
 from reelstrata.operators.joins import having_key, lacking_key, lookup, tiled_join
 from reelstrata.operators.overlap import overlapping_pairs
@@ -114,6 +115,32 @@ def test_the_members_of_huge_groups_are_not_paired(spark):
     assert rows_of(pairs.groupBy(F.col("b") - F.col("a"), "shared").count()) == [(1, 3, 50_000)]
 
 
+def test_doubling_a_cast_inside_larger_ones_does_not_quadruple_the_candidates(spark, monkeypatch):
+    pairs, met = overlap._pairs, Counter()
+    for size in (300, 600):
+
+        def counted(*arguments, size=size, **options):
+            met[size] += pairs(*arguments, **options).count()
+            return pairs(*arguments, **options)
+
+        # Every member of the cast is in two larger casts, which are filled up with members who share nothing else.
+        chance, larger = random.Random(size), range(1, size // 20 + 1)
+        groups = {member: {0, *chance.sample(larger, 2)} for member in range(size)}
+        groups |= {(n := size * cast + i): {cast, -2 * n, -2 * n - 1} for cast in larger for i in range(size)}
+        rows = [(member, group) for member, own in groups.items() for group in own]
+        monkeypatch.setattr(overlap, "_pairs", counted)
+        expected = [(a, b, 3) for a, b in combinations(range(size), 2) if groups[a] == groups[b]]
+        assert_same_rows(overlapping_pairs(frame(spark, "member int, title int", rows), 3), expected)
+        assert met[size] == len(expected)
+    assert met[600] < 2 * met[300]
+
+
+def test_a_company_that_shares_many_crowds_is_counted_exactly(spark):
+    rows = [(member, group) for member in range(70) for group in range(12)]
+    pairs = overlapping_pairs(frame(spark, "member int, title int", rows), 3)
+    assert rows_of(pairs.groupBy("shared").count()) == [(12, 70 * 69 // 2)]
+
+
 def test_an_enormous_cast_is_split_on_its_way_to_the_director(spark):
     number = F.col("id")
     credits = spark.range(60_000, numPartitions=8).select(
