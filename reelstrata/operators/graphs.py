@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from reelstrata.operators.joins import lacking_key, lookup
 from reelstrata.session import run_together
-from reelstrata.storage.scratch import materialize
+from reelstrata.storage.scratch import materialize, release
 
 NEIGHBOURS_PER_SHARD = 50_000
 _ITERATIONS_PER_CHECKPOINT = 5
-_LEVELS_PER_PRUNING = 12
+# The edges are pruned once this share of them has been walked, or this many distances have been found.
+_PRUNED_SHARE = 1 / 3
+_DISTANCES_PER_PRUNING = 6
 
 
 def bipartite_page_rank(
@@ -33,10 +35,13 @@ def bipartite_page_rank(
     sides = run_together(edges.sparkSession, [partial(_side, pairs, neighbours_per_shard) for pairs in directions])
     values = sides[iterations % 2].degrees.withColumn("value", F.lit(1.0))
     update = F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("value")
+    checkpoints = []
     for left in range(iterations, 0, -1):
         values = sides[left % 2].share_out(values).groupBy("node").agg(*update)
         if left > 1 and left % _ITERATIONS_PER_CHECKPOINT == 1:
             values = materialize(values)
+            release(*checkpoints)
+            checkpoints = [values]
     return values
 
 
@@ -72,24 +77,33 @@ def _side(pairs: DataFrame, neighbours_per_shard: int) -> _Side:
 def bipartite_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The `distance` from the nearest source of each member that can be reached; sharing a group is one step.
 
-    `edges` has a member and a group column and should be stored, for it is read once per level. `sources` has the
-    member column. The search is breadth first through the groups, so the members of a group are never paired.
+    `edges` has a member and a group column and should be stored. `sources` has the member column. The search is breadth
+    first through the groups, so the members of a group are never paired. Edges that have been walked are soon dropped,
+    so the last levels read only what is left.
     """
     member, group = edges.columns
-    frontier, previous = materialize(sources.distinct()), None
-    found = [frontier.withColumn("distance", F.lit(0))]
-    for level in count(1):
-        here, there = (member, group) if level % 2 else (group, member)
-        reached = lookup(edges, frontier, [here], "left_semi").select(there).distinct()
-        # An edge leads one level on or one level back, so only the level before can hold nodes seen already.
-        fresh = reached if previous is None else lookup(reached, previous, [there], "left_anti")
-        previous, frontier = frontier, materialize(fresh)
-        if frontier.isEmpty():
+
+    def step(here: str, there: str, frontier: DataFrame, previous: DataFrame) -> tuple[DataFrame, int]:
+        """The next level, and how many edges lead to it. Only the level before can hold nodes seen already."""
+        reached = lookup(edges, frontier, [here], "left_semi").groupBy(there).count()
+        fresh = materialize(lookup(reached, previous.select(there), [there], "left_anti"))
+        return fresh, fresh.agg(F.sum("count")).first()[0] or 0
+
+    members, groups = sources.distinct(), edges.limit(0)
+    found, stored, size, walked = [members.withColumn("distance", F.lit(0))], [], edges.count(), 0
+    for distance in count(1):
+        groups, outward = step(member, group, members, groups)
+        members, inward = step(group, member, groups, members)
+        if not inward:
             break
-        if level % _LEVELS_PER_PRUNING == 0:
-            # A long chain is being followed: stop reading the edges of members that are done with.
+        walked += outward
+        if walked >= _PRUNED_SHARE * size or len(found) >= _DISTANCES_PER_PRUNING:
             found = [materialize(reduce(DataFrame.union, found))]
             edges = materialize(lacking_key(edges, found[0], [member]))
-        if there == member:
-            found.append(frontier.withColumn("distance", F.lit(level // 2)))
-    return reduce(DataFrame.union, found)
+            release(*stored)
+            stored, size, walked = [found[0], edges], size - walked, 0
+        stored, walked = [*stored, groups, members], walked + inward
+        found.append(members.select(member, F.lit(distance).alias("distance")))
+    distances = materialize(reduce(DataFrame.union, found))
+    release(*stored, groups, members)
+    return distances

@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from reelstrata.analytics.queries import collaboration_distance, person_influence_rank
+from reelstrata.operators import graphs
 from reelstrata.operators.components import connected_components
 from reelstrata.operators.graphs import bipartite_distances, bipartite_page_rank
+from reelstrata.storage.scratch import scratch_folder
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, rows_of, settings, sql_rows, write_exports
 
@@ -53,6 +56,22 @@ def test_distances_follow_a_long_chain(spark):
     assert_same_rows(found, [(n, abs(n - 1)) for n in range(9)])
 
 
+def test_walked_edges_are_dropped_and_only_the_distances_are_left_behind(spark, monkeypatch):
+    edges = [(n, "crowd") for n in range(500)] + [(n + step, f"t{n}") for n in range(499, 502) for step in (0, 1)]
+    scratch, lookup, scanned = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent, graphs.lookup, []
+
+    def counted(rows, table, on, how):
+        scanned.extend([rows.count()] if how == "left_semi" else [])
+        return lookup(rows, table, on, how)
+
+    monkeypatch.setattr(graphs, "lookup", counted)
+    before = set(scratch.iterdir())
+    found = bipartite_distances(frame(spark, "person int, title string", edges), frame(spark, "person int", [(0,)]))
+    assert dict(rows_of(found.groupBy("distance").count())) == {0: 1, 1: 499, 2: 1, 3: 1, 4: 1}
+    assert max(scanned[4:]) < 10
+    assert len(set(scratch.iterdir()) - before) == 1
+
+
 def test_person_influence_rank(spark, data_dir):
     edges = [(person, title) for person, title, _ in sql_rows(data_dir, CREDITS)]
     graph = brute_force.neighbours(edges)
