@@ -4,18 +4,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from reelstrata import registry
-from reelstrata.plans import bronze, changes, gold, history, normalise, refresh, silver
+from reelstrata.plans import bronze, changes, gold, history, lineage, normalise, periods, refresh, silver, sync
+from reelstrata.plans.reports import REPORTS, report_on
 from reelstrata.quality import audit, landing, values
 from reelstrata.session import build_session
 from reelstrata.sources.archive import restore_files
-from reelstrata.sources.datasets import CREDITS, DATASETS, MERGED, TITLES, Dataset
+from reelstrata.sources.datasets import CREDITS, DATASETS, MERGED, TITLES
 from reelstrata.sources.exports import SCHEMAS, read_export
-from reelstrata.sources.landing import LARGEST_STREAMED_FILE, has_records, read_records
-from reelstrata.sources.listing import list_files, read_headers
+from reelstrata.sources.landing import SPLIT_ABOVE, LandedFiles
+from reelstrata.sources.listing import list_files
 from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse, Namespaces
 from reelstrata.storage.tables import MissingTableError
@@ -24,13 +26,12 @@ from reelstrata.streaming.inbox import read_inbox
 
 Arguments = argparse.Namespace
 
-# Each check of a landing folder, after what it reads from there.
 _LANDING_CHECKS = {
-    "files": (list_files, landing.csv_inventory),
-    "names": (read_headers, landing.header_names),
-    "headers": (read_headers, landing.header_drift),
-    "types": (read_records, landing.field_types),
-    "records": (read_records, landing.ragged_records),
+    "files": lambda spark, root: landing.csv_inventory(list_files(spark, root)),
+    "names": lambda spark, root: landing.header_names(LandedFiles.find(spark, root).headers()),
+    "headers": lambda spark, root: landing.header_drift(LandedFiles.find(spark, root).headers()),
+    "types": lambda spark, root: landing.field_types(LandedFiles.find(spark, root).records()),
+    "records": lambda spark, root: landing.ragged_records(LandedFiles.find(spark, root).records()),
 }
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
 
@@ -43,7 +44,7 @@ def _init(args: Arguments) -> None:
 def _bronze(args: Arguments) -> DataFrame:
     """Overwrite the five bronze tables from a landing folder."""
     lake = _lake(args)
-    bronze.run_bronze(lake, _landing(args))
+    bronze.run_bronze(lake, _filled(_landing(args)))
     return bronze.bronze_inventory(lake).orderBy("dataset", "fileYear")
 
 
@@ -65,10 +66,36 @@ def _gold(args: Arguments) -> DataFrame | None:
 def _refresh(args: Arguments) -> DataFrame:
     """Run bronze, silver, gold and the three reports."""
     lake = _lake(args)
-    refresh.refresh_from_landing(lake, _landing(args), args.years, args.run_id)
+    refresh.refresh_from_landing(lake, _filled(_landing(args)), args.years, args.run_id)
     return refresh.table_sizes(lake)
 
 
+def _sync(args: Arguments) -> None:
+    """Bring all layers and the reports in step with the files that have landed, been replaced or been withdrawn."""
+    lake = _lake(args)
+    sync.sync_landing(lake, _filled(bronze.Landing(args.landing)).root, args.years)
+
+
+def _lineage(args: Arguments) -> DataFrame:
+    """Store the file and record behind each gold film, after a sync or a load with --keep-origin."""
+    return lineage.store_lineage(_lake(args), args.years).read()
+
+
+def _periods(args: Arguments) -> None:
+    """Store gold as it stood at every moment, from the bronze titles and all changes to them."""
+    lake = _lake(args)
+    titles, all_changes = silver.clean_titles(bronze.bronze_table(lake, TITLES).read()), _changes(lake, args.changes)
+    periods.periods_table(lake).overwrite(
+        periods.movie_periods(titles, all_changes, lake.ratings.read(), lake.credits.read())
+    )
+
+
+def _as_of(args: Arguments) -> DataFrame:
+    """Show gold, or one of its reports, as of a past moment, from the stored periods."""
+    movies = periods.movies_as_of(_lake(args), args.moment)
+    return report_on(movies, args.report) if args.report else movies
+
+
 def _report(args: Arguments) -> DataFrame:
     """Answer a report, check or analysis from the stored tables."""
     return registry.LAKE_REPORTS[args.name](_lake(args))
@@ -104,14 +131,13 @@ def _restore(args: Arguments) -> None:
 
 def _check_landing(args: Arguments) -> DataFrame:
     """Inspect the files, header names, header drift, column types or ragged records of a landing folder."""
-    read, check = _LANDING_CHECKS[args.check]
-    return check(read(build_session(), args.landing))
+    return _LANDING_CHECKS[args.check](build_session(), args.landing)
 
 
 def _quarantine_records(args: Arguments) -> DataFrame:
     """Store the landed records that have too few or too many fields."""
     lake = _lake(args)
-    return landing.quarantine_ragged_records(lake, read_records(lake.spark, args.landing)).read()
+    return landing.quarantine_ragged_records(lake, LandedFiles.find(lake.spark, args.landing).records()).read()
 
 
 def _quarantine_values(args: Arguments) -> DataFrame:
@@ -124,16 +150,19 @@ def _quarantine_values(args: Arguments) -> DataFrame:
 
 def _reload_years(args: Arguments) -> DataFrame:
     """Replace the silver ratings of the file years in a landing folder, and update gold if there is one."""
-    lake = _lake(args)
+    lake, source = _lake(args), _landing(args)
+    files = source.find_files(lake.spark).of(MERGED)
+    if not (file_years := files.file_years()):
+        raise SystemExit(f"reelstrata: {args.landing} has no year with files that end in {MERGED.path_ending}")
     reload = changes.apply_ratings if lake.movies.exists() else silver.reload_rating_years
-    reload(lake, bronze.from_landing(lake.spark, _landing(args, [MERGED]), MERGED), args.years)
+    reload(lake, source.rows(files, MERGED), args.years, file_years)
     return silver.ratings_by_file_year(lake.ratings.read()).orderBy("fileYear")
 
 
 def _apply_changes(args: Arguments) -> None:
     """Carry a delivery of catalogue changes into the silver titles, their history and gold."""
     lake = _lake(args)
-    delivery = changes.clean_changes(lake.spark.read.schema(SCHEMAS["title_changes"]).parquet(args.delivery))
+    delivery = _changes(lake, args.delivery)
     changes.apply_changes(lake, delivery)
     history.record_history(lake, delivery)
 
@@ -178,12 +207,21 @@ def _lake(args: Arguments) -> Lakehouse:
     return Lakehouse.open(build_session(), args.root, Namespaces(*args.namespaces), args.format)
 
 
-def _landing(args: Arguments, needed: Sequence[Dataset] = (MERGED, TITLES, CREDITS)) -> bronze.Landing:
-    """The landing folder, once it is known that a mistyped path will not overwrite the tables with nothing."""
-    missing = [dataset.path_ending for dataset in needed if not has_records(build_session(), args.landing, dataset)]
+def _changes(lake: Lakehouse, path: str) -> DataFrame:
+    return changes.clean_changes(lake.spark.read.schema(SCHEMAS["title_changes"]).parquet(path))
+
+
+def _landing(args: Arguments) -> bronze.Landing:
+    return bronze.Landing(args.landing, args.by_name, args.infer_types, args.split_above, args.keep_origin)
+
+
+def _filled(source: bronze.Landing) -> bronze.Landing:
+    """The landing folder, once it is known that a mistyped path will not leave the tables with nothing."""
+    files = source.find_files(build_session())
+    missing = [dataset.path_ending for dataset in (MERGED, TITLES, CREDITS) if not files.has_records(dataset)]
     if missing:
-        raise SystemExit(f"reelstrata: {args.landing} has no records in files that end in {', '.join(missing)}")
-    return bronze.Landing(args.landing, args.by_name, args.infer_types, args.split_above)
+        raise SystemExit(f"reelstrata: {source.root} has no records in files that end in {', '.join(missing)}")
+    return source
 
 
 def _years(text: str) -> silver.Years:
@@ -197,13 +235,12 @@ def _parser() -> argparse.ArgumentParser:
     lake, folder, load, exports, years, result, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--root", required=True, help="the folder that holds the tables")
     lake.add_argument("--namespaces", nargs=3, default=Namespaces(), metavar=("BRONZE", "SILVER", "GOLD"))
-    lake.add_argument("--format", default="parquet", choices=["parquet", "orc"], help="the tables' file format")
+    lake.add_argument("--format", default="parquet", help="any format that Spark can write tables in")
     folder.add_argument("--landing", required=True, help="the folder that holds the providers' folders")
     load.add_argument("--by-name", action="store_true", help="fill columns by each file's header, not by position")
     load.add_argument("--infer-types", action="store_true", help="fit the column types to the values, in a second pass")
-    load.add_argument(
-        "--split-above", type=int, default=LARGEST_STREAMED_FILE, metavar="BYTES", help="read larger files in blocks"
-    )
+    load.add_argument("--split-above", type=int, default=SPLIT_ABOVE, metavar="BYTES", help="share larger files out")
+    load.add_argument("--keep-origin", action="store_true", help="store each record's file and number in bronze")
     exports.add_argument("--exports", required=True, help="the folder of Parquet exports")
     years.add_argument("--years", type=_years, default=silver.RATING_YEARS, help="the file years whose ratings count")
     result.add_argument("--where", help="an SQL condition on the result")
@@ -228,6 +265,12 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, lake, folder, load, years, result).add_argument(
         "--run-id", help="started again with the same id, a refresh skips the tables it had finished"
     )
+    command("sync", _sync, lake, folder, years)
+    command("lineage", _lineage, lake, years, result)
+    command("periods", _periods, lake).add_argument("changes", help="a Parquet file or folder of all changes")
+    as_of = command("as-of", _as_of, lake, result)
+    as_of.add_argument("moment", type=datetime.fromisoformat, help="in UTC, such as 2026-02-01T12:00")
+    as_of.add_argument("--report", choices=REPORTS)
     command("report", _report, lake, result).add_argument(
         "name", choices=registry.LAKE_REPORTS, metavar="NAME", help="one of %(choices)s"
     )

@@ -1,21 +1,30 @@
-"""The records and fields of CSV text, exactly as written."""
+"""The records and fields of CSV text, exactly as written.
+
+Records end in LF or CRLF, and empty lines are none. A quote opens a field only at the field's start; anywhere else it
+is an ordinary character. Possessive quantifiers keep matching linear and off the stack, however long a field is.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'"(?:[^"]++|"")*+"?+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
+
+
+def records(text: Column, *, span_lines: bool = True) -> Column:
+    """The records without their line ends. Unless quoted fields may `span_lines`, every line is one."""
+    return F.regexp_extract_all(text, F.lit(_RECORD if span_lines else _LINE), 0)
 
 
-def records(content: Column) -> Column:
-    """A file's records, the header among them, without line ends and empty lines."""
-    return F.array_remove(F.regexp_extract_all(content, F.lit(rf"({_RECORD})(?:\r?\n|\z)"), 1), "")
+def first_record(text: Column) -> Column:
+    """The first of the `records`, or null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
 
 
 def fields(record: Column) -> Column:
     """A record's fields, still quoted."""
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_QUOTED})?+[^,]*+)"), 1)
     return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
@@ -26,6 +35,6 @@ def unquoted(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def first_record(content: Column) -> Column:
-    """A file's first record, or '' if it has none."""
-    return F.regexp_extract(content, rf"\A(?:\r?\n)*+({_RECORD})", 1)
+def names(header: Column) -> Column:
+    """The fields of a header record, unquoted."""
+    return F.transform(fields(header), unquoted)

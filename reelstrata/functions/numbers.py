@@ -12,6 +12,10 @@ _INTEGER = r"[+-]?\d++"
 _FIXED_POINT = r"[+-]?\d++\.?\d*+"
 _DECIMAL = r"([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?"
 _SCALED = rf"\A{_DECIMAL}[KM]?\z"
+# Numbers without a plus sign or needless zeros, which a cast would lose.
+_PLAIN_INTEGER = r"0|-?[1-9]\d*+"
+_PLAIN_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.(?:0|\d*[1-9]))?"
+_DOUBLE_DIGITS = 15
 _BIGINT_DIGITS = 19
 # Text this short stays below 10^15 even in millions, so a double holds its whole part exactly.
 _EXACT_LENGTH = 10
@@ -79,4 +83,24 @@ def fitting_type(text: Column) -> Column:
         .when(integer(text).isNotNull(), TYPE_LADDER.index("bigint"))
         .when(text.isNotNull(), TYPE_LADDER.index("double"))
     )
+    return _widest(rung)
+
+
+def lossless_type(text: Column) -> Column:
+    """Aggregate: as `fitting_type`, but for storage. Only padding may be lost, never a digit as in `007`."""
+    number = F.trim(text)
+    is_integer = matches_whole(number, _PLAIN_INTEGER)
+    fits_double = (F.length(F.translate(number, "-.", "")) <= _DOUBLE_DIGITS) & matches_whole(number, _PLAIN_DECIMAL)
+    rung = (
+        F.when(text > ":", TYPE_LADDER.index("string"))
+        .when(is_integer & number.try_cast("int").isNotNull(), TYPE_LADDER.index("int"))
+        .when(is_integer & number.try_cast("bigint").isNotNull(), TYPE_LADDER.index("bigint"))
+        .when(text.isNotNull(), TYPE_LADDER.index("double"))
+    )
+    survives_double = (text <= ":") & (fits_double | number.try_cast("double").cast("string").eqNullSafe(number))
+    widest, all_survive = _widest(rung), F.bool_and(text.isNull() | survives_double)
+    return F.when((widest != "double") | all_survive, widest).otherwise("string")
+
+
+def _widest(rung: Column) -> Column:
     return F.coalesce(F.get(F.lit(list(TYPE_LADDER)), F.max(rung)), F.lit("string"))

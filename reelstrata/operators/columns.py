@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions.names import camel_case
-from reelstrata.functions.numbers import decimal_number, finite, fitting_type, whole_part
+from reelstrata.functions.numbers import decimal_number, finite, lossless_type, whole_part
 
 
 def column(name: str) -> Column:
@@ -65,8 +65,8 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def infer_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give string columns the narrowest type that holds all their values, at the cost of one pass over the rows."""
-    types = rows.agg(*(fitting_type(column(name)) for name in names)).first()
+    """Give string columns the narrowest type that loses none of their values, at the cost of a pass over them."""
+    types = rows.agg(*(lossless_type(column(name)) for name in names)).first()
     return rows.withColumns({name: column(name).cast(dtype) for name, dtype in zip(names, types, strict=True)})
 
 

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstrata.functions.measures import epoch_seconds
 from reelstrata.operators.joins import lookup
+from reelstrata.operators.ranking import first_per_key
+from reelstrata.storage.scratch import materialize
 
 _SLICE_SECONDS = 60
 _DIGIT_BITS = 21
+_BEFORE_ALL = "0001-01-01 00:00:00"
 
 
 def with_next_time(rows: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
@@ -27,6 +30,49 @@ def with_next_time(rows: DataFrame, key: Sequence[str], time: str, name: str) ->
     return linked.where(F.isnull("_isEnd")).drop("_slice", "_isEnd")
 
 
+def best_over_time(rows: DataFrame, key: Sequence[str], order: Sequence[Column], values: Sequence[str]) -> DataFrame:
+    """The `values` of each key's first row in `order` among those that hold, for each longest period that they last.
+
+    A row holds from `validFrom` up to `validTo`, null being no limit. Its period is cut into a few aligned runs of the
+    key's moments, as in a segment tree. The best row is found per run, and each moment then looks at the few runs that
+    it lies in. So a key with many rows and many moments does not yield their product.
+    """
+    beginning = F.lit(_BEFORE_ALL).cast("timestamp_ntz") - F.expr("INTERVAL 1 DAY")
+    spans = rows.withColumns({"_key": F.struct(*key), "validFrom": F.ifnull("validFrom", beginning)})
+    ends = F.explode(F.array_compact(F.array("validFrom", "validTo"))).alias("validFrom")
+    moments = materialize(_numbered_in_time(spans.select("_key", ends).distinct()))
+    for end in ("validFrom", "validTo"):
+        numbers = moments.select("_key", "validFrom", "_number").toDF("_key", end, f"_{end}")
+        spans = lookup(spans, numbers, ["_key", end]).drop(end)
+
+    levels = F.explode(F.sequence(F.lit(0), F.length(F.bin("_moments")) - 1)).alias("_level")
+    first = F.expr("shiftright(_validFrom - 1, _level) + 1")
+    end = F.expr("shiftright(ifnull(_validTo, _moments), _level)")
+    outer_runs = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1)))
+    sized = lookup(spans, moments.where("_number = 0").select("_key", "_moments"), ["_key"])
+    cut = sized.select("*", levels).where(first < end).withColumn("_run", F.explode(outer_runs)).drop("_moments")
+    run = ["_key", "_level", "_run"]
+    within = moments.select("*", levels).withColumn("_run", F.expr("shiftright(_number, _level)"))
+    best = first_per_key(lookup(within, first_per_key(cut, run, order), run, "inner"), ["_key", "_number"], order)
+    winners = materialize(best.select("_key", "_number", F.struct(*values).alias("_now")))
+
+    before = winners.select("_key", (F.col("_number") + 1).alias("_number"), F.col("_now").alias("_before"))
+    compared = moments.join(winners, ["_key", "_number"], "left").join(before, ["_key", "_number"], "left")
+    periods = with_next_time(compared.where("not _now <=> _before"), ["_key"], "validFrom", "validTo")
+    start = F.nullif("validFrom", beginning).alias("validFrom")
+    return periods.where(F.isnotnull("_now")).select("_key.*", "_now.*", start, "validTo")
+
+
+def _numbered_in_time(moments: DataFrame) -> DataFrame:
+    """Add each moment's `_number` within its `_key`, from 0, and the key's `_moments`, in two levels."""
+    sliced = moments.withColumn("_slice", F.floor(epoch_seconds(F.col("validFrom")) / _SLICE_SECONDS))
+    slices, in_key = sliced.groupBy("_key", "_slice").count(), Window.partitionBy("_key")
+    earlier = F.sum("count").over(in_key.orderBy("_slice")) - F.col("count")
+    placed = slices.select("_key", "_slice", earlier.alias("_earlier"), F.sum("count").over(in_key).alias("_moments"))
+    number = F.col("_earlier") + F.row_number().over(Window.partitionBy("_key", "_slice").orderBy("validFrom")) - 1
+    return sliced.join(placed, ["_key", "_slice"]).select("_key", "validFrom", number.alias("_number"), "_moments")
+
+
 def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
     """Per key, the median of a non-null bigint column: the middle value, or the mean of the middle two.
 

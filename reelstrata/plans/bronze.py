@@ -11,42 +11,47 @@ from reelstrata.functions.numbers import decimal_number, integer
 from reelstrata.functions.text import file_year
 from reelstrata.operators.columns import camel_case_columns, infer_types
 from reelstrata.plans.steps import Step, run_steps
-from reelstrata.session import default_settings
 from reelstrata.sources.datasets import DATASETS, Dataset
-from reelstrata.sources.headers import read_dataset_by_name
-from reelstrata.sources.landing import LARGEST_STREAMED_FILE, load_settings, read_dataset
+from reelstrata.sources.headers import read_by_name
+from reelstrata.sources.landing import ORIGIN, SPLIT_ABOVE, LandedFiles
+from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse
-from reelstrata.storage.tables import Table
+from reelstrata.storage.scratch import materialize
 
 
 class Landing(NamedTuple):
-    """A landing folder and how to load it. By default that takes one pass over the files."""
+    """A landing folder and how to load it."""
 
     root: str
-    # Whether fields go to columns by each file's own header rather than by position.
+    # Whether fields go, as text, to every column that their file's header names, rather than by position.
     by_name: bool = False
-    # Whether columns get the narrowest types that hold all their values, in a further pass, or the declared ones.
+    # Whether columns get the narrowest types that lose none of their values, rather than the declared ones.
     infer_types: bool = False
-    # The size in bytes above which a file whose fields span lines is shared out between tasks.
-    split_above: int = LARGEST_STREAMED_FILE
+    # The size in bytes above which a file is shared out between tasks.
+    split_above: int = SPLIT_ABOVE
+    # Whether each record keeps its file's path and its number there.
+    keep_origin: bool = False
 
+    def find_files(self, spark: SparkSession) -> LandedFiles:
+        """The files that lie there now."""
+        return LandedFiles.find(spark, self.root, self.split_above)
 
-def bronze_table(lake: Lakehouse, dataset: Dataset) -> Table:
-    """The bronze table of a dataset.
+    def rows(self, files: LandedFiles, dataset: Dataset) -> DataFrame:
+        """A dataset's bronze rows from these files."""
+        records = read_by_name(files, dataset) if self.by_name else files.read(dataset)
+        records = records if self.keep_origin else records.drop(*ORIGIN)
+        if self.infer_types:
+            return infer_types(materialize(records), records.drop("fileYear", *ORIGIN).columns)
+        readers, numbers = {"double": decimal_number, "bigint": integer}, {} if self.by_name else dataset.numbers
+        return records.withColumns({name: readers[dtype](F.trim(name)) for name, dtype in numbers.items()})
 
-    It needs no partitions: a landed file's rows stay together, so a filter on `fileYear` skips them by statistics.
-    """
-    return lake.table("bronze", dataset.table)
 
+def bronze_table(lake: Lakehouse, dataset: Dataset) -> KeyedTable:
+    """The bronze table of a dataset. If its records keep their origin, those of one file can be replaced.
 
-def from_landing(spark: SparkSession, landing: Landing, dataset: Dataset) -> DataFrame:
-    """A dataset's bronze rows from its CSV files."""
-    read = read_dataset_by_name if landing.by_name else read_dataset
-    records = read(spark, landing.root, dataset, landing.split_above).drop("path")
-    if landing.infer_types:
-        return infer_types(records, records.drop("fileYear").columns)
-    readers = {"double": decimal_number, "bigint": integer}
-    return records.withColumns({name: readers[dtype](F.trim(name)) for name, dtype in dataset.numbers.items()})
+    It needs no partitions: a landed file's rows stay together, so a filter on `fileYear` skips them by statistics.
+    """
+    return KeyedTable(lake.table("bronze", dataset.table), key=("path",))
 
 
 def from_export(export: DataFrame) -> DataFrame:
@@ -55,16 +60,17 @@ def from_export(export: DataFrame) -> DataFrame:
     return rows.withColumn("fileYear", file_year("filePath")).drop("filePath") if "filePath" in rows.columns else rows
 
 
-def bronze_steps(lake: Lakehouse, landing: Landing, datasets: Sequence[Dataset] = DATASETS) -> list[Step]:
-    """The steps that load these datasets from a landing folder."""
-    load = partial(from_landing, lake.spark, landing)
+def bronze_steps(
+    lake: Lakehouse, landing: Landing, datasets: Sequence[Dataset] = DATASETS, files: LandedFiles | None = None
+) -> list[Step]:
+    """The steps that load these datasets from a landing folder, which is searched unless its `files` are given."""
+    load = partial(landing.rows, files or landing.find_files(lake.spark))
     return [Step(bronze_table(lake, dataset), partial(load, dataset)) for dataset in datasets]
 
 
 def run_bronze(lake: Lakehouse, landing: Landing, datasets: Sequence[Dataset] = DATASETS) -> None:
     """Overwrite the bronze tables from a landing folder."""
-    with default_settings(lake.spark, load_settings(lake.spark)):
-        run_steps(lake.spark, bronze_steps(lake, landing, datasets))
+    run_steps(lake.spark, bronze_steps(lake, landing, datasets))
 
 
 def bronze_inventory(lake: Lakehouse) -> DataFrame:

@@ -4,18 +4,22 @@ A change is an id's whole new record, or its deletion. The change that took effe
 so deliveries may come in any order and any number of times.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.functions.text import match_key
-from reelstrata.operators.joins import having_key, lookup
+from reelstrata.operators.joins import having_key
 from reelstrata.operators.ranking import first_per_key, highest
+from reelstrata.plans import lookups
 from reelstrata.plans.bronze import from_export
-from reelstrata.plans.gold import MOVIE_COLUMNS, conform_movies, films_of, gold_step, titled_movies
-from reelstrata.plans.silver import RATING_YEARS, Years, clean_titles, silver_specs
-from reelstrata.storage.keyed import DELETED, KeyedTable
+from reelstrata.plans.gold import MOVIE_COLUMNS, conform_movies, films_of, gold_step
+from reelstrata.plans.reports import update_reports
+from reelstrata.plans.silver import RATING_YEARS, RedeliveredYears, Years, clean_titles
+from reelstrata.session import run_together
+from reelstrata.storage.keyed import AFTER_ALL, DELETED, KeyedTable
 from reelstrata.storage.lakehouse import CHANGE_ORDER, FILM_KEY, Lakehouse
-from reelstrata.storage.scratch import materialize
+from reelstrata.storage.scratch import materialize, release
 from reelstrata.storage.tables import Table
 
 
@@ -24,50 +28,78 @@ def clean_changes(export: DataFrame) -> DataFrame:
     return clean_titles(from_export(export))
 
 
-def merge_title_changes(titles: KeyedTable, changes: DataFrame, revision: int | None = None) -> None:
+def deciding_changes(changes: DataFrame) -> DataFrame:
+    """Each id's change that took effect last."""
+    return first_per_key(changes, ["id"], highest(*CHANGE_ORDER))
+
+
+def merge_title_changes(titles: KeyedTable, changes: DataFrame) -> None:
     """Upsert a delivery of cleaned changes into the titles. The work is in proportion to the delivery alone."""
-    titles.upsert(first_per_key(changes, ["id"], highest(*CHANGE_ORDER)), revision)
+    titles.upsert(deciding_changes(changes))
 
 
-def touched_films(titles: KeyedTable, changes: DataFrame) -> DataFrame:
-    """Every title and year that the ids of a merged delivery have or had.
+def touched_films(titles: KeyedTable, changes: DataFrame, before: int = AFTER_ALL) -> DataFrame:
+    """Every title and year that the ids of a stored delivery have without it, or that it gives them."""
+    names = "type", *FILM_KEY
+    current = lookups.titles_by_id(titles).rows_for(changes, before=before)
+    return films_of(current.select(*names).union(changes.where(~F.col(DELETED)).select(*names)))
 
-    Superseded versions count too, so the answer stays complete when a delivery is run again after a stop.
-    """
-    return films_of(having_key(titles.every_version(), changes, ["id"]))
 
+def apply_changes(lake: Lakehouse, changes: DataFrame) -> None:
+    """Recompute just the gold films that a delivery touches, and merge it into the silver titles.
 
-def ratings_of(titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The ratings that bear on these titles. If the titles are few, the other ratings are never shuffled."""
-    return having_key(ratings, titles.select(match_key("imdbId").alias("imdbId")), ["imdbId"])
+    Of each silver table, only the buckets of those films are read. Silver is written last, so a run that stopped before
+    then finds the same films when it is repeated.
+    """
+    copies = lookups.titles_by_id(lake.titles), lookups.movies_by_film(lake.titles)
+    copies += lookups.ratings_by_id(lake), lookups.directors_by_id(lake)
+    first = [lambda: materialize(deciding_changes(changes)), *(copy.refresh for copy in copies)]
+    deciding, *_ = run_together(lake.spark, first)
+    recompute_films(lake, touched_films(lake.titles, deciding), pending_titles=deciding)
+    lake.titles.upsert(deciding)
+    release(deciding)
 
 
-def credits_of(titles: DataFrame, credits: DataFrame) -> DataFrame:
-    """The credits of these titles. If the titles are few, the other credits are never shuffled."""
-    return having_key(credits, titles, ["id"])
+def apply_ratings(
+    lake: Lakehouse, delivery: DataFrame, years: Years = RATING_YEARS, file_years: Collection[str] = ()
+) -> None:
+    """As `reload_rating_years`, and recompute the gold films whose ratings the delivery alters.
 
+    Silver is written last, so a run that stopped before then finds the same films when it is repeated.
+    """
+    delivered, stored = RedeliveredYears.of(lake, delivery, years, file_years), lake.ratings.read()
+    is_replaced, offer = F.col("fileYear").isin(delivered.years), ["imdbId", "movieLink", "imdbScore", "imdbVotes"]
+    altered = materialize(row_differences(stored.where(is_replaced).select(offer), delivered.rows.select(offer)))
+    touched = films_of(lookups.movies_by_ratings_id(lake.titles).rows_for(altered))
+    recompute_films(lake, touched, ratings=stored.where(~is_replaced).unionByName(delivered.rows))
+    delivered.store(lake)
+    release(altered)
 
-def apply_changes(lake: Lakehouse, changes: DataFrame) -> None:
-    """Merge a delivery into the silver titles and recompute just the gold films that it touches."""
-    merge_title_changes(lake.titles, changes)
-    _recompute(lake, touched_films(lake.titles, changes), lake.ratings.read())
 
+def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that only one side has; those of the old side are `deleted`."""
+    sides = old.withColumn(DELETED, F.lit(True)).unionByName(new.withColumn(DELETED, F.lit(False)))
+    only = F.when(F.min(DELETED) == F.max(DELETED), F.min(DELETED)).alias(DELETED)
+    return sides.groupBy(*old.columns).agg(only).where(F.isnotnull(DELETED))
 
-def apply_ratings(lake: Lakehouse, delivery: DataFrame, years: Years = RATING_YEARS) -> None:
-    """Replace the file years of a delivery of bronze ratings, and recompute the gold films whose ratings it alters.
 
-    Silver is written last, so a run that stopped before then finds the same films when it is repeated.
+def recompute_films(
+    lake: Lakehouse, films: DataFrame, *, pending_titles: DataFrame | None = None, ratings: DataFrame | None = None
+) -> None:
+    """Let all rows of these films compete again: the next best takes over from a winner that left, or the film goes.
+
+    Changes to the titles, or all ratings, may be given before they are stored. Any stored reports are brought along.
     """
-    delivered = materialize(silver_specs(lake, years)["ratings"].rows(delivery))
-    stored = lake.ratings.read()
-    is_replaced = F.col("fileYear").isin([year for (year,) in delivered.select("fileYear").distinct().collect()])
-    old, new = stored.where(is_replaced).withColumn("isNew", F.lit(False)), delivered.withColumn("isNew", F.lit(True))
-    offers = old.unionByName(new).groupBy("imdbId", "movieLink", "imdbScore", "imdbVotes")
-    altered = offers.agg((F.min("isNew") == F.max("isNew")).alias("oneSided")).where("oneSided")
-    titles = lake.titles.read().withColumn("imdbId", match_key("imdbId"))
-    touched = films_of(having_key(titles, altered, ["imdbId"]))
-    _recompute(lake, touched, stored.where(~is_replaced).unionByName(delivered))
-    lake.ratings.replace_partitions(delivered)
+    films = materialize(films)
+    contenders = materialize(lookups.movies_by_film(lake.titles).rows_for(films, pending=pending_titles))
+    if ratings is None:
+        ratings, directors = lookups.ratings_and_directors(lake, contenders)
+    else:
+        ratings = having_key(ratings, lookups.ratings_ids(contenders), ["imdbId"])
+        directors = lookups.directors_by_id(lake).rows_for(contenders)
+    lake.movies.replace(films, conform_movies(contenders, ratings, directors))
+    release(films, contenders)
+    update_reports(lake)
 
 
 def movie_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -99,13 +131,6 @@ def rebuild_gold_with_differences(lake: Lakehouse) -> Table:
     differences = differences_table(lake)
     differences.overwrite(movie_differences(lake.movies.read(), new))
     lake.movies.overwrite(new)
+    release(new)
+    update_reports(lake)
     return differences
-
-
-def _recompute(lake: Lakehouse, films: DataFrame, ratings: DataFrame) -> None:
-    """Let all rows of these films compete again: the next best takes over from a winner that left, or the film goes."""
-    films = materialize(films)
-    contenders = materialize(lookup(titled_movies(lake.titles.read()), films, FILM_KEY, "left_semi", nulls_match=True))
-    winners = conform_movies(contenders, ratings_of(contenders, ratings), credits_of(contenders, lake.credits.read()))
-    outcome = lookup(films, winners.withColumn(DELETED, F.lit(False)), FILM_KEY, nulls_match=True)
-    lake.movies.upsert(outcome.fillna({DELETED: True}))

@@ -4,6 +4,8 @@ The catalogue decides which films exist; the ratings provider only improves thei
 rows, and repeats among them change nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from reelstrata.functions.text import equals_any_case, match_key
 from reelstrata.operators.columns import prefer
 from reelstrata.operators.joins import lookup, tiled_join, with_values
 from reelstrata.operators.ranking import first_per_key, highest, lowest
+from reelstrata.plans.reports import update_reports
 from reelstrata.plans.steps import Step
 from reelstrata.storage.lakehouse import FILM_KEY, Lakehouse
 
@@ -98,15 +101,18 @@ def rating_choices(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     return all_pairings(movies, ratings).select("id", *FILM_KEY, "movieLink", "fileYear", *_RATED, "imdbRatingSource")
 
 
-def contending_pairings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+def contending_pairings(titles: DataFrame, ratings: DataFrame, rating_origin: Sequence[str] = ()) -> DataFrame:
     """Those of `all_pairings` that can come first in `pairing_order`: four per title at most.
 
     A rating without score or votes borrows the title's, so a film has no single best rating. But among ratings that
     lack the same values, the order is the same for every title. Keeping the first of each such kind before the join
     stops a film with many ratings and many catalogue rows from yielding their product.
+
+    The ratings' columns in `rating_origin` come along, and break the last ties.
     """
     kind = ["imdbId", F.isnull("ratedScore"), F.isnull("ratedVotes")]
-    contenders = first_per_key(_offers(ratings), kind, highest("ratedScore", "ratedVotes") + lowest("movieLink"))
+    order = highest("ratedScore", "ratedVotes") + lowest("movieLink", *rating_origin)
+    contenders = first_per_key(_offers(ratings, *rating_origin), kind, order)
     return _preferring_ratings(lookup(_keyed(titles), contenders, ["imdbId"]))
 
 
@@ -115,14 +121,21 @@ def pairing_order() -> list[Column]:
     return highest("imdbScore", "imdbVotes") + lowest("id", "movieLink")
 
 
-def winning_rows(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+def winner_order() -> list[Column]:
+    """`pairing_order`, and then the other gold columns, so that the order of the input never shows."""
+    settled = {*FILM_KEY, "imdbScore", "imdbVotes", "movieLink", "director"}
+    return pairing_order() + lowest(*(name for name in MOVIE_COLUMNS if name not in settled))
+
+
+def winning_rows(
+    titles: DataFrame, ratings: DataFrame, title_origin: Sequence[str] = (), rating_origin: Sequence[str] = ()
+) -> DataFrame:
     """The pairing that stands for each gold film, still with its `id` and `imdbRatingSource`.
 
-    The other gold columns break the remaining ties, so the order of the input never shows.
+    Of pairings that give the same gold row, the one with the lowest values in the origin columns is taken.
     """
-    settled = {*FILM_KEY, "imdbScore", "imdbVotes", "movieLink", "director"}
-    tie_breaks = lowest(*(name for name in MOVIE_COLUMNS if name not in settled), "imdbRatingSource")
-    return first_per_key(contending_pairings(titled_movies(titles), ratings), FILM_KEY, pairing_order() + tie_breaks)
+    order = winner_order() + lowest(*title_origin, *rating_origin, "imdbRatingSource")
+    return first_per_key(contending_pairings(titled_movies(titles), ratings, rating_origin), FILM_KEY, order)
 
 
 def with_director(titles: DataFrame, credits: DataFrame) -> DataFrame:
@@ -141,17 +154,18 @@ def gold_step(lake: Lakehouse) -> Step:
 
 
 def run_gold(lake: Lakehouse) -> None:
-    """Overwrite the gold table from the stored silver tables."""
+    """Overwrite the gold table from the stored silver tables, and then any stored reports."""
     gold_step(lake).run()
+    update_reports(lake)
 
 
 def _keyed(titles: DataFrame) -> DataFrame:
     return titles.withColumn("imdbId", match_key("imdbId"))
 
 
-def _offers(ratings: DataFrame) -> DataFrame:
+def _offers(ratings: DataFrame, *further: str) -> DataFrame:
     """What each rating with an id brings to a title. Ids taken from links are lower case already."""
-    offered = identified(ratings).select("imdbId", "movieLink", "fileYear", *_RATED)
+    offered = identified(ratings).select("imdbId", "movieLink", "fileYear", *_RATED, *further)
     return offered.withColumnsRenamed(_RATED)
 
 

@@ -1,18 +1,20 @@
 """The layer jobs as queries: each runs on the exports in `data_dir`, in a scratch lakehouse, and returns its result."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstrata.operators.filters import Condition, at_least, between, containing, filter_by, one_of
-from reelstrata.plans import bronze, changes, gold, history, normalise, refresh, silver
+from reelstrata.plans import bronze, changes, gold, history, lineage, normalise, periods, refresh, silver
 from reelstrata.plans.reports import report
 from reelstrata.plans.snapshot import Snapshot
 from reelstrata.plans.steps import run_steps
 from reelstrata.sources.datasets import ADVANCED, CREDITS, MERGED, MOVIES, TITLES, Dataset
 from reelstrata.storage.lakehouse import Lakehouse
+from reelstrata.storage.scratch import materialize
 
 RECENT_ADULT_DRAMAS = {
     "releaseYear": between(2012, 2024),
@@ -36,8 +38,8 @@ def bronze_ratings_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_merged_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the merged ratings by each file's own header, so that reordered files fill the right columns too."""
-    return _loaded(spark, data_dir, MERGED, by_name=True).select(*MERGED.columns, "fileYear")
+    """Load the merged ratings by each file's own header, into a column for every name that any of them gives."""
+    return _loaded(spark, data_dir, MERGED, by_name=True)
 
 
 def bronze_ratings_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +131,26 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.table_sizes(lake)
 
 
+def storage_format_switch(
+    spark: SparkSession, data_dir: str, formats: Sequence[str] = ("parquet", "orc", "json")
+) -> DataFrame:
+    """Refresh the same tables in one format after another, and return gold as read by name after each."""
+    lake, runs = Lakehouse.scratch(spark), []
+    for file_format in formats:
+        lake = replace(lake, file_format=file_format)
+        refresh.refresh_layers(lake, list(Snapshot(spark, data_dir).bronze_steps(lake).values()))
+        runs.append(materialize(spark.table(lake.movies.name).select(F.lit(file_format).alias("format"), "*")))
+    return reduce(DataFrame.union, runs)
+
+
+def gold_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold from landed files, and store which records gave each film its title, rating and director."""
+    lake = Lakehouse.scratch(spark)
+    landing = bronze.Landing(Snapshot(spark, data_dir).landing_folder(), keep_origin=True)
+    refresh.refresh_layers(lake, bronze.bronze_steps(lake, landing, [MERGED, TITLES, CREDITS]))
+    return lineage.store_lineage(lake).read()
+
+
 def film_director(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each title's one director, the lowest person id, and count how many were credited."""
     return gold.counted_directors(Snapshot(spark, data_dir).credits())
@@ -193,6 +215,14 @@ def gold_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.rebuild_gold_with_differences(lake).read()
 
 
+def gold_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every row that gold has held under the catalogue's changes, with the period in which it did."""
+    snapshot, table = Snapshot(spark, data_dir), periods.periods_table(Lakehouse.scratch(spark))
+    all_changes = changes.clean_changes(snapshot.export("title_changes"))
+    table.overwrite(periods.movie_periods(snapshot.titles(), all_changes, snapshot.ratings(), snapshot.credits()))
+    return table.read()
+
+
 def ratings_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver ratings up to 2024, take a delivery of 2024 to 2026, and sum up each stored year."""
     lake = Lakehouse.scratch(spark)
@@ -222,7 +252,5 @@ def _cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     Snapshot(spark, data_dir).bronze_steps(lake)[name].run()
     step = silver.silver_step(lake, silver.silver_specs(lake)[name])
-    rows = step.rows()
-    step.table.overwrite(rows)
-    # A stored table lists its partition column last.
-    return step.table.read().select(*rows.columns)
+    step.run()
+    return step.table.read()

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from reelstrata.plans.bronze import Landing, bronze_steps, bronze_table
 from reelstrata.plans.gold import gold_step
-from reelstrata.plans.reports import report_steps
+from reelstrata.plans.reports import report_steps, update_reports
 from reelstrata.plans.silver import RATING_YEARS, Years, silver_specs, silver_steps
 from reelstrata.plans.steps import Step, run_steps
-from reelstrata.session import default_settings
-from reelstrata.sources.landing import load_settings
+from reelstrata.sources.landing import LandedFiles
 from reelstrata.storage.lakehouse import Lakehouse
 
 
@@ -23,7 +22,7 @@ def refresh_layers(
     run_id: str | None = None,
     stop_after: str | None = None,
 ) -> None:
-    """Run the given bronze steps, then silver, then gold; each layer reads only the stored one before it.
+    """Run the given bronze steps, then silver, gold and any stored reports; each reads only the layer before it.
 
     Every write replaces its whole table, so any run can simply be repeated. A run that is started again with the same
     `run_id` skips the tables it had finished. `stop_after` names a table after which to stop.
@@ -37,15 +36,19 @@ def refresh_layers(
             run_steps(lake.spark, steps[: names.index(stop_after) + 1], run_id)
             return
         run_steps(lake.spark, steps, run_id)
+    update_reports(lake)
 
 
 def refresh_from_landing(
-    lake: Lakehouse, landing: Landing, years: Years = RATING_YEARS, run_id: str | None = None
+    lake: Lakehouse,
+    landing: Landing,
+    years: Years = RATING_YEARS,
+    run_id: str | None = None,
+    files: LandedFiles | None = None,
 ) -> None:
-    """Go from landed CSV files to the gold table and its three stored reports."""
-    with default_settings(lake.spark, load_settings(lake.spark)):
-        refresh_layers(lake, bronze_steps(lake, landing), years, run_id)
-    run_steps(lake.spark, report_steps(lake), run_id)
+    """Go from landed CSV files, by default all that lie there now, to the gold table and its three stored reports."""
+    refresh_layers(lake, bronze_steps(lake, landing, files=files), years, run_id)
+    run_steps(lake.spark, [step for step in report_steps(lake) if not step.table.exists()])
 
 
 def table_sizes(lake: Lakehouse) -> DataFrame:

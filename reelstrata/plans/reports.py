@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reelstrata.plans.steps import Step
+from reelstrata.plans.steps import Step, run_steps
 from reelstrata.storage.lakehouse import Lakehouse
 
 
@@ -27,9 +27,19 @@ REPORTS = {
 
 def report(lake: Lakehouse, name: str) -> DataFrame:
     """Run one of the `REPORTS` on the stored gold table."""
-    return lake.spark.sql(REPORTS[name], movies=lake.movies.read())
+    return report_on(lake.movies.read(), name)
+
+
+def report_on(movies: DataFrame, name: str) -> DataFrame:
+    """Run one of the `REPORTS` on these gold rows."""
+    return movies.sparkSession.sql(REPORTS[name], movies=movies)
 
 
 def report_steps(lake: Lakehouse) -> list[Step]:
     """The steps that store each report as a gold table of its name."""
     return [Step(lake.table("gold", name), partial(report, lake, name)) for name in REPORTS]
+
+
+def update_reports(lake: Lakehouse) -> None:
+    """Overwrite those reports that are stored, now that gold has changed."""
+    run_steps(lake.spark, [step for step in report_steps(lake) if step.table.exists()])

@@ -4,22 +4,23 @@ The `clean_*` functions work row by row, on streams too. Dropping repeats is lef
 whose result repeats cannot change is spared that shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.functions.numbers import scaled_count
+from reelstrata.functions.numbers import integer, scaled_count
 from reelstrata.functions.text import link_id
 from reelstrata.operators.columns import cast_columns, rename_columns, trim_text
 from reelstrata.plans.bronze import bronze_table
 from reelstrata.plans.steps import Step, run_steps
 from reelstrata.sources.datasets import CREDITS, MERGED, TITLES, Dataset
+from reelstrata.sources.landing import ORIGIN
 from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse
-from reelstrata.storage.tables import Table
+from reelstrata.storage.scratch import materialize, release
 
 
 class Years(NamedTuple):
@@ -60,32 +61,40 @@ TITLE_TYPES = {
 
 def clean_ratings(bronze: DataFrame, years: Years | None = RATING_YEARS) -> DataFrame:
     """The merged ratings of these file years (of all, for None) with full vote counts and the link's `imdbId`."""
-    kept = bronze.where(years.cover()) if years else bronze
+    kept = _as_text(bronze.where(years.cover()) if years else bronze, MERGED)
     typed = cast_columns(rename_columns(trim_text(kept), RATING_NAMES), {"releaseYear": "int", "imdbScore": "double"})
-    votes = scaled_count(F.col("imdbVotes").cast("string"))
-    return typed.withColumns({"imdbVotes": votes, "imdbId": link_id("movieLink")})
+    return typed.withColumns({"imdbVotes": scaled_count(F.col("imdbVotes")), "imdbId": link_id("movieLink")})
 
 
 def clean_titles(bronze: DataFrame) -> DataFrame:
     """Catalogue titles, or changes to them, trimmed and typed."""
-    return cast_columns(trim_text(bronze), TITLE_TYPES)
+    return cast_columns(trim_text(_as_text(bronze, TITLES)), TITLE_TYPES)
 
 
 def clean_credits(bronze: DataFrame) -> DataFrame:
-    """Catalogue credits, trimmed."""
-    return cast_columns(trim_text(bronze), {"personId": "bigint"})
+    """Catalogue credits, trimmed. A person id that is no integer is null."""
+    credits, person = trim_text(_as_text(bronze, CREDITS)), F.col("personId")
+    is_integer = dict(credits.dtypes)["personId"] in ("int", "bigint")
+    return credits.withColumn("personId", person.cast("bigint") if is_integer else integer(person.cast("string")))
+
+
+def _as_text(bronze: DataFrame, dataset: Dataset) -> DataFrame:
+    """Undo inferred types of the columns that the dataset declares as text, so that silver's types never vary."""
+    declared = set(dataset.columns) - set(dataset.numbers)
+    narrowed = [name for name, dtype in bronze.dtypes if name in declared and dtype != "string"]
+    return bronze.withColumns({name: F.col(name).cast("string") for name in narrowed})
 
 
 class SilverSpec(NamedTuple):
     """A silver table, the dataset it comes from and how that is cleaned."""
 
-    table: Table | KeyedTable
+    table: KeyedTable
     source: Dataset
     clean: Callable[[DataFrame], DataFrame]
 
     def rows(self, bronze: DataFrame) -> DataFrame:
         """The distinct cleaned rows. Cleaning comes first, so copies that differ only in padding become one."""
-        return self.clean(bronze).distinct()
+        return self.clean(bronze.drop(*ORIGIN)).distinct()
 
 
 def silver_specs(lake: Lakehouse, years: Years = RATING_YEARS) -> dict[str, SilverSpec]:
@@ -131,9 +140,32 @@ def silver_accounts(lake: Lakehouse, years: Years = RATING_YEARS) -> DataFrame:
     return reduce(DataFrame.union, (account(name, spec) for name, spec in silver_specs(lake, years).items()))
 
 
-def reload_rating_years(lake: Lakehouse, delivery: DataFrame, years: Years = RATING_YEARS) -> None:
-    """Replace the silver ratings of the file years in a delivery of bronze rows; other years' files stay untouched."""
-    lake.ratings.replace_partitions(silver_specs(lake, years)["ratings"].rows(delivery))
+class RedeliveredYears(NamedTuple):
+    """The stored silver `rows` of a delivery, the `years` that it replaces, and those that it leaves `empty`."""
+
+    rows: DataFrame
+    years: list[str]
+    empty: list[str]
+
+    @classmethod
+    def of(cls, lake: Lakehouse, delivery: DataFrame, years: Years, file_years: Collection[str]) -> "RedeliveredYears":
+        """Clean a delivery of bronze ratings. `file_years` are those of its files, which may have no records."""
+        rows = materialize(silver_specs(lake, years)["ratings"].rows(delivery))
+        filled = [year for (year,) in rows.select("fileYear").distinct().collect()]
+        empty = [year for year in file_years if year not in filled and years.first <= int(year) <= years.last]
+        return cls(rows, filled + empty, empty)
+
+    def store(self, lake: Lakehouse) -> None:
+        """Replace these years in silver; other years' files stay untouched."""
+        lake.ratings.replace_partitions(self.rows, self.empty)
+        release(self.rows)
+
+
+def reload_rating_years(
+    lake: Lakehouse, delivery: DataFrame, years: Years = RATING_YEARS, file_years: Collection[str] = ()
+) -> None:
+    """Replace the silver ratings of the years that a delivery has rows or files of."""
+    RedeliveredYears.of(lake, delivery, years, file_years).store(lake)
 
 
 def ratings_by_file_year(ratings: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from reelstrata.sources.archive import restore_files
 from reelstrata.sources.datasets import CREDITS, MERGED, TITLES, Dataset
 from reelstrata.sources.deliveries import deliveries
 from reelstrata.sources.exports import read_export
+from reelstrata.sources.landing import LandedFiles
 from reelstrata.storage.lakehouse import Lakehouse
 from reelstrata.storage.scratch import scratch_folder
 
@@ -63,6 +64,10 @@ class Snapshot:
         restore_files(self.export("landing_files"), folder)
         return folder
 
+    def landed_files(self) -> LandedFiles:
+        """The datasets' files in a new `landing_folder`."""
+        return LandedFiles.find(self.spark, self.landing_folder())
+
     def bronze_steps(self, lake: Lakehouse) -> dict[str, Step]:
         """The steps that store the exports as bronze tables, by the name of the silver table that each feeds."""
         return {

@@ -1,3 +1,4 @@
+-- The merged ratings in their declared columns, filled by what the header of each file names.
 WITH records AS (FROM @landed_records WHERE dataset = 'merged'),
 headers AS (
     SELECT path, [regexp_replace(lower(x), '[^\pL\pN]', '', 'g') FOR x IN f] AS names

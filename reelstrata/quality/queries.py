@@ -5,10 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstrata.operators.columns import camel_case_columns
+from reelstrata.plans.bronze import Landing, bronze_steps
 from reelstrata.plans.gold import run_gold, winning_rows
+from reelstrata.plans.silver import run_silver
 from reelstrata.plans.snapshot import Snapshot
-from reelstrata.quality import audit, catalog, landing, merged, values
-from reelstrata.sources.archive import archived_headers, archived_records
+from reelstrata.plans.steps import run_steps
+from reelstrata.quality import audit, catalog, columns, landing, merged, values
+from reelstrata.sources.archive import archived_headers
 from reelstrata.sources.datasets import ADVANCED, CREDITS, MERGED, MOVIES, TITLES
 from reelstrata.sources.exports import read_export
 from reelstrata.sources.listing import list_files
@@ -32,15 +35,23 @@ def header_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each dataset's column types from all its CSV values."""
-    return landing.field_types(archived_records(read_export(spark, data_dir, "landing_files")))
+    return landing.field_types(Snapshot(spark, data_dir).landed_files().records())
 
 
 def csv_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV records with too few or too many fields."""
-    records = archived_records(read_export(spark, data_dir, "landing_files"))
+    records = Snapshot(spark, data_dir).landed_files().records()
     return landing.quarantine_ragged_records(Lakehouse.scratch(spark), records).read().drop("record")
 
 
+def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry every column that any landed file names into bronze and silver, and count its values in both."""
+    lake, files = Lakehouse.scratch(spark), Snapshot(spark, data_dir).landed_files()
+    run_steps(spark, bronze_steps(lake, Landing(files.root, by_name=True), files=files))
+    run_silver(lake)
+    return columns.label_accounts(lake, files.headers())
+
+
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows whose numbers or links silver would lose, and count each offending value."""
     sources = {name: camel_case_columns(read_export(spark, data_dir, name)) for name in values.PARSED_COLUMNS}

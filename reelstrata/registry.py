@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstrata.analytics import estimates, films, people, ratings
 from reelstrata.matching import by_id, by_title, identity
 from reelstrata.models import labels, scores, segments, similar
-from reelstrata.plans import changes, gold, history, normalise
+from reelstrata.plans import changes, gold, history, lineage, normalise, periods, sync
 from reelstrata.plans.bronze import bronze_table
 from reelstrata.plans.reports import REPORTS, report, report_steps
 from reelstrata.plans.silver import clean_credits, clean_ratings
@@ -132,6 +132,9 @@ def stored_tables(lake: Lakehouse) -> dict[str, Table | KeyedTable]:
         *normalise.normalised_tables(lake).values(),
         history.periods_table(lake),
         changes.differences_table(lake),
+        lineage.lineage_table(lake),
+        periods.periods_table(lake),
+        sync.ledger_table(lake),
         landing.ragged_records_table(lake),
         values.unreadable_rows_table(lake),
         *jobs.live_tables(lake),

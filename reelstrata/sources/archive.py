@@ -9,32 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions import csv_text
-from reelstrata.functions.text import non_empty
-from reelstrata.sources.csv_records import records_from_contents
 from reelstrata.sources.datasets import dataset_files
-from reelstrata.sources.landing import LARGEST_HELD_FILE, read_records
 from reelstrata.storage import files
-from reelstrata.storage.scratch import scratch_folder
 
 
 def archived_headers(archive: DataFrame) -> DataFrame:
-    """The `path`, `dataset` and `header` of the datasets' files; the header is null for a file without records."""
-    heads = dataset_files(archive).select("path", "dataset", csv_text.first_record(F.col("content")).alias("header"))
-    return heads.withColumn("header", F.transform(csv_text.fields(non_empty(F.col("header"))), csv_text.unquoted))
-
-
-def archived_records(archive: DataFrame, split_above: int = LARGEST_HELD_FILE) -> DataFrame:
-    """The records of the datasets' files, with `path` and `dataset`, as `records_from_contents` gives them.
-
-    A file of more than `split_above` bytes is restored to scratch space, from where many tasks can read it.
-    """
-    loaded, is_large = dataset_files(archive.select("path", "content")), F.octet_length("content") > split_above
-    if loaded.where(is_large).count() == 0:
-        return records_from_contents(loaded)
-    spark = archive.sparkSession
-    folder = scratch_folder(spark, "landing")
-    restore_files(loaded.where(is_large), folder)
-    return records_from_contents(loaded.where(~is_large)).unionByName(read_records(spark, folder, split_above))
+    """What `LandedFiles.headers` would say of the restored files."""
+    text = F.concat(F.ltrim("content", F.lit("\N{BYTE ORDER MARK}")), F.lit("\n"))
+    return dataset_files(archive).select("path", "dataset", csv_text.names(csv_text.first_record(text)).alias("header"))
 
 
 def restore_files(archive: DataFrame, root: str) -> None:

@@ -1,58 +1,100 @@
-"""Spark's CSV reader, set up for the two ways in which the providers write their files."""
+"""The records of CSV files of any size, and their fields.
+
+Spark's CSV source leaves a file whose fields span lines to one task, passes over some folders and lines, and rewrites
+carriage returns. So tasks fetch the text of whole records instead, `csv_text` splits it, and `from_csv` reads the
+fields. A file's size decides only how many tasks share its text.
+"""
 
-from collections.abc import Sequence
 from enum import Enum
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
-
-from reelstrata.functions.names import camel_case
-from reelstrata.functions.text import non_empty
-from reelstrata.operators.columns import camel_case_columns, column
 
+from reelstrata.functions import csv_text
+from reelstrata.sources.listing import with_lines
+from reelstrata.storage.scratch import materialize
 
-class Dialect(Enum):
-    """How a CSV file quotes its fields and ends its records, as options of the reader."""
+_HEADER_BYTES = 2**14
 
-    # Quotes are doubled and fields may span lines, so Spark cannot split a file between tasks. Left to guess the line
-    # end, it would rewrite line breaks inside fields and misread files that mix LF and CRLF. Records therefore end at
-    # LF, an empty CRLF line is skipped as a comment, and the CR that closes a record is removed afterwards.
-    MULTI_LINE = {"multiLine": "true", "quote": '"', "escape": '"', "lineSep": "\n", "comment": "\r"}
-    # Quotes are escaped with a backslash and every line is a record, so large files are split.
-    SINGLE_LINE = {"multiLine": "false", "quote": '"', "escape": "\\"}
 
+class Dialect(Enum):
+    """How a provider writes its files. The values are options of `from_csv`."""
 
-def read_csv(
-    reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect, header: Sequence[str] | None = None
-) -> DataFrame:
-    """Read a CSV file, glob or folder as untrimmed text under camelCase names; empty fields are null.
+    # Quotes are doubled and fields may span lines. The second option would be NUL, which values may hold.
+    MULTI_LINE = {"escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
+    # Quotes are escaped with a backslash, and every line is a record.
+    SINGLE_LINE = {"escape": "\\"}
 
-    Fields fill the columns by position: short records are padded and long ones cut. The columns are named after
-    `header`, or after one file's own header if it is not given.
-    """
-    if header is not None:
-        reader = reader.schema(_text_schema(header))
-    rows = camel_case_columns(reader.options(header=True, mode="PERMISSIVE", **dialect.value).csv(path))
-    return _without_closing_cr(rows) if dialect is Dialect.MULTI_LINE else rows
+    def records(self, text: Column) -> Column:
+        """The text's records."""
+        return csv_text.records(text, span_lines=self is Dialect.MULTI_LINE)
 
+    def fields(self, record: Column, columns: list[str]) -> Column:
+        """A struct of the untrimmed fields by position. Missing and empty ones are null, and further ones dropped."""
+        return F.from_csv(record, ", ".join(f"`{name}` string" for name in columns), self.value)
 
-def parse_records(rows: DataFrame, dialect: Dialect, header: Sequence[str]) -> DataFrame:
-    """Replace the text of each `record` by its fields, as `read_csv` would give them."""
-    quoting = {option: dialect.value[option] for option in ("quote", "escape")}
-    fields = F.from_csv("record", _text_schema([camel_case(name) for name in header]).toDDL(), quoting)
-    return rows.withColumn("record", fields).select("*", "record.*").drop("record")
 
+def file_records(root: str, listing: DataFrame, dialect: Dialect, split_above: int) -> DataFrame:
+    """The `path`, `recordNumber` (0 for the header) and text of every `record` of these files (`path`, `sizeBytes`)."""
+    size, zero = F.col("sizeBytes"), F.lit(0).cast("bigint")
+    pieces = listing.where(size <= split_above).select("path", zero, size, zero).toDF("path", "begin", "end", "before")
+    if not (large := listing.where(size > split_above)).isEmpty():
+        pieces = pieces.union(materialize(_pieces(root, large, dialect, max(split_above, 1))))
+    records = F.posexplode(dialect.records(F.col("lines").cast("string"))).alias("index", "record")
+    split = with_lines(pieces, root).select("path", "before", records)
+    return split.select("path", (F.col("before") + F.col("index")).alias("recordNumber"), "record")
 
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
 
+def _pieces(root: str, listing: DataFrame, dialect: Dialect, block_bytes: int) -> DataFrame:
+    """Cut files into runs of whole records: `path`, the offsets `begin` and `end`, and the records `before` them.
 
-def _without_closing_cr(rows: DataFrame) -> DataFrame:
-    def stripped(field: Column, following: Column) -> Column:
-        closes_record = field.endswith("\r") & following.isNull()
-        return F.when(closes_record, non_empty(F.left(field, F.length(field) - 1))).otherwise(field)
+    A block of lines cannot tell if it starts inside a quoted field, so it is split both ways. Which way holds follows
+    from how the blocks before it end, and only these few numbers per block are shuffled.
+    """
 
-    fields = [column(name) for name in rows.columns]
-    return rows.withColumns(dict(zip(rows.columns, map(stripped, fields, [*fields[1:], F.lit(None)]), strict=True)))
+    def reading(text: Column) -> Column:
+        """One more line is a record of its own just if the text ends outside quotes."""
+
+        def facts(records: Column) -> Column:
+            is_open = F.element_at(records, -1) != "."
+            count = F.size(records) - (~is_open).cast("int")
+            return F.struct(is_open.alias("open"), count.alias("records"), F.length(records[0]).alias("firstLength"))
+
+        return F.transform(F.array(dialect.records(F.concat(text, F.lit(".")))), facts)[0]
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("sizeBytes") - 1, F.lit(block_bytes)))
+    blocks = listing.select("path", "sizeBytes", starts.alias("begin")).withColumn("end", F.col("begin") + block_bytes)
+    # In this encoding each byte is a character, so lengths are offsets.
+    text = F.decode("lines", "ISO-8859-1")
+    resumed = F.concat(F.lit('"' if dialect is Dialect.MULTI_LINE else ".\n"), text)
+    read = with_lines(blocks, root).withColumns({"outside": reading(text), "inside": reading(resumed)}).drop("lines")
+
+    # A block that ends alike both ways settles the matter. Any other one keeps or flips what it is given.
+    in_file = Window.partitionBy("path").orderBy("end")
+    settled = read.withColumn("since", F.count_if(F.col("outside.open") == F.col("inside.open")).over(in_file))
+    flips = F.count_if("outside.open").over(Window.partitionBy("path", "since").orderBy("end"))
+    known = settled.withColumn("open", flips % 2 == 1).withColumn("resumes", F.lag("open", 1, False).over(in_file))
+    own = known.withColumns(
+        {
+            "begin": F.expr("begin + if(resumes, inside.firstLength - 1, 0)"),
+            "records": F.expr("if(resumes, inside.records - 1, outside.records)"),
+        }
+    )
+    end = F.coalesce(F.lead("begin").over(in_file), "sizeBytes")
+    before = F.sum("records").over(in_file) - F.col("records")
+    return own.where("records > 0").select("path", "begin", end.alias("end"), before.alias("before"))
+
+
+def file_headers(root: str, listing: DataFrame, dialect: Dialect) -> DataFrame:
+    """The listing with each file's `header`, null if it has no record. Files are read only as far as that needs."""
+    found, reach = [], _HEADER_BYTES
+    while not found or not listing.isEmpty():
+        openings = with_lines(listing.withColumns({"begin": F.lit(0).cast("bigint"), "end": F.lit(reach)}), root)
+        split = openings.select(*listing.columns, dialect.records(F.col("lines").cast("string")).alias("records"))
+        is_whole = (F.size("records") > 1) | (F.col("sizeBytes") <= reach)
+        header = csv_text.names(F.get("records", 0))
+        read = materialize(split.withColumns({"header": header, "isWhole": is_whole}).drop("records"))
+        found.append(read.where("isWhole").drop("isWhole"))
+        listing, reach = read.where("not isWhole").drop("header", "isWhole"), reach * 16
+    return reduce(DataFrame.union, found)

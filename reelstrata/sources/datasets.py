@@ -25,17 +25,14 @@ class Dataset:
     yearly: bool = False
     # The columns that bronze stores as numbers; all others stay text.
     numbers: Mapping[str, str] = field(default_factory=dict)
+    # The names that silver and gold give to, or add beside, the dataset's columns.
+    later_columns: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         """The camelCase names of the fields."""
         return [camel_case(name) for name in self.header]
 
-    @property
-    def file_glob(self) -> str:
-        """The pattern of the files' own names."""
-        return self.path_ending.rpartition("/")[2]
-
     def holds(self, path: Column) -> Column:
         """Whether the file at this path belongs to the dataset."""
         return path.rlike("[^/]*".join(map(re.escape, self.path_ending.split("*"))) + r"\z")
@@ -69,6 +66,7 @@ MERGED = Dataset(
     path_ending="/Data/*/merged_movies_data_*.csv",
     header=(*_FILM_LIST_HEADER, *_MONEY_HEADER),
     yearly=True,
+    later_columns=("releaseYear", "runtime", "ageCertification", "imdbScore", "imdbVotes", "grossWorldwide", "imdbId"),
 )
 MOVIES = Dataset(
     name="movies",
@@ -90,6 +88,7 @@ TITLES = Dataset(
     path_ending="/titles.csv",
     header=_TITLES_HEADER,
     numbers={"imdbScore": "double", "imdbVotes": "double", "tmdbPopularity": "double", "tmdbScore": "double"},
+    later_columns=("movieLink", "ratedScore", "ratedVotes", "imdbRatingSource", "director"),
 )
 CREDITS = Dataset(
     name="credits",

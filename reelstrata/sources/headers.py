@@ -1,18 +1,20 @@
 """Going by what the files' own headers say, for a provider that reorders, drops or adds columns."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions.names import bare_name, camel_case
 from reelstrata.operators.joins import lookup, with_values
 from reelstrata.operators.ranking import first_per_key, highest, lowest
 from reelstrata.sources.datasets import Dataset
-from reelstrata.sources.landing import LARGEST_STREAMED_FILE, read_dataset
-from reelstrata.sources.listing import read_headers
-from reelstrata.storage.scratch import materialize
+from reelstrata.sources.landing import ORIGIN, LandedFiles
+
+# Headers with more labels than this between them are records of files that lack one.
+MOST_LABELS = 5000
+# The names of columns that later steps add.
+_RESERVED = (*ORIGIN, "fileYear", "deleted", "revision", "changedAt", "changeId")
 
 
 def usual_headers(headers: DataFrame) -> DataFrame:
@@ -25,32 +27,50 @@ def usual_headers(headers: DataFrame) -> DataFrame:
     return first_per_key(variants, ["dataset"], highest("files") + lowest("firstPath")).select("dataset", "usual")
 
 
-def read_dataset_by_name(
-    spark: SparkSession, root: str, dataset: Dataset, split_above: int = LARGEST_STREAMED_FILE
-) -> DataFrame:
-    """As `read_dataset`, but each field goes to the column that its own file's header names, however that is spelled.
+def header_labels(headers: DataFrame) -> DataFrame:
+    """Per `dataset` and `label`, a name without case, spaces and punctuation: one `spelling` and its `fileCount`.
+
+    A name without any letter or digit gives no label.
+    """
+    names = headers.select("dataset", "path", F.explode("header").alias("spelling"))
+    labelled = names.withColumn("label", bare_name(F.col("spelling"))).where(F.col("label") != "")
+    return labelled.groupBy("dataset", "label").agg(
+        F.min("spelling").alias("spelling"), F.count_distinct("path").alias("fileCount")
+    )
+
+
+def label_columns(headers: DataFrame, dataset: Dataset) -> dict[str, str]:
+    """The column of each label: the dataset's own, then one for every further label that any of its files gives.
+
+    A further column whose name is taken, now or in silver, gets an underscore after it.
+    """
+    found = header_labels(headers.where(F.col("dataset") == dataset.name)).orderBy("label").take(MOST_LABELS + 1)
+    if len(found) > MOST_LABELS:
+        raise ValueError(f"the headers of the {dataset.name} files name more than {MOST_LABELS} columns")
+    columns = {name.lower(): name for name in dataset.columns}
+    taken = {name.lower() for name in (*dataset.columns, *dataset.later_columns, *_RESERVED)}
+    for row in (row for row in found if row.label not in columns):
+        name = camel_case(row.spelling)
+        while name.lower() in taken:
+            name += "_"
+        columns[row.label] = name
+        taken.add(name.lower())
+    return columns
+
+
+def read_by_name(files: LandedFiles, dataset: Dataset) -> DataFrame:
+    """As `LandedFiles.read`, but each field goes to the one of `label_columns` that its own file's header names.
 
-    The dataset's columns come first and are null where a file lacks them. Further names in the usual header become
-    further columns.
+    A column is null where a file lacks it. If a header gives a label twice, the first field counts.
     """
-    own = materialize(with_values(read_headers(spark, root, [dataset]), "header"))
-    usual = usual_headers(own).first()
-    names = _extended(dataset.header, usual.usual if usual else [])
-    width = own.agg(F.max(F.size("header"))).first()[0] or 1
+    headers = with_values(files.of(dataset).headers(dataset.dialect), "header")
+    columns = label_columns(headers, dataset)
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
     by_position = replace(dataset, header=tuple(f"field{index}" for index in range(width)))
 
-    written = F.transform("header", bare_name)
-    places = F.transform(F.lit(names), lambda name: F.array_position(written, bare_name(name)).cast("int") - 1)
-    records = read_dataset(spark, root, by_position, split_above)
-    placed = lookup(records, own.select("path", places.alias("at")), ["path"], "inner")
-    fields = F.array(*by_position.columns)
-    columns = (F.get(fields, F.col("at")[index]).alias(camel_case(name)) for index, name in enumerate(names))
-    return placed.select(*columns, *(["fileYear"] if dataset.yearly else []), "path")
-
-
-def _extended(declared: Sequence[str], found: Sequence[str]) -> list[str]:
-    """The declared names, then those found that make a new column."""
-    by_column = {}
-    for name in (*declared, *found):
-        by_column.setdefault(camel_case(name).lower(), name)
-    return [name for column, name in by_column.items() if column.isalnum() and column not in ("fileyear", "path")]
+    labelled = headers.select("path", F.transform("header", bare_name).alias("labels"))
+    places = F.transform(F.lit(list(columns)), lambda label: F.array_position("labels", label).cast("int") - 1)
+    placed = lookup(files.read(by_position), labelled.select("path", places.alias("at")), ["path"], "inner")
+    values = (F.get("fields", F.col("at")[index]).alias(name) for index, name in enumerate(columns.values()))
+    year = ["fileYear"] if dataset.yearly else []
+    return placed.withColumn("fields", F.array(*by_position.columns)).select(*values, *year, *ORIGIN)

@@ -1,111 +1,64 @@
 """Reading the datasets' files from a landing folder.
 
-Paths are taken relative to the landing root, so that the root's own name never passes for a dataset or a year. As
-everywhere in Spark, folders whose names begin with `_` or `.` are hidden, so uploads can be staged in them.
+Paths are taken relative to the landing root, so that the root's own name never passes for a dataset or a year.
 """
 
-import logging
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from reelstrata.functions.text import file_year
-from reelstrata.session import task_count
-from reelstrata.sources.csv_files import Dialect, parse_records, read_csv
-from reelstrata.sources.csv_records import records_from_contents, records_from_pieces
-from reelstrata.sources.datasets import Dataset, dataset_files, dataset_name
-from reelstrata.sources.large_files import find_pieces, read_pieces
-from reelstrata.storage import files
-
-# The bytes of the largest file that one task reads alone: as a stream, and if it must hold all of it in memory.
-LARGEST_STREAMED_FILE = 256 * 2**20
-LARGEST_HELD_FILE = 32 * 2**20
-# A larger file is cut into at least this many blocks, each at least long enough for a byte order mark.
-_FEWEST_PIECES = 16
-_SMALLEST_BLOCK = 4
-
-_FILE_SIZE = "_metadata.file_size"
-
-_log = logging.getLogger(__name__)
-
-
-def load_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings that suit many small folders whose files are of very uneven size."""
-    return {
-        # At Spark's 4 MB, tiny files fill most tasks and all the larger ones are packed into the first few.
-        "spark.sql.files.openCostInBytes": "64k",
-        # Spark would start a task for every folder that it lists.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
-    }
-
-
-def read_dataset(
-    spark: SparkSession, root: str, dataset: Dataset, split_above: int = LARGEST_STREAMED_FILE
-) -> DataFrame:
-    """The dataset's records as text, with `fileYear` if its files are yearly, and each record's `path`.
-
-    Files of other datasets are dropped from the listing and never opened. A file of more than `split_above` bytes is
-    read by many tasks, even if its fields span lines.
-    """
-    address = _address(spark, root)
-    records = _scan(spark.read, root, dataset, address)
-    if dataset.dialect is Dialect.SINGLE_LINE or records.where(F.col(_FILE_SIZE) > split_above).isEmpty():
-        return _with_origin(records, dataset, address, _decoded(address))
-
-    pieces, is_uncut = _cut_large_files(spark, root, dataset.holds(address), split_above)
-    cut = parse_records(read_pieces(root, pieces).where(F.col("recordNumber") > 0), dataset.dialect, dataset.header)
-    uncut = _with_origin(records.where(is_uncut), dataset, address, _decoded(address))
-    return uncut.union(_with_origin(cut, dataset, F.col("path"), F.col("path")).select(*uncut.columns))
-
-
-def has_records(spark: SparkSession, root: str, dataset: Dataset) -> bool:
-    """Whether any record of the dataset has landed."""
-    return not _scan(spark.read, root, dataset, _address(spark, root)).isEmpty()
-
-
-def stream_dataset(spark: SparkSession, reader: DataStreamReader, root: str, dataset: Dataset) -> DataFrame:
-    """The rows of `read_dataset` as a stream that follows the folder."""
-    address = _address(spark, root)
-    return _with_origin(_scan(reader, root, dataset, address), dataset, address, _decoded(address))
-
-
-def read_records(spark: SparkSession, root: str, split_above: int = LARGEST_HELD_FILE) -> DataFrame:
-    """The records of the datasets' files, with `path` and `dataset`, as `records_from_contents` gives them."""
-    address = _address(spark, root)
-    is_loaded = dataset_name(address).isNotNull()
-    pieces, is_uncut = _cut_large_files(spark, root, is_loaded, split_above)
-    whole = spark.read.text(root, wholetext=True, recursiveFileLookup=True).where(is_loaded & is_uncut)
-    contents = whole.select(_decoded(address).alias("path"), F.col("value").alias("content"))
-    return records_from_contents(dataset_files(contents)).unionByName(dataset_files(records_from_pieces(root, pieces)))
-
-
-def _scan(reader: DataFrameReader | DataStreamReader, root: str, dataset: Dataset, address: Column) -> DataFrame:
-    searching = reader.options(recursiveFileLookup=True, pathGlobFilter=dataset.file_glob)
-    return read_csv(searching, root, dataset.dialect, dataset.header).where(dataset.holds(address))
-
-
-def _cut_large_files(spark: SparkSession, root: str, wanted: Column, split_above: int) -> tuple[DataFrame, Column]:
-    """The pieces of the wanted files above this size, and the condition for a scan to read all that they leave."""
-    path, size = _decoded(_address(spark, root)), F.col(_FILE_SIZE)
-    large = spark.read.load(root, "binaryFile", recursiveFileLookup=True).where(wanted & (size > split_above))
-    listing = large.select(path.alias("path"), size.alias("sizeBytes"))
-    pieces = find_pieces(root, listing, max(split_above // _FEWEST_PIECES, _SMALLEST_BLOCK))
-    irregular = [row.path for row in pieces.where(~F.col("regular")).select("path").distinct().collect()]
-    for name in irregular:
-        _log.warning("%s has a stray quote, so one task must read all of it", name)
-    return pieces, (size <= split_above) | path.isin(irregular)
-
-
-def _with_origin(records: DataFrame, dataset: Dataset, address: Column, path: Column) -> DataFrame:
-    """Add the file's year and path. The year needs no decoding, which is thus spared wherever the path is dropped."""
-    return records.withColumns({"fileYear": file_year(address), "path": path} if dataset.yearly else {"path": path})
-
-
-def _address(spark: SparkSession, root: str) -> Column:
-    """The path of a scanned row's file below the root, still percent-encoded as Spark gives it."""
-    return F.substr("_metadata.file_path", F.lit(len(files.address(spark, root).rstrip("/")) + 2))
-
-
-def _decoded(address: Column) -> Column:
-    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+from reelstrata.operators.joins import lookup
+from reelstrata.sources.csv_files import Dialect, file_headers, file_records
+from reelstrata.sources.datasets import Dataset, dataset_files
+from reelstrata.sources.listing import list_files
+from reelstrata.storage.scratch import materialize
+
+# The bytes of the largest file that one task reads alone, and of the blocks in which larger ones are shared out.
+SPLIT_ABOVE = 16 * 2**20
+# The columns that say where a record came from. Records count from 1 after the header.
+ORIGIN = ("path", "recordNumber")
+
+
+@dataclass(frozen=True)
+class LandedFiles:
+    """Some or all of the datasets' files below `root`. The `listing` has what `list_files` says, and the `dataset`."""
+
+    root: str
+    listing: DataFrame
+    split_above: int = SPLIT_ABOVE
+
+    @classmethod
+    def find(cls, spark: SparkSession, root: str, split_above: int = SPLIT_ABOVE) -> "LandedFiles":
+        """Search the folder once, for all loads and checks that follow."""
+        return cls(root, materialize(dataset_files(list_files(spark, root))), split_above)
+
+    def of(self, dataset: Dataset) -> "LandedFiles":
+        """The files of one dataset."""
+        return replace(self, listing=self.listing.where(F.col("dataset") == dataset.name))
+
+    def read(self, dataset: Dataset) -> DataFrame:
+        """The dataset's records as text by position, with `fileYear` if its files are yearly, and their `ORIGIN`."""
+        records = file_records(self.root, self.of(dataset).listing, dataset.dialect, self.split_above)
+        fields = dataset.dialect.fields(F.col("record"), dataset.columns)
+        year = [file_year("path").alias("fileYear")] if dataset.yearly else []
+        return records.where("recordNumber > 0").withColumn("record", fields).select("record.*", *year, *ORIGIN)
+
+    def headers(self, dialect: Dialect = Dialect.MULTI_LINE) -> DataFrame:
+        """Each file's `path`, `dataset` and `header`; the header is null for a file without records."""
+        return file_headers(self.root, self.listing, dialect).select("path", "dataset", "header")
+
+    def records(self) -> DataFrame:
+        """Every `record` as written, the header too, with its `ORIGIN`, `dataset` and the header's `expectedFields`."""
+        widths = self.headers().select("path", "dataset", F.array_size("header").alias("expectedFields"))
+        return lookup(file_records(self.root, self.listing, Dialect.MULTI_LINE, self.split_above), widths, ["path"])
+
+    def has_records(self, dataset: Dataset) -> bool:
+        """Whether any record of the dataset has landed. A file too large for one task is taken to have one."""
+        large = self.of(dataset).listing.where(F.col("sizeBytes") > SPLIT_ABOVE)
+        return not (large.isEmpty() and self.read(dataset).isEmpty())
+
+    def file_years(self) -> list[str]:
+        """The years that have a file, even one without records."""
+        return [year for (year,) in self.listing.select(file_year("path")).distinct().collect() if year]

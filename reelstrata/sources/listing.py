@@ -1,11 +1,12 @@
-"""What lies in a landing folder, found out by the executors without reading whole files.
+"""What lies in a folder, and the lines of its files, fetched by the executors.
 
-The functions that run there use nothing of this package, which therefore need not be installed on executors.
+Spark's file sources pass over empty files and all whose folder begins with `_` or `.`, and cannot be given a DataFrame
+of paths. The functions that run on executors use nothing of this package, which need not be installed there.
 """
 
-import csv
 import io
-from collections.abc import Iterator, Sequence
+from codecs import BOM_UTF8
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,59 +14,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstrata.operators.joins import spread
-from reelstrata.sources.datasets import DATASETS, Dataset, dataset_files
 from reelstrata.storage import files
 
 # Folders down to this depth (provider, `Data`, year) are dealt out to tasks, which search the rest on their own.
 _SHARED_OUT_LEVELS = 3
+_ENTRY = "path string, isFolder boolean, sizeBytes bigint, modifiedNanos bigint"
+_BATCH_BYTES = 4 * 2**20
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `path` below the root and the `sizeBytes` of every file at any depth.
-
-    Spark's file sources cannot tell this, because they pass over empty and hidden files.
-    """
+    """The `path` below the root, the `sizeBytes` and the `modifiedNanos` of every file at any depth."""
     file_system, base = files.arrow_location(spark, root)
-    schema = pa.schema([("path", pa.string()), ("isFolder", pa.bool_()), ("sizeBytes", pa.int64())])
 
     def opened(entries: DataFrame, recursive: bool) -> DataFrame:
         def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(batch["sizeBytes"].is_valid()).cast(schema)
+                yield batch.filter(batch["sizeBytes"].is_valid())
                 for folder in batch.filter(batch["isFolder"])["path"].to_pylist():
                     found = file_system.get_file_info(fs.FileSelector(folder, recursive=recursive))
                     columns = [
                         [entry.path for entry in found],
                         [entry.type == fs.FileType.Directory for entry in found],
                         [entry.size for entry in found],
+                        [entry.mtime_ns for entry in found],
                     ]
-                    yield pa.record_batch(columns, schema)
+                    yield pa.record_batch(columns, batch.schema)
 
-        return entries.mapInArrow(open_folders, "path string, isFolder boolean, sizeBytes bigint")
+        return entries.mapInArrow(open_folders, _ENTRY)
 
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit(base).alias("path"), F.lit(True).alias("isFolder"), F.lit(None).cast("bigint").alias("sizeBytes")
-    )
+    unknown = F.lit(None).cast("bigint")
+    entries = spark.range(1, numPartitions=1).select(F.lit(base), F.lit(True), unknown, unknown)
+    entries = entries.toDF("path", "isFolder", "sizeBytes", "modifiedNanos")
     for _ in range(_SHARED_OUT_LEVELS):
         entries = spread(opened(entries, recursive=False), "path")
     found_files = opened(entries, recursive=True).where(F.isnotnull("sizeBytes"))
-    return found_files.select(F.substr("path", F.lit(len(base) + 2)).alias("path"), "sizeBytes")
-
+    return found_files.withColumn("path", F.substr("path", F.lit(len(base) + 2))).drop("isFolder")
 
-def read_headers(spark: SparkSession, root: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """The `path`, `dataset` and `header` of the datasets' files; the header is null for a file without records."""
-    file_system, base = files.arrow_location(spark, root)
 
-    def first_record(path: str) -> list[str] | None:
-        stream = file_system.open_input_stream(f"{base}/{path}", compression=None)
-        with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="") as text:
-            return next(filter(None, csv.reader(text)), None)
+def with_lines(ranges: DataFrame, root: str) -> DataFrame:
+    """Add, as bytes, the `lines` of each `path` that start from byte `begin` up to `end`. `begin` moves to the first.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A byte order mark is left out, and a last line without an end is given one.
+    """
+    file_system, base = files.arrow_location(ranges.sparkSession, root)
+
+    def fetched(row: dict) -> dict:
+        with io.BufferedReader(file_system.open_input_file(f"{base}/{row['path']}")) as file:
+            if row["begin"]:
+                file.seek(row["begin"] - 1)
+                file.readline(row["end"] - file.tell())
+            lines = file.read(max(row["end"] - file.tell(), 0))
+            if lines and not lines.endswith(b"\n"):
+                lines += file.readline()
+            lines = lines if row["begin"] else lines.removeprefix(BOM_UTF8)
+            closed = lines if lines[-1:] in b"\n" else lines + b"\n"
+            return {**row, "begin": file.tell() - len(lines), "lines": closed}
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            headers = [first_record(path) for path in batch["path"].to_pylist()]
-            yield batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
-
-    wanted = F.col("dataset").isin([dataset.name for dataset in datasets])
-    listed = dataset_files(list_files(spark, root)).where(wanted).select("path", "dataset")
-    return spread(listed, "path").mapInArrow(read, "path string, dataset string, header array<string>")
+            schema, held, size = batch.schema.append(pa.field("lines", pa.binary())), [], 0
+            for row in map(fetched, batch.to_pylist()):
+                held.append(row)
+                if (size := size + len(row["lines"])) >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, schema)
+                    held, size = [], 0
+            yield pa.RecordBatch.from_pylist(held, schema)
+
+    shared_out = spread(ranges, "path", "begin").sortWithinPartitions("path", "begin")
+    return shared_out.mapInArrow(fetch, ranges.schema.toNullable().add("lines", "binary"))

@@ -79,15 +79,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that readers see whole or not at all."""
-    create_file(spark, path, text.encode())
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.create(target)) as stream:
+        stream.write(content)
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all."""
-    draft = f"{path}.draft"
-    file_system, target = _resolve(spark, draft)
-    with closing(file_system.create(target)) as stream:
-        stream.write(content)
-    publish(spark, draft, path)
+    write_file(spark, f"{path}.draft", content)
+    publish(spark, f"{path}.draft", path)

@@ -1,19 +1,21 @@
 """Upserts and deletes by key, for file formats that have no MERGE: a table of changes beside the table itself."""
 
+import uuid
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstrata.operators.joins import having_key, lookup
-from reelstrata.operators.ranking import first_per_key
+from reelstrata.operators.joins import having_key
 from reelstrata.storage.tables import Table
 
 DELETED = "deleted"
-_REVISION = "revision"
-_BEFORE_ALL, _AFTER_ALL = -1, 2**31 - 1
-_COMPACTING = "compacting"
+REVISION = "revision"
+MOST_REVISIONS = 16
+AFTER_ALL = 2**31 - 1
+_BEFORE_ALL = -1
 
 
 @dataclass(frozen=True)
@@ -21,28 +23,39 @@ class KeyedTable:
     """A table together with the changes made to it since it was last overwritten.
 
     Changes scatter over all files of a large table, so rewriting the files they touch would rewrite nearly all of it.
-    Instead each upsert is one partition of a second table, `<name>_revisions`, and reading puts a key's latest change
-    in the place of its earlier rows. The latest change has the highest `sequence_by` columns, then the highest
-    revision. Null is a key value like any other. One job at a time may write.
+    Instead the rows lie in `<name>_base`, each upsert is a partition of `<name>_revisions`, and the name itself is a
+    view that puts a key's latest change in the place of its earlier rows. The latest change has the highest
+    `sequence_by` columns, then the highest revision. Null is a key value like any other, and without a `key` the whole
+    row is one. One job at a time may write.
     """
 
-    base: Table
-    key: tuple[str, ...]
+    table: Table
+    key: tuple[str, ...] = ()
     sequence_by: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
-        """The catalog name of the base table."""
-        return self.base.name
+        """The catalog name under which any SQL finds the current rows."""
+        return self.table.name
+
+    @property
+    def base(self) -> Table:
+        """The rows as they were last overwritten or compacted."""
+        return replace(self.table, name=f"{self.name}_base")
 
     @property
     def revisions(self) -> Table:
         """The table of changes, with one partition per upsert."""
-        return self._sibling("revisions", _REVISION)
+        return self.sibling("revisions", REVISION)
+
+    def sibling(self, suffix: str, *partition_by: str) -> Table:
+        """A further table beside this one."""
+        name, location = f"{self.name}_{suffix}", f"{self.table.location}_{suffix}"
+        return replace(self.table, name=name, location=location, partition_by=partition_by)
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return self.base.exists() or self._is_compacting()
+        return self.base.exists()
 
     def written_by(self) -> str | None:
         """The id of the run that last overwrote the table, if it gave one."""
@@ -50,81 +63,139 @@ class KeyedTable:
 
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
-        self._finish_compacting()
-        self.base.create_if_absent(schema)
+        self.base.create_if_absent(schema, generation=uuid.uuid4().hex)
+        self._publish()
 
     def overwrite(self, rows: DataFrame, run_id: str | None = None) -> None:
-        """Replace the whole table; earlier changes no longer apply."""
-        self._finish_compacting()
-        self.revisions.truncate()
-        self.base.overwrite(rows, run_id)
+        """Replace the whole table. Earlier changes apply until that has succeeded, and no longer."""
+        self.base.overwrite(rows, run_id, generation=uuid.uuid4().hex)
+        self._publish()
+
+    def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """As `Table.replace_partitions`. Any changes are folded in first."""
+        self.create_if_absent(rows.schema)
+        self.compact()
+        self.base.replace_partitions(rows, emptied)
 
     def upsert(self, changes: DataFrame, revision: int | None = None) -> None:
-        """Put each change in the place of all rows with its key, or remove them if its `deleted` column is true.
+        """Put each key's changes in the place of all its rows. One whose `deleted` column is true only removes them.
 
-        `changes` has one row per key, with the table's columns and the `sequence_by` columns. Writing a `revision`
-        again replaces it, which makes the retry of a stream's batch harmless; by default the next free number is taken.
+        `changes` has the table's columns and the `sequence_by` columns. Writing the last `revision` again replaces it,
+        which makes the retry of a stream's batch harmless; by default the next free number is taken. Once there are
+        many revisions, those before this one are folded into one.
         """
-        self._finish_compacting()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        self.revisions.write_partition(self._last_revision() + 1 if revision is None else revision, changes)
-
-    def read(self, *, only: DataFrame | None = None, before: int = _AFTER_ALL) -> DataFrame:
-        """The current rows, or those that held `before` a revision.
+        changes = changes.select(*self.base.schema.names, *self.sequence_by, DELETED)
+        numbers = self.revision_numbers()
+        revision = max(numbers, default=_BEFORE_ALL) + 1 if revision is None else revision
+        if numbers:
+            self.revisions.write_partition(revision, changes)
+        else:
+            self._overwrite_revisions(changes.withColumn(REVISION, F.lit(revision)))
+        if len(earlier := [number for number in numbers if number < revision]) >= MOST_REVISIONS:
+            stored, is_earlier = self.revisions.read(), F.col(REVISION) < revision
+            folded = self._latest(stored.where(is_earlier)).withColumn(REVISION, F.lit(max(earlier)))
+            self._overwrite_revisions(folded.unionByName(stored.where(~is_earlier)))
+        self._publish()
+
+    def replace(self, keys: DataFrame, rows: DataFrame, revision: int | None = None) -> None:
+        """Upsert so that `rows` are all that these keys have."""
+        removals = keys.withColumn(DELETED, F.lit(True))
+        self.upsert(rows.withColumn(DELETED, F.lit(False)).unionByName(removals, allowMissingColumns=True), revision)
+
+    def read(self, *, only: DataFrame | None = None, before: int = AFTER_ALL) -> DataFrame:
+        """The current rows, or those that held `before` the last revision.
 
         `only` holds values of some or all key columns and limits the result to them.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else having_key(rows, only, only.columns, nulls_match=True)
-
-        rows = wanted(self.base.read())
-        if not self.revisions.exists():
-            return rows
-        # The partition filter also makes Spark measure the changes: if they are few, the base is not shuffled.
-        changes = wanted(self.revisions.read().where(F.col(_REVISION) < before))
-        return _with_changed(lookup(rows, changes, self.key, "left_anti", nulls_match=True), self._latest(changes))
-
-    def every_version(self) -> DataFrame:
-        """All rows stored since the last overwrite or compaction, superseded ones included."""
-        rows = self.base.read()
-        return _with_changed(rows, self.revisions.read()) if self.revisions.exists() else rows
+        rows = self.base.read().select(*self.base.schema.names)
+        if not self.table.spark.catalog.tableExists(self.name):
+            self._publish()
+        return self.updated(rows, only=only, before=before)
+
+    def updated(
+        self,
+        rows: DataFrame,
+        *,
+        only: DataFrame | None = None,
+        before: int = AFTER_ALL,
+        pending: DataFrame | None = None,
+    ) -> DataFrame:
+        """Some of the base's rows, with the stored changes applied and then the `pending` ones."""
+
+        def wanted(among: DataFrame) -> DataFrame:
+            return among if only is None else having_key(among, only, only.columns, nulls_match=True)
+
+        changes = None if pending is None else pending.withColumn(REVISION, F.lit(AFTER_ALL))
+        if self._is_revised():
+            # The partition filter also makes Spark measure the changes: if they are few, the base is not shuffled.
+            stored = self.revisions.read().where(F.col(REVISION) < before)
+            changes = stored if changes is None else stored.union(changes.select(*stored.columns))
+        if changes is None:
+            return wanted(rows)
+        merged = self._merged_sql(rows.columns, "{rows}", "{changes}")
+        return self.table.spark.sql(merged, rows=wanted(rows), changes=wanted(changes))
 
     def compact(self) -> None:
-        """Fold the changes into the base table, for cheaper reads and for users of plain SQL.
+        """Fold the changes into the base table, for cheaper reads.
 
         With `sequence_by`, each key's latest change is kept as well, so that an older one arriving later still loses.
-        The outcome is stored apart first, so if this is stopped nothing is lost, and the next write finishes it. Run it
-        between deliveries, never between a failed delivery and its rerun.
+        The current rows are the same at every moment, so a stop loses nothing. Run it between a stream's batches or
+        syncs, never between a failed one and its rerun.
         """
-        if not self._is_compacting() and self._last_revision() > _BEFORE_ALL:
-            kept = self._latest(self.revisions.read()).where(F.lit(bool(self.sequence_by)))
-            changes = kept.withColumn(_REVISION, F.lit(_BEFORE_ALL)).select(F.struct("*").alias("change"))
-            rows = self.read().select(F.struct("*").alias("row"))
-            self._sibling("compacted").overwrite(rows.unionByName(changes, allowMissingColumns=True), _COMPACTING)
-        self._finish_compacting()
-
-    def _is_compacting(self) -> bool:
-        return self._sibling("compacted").written_by() == _COMPACTING
-
-    def _finish_compacting(self) -> None:
-        if self._is_compacting():
-            outcome = self._sibling("compacted")
-            for table, part in ((self.base, "row"), (self.revisions, "change")):
-                table.overwrite(outcome.read().where(F.isnotnull(part)).select(f"{part}.*"))
-            outcome.truncate()
-
-    def _last_revision(self) -> int:
-        return max(map(int, self.revisions.partition_values()), default=_BEFORE_ALL)
+        if max(self.revision_numbers(), default=_BEFORE_ALL) == _BEFORE_ALL:
+            return
+        if not self.sequence_by:
+            self.overwrite(self.read(), self.written_by())
+            return
+        self.base.overwrite(self.read(), self.written_by(), generation=self._generation())
+        self._overwrite_revisions(self._latest(self.revisions.read()).withColumn(REVISION, F.lit(_BEFORE_ALL)))
+
+    def revision_numbers(self) -> list[int]:
+        """The revisions that apply."""
+        return list(map(int, self.revisions.partition_values())) if self._is_revised() else []
+
+    def _generation(self) -> str:
+        """Names the last overwrite. Revisions count only if they were made under the same name."""
+        return self.base.notes()["generation"]
+
+    def _is_revised(self) -> bool:
+        return self.revisions.exists() and self.revisions.written_by() == self._generation()
+
+    def _overwrite_revisions(self, changes: DataFrame) -> None:
+        self.revisions.overwrite(changes, self._generation())
+
+    def _publish(self) -> None:
+        self.base.register()
+        columns = self.base.schema.names
+        current = f"SELECT {_listed(columns)} FROM {self.base.name}"
+        if self._is_revised():
+            self.revisions.register()
+            changes = f"(SELECT * FROM {self.revisions.name} WHERE {REVISION} < {AFTER_ALL})"
+            current = self._merged_sql(columns, self.base.name, changes)
+        self.table.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, self.key, [F.desc(column) for column in (*self.sequence_by, _REVISION)])
+        return self.table.spark.sql(self._latest_sql("{changes}"), changes=changes)
+
+    def _latest_sql(self, changes: str) -> str:
+        key, age = self.key or self.base.schema.names, f"struct({_listed([*self.sequence_by, REVISION])})"
+        newest = f"SELECT {_listed(key)}, max({age}) AS _newest FROM {changes} GROUP BY ALL"
+        return f"SELECT * FROM {changes} a SEMI JOIN ({newest}) b ON {_same(key)} AND {age} = _newest"
+
+    def _merged_sql(self, columns: list[str], rows: str, changes: str) -> str:
+        same_key = _same(self.key or self.base.schema.names)
+        return f"""
+            SELECT {_listed(columns)} FROM {rows} a ANTI JOIN {changes} b ON {same_key}
+            UNION ALL
+            SELECT {_listed(columns)} FROM ({self._latest_sql(changes)}) WHERE NOT {DELETED}
+        """
+
 
-    def _sibling(self, suffix: str, *partition_by: str) -> Table:
-        name, location = f"{self.base.name}_{suffix}", f"{self.base.location}_{suffix}"
-        return replace(self.base, name=name, location=location, partition_by=partition_by)
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
 
 
-def _with_changed(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    return rows.unionByName(changes.where(~F.col(DELETED)), allowMissingColumns=True).select(*rows.columns)
+def _same(key: Iterable[str]) -> str:
+    return " AND ".join(f"a.`{name}` <=> b.`{name}`" for name in key)

@@ -1,5 +1,6 @@
 """The three layers: their namespaces, their folder and their main tables."""
 
+import atexit
 import re
 import uuid
 from dataclasses import dataclass
@@ -7,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from reelstrata.session import is_running
 from reelstrata.storage import files
 from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.scratch import scratch_folder
@@ -46,9 +48,13 @@ class Lakehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
-        """A new, empty lakehouse in the shared scratch space, for a run that must not disturb any other."""
+        """A new, empty lakehouse in the shared scratch space, for a run that must not disturb any other.
+
+        Its namespaces are dropped when Python ends, if the session is still running then.
+        """
         suffix = uuid.uuid4().hex[:12]
         namespaces = Namespaces(*(f"{layer}_{suffix}" for layer in Namespaces._fields))
+        atexit.register(_drop_scratch_namespaces, spark, namespaces)
         return cls.open(spark, scratch_folder(spark, "lake"), namespaces)
 
     def table(self, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> Table:
@@ -57,9 +63,9 @@ class Lakehouse:
         return Table(self.spark, f"{namespace}.{name}", f"{self.root}/{layer}/{name}", self.file_format, partition_by)
 
     @property
-    def ratings(self) -> Table:
+    def ratings(self) -> KeyedTable:
         """The silver ratings, one partition per file year."""
-        return self.table("silver", "ratings", partition_by=("fileYear",))
+        return KeyedTable(self.table("silver", "ratings", partition_by=("fileYear",)))
 
     @property
     def titles(self) -> KeyedTable:
@@ -67,9 +73,9 @@ class Lakehouse:
         return KeyedTable(self.table("silver", "titles"), key=("id",), sequence_by=CHANGE_ORDER)
 
     @property
-    def credits(self) -> Table:
+    def credits(self) -> KeyedTable:
         """The silver credits."""
-        return self.table("silver", "credits")
+        return KeyedTable(self.table("silver", "credits"))
 
     @property
     def movies(self) -> KeyedTable:
@@ -77,6 +83,12 @@ class Lakehouse:
         return KeyedTable(self.table("gold", "movies"), key=FILM_KEY)
 
 
+def _drop_scratch_namespaces(spark: SparkSession, namespaces: Namespaces) -> None:
+    if is_running(spark):
+        for namespace in namespaces:
+            spark.sql(f"DROP SCHEMA IF EXISTS {namespace} CASCADE")
+
+
 def _claim_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     """Create the namespace if it is absent. One that another lakehouse created would show that one's tables."""
     if not re.fullmatch(r"\w+(\.\w+)*", namespace):

@@ -1,6 +1,8 @@
 """Catalog tables at fixed locations."""
 
 import json
+import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelstrata.storage import files
 
+_FOLDERS = ("even", "odd")
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has finished writing."""
@@ -17,6 +21,9 @@ class MissingTableError(LookupError):
 class Table:
     """An external table of the session's catalog.
 
+    Overwrites take turns between two folders, and the name moves to the new one only once that is complete. So a failed
+    overwrite leaves the earlier rows readable, and a table may be overwritten from its own rows.
+
     A finished write leaves a small manifest beside the data. With it, a later process registers the table again if
     its catalog is not persistent, and a restarted run sees which tables it has already written.
     """
@@ -24,20 +31,41 @@ class Table:
     spark: SparkSession
     name: str
     location: str
+    # Any format that the session can write. It applies from the next overwrite on; readers need not know it.
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        """Whether the table has been created, and no overwrite of it has been left unfinished."""
-        return files.exists(self.spark, self._manifest_path)
+        """Whether the table has been created."""
+        return bool(self.notes())
+
+    def notes(self) -> dict:
+        """What the last finished overwrite recorded; nothing if there was none."""
+        paths = (f"{self.location}/{folder}/_manifest.json" for folder in _FOLDERS)
+        found = (json.loads(files.read_text(self.spark, path)) for path in paths if files.exists(self.spark, path))
+        return max(found, key=lambda notes: notes["version"], default={})
 
     def written_by(self) -> str | None:
         """The id of the run that last overwrote the table, if it gave one."""
-        return self._manifest()["runId"] if self.exists() else None
+        return self.notes().get("runId")
+
+    def stamp(self) -> str:
+        """A text that is different after each overwrite and each `replace_partitions`."""
+        return files.read_text(self.spark, f"{self.folder}/_stamp")
+
+    @property
+    def folder(self) -> str:
+        """Where the current rows lie."""
+        return self._folder(self._stored()["version"])
+
+    @property
+    def schema(self) -> StructType:
+        """The columns in the order in which they were written."""
+        return StructType.fromJson(self._stored()["schema"]).toNullable()
 
     def read(self) -> DataFrame:
         """The stored rows, those that a stream has added since the last read included."""
-        self._register()
+        self.register()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -45,67 +73,77 @@ class Table:
         """The stored values of the table's one partition column, taken from the catalog."""
         if not self.exists():
             return []
-        self._register()
+        self.register()
         return [row.partition.partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
-    def create_if_absent(self, schema: StructType) -> None:
+    def create_if_absent(self, schema: StructType, **notes: object) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._write_manifest(schema, run_id=None)
-        self._register()
-
-    def overwrite(self, rows: DataFrame, run_id: str | None = None) -> None:
-        """Replace the whole table, its schema included."""
-        self._writer(rows, "static").option("path", self.location).saveAsTable(self.name)
-        self._write_manifest(rows.schema, run_id)
-
-    def truncate(self) -> None:
-        """Leave the table without rows, if it exists."""
-        if self.exists():
-            self.overwrite(self.spark.createDataFrame([], self._schema()).limit(0))
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows` and leave the files of all others as they are."""
-        if not self.partition_by:
-            raise ValueError(f"{self.name} has no partitions")
+            self._finish(0, schema, notes)
+        self.register()
+
+    def overwrite(self, rows: DataFrame, run_id: str | None = None, **notes: object) -> None:
+        """Replace the whole table, its schema and format included."""
+        version, draft = self.notes().get("version", -1) + 1, f"{self.name}_draft"
+        if version:
+            # After a stop just before the renaming, the name would still lead to the folder that is now reused.
+            self.register()
+        self._writer(rows, self.file_format, "static").option("path", self._folder(version)).saveAsTable(draft)
+        self._finish(version, rows.schema, {**notes, "runId": run_id})
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
+
+    def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Replace the partitions that occur in `rows`, empty those named, and leave the files of all others alone."""
+        (column,) = self.partition_by
         self.create_if_absent(rows.schema)
-        self._writer(rows, "dynamic").save(self.location)
+        folder, file_format = self.folder, self._stored()["format"]
+        self._restamp(folder)
+        for value in emptied:
+            nothing = rows.drop(column).limit(0)
+            nothing.write.format(file_format).mode("overwrite").save(f"{folder}/{column}={value}")
+        self._writer(rows, file_format, "dynamic").save(folder)
         self.spark.catalog.recoverPartitions(self.name)
+        self._restamp(folder)
 
     def write_partition(self, number: int, rows: DataFrame) -> None:
         """Make `rows` the whole content of one partition of a table that is partitioned by a number."""
         (column,) = self.partition_by
         self.create_if_absent(StructType([*rows.schema, StructField(column, IntegerType())]))
-        rows.write.format(self.file_format).mode("overwrite").save(f"{self.location}/{column}={number:d}")
+        rows.write.format(self._stored()["format"]).mode("overwrite").save(f"{self.folder}/{column}={number:d}")
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({column} = {number:d})")
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.format(self.file_format).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
-
-    def _register(self) -> None:
-        if not self.exists():
-            raise MissingTableError(f"{self.name} has not been written to {self.location}")
+    def register(self) -> None:
+        """Make the table's name lead to its current rows."""
+        stored = self._stored()
+        folder = self._folder(stored["version"])
         if self.spark.catalog.tableExists(self.name):
-            return
-        columns = self._schema().toDDL()
+            described = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect())
+            if described["Location"].rpartition("/")[2] == folder.rpartition("/")[2]:
+                return
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.file_format} {partitions} LOCATION :path",
-            args={"path": self.location},
-        )
+        definition = f"({self.schema.toDDL()}) USING {stored['format']} {partitions}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition} LOCATION :path", args={"path": folder})
         if self.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
 
-    @property
-    def _manifest_path(self) -> str:
-        return f"{self.location}/_manifest.json"
+    def _writer(self, rows: DataFrame, file_format: str, overwrite_mode: str) -> DataFrameWriter:
+        writer = rows.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+
+    def _folder(self, version: int) -> str:
+        return f"{self.location}/{_FOLDERS[version % 2]}"
 
-    def _manifest(self) -> dict:
-        return json.loads(files.read_text(self.spark, self._manifest_path))
+    def _stored(self) -> dict:
+        if notes := self.notes():
+            return notes
+        raise MissingTableError(f"{self.name} has not been written to {self.location}")
 
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._manifest()["schema"]).toNullable()
+    def _restamp(self, folder: str) -> None:
+        files.write_file(self.spark, f"{folder}/_stamp", uuid.uuid4().hex.encode())
 
-    def _write_manifest(self, schema: StructType, run_id: str | None) -> None:
-        files.create_text(self.spark, self._manifest_path, json.dumps({"schema": schema.jsonValue(), "runId": run_id}))
+    def _finish(self, version: int, schema: StructType, notes: dict) -> None:
+        manifest = {**notes, "version": version, "format": self.file_format, "schema": schema.jsonValue()}
+        self._restamp(self._folder(version))
+        files.create_file(self.spark, f"{self._folder(version)}/_manifest.json", json.dumps(manifest).encode())

@@ -19,6 +19,14 @@ def file_stream(spark: SparkSession, batch_bytes: int = 256 * 2**30) -> DataStre
     return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one numbered batch per trigger, for a job that looks for its input itself.
+
+    It never runs dry, so `processAllAvailable` would wait for ever. Start the job without an interval to catch up.
+    """
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def read_inbox(spark: SparkSession, inbox: str, export: str) -> DataFrame:
     """The stream of the Parquet files that arrive at any depth of a folder, under the schema of an export."""
     return file_stream(spark).schema(SCHEMAS[export]).option("recursiveFileLookup", True).parquet(inbox)

@@ -4,25 +4,26 @@ They use no watermark, because no row may be dropped for being late. State is ke
 fact, never as a list per key, so a busy title or day spreads over all partitions.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelstrata.operators.joins import lookup, with_values
+from reelstrata.operators.joins import lacking_key, with_values
 from reelstrata.operators.ranking import first_per_key
-from reelstrata.plans import gold
+from reelstrata.plans import gold, lookups
 from reelstrata.plans.bronze import from_export
-from reelstrata.plans.changes import clean_changes, credits_of, merge_title_changes, ratings_of, touched_films
+from reelstrata.plans.changes import clean_changes, deciding_changes, touched_films
 from reelstrata.plans.silver import clean_credits, clean_ratings
-from reelstrata.session import default_settings
 from reelstrata.sources.datasets import DATASETS, MERGED, Dataset
-from reelstrata.sources.landing import load_settings, stream_dataset
+from reelstrata.sources.landing import SPLIT_ABOVE, LandedFiles
 from reelstrata.storage.keyed import DELETED, KeyedTable
 from reelstrata.storage.lakehouse import CHANGE_ORDER, FILM_KEY, Lakehouse
-from reelstrata.storage.scratch import scratch_slot
+from reelstrata.storage.scratch import materialize, release, scratch_slot
 from reelstrata.storage.tables import Table
-from reelstrata.streaming.inbox import file_stream
+from reelstrata.streaming.inbox import file_stream, ticks
 from reelstrata.streaming.sinks import append_stream, for_each_batch, upsert_stream
 
 LATE_AFTER = "24 hours"
@@ -32,15 +33,34 @@ _ENRICHED_CHANGE = (
 
 
 def landed_table(lake: Lakehouse, dataset: Dataset) -> Table:
-    """The bronze table that `follow_landing` appends to."""
-    return lake.table("bronze", f"{dataset.table}_live")
+    """The bronze table that `follow_landing` appends to, one partition per `batch`."""
+    return lake.table("bronze", f"{dataset.table}_live", partition_by=("batch",))
+
+
+def follow_landing(
+    lake: Lakehouse, landing: str, dataset: Dataset, every: str | None = None, split_above: int = SPLIT_ABOVE
+) -> StreamingQuery:
+    """Append the records of a dataset's CSV files to bronze as the files land, each with its file's `path`.
 
+    Each batch searches the folder as a full load does, and takes the files that are not yet in a table of loaded paths.
+    Spark's file stream would pass over folders that begin with `_` or `.`, and hold every path it has seen in memory.
+    """
+    records = landed_table(lake, dataset)
+    loaded = lake.table("bronze", f"{dataset.table}_live_files", partition_by=("batch",))
+    columns = [*dataset.columns, *(["fileYear"] if dataset.yearly else []), "path"]
+    records.create_if_absent(StructType.fromDDL(f"{' string, '.join(columns)} string, batch int"))
+    loaded.create_if_absent(StructType.fromDDL("path string, batch int"))
+
+    def load(_: DataFrame, batch: int) -> None:
+        landed = LandedFiles.find(lake.spark, landing, split_above)
+        earlier = loaded.read().where(F.col("batch") < batch)
+        new = materialize(lacking_key(landed.of(dataset).listing, earlier, ["path"]))
+        if not new.isEmpty() or str(batch) in records.partition_values():
+            records.write_partition(batch, replace(landed, listing=new).read(dataset).select(columns))
+            loaded.write_partition(batch, new.select("path"))
+        release(landed.listing, new)
 
-def follow_landing(lake: Lakehouse, landing: str, dataset: Dataset, every: str | None = None) -> StreamingQuery:
-    """Append the records of a dataset's CSV files to bronze as the files land, each with its file's `path`."""
-    records = stream_dataset(lake.spark, file_stream(lake.spark), landing, dataset)
-    with default_settings(lake.spark, load_settings(lake.spark)):
-        return append_stream(records, landed_table(lake, dataset), every)
+    return for_each_batch(ticks(lake.spark), records, load, every)
 
 
 def ratings_table(lake: Lakehouse) -> Table:
@@ -56,13 +76,16 @@ def follow_ratings(lake: Lakehouse, raw_ratings: DataFrame, every: str | None =
 def follow_landed_ratings(lake: Lakehouse, every: str | None = None) -> StreamingQuery:
     """As `follow_ratings`, from the merged ratings that `follow_landing` loads. Use one of the two, not both."""
     bronze = landed_table(lake, MERGED)
-    rows = file_stream(lake.spark).load(bronze.location, bronze.file_format, bronze.read().schema)
-    return _append_new_ratings(lake, rows.drop("path"), every)
+    # A batch that is run again replaces its files, and the new ones hold its rows.
+    reader = file_stream(lake.spark).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    rows = reader.load(bronze.folder, bronze.file_format, bronze.read().drop("path", "batch").schema)
+    return _append_new_ratings(lake, rows, every)
 
 
 def _append_new_ratings(lake: Lakehouse, bronze: DataFrame, every: str | None) -> StreamingQuery:
-    # The state holds each row's SHA-256 alone.
-    ratings = clean_ratings(bronze).withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+    # The state holds each row's SHA-256 alone. Adding zero gives 0 and -0, which are equal, one spelling.
+    ratings = clean_ratings(bronze).withColumn("imdbScore", F.col("imdbScore") + 0.0)
+    ratings = ratings.withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
     return append_stream(ratings.dropDuplicates(["fingerprint"]).drop("fingerprint"), ratings_table(lake), every)
 
 
@@ -132,7 +155,8 @@ def follow_movies_per_year(lake: Lakehouse, raw_changes: DataFrame, every: str |
     before its own revision, so running it again gives the same counts.
     """
     names, report = title_names_table(lake), movies_per_year_table(lake)
-    name_columns, store = ["id", "type", *FILM_KEY], scratch_slot(lake.spark)
+    name_columns = ["id", "type", *FILM_KEY]
+    store_changes, store_films = scratch_slot(lake.spark), scratch_slot(lake.spark)
 
     def counted(films: DataFrame, each: int) -> DataFrame:
         return films.select("releaseYear", F.lit(each).alias("Movies"))
@@ -141,12 +165,11 @@ def follow_movies_per_year(lake: Lakehouse, raw_changes: DataFrame, every: str |
         return counts.groupBy("releaseYear").agg(F.sum("Movies").alias("Movies"))
 
     def update(changes: DataFrame, batch: int) -> None:
-        merge_title_changes(names, changes, revision=batch)
-        touched = store(touched_films(names, changes))
-        old, new = (
-            lookup(gold.films_of(names.read(before=revision)), touched, FILM_KEY, "left_semi", nulls_match=True)
-            for revision in (batch, batch + 1)
-        )
+        deciding = store_changes(deciding_changes(changes))
+        names.upsert(deciding, revision=batch)
+        touched = store_films(touched_films(names, deciding, before=batch))
+        by_film = lookups.movies_by_film(names)
+        old, new = (gold.films_of(by_film.rows_for(touched, before=revision)) for revision in (batch, batch + 1))
         counts = totals(report.read(before=batch).union(counted(old, -1)).union(counted(new, 1)))
         report.upsert(counts.withColumn(DELETED, F.col("Movies") == 0), revision=batch)
 
@@ -171,7 +194,7 @@ def follow_enriched_changes(lake: Lakehouse, raw_changes: DataFrame, every: str
     def enrich(batch_rows: DataFrame, batch: int) -> None:
         # This also moves the joins out of the stream's own session, where no adaptive execution would split a hot key.
         changes = store(batch_rows)
-        ratings, credits = ratings_of(changes, lake.ratings.read()), credits_of(changes, lake.credits.read())
+        ratings, credits = lookups.ratings_and_directors(lake, changes)
         best = first_per_key(gold.contending_pairings(changes, ratings), ["changeId"], gold.pairing_order())
         table.write_partition(batch, gold.with_director(best, credits).to(StructType.fromDDL(_ENRICHED_CHANGE)))
 

@@ -21,7 +21,7 @@ def stream_bronze_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     for arrivals in deliveries(read_export(spark, data_dir, "landing_files"), arrival="modified_at"):
         restore_files(arrivals, landing)
         jobs.follow_landing(lake, landing, MERGED).awaitTermination()
-    return jobs.landed_table(lake, MERGED).read()
+    return jobs.landed_table(lake, MERGED).read().drop("batch")
 
 
 def stream_silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def append_stream(rows: DataFrame, table: Table, every: str | None = None) -> St
     The query stops once it has caught up, unless `every` gives an interval such as '1 minute' at which to go on.
     """
     table.create_if_absent(rows.schema)
-    return _start(rows.writeStream.format(table.file_format).option("path", table.location), table, every)
+    return _start(rows.writeStream.format(table.file_format).option("path", table.folder), table, every)
 
 
 def upsert_stream(aggregates: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:

@@ -1,26 +1,41 @@
 """Catalogue changes give the same tables in whatever order, and however often, they are delivered."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 
-from reelstrata.plans import changes, gold, history
+from reelstrata.plans import changes, gold, history, reports
 from reelstrata.plans.bronze import from_export
 from reelstrata.plans.snapshot import Snapshot
+from reelstrata.plans.steps import run_steps
 from reelstrata.sources.exports import SCHEMAS
-from tests.helpers import assert_matches_plain_sql, assert_same_rows, change, frame, write_exports
+from reelstrata.storage.keyed import KeyedTable
+from tests.helpers import (
+    assert_matches_plain_sql,
+    assert_same_rows,
+    change,
+    executed_plan,
+    frame,
+    settings,
+    write_exports,
+)
 
 
 def test_deliveries_may_come_backwards_and_twice(spark, awkward):
     snapshot = Snapshot(spark, awkward)
     lake = snapshot.stored_silver()
     gold.run_gold(lake)
+    run_steps(spark, reports.report_steps(lake))
     first, second, third = snapshot.change_deliveries()
     for delivery in (third, first, second, first):
         changes.apply_changes(lake, delivery)
         history.record_history(lake, delivery)
-    assert_matches_plain_sql(lake.titles.read(), awkward, "titles_upsert")
-    assert_matches_plain_sql(lake.movies.read(), awkward, "gold_incremental_refresh")
+    assert_matches_plain_sql(spark.table(lake.titles.name), awkward, "titles_upsert")
+    assert_matches_plain_sql(spark.table(lake.movies.name), awkward, "gold_incremental_refresh")
+    for name in reports.REPORTS:
+        rebuilt = reports.report_on(gold.gold_step(lake).rows(), name)
+        assert_same_rows(spark.table(f"{lake.namespaces.gold}.{name}"), rebuilt)
     assert_matches_plain_sql(history.title_versions(lake), awkward, "title_history")
 
 
@@ -41,7 +56,7 @@ def test_a_stopped_delivery_is_rerun_and_rewrites_only_the_films_it_touches(spar
 
     films = lake.movies.read().select("title", "imdbScore")
     assert_same_rows(films, [("Dawn", 5.0), ("Dusk", 9.0), ("Untouched", 7.0)])
-    assert_same_rows(lake.movies.revisions.read().select("title"), [("Dawn",), ("Dusk",), ("Ebb",)])
+    assert_same_rows(lake.movies.revisions.read().select("title").distinct(), [("Dawn",), ("Dusk",), ("Ebb",)])
 
 
 def test_redelivered_ratings_rewrite_only_the_films_they_alter(spark, tmp_path):
@@ -58,5 +73,26 @@ def test_redelivered_ratings_rewrite_only_the_films_they_alter(spark, tmp_path):
         changes.apply_ratings(lake, delivery)
 
     assert_same_rows(lake.movies.read().select("title", "imdbScore"), zip(names, [6.0, 4.0, 9.0, 5.0], strict=True))
-    assert_same_rows(lake.movies.revisions.read().select("title"), [("Corrected",), ("Withdrawn",)])
+    assert_same_rows(lake.movies.revisions.read().select("title").distinct(), [("Corrected",), ("Withdrawn",)])
     assert lake.ratings.read().count() == 4
+
+
+def test_a_delivery_of_one_row_reads_only_its_buckets(spark, exports):
+    lake = Snapshot(spark, exports).stored_silver()
+    gold.run_gold(lake)
+    raw = frame(spark, SCHEMAS["title_changes"], [change(1, id="tm1", type="MOVIE", title="New", imdb_id="tt1")])
+    plans, materialize, replace = [], changes.materialize, KeyedTable.replace
+
+    def noted(rows):
+        plans.append(executed_plan(rows))
+        return rows
+
+    with (
+        settings(spark, {"spark.sql.adaptive.enabled": "false"}),
+        patch.object(changes, "materialize", lambda rows: materialize(noted(rows))),
+        patch.object(KeyedTable, "replace", lambda table, keys, rows: replace(table, keys, noted(rows))),
+    ):
+        changes.apply_changes(lake, changes.clean_changes(raw))
+    scans = re.findall(r"FileScan parquet \w+\.\w+\.(\w+)\[.*PartitionFilters: \[(.*?)\]", "\n".join(plans))
+    assert {table for table, _ in scans} == {"titles_by_id", "titles_by_film", "ratings_by_id", "credits_of_directors"}
+    assert all(re.search(r"key_bucket#\d+L = \d", condition) for _, condition in scans)

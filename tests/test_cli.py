@@ -85,6 +85,7 @@ def test_layers_run_one_by_one_and_then_take_changes(spark, landing, tmp_path, a
     main(["follow", "movies-per-year", "--inbox", str(inbox), *lake])
     main(["apply-changes", str(inbox), *lake])
     assert answer("sql", "SELECT * FROM movies_per_year_live", *lake) == [(2010, 2)]
+    assert_same_rows(spark.table(f"{lake[-1]}.movies"), GOLD_ROWS[:2])
     main(["compact", *lake])
     assert_same_rows(spark.table(f"{lake[-1]}.movies"), GOLD_ROWS[:2])
     assert answer("gold", "--differences", *lake) == []
@@ -98,6 +99,21 @@ def test_a_redelivered_year_reaches_gold(landing, tmp_path, answer):
     assert years == [("2010", 3, 3, 360_987), ("2025", 1, 1, 1000)]
     scores = answer("sql", "SELECT title, imdbScore FROM movies", *lake)
     assert_same_rows(scores, [("Dawn", 7.4), ("Ebb", 5.5), ("Old", 8.5)])
+    assert_same_rows(answer("sql", f"SELECT * FROM {lake[-1]}.top_directors", *lake), [("Ann", 1), ("Outranked", 1)])
+
+    emptied = write_files(tmp_path / "emptied", dict.fromkeys(correction, RATINGS_HEADER))
+    assert answer("reload-years", *lake, "--landing", emptied) == years[:1]
+    assert ("Old", 4.0) in answer("sql", "SELECT title, imdbScore FROM movies", *lake)
+
+
+def test_synced_tables_can_be_traced_and_read_as_of_a_moment(landing, tmp_path, answer):
+    lake = lake_options(tmp_path / "lake")
+    main(["sync", *lake, *landing, "--format", "json"])
+    assert ("Old", None, "tm4", "catalog/titles.csv", 4, None, None, None, None) in answer("lineage", *lake)
+    delivery = write_exports(tmp_path / "changes", title_changes=[change(1, id="tm4", deleted=True)])
+    main(["periods", f"{delivery}/title_changes.parquet", *lake])
+    assert_same_rows(answer("as-of", "2026-01-01T00:59", *lake), GOLD_ROWS)
+    assert answer("as-of", "2026-01-01T01:00", "--report", "movies_per_year", *lake) == [(2010, 2)]
 
 
 def test_restored_files_stream_through_bronze_into_silver(spark, tmp_path, answer):

@@ -36,10 +36,20 @@ def test_files_become_gold_and_reports(lake, tmp_path, file_format, options):
 
 def test_inferred_types_fit_the_values(spark, tmp_path):
     landing = bronze.Landing(write_files(tmp_path, LANDED_FILES), infer_types=True)
-    types = dict(bronze.from_landing(spark, landing, MERGED).dtypes)
+    types = dict(landing.rows(landing.find_files(spark), MERGED).dtypes)
     assert (types["year"], types["rating"], types["fileYear"]) == ("int", "string", "string")
 
 
+def test_inferred_types_lose_no_value(lake, tmp_path):
+    credits = "person_id,id,name,character,role\n9007199254740993,1,1.10,007,2.5\n9007199254740992,2,2,8,3\n 5,3,3,9,\n"
+    bronze.run_bronze(lake, bronze.Landing(write_files(tmp_path, {"c/credits.csv": credits}), infer_types=True))
+    types = [dtype for _, dtype in bronze.bronze_table(lake, CREDITS).read().dtypes]
+    assert types == ["bigint", "int", "string", "string", "double"]
+    silver.run_silver(lake)
+    expected = [(9007199254740993, "1", "1.10", "007"), (9007199254740992, "2", "2", "8"), (5, "3", "3", "9")]
+    assert_same_rows(lake.credits.read().drop("role"), expected)
+
+
 def test_a_layer_needs_the_stored_layer_before_it(lake):
     with pytest.raises(MissingTableError, match="ratings_merged"):
         silver.run_silver(lake)
@@ -56,20 +66,21 @@ def test_a_restarted_refresh_keeps_what_it_had_finished(spark, lake, awkward):
     assert_matches_plain_sql(lake.movies.read(), awkward, "gold_movies")
 
     refresh.refresh_layers(lake, steps, run_id="tuesday")
-    assert finished.isdisjoint(data_files(lake.root))
+    tables = [*(step.table for step in steps), lake.ratings]
+    assert all(finished.isdisjoint(data_files(table.base.folder)) for table in tables)
     assert_matches_plain_sql(lake.movies.read(), awkward, "gold_movies")
 
 
 def test_a_reload_replaces_the_delivered_years_alone(spark, lake, awkward):
     ratings = Snapshot(spark, awkward).bronze(MERGED)
     silver.reload_rating_years(lake, ratings.where("fileYear <= '2024'"))
-    untouched = data_files(f"{lake.ratings.location}/fileYear=2012")
+    untouched = data_files(f"{lake.ratings.base.folder}/fileYear=2012")
     delivery = ratings.where("fileYear >= '2024'").withColumn("title", F.lit("Corrected"))
     for _ in range(2):
         silver.reload_rating_years(lake, delivery)
     expected = silver.clean_ratings(ratings.where("fileYear < '2024'").union(delivery)).distinct()
     assert_same_rows(lake.ratings.read().select(*expected.columns), expected)
-    assert untouched and untouched == data_files(f"{lake.ratings.location}/fileYear=2012")
+    assert untouched and untouched == data_files(f"{lake.ratings.base.folder}/fileYear=2012")
 
 
 def test_the_audit_names_every_broken_promise(spark, awkward):

@@ -1,21 +1,48 @@
 """Reading real files from a landing folder. The broken files are made up for the tests."""
 
+import csv
+import io
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from reelstrata.quality.landing import field_types, ragged_records
-from reelstrata.sources.archive import archived_headers, archived_records, restore_files
-from reelstrata.sources.csv_files import Dialect, read_csv
-from reelstrata.sources.datasets import ADVANCED, CREDITS, MERGED, TITLES
+from reelstrata.plans import bronze, silver
+from reelstrata.plans.queries import bronze_merged_by_name
+from reelstrata.quality.landing import csv_inventory
+from reelstrata.sources.archive import archived_headers, restore_files
+from reelstrata.sources.datasets import ADVANCED, CREDITS, DATASETS, MERGED, TITLES
 from reelstrata.sources.deliveries import deliveries
 from reelstrata.sources.exports import read_export
-from reelstrata.sources.headers import read_dataset_by_name
-from reelstrata.sources.landing import read_dataset, read_records
-from reelstrata.sources.listing import list_files, read_headers
-from tests.helpers import assert_same_rows, executed_plan, frame, rows_of, write_files
+from reelstrata.sources.headers import read_by_name
+from reelstrata.sources.landing import LandedFiles
+from reelstrata.sources.listing import list_files
+from reelstrata.streaming import jobs
+from tests.helpers import assert_matches_plain_sql, assert_same_rows, executed_plan, frame, rows_of, write_files
+
+AT_ANY_SIZE = pytest.mark.parametrize("split_above", [0, 7, 10**12])
+
+TRICKY_FILES = {
+    "r/Data/_old/merged_movies_data_1.csv": 'Title,Link\r\n"ends\r"\r\n\r\n\rleads,x\nlone\rreturn,"y\r"\n  \n',
+    "_r/.s/Data/2020/merged_movies_data_10:30.csv": 'Title\nA 5" Reel,"a\nb"\nA 7" Reel',
+    "catalog/.b3/titles.csv": 'id\n#1,"",\n"tm2\n',
+    "catalog/_b2/10:30/credits.csv": 'person_id,id\n1,a\rb\r\n   \n\r\n2,"open\n3,c',
+}
+# The first two fields of their records.
+TRICKY_ROWS = {
+    MERGED: [
+        ("ends\r", None),
+        ("\rleads", "x"),
+        ("lone\rreturn", "y\r"),
+        ("  ", None),
+        ('A 5" Reel', "a\nb"),
+        ('A 7" Reel', None),
+    ],
+    TITLES: [("#1", None), ("tm2\n", None)],
+    CREDITS: [("1", "a\rb"), ("   ", None), ("2", "open"), ("3", "c")],
+}
 
 
 @pytest.fixture(scope="module", params=["awkward", "exports"])
@@ -32,85 +59,108 @@ def landing(archive, tmp_path_factory) -> str:
 
 
 def test_restored_files_are_listed_with_their_sizes(spark, archive, landing):
-    assert_same_rows(list_files(spark, landing), archive.select("path", F.octet_length("content")))
+    listed = list_files(spark, landing).select("path", "sizeBytes")
+    assert_same_rows(listed, archive.select("path", F.octet_length("content")))
 
 
-def test_a_folder_gives_the_headers_and_records_of_its_archive(spark, archive, landing):
-    assert_same_rows(read_headers(spark, landing), archived_headers(archive))
-    records = read_records(spark, landing)
-    for split_above in (2000, 10**9):
-        assert_same_rows(records, archived_records(archive, split_above).select(*records.columns))
+def test_a_folder_gives_the_headers_of_its_archive(spark, archive, landing):
+    assert_same_rows(LandedFiles.find(spark, landing).headers(), archived_headers(archive))
 
 
-@pytest.mark.parametrize("dataset", [MERGED, TITLES], ids=lambda dataset: dataset.name)
-def test_large_files_read_in_blocks_give_the_same_rows(spark, landing, dataset, caplog):
-    whole, split = read_dataset(spark, landing, dataset), read_dataset(spark, landing, dataset, split_above=2000)
-    assert split.dtypes == whole.dtypes
-    assert_same_rows(split, whole)
-    assert "stray quote" not in caplog.text
+def test_files_read_in_blocks_give_the_same_rows_and_records(spark, landing):
+    whole, split = LandedFiles.find(spark, landing), LandedFiles.find(spark, landing, split_above=300)
+    assert_same_rows(split.records(), whole.records())
+    for dataset in (MERGED, TITLES, CREDITS):
+        assert split.read(dataset).dtypes == whole.read(dataset).dtypes
+        assert_same_rows(split.read(dataset), whole.read(dataset))
 
 
-def test_large_files_read_in_blocks_give_the_same_records(spark, landing):
-    assert_same_rows(read_records(spark, landing, split_above=2000), read_records(spark, landing))
+@AT_ANY_SIZE
+def test_loads_and_streams_keep_every_file_record_and_value(spark, lake, tmp_path, split_above):
+    root = write_files(tmp_path, TRICKY_FILES)
+    files = LandedFiles.find(spark, root, split_above)
+    for dataset, expected in TRICKY_ROWS.items():
+        assert_same_rows(files.read(dataset).select(dataset.columns[:2]), expected)
+        jobs.follow_landing(lake, root, dataset, split_above=split_above).awaitTermination()
+        assert_same_rows(jobs.landed_table(lake, dataset).read().select(dataset.columns[:2]), expected)
 
 
-def test_a_block_may_begin_anywhere(spark, tmp_path, caplog):
-    """Blocks of four bytes, and files that differ in their padding, put a block's edge at every byte."""
-    description = 'line,"ü"\r\n\n' * 3
-    quoted = description.replace('"', '""')
-    text = f'"i\nd",title\n\ntm1,A,MOVIE,"{quoted}","x\ny"\r\n\r\ntm2,""'
-    contents = {f"{n}/titles.csv": "\N{BYTE ORDER MARK}" + "\n" * n + text for n in range(4)}
-    root = write_files(tmp_path, contents)
-    titles = read_dataset(spark, root, TITLES, split_above=0).select("id", "description", "releaseYear")
-    assert_same_rows(titles, [("tm1", description, "x\ny"), ("tm2", None, None)] * 4)
-    numbers = read_records(spark, root, split_above=0).select("recordNumber", "expectedFields")
-    assert_same_rows(numbers, [(0, 2), (1, 2), (2, 2)] * 4)
-    assert "stray quote" not in caplog.text
+def test_discovery_agrees_with_the_loads(spark, tmp_path):
+    root = write_files(tmp_path, TRICKY_FILES)
+    files = LandedFiles.find(spark, root)
+    loaded = {(row.path, dataset.name) for dataset in DATASETS for row in files.read(dataset).collect()}
+    assert_same_rows(csv_inventory(list_files(spark, root)).select("path", "dataset"), loaded)
 
 
-def test_a_large_file_with_stray_quotes_is_left_to_one_task(spark, tmp_path, caplog):
-    contents = {"a/titles.csv": 'id,title\ntm1,A 5" Reel\ntm2,B\ntm3,A 7" Reel\n', "b/titles.csv": 'id\ntm4\n"tm5\n'}
-    root = write_files(tmp_path, contents)
-    assert_same_rows(read_dataset(spark, root, TITLES, split_above=0), read_dataset(spark, root, TITLES))
-    assert all(f"{path} has a stray quote" in caplog.text for path in contents)
+@AT_ANY_SIZE
+def test_any_values_come_back_as_they_were_written(spark, tmp_path, split_above):
+    chance, out = random.Random(1), io.StringIO()
+    signs = ['"', '"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", ".", "a", "ü", "🎬", "\x00", " "]
+    records = [["".join(chance.choices(signs, k=chance.randrange(6))) for _ in range(3)] for _ in range(300)]
+    csv.writer(out).writerows([["i\nd", "title"], *records])
+    root = write_files(tmp_path, {"c/titles.csv": "\N{BYTE ORDER MARK}" + out.getvalue()})
+    files = LandedFiles.find(spark, root, split_above)
+    expected = [(number, *(field or None for field in record)) for number, record in enumerate(records, 1)]
+    assert_same_rows(files.read(TITLES).select("recordNumber", *TITLES.columns[:3]), expected)
+    assert_same_rows(files.records().select("recordNumber", "expectedFields"), [(number, 2) for number in range(301)])
 
 
-@pytest.mark.parametrize("check", [field_types, ragged_records])
-def test_a_check_splits_each_file_once(spark, awkward, check):
-    plan = executed_plan(check(archived_records(read_export(spark, awkward, "landing_files"))))
-    assert plan.count("regexp_extract_all(content") == 1
+def test_a_large_file_is_shared_out_despite_stray_quotes_and_invalid_bytes(spark, tmp_path):
+    (tmp_path / "c").mkdir()
+    (tmp_path / "c/titles.csv").write_bytes(b"id,title,type\n" + b'tm1,A 5" Reel,"\xff\n\xff\xff\xff"\n' * 2000)
+    titles = LandedFiles.find(spark, str(tmp_path), split_above=501).read(TITLES)
+    assert rows_of(titles.groupBy("title", "type").count()) == [('A 5" Reel', "�\n���", 2000)]
+    assert max(size for _, size in rows_of(titles.groupBy(F.spark_partition_id()).count())) < 2000 / 3
+
+
+def test_a_long_header_is_read_to_its_end(spark, tmp_path):
+    name = "x\n" * 20_000
+    root = write_files(tmp_path, {"c/titles.csv": "\n" * 20_000 + f'"{name}",b\n' + "1,2\n" * 100_000})
+    assert LandedFiles.find(spark, root).headers().first().header == [name, "b"]
+
+
+def test_a_load_splits_and_parses_each_file_once(spark, landing):
+    plan = executed_plan(LandedFiles.find(spark, landing).read(TITLES))
+    assert (plan.count("regexp_extract_all("), plan.count("from_csv(")) == (1, 1)
 
 
 def test_credits_escape_quotes_with_a_backslash(spark, tmp_path):
     lines = ["person_id,id,name", r'1,tm1,"Ab \"Cd\", Ef"', '2,tm1,"Ab ""Cd"" Ef"', "", '3,,"",a,b,extra']
-    credits = read_dataset(spark, write_files(tmp_path, {"c/credits.csv": "\r\n".join(lines)}), CREDITS)
+    credits = LandedFiles.find(spark, write_files(tmp_path, {"c/credits.csv": "\r\n".join(lines)})).read(CREDITS)
     expected = [("1", 'Ab "Cd", Ef', None), ("2", '"Ab ""Cd"" Ef"', None), ("3", None, "b")]
     assert_same_rows(credits.select("personId", "name", "role"), expected)
 
 
-def test_a_glob_takes_its_column_names_from_the_files(spark, tmp_path):
-    write_files(tmp_path, {f"{year}/a.csv": f"Movie Link,gross_US\nx,{year}\n" for year in (2010, 2011)})
-    rows = read_csv(spark.read, f"{tmp_path}/*/a.csv", Dialect.MULTI_LINE)
-    assert rows.columns == ["movieLink", "grossUs"]
-    assert_same_rows(rows, [("x", "2010"), ("x", "2011")])
-
-
-def test_reading_by_name_follows_each_header_and_keeps_new_columns(spark, tmp_path):
+def test_reading_by_name_follows_each_header_and_keeps_every_named_column(spark, tmp_path):
     contents = {
         "2010": "Oscars Won,BUDGET,movie_link\n2,$1,a\n",
-        "2011": "Oscars Won,BUDGET,movie_link\r\n0,$2,b\r\n",
-        "2012": "Movie Link,note,movielink\nc,ignored,again\n",
+        "2011": "oscarswon,BUDGET,movie_link,***\r\n0,$2,b,nameless\r\n",
+        "2012": "Movie Link,Path,movielink\nc,only here,again\n",
         "2013": "",
     }
     files = {f"r/Data/{year}/advanced_movies_details_1.csv": text for year, text in contents.items()}
-    rows = read_dataset_by_name(spark, write_files(tmp_path, files), ADVANCED)
-    assert rows.columns == [*ADVANCED.columns, "oscarsWon", "fileYear", "path"]
+    rows = read_by_name(LandedFiles.find(spark, write_files(tmp_path, files)), ADVANCED)
+    assert rows.columns == [*ADVANCED.columns, "oscarsWon", "path_", "fileYear", "path", "recordNumber"]
     assert_same_rows(
-        rows.select("movieLink", "budget", "oscarsWon", "fileYear"),
-        [("a", "$1", "2", "2010"), ("b", "$2", "0", "2011"), ("c", None, None, "2012")],
+        rows.select("movieLink", "budget", "oscarsWon", "path_", "fileYear"),
+        [("a", "$1", "2", None, "2010"), ("b", "$2", "0", None, "2011"), ("c", None, None, "only here", "2012")],
     )
 
 
+def test_the_declared_columns_are_filled_by_name(spark, data_dir):
+    loaded = bronze_merged_by_name(spark, data_dir).select(*MERGED.columns, "fileYear")
+    assert_matches_plain_sql(loaded, data_dir, "declared_columns_by_name")
+
+
+def test_a_column_of_one_file_reaches_silver(lake, tmp_path):
+    contents = {"2020": "Title\nDawn\n", "2021": "Title\nEbb\n", "2022": "Title,Writers,Runtime\nFlow, Ann ,long\n"}
+    root = write_files(tmp_path, {f"r/Data/{year}/merged_movies_data_1.csv": text for year, text in contents.items()})
+    bronze.run_bronze(lake, bronze.Landing(root, by_name=True))
+    silver.run_silver(lake)
+    expected = [("Dawn", None, None), ("Ebb", None, None), ("Flow", "Ann", "long")]
+    assert_same_rows(lake.ratings.read().select("title", "writers", "runtime_"), expected)
+
+
 def test_an_archived_path_cannot_leave_the_landing_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="outside the landing folder"):
         restore_files(frame(spark, "path string, content string", [("../escaped.csv", "x")]), f"{tmp_path}/landing")

@@ -1,5 +1,6 @@
 """Tables, upserts and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock, patch
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from reelstrata.storage import keyed
 from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse, Namespaces
-from reelstrata.storage.scratch import materialize, shared_folder
+from reelstrata.storage.scratch import materialize, release, shared_folder
 from reelstrata.storage.tables import MissingTableError, Table
 from tests.helpers import assert_same_rows, executed_plan, frame
 
@@ -31,17 +33,51 @@ def test_a_later_process_finds_tables_and_partitions(spark, lake):
     assert_same_rows(reopened(lake).ratings.read(), [(1, "2010"), (2, "2011")])
 
 
-def test_an_unfinished_overwrite_is_not_mistaken_for_a_table(spark, lake):
+def failing(rows):
+    return rows.withColumn("x", F.raise_error("stop").cast("int"))
+
+
+def test_an_unfinished_first_write_is_not_mistaken_for_a_table(spark, lake):
     table = lake.table("bronze", "t")
-    table.overwrite(spark.range(3), run_id="monday")
-    assert table.written_by() == "monday"
     with pytest.raises(SparkRuntimeException):
-        table.overwrite(spark.range(3).select(F.raise_error("stop").cast("int").alias("id")), run_id="tuesday")
+        table.overwrite(failing(spark.range(3)), run_id="monday")
     assert table.written_by() is None
     with pytest.raises(MissingTableError):
         table.read()
 
 
+def test_a_failed_overwrite_leaves_the_earlier_rows_readable_by_name(spark, lake):
+    table = KeyedTable(lake.table("silver", "t"), key=("id",))
+    for _ in range(2):
+        table.overwrite(spark.range(2), run_id="monday")
+        table.upsert(spark.range(5, 6))
+        with pytest.raises(SparkRuntimeException):
+            table.overwrite(failing(spark.range(3)), run_id="tuesday")
+        assert table.written_by() == "monday"
+        for rows in (spark.table(table.name), table.read()):
+            assert_same_rows(rows, [(0,), (1,), (5,)])
+
+
+def test_readers_need_not_know_the_format(spark, lake):
+    rows = [(2**63 - 1, "", None, "2010"), (None, 'a\r\n"ü"', None, "2011"), (0, None, None, "2011")]
+    later = reopened(lake)
+    for file_format in ("orc", "json", "parquet"):
+        table = replace(lake, file_format=file_format).ratings
+        table.overwrite(frame(spark, "a bigint, b string, c double, fileYear string", rows))
+        assert all(path.endswith(file_format) for path in spark.table(table.name).inputFiles())
+        assert_same_rows(spark.table(table.name), rows)
+        assert_same_rows(later.ratings.read(), rows)
+
+
+def test_scratch_namespaces_go_when_python_ends(spark):
+    with patch("atexit.register") as register:
+        lake = Lakehouse.scratch(spark)
+    lake.movies.overwrite(spark.range(1))
+    at_exit, *arguments = register.call_args.args
+    at_exit(*arguments)
+    assert not any(map(spark.catalog.databaseExists, lake.namespaces))
+
+
 def test_namespaces_must_be_plain_names(spark, tmp_path):
     with pytest.raises(ValueError, match="not a valid namespace"):
         Lakehouse.open(spark, str(tmp_path), Namespaces(bronze="a b"))
@@ -62,6 +98,7 @@ def test_upserts_replace_add_and_delete_by_key(spark, lake):
     table.upsert(frame(spark, "k int, v string", [(1, "new"), (4, "added"), (None, None)]))
     table.upsert(frame(spark, "k int, v string, deleted boolean", [(2, "", True), (4, "again", False), (9, "", True)]))
     expected = [(1, "new"), (3, "d"), (4, "again"), (None, None)]
+    assert_same_rows(spark.table(table.name), expected)
     assert_same_rows(table.read(), expected)
     assert_same_rows(table.read(before=1, only=frame(spark, "k int", [(2,), (4,)])), [(2, "c"), (4, "added")])
     assert_same_rows(KeyedTable(reopened(lake).table("silver", "t"), key=("k",)).read(), expected)
@@ -82,23 +119,45 @@ def test_an_older_change_loses_even_after_compaction(spark, lake):
     assert_same_rows(table.read(), [(1, "new")])
 
 
-@pytest.mark.parametrize("stopped_in", ["t_compacted", "t", "t_revisions"])
+@pytest.mark.parametrize("stopped_in", ["t_base", "t_revisions"])
 def test_a_stopped_compaction_loses_nothing(spark, lake, stopped_in):
     table, schema = KeyedTable(lake.table("silver", "t"), ("k",), ("at",)), "k int, v string, at int"
     table.overwrite(frame(spark, "k int, v string", [(1, "a"), (2, "b")]))
     table.upsert(frame(spark, schema, [(1, "new", 5)]))
     overwrite = Table.overwrite
 
-    def failing(target: Table, rows, run_id=None):
-        fails = target.name.endswith(f".{stopped_in}")
-        overwrite(target, rows.withColumn("x", F.raise_error("stop").cast("int")) if fails else rows, run_id)
+    def stopping(target: Table, rows, *more, **notes):
+        overwrite(target, failing(rows) if target.name.endswith(f".{stopped_in}") else rows, *more, **notes)
 
-    with patch.object(Table, "overwrite", failing), pytest.raises(SparkRuntimeException):
+    with patch.object(Table, "overwrite", stopping), pytest.raises(SparkRuntimeException):
         table.compact()
+    assert_same_rows(spark.table(table.name), [(1, "new"), (2, "b")])
     table.upsert(frame(spark, schema, [(1, "old", 4), (3, "c", 4)]))
     assert_same_rows(table.read(), [(1, "new"), (2, "b"), (3, "c")])
 
 
+def test_revisions_stay_few_and_the_last_can_still_be_repeated(spark, lake):
+    table, schema = KeyedTable(lake.table("silver", "t"), ("k",)), "k int, v int, deleted boolean"
+    table.overwrite(frame(spark, "k int, v int", [(-1, 0), (-2, 0)]))
+    table.upsert(frame(spark, schema, [(-1, 0, True)]), revision=0)
+    with patch.object(keyed, "MOST_REVISIONS", 3):
+        for batch in range(1, 10):
+            for value in (-1, batch):
+                table.upsert(frame(spark, schema, [(batch % 2, value, False)]), revision=batch)
+            assert len(table.revision_numbers()) <= 3
+    assert_same_rows(spark.table(table.name), [(-2, 0), (0, 8), (1, 9)])
+    assert_same_rows(table.read(before=9), [(-2, 0), (0, 8), (1, 7)])
+
+
+def test_only_own_intermediate_results_can_be_released(spark):
+    stored = materialize(spark.range(5))
+    folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    release(stored)
+    assert not folder.exists()
+
+
 def test_a_few_changes_do_not_make_a_read_shuffle_the_base(spark, lake):
     table = KeyedTable(lake.table("silver", "t"), key=("id",))
     table.overwrite(spark.range(100))

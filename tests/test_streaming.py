@@ -1,6 +1,7 @@
 """The streaming jobs lose and repeat nothing when they die between writing a batch and recording it."""
 
 import os
+import time
 from pathlib import Path
 
 import pytest
@@ -55,15 +56,25 @@ def test_a_file_is_loaded_once_however_old_its_time_stamp(lake, tmp_path):
     os.utime(tmp_path / old, (1, 1))
 
     running = jobs.follow_landing(lake, landing, MERGED, every="100 milliseconds")
-    running.processAllAvailable()
+    deadline = time.monotonic() + 120
+    while len(running.recentProgress) < 2 and time.monotonic() < deadline:
+        running.awaitTermination(1)
     running.stop()
     loaded = jobs.landed_table(lake, MERGED).read().select("title", "path")
     assert_same_rows(loaded, [("New", new), ("Old", old), ("Old", old)])
 
 
 def test_landed_ratings_flow_on_to_silver(lake, tmp_path):
-    for number, records in enumerate(["Dawn\n", " Dawn \nEbb\n"]):
+    for number, records in enumerate(["Dawn,,,,,0\n", " Dawn ,,,,,-0\nEbb\n"]):
         landing = write_files(tmp_path, {f"r/Data/2020/merged_movies_data_{number}.csv": f"Title\n{records}"})
         jobs.follow_landing(lake, landing, MERGED).awaitTermination()
         jobs.follow_landed_ratings(lake).awaitTermination()
     assert_same_rows(jobs.ratings_table(lake).read().select("title"), [("Dawn",), ("Ebb",)])
+
+
+def test_a_resumed_job_catches_up_with_files_in_new_hidden_folders(lake, tmp_path):
+    for folder in ("2020", "_late"):
+        landing = write_files(tmp_path, {f"r/Data/{folder}/merged_movies_data_1.csv": f"Title\n{folder}\n"})
+        jobs.follow_landing(lake, landing, MERGED).awaitTermination()
+        forget_last_batch(lake)
+    assert_same_rows(jobs.landed_table(lake, MERGED).read().select("title"), [("2020",), ("_late",)])
