@@ -1,5 +1,7 @@
 """Hashes, runs and spans over NumPy arrays, and moving bytes between them and Arrow."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -62,6 +64,16 @@ def is_first(ordered: np.ndarray) -> np.ndarray:
     return first
 
 
+def distinct_per_run(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of each run between two offsets, and the new offsets."""
+    values = values.copy()
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    distinct = is_first(values)
+    distinct[offsets[offsets < len(values)]] = True
+    return values[distinct], offsets - np.searchsorted(np.flatnonzero(~distinct), offsets)
+
+
 def among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The positions of those hashes that are wanted. A table of low bits spares most of them the search."""
     mask = 2 ** min(len(wanted).bit_length() + 5, 26) - 1

@@ -1,11 +1,11 @@
 """Shingle sets and their MinHash bands, by one-permutation hashing with optimal densification (Shrivastava, 2017)."""
 
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 
-from reelstrata.llm.arrays import GOLDEN, is_first, mix, offsets_of, ranges, window_hashes
+from reelstrata.llm.arrays import GOLDEN, distinct_per_run, mix, offsets_of, ranges, window_hashes
 from reelstrata.llm.words import LOWER_CASE, Words
 
 BINS = 256
@@ -25,12 +25,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.insert(words.hashes(), np.repeat(words.offsets[1:], padding), 0)
     counts = np.maximum(words.counts + padding - size + 1, 0)
     shingles = window_hashes(hashes, size)[ranges(offsets_of(words.counts + padding)[:-1], counts)]
-    offsets = offsets_of(counts)
-    for start, end in pairwise(offsets.tolist()):
-        shingles[start:end].sort()
-    distinct = is_first(shingles)
-    distinct[offsets[:-1][counts > 0]] = True
-    return shingles[distinct], offsets - np.searchsorted(np.flatnonzero(~distinct), offsets)
+    return distinct_per_run(shingles, offsets_of(counts))
 
 
 def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -30,6 +30,7 @@ from reelstrata.llm.arrays import (
     as_binary,
     as_lists,
     covered,
+    distinct_per_run,
     from_binary,
     is_first,
     offsets_of,
@@ -42,15 +43,17 @@ from reelstrata.session import task_count
 
 WINDOW = 50
 CHUNK_BYTES = 4 * 2**20
-# An anchor with more occurrences than this is crowded. The choice changes the cost, never the result.
+# An anchor is crowded if more texts have it, or one chunk has it more often. This changes the cost, never the result.
 CROWD = 4
 
 _ROW_BYTES = 16
-_PROBES = "bucket long, chunk long, blocks binary, probes binary"
+_NOTHING = -1
+_PROBES = "bucket long, chunk long, blocks binary, probes binary, frequent binary"
 _ANCHORS = "chunk long, anchors array<long>, crowded array<boolean>"
 _HITS = "anchor long, doc_id long, is_block boolean, chunk long, start long, lead long, context binary"
-_WINDOWS = "high long, low long, doc_id long, repeated boolean, chunk long, start long, end long"
-_SPANS = "chunk long, start long, end long"
+# Spans count a chunk's words. One that `follows` another is a repeat only if a repeat starts there.
+_SPANS = "chunk long, start long, end long, follows long"
+_WINDOWS = f"high long, low long, doc_id long, {_SPANS}"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -78,7 +81,7 @@ def remove_repeats(
 
     windows = map_groups(search.crowded_windows, _WINDOWS, "chunk", chunks, anchors)
     dated = windows.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("high", "low")))
-    later = dated.where("repeated or doc_id > earliest").select("chunk", "start", "end")
+    later = dated.where("doc_id is null or doc_id > earliest").select(extended.columns)
 
     return map_groups(_cut, _RESULT, "chunk", chunks, extended.union(later))
 
@@ -114,24 +117,30 @@ class _Search:
         return (self.window + 1) // 2
 
     def probes(self, number: int, rows: pa.Table) -> Columns:
-        """A chunk's blocks and probes for each bucket, in 32 bits each. A chance hit just fails to extend."""
+        """For each bucket, the keys of a chunk's blocks, of each text's probes, and of those it has often.
+
+        A key travels in 32 bits. A chance hit just fails to extend.
+        """
         chunk = _Chunk(rows)
         starts, keys = self._keys(chunk)
-        blocks = np.unique(keys[self._is_block(chunk, starts)])
-        keys.sort()
-        enough = self.crowd + 1
-        keys = np.concatenate([keys[:enough], keys[enough:][keys[enough:] != keys[:-enough]]])
-        buckets = (keys >> 32)[is_first(keys >> 32)]
-
-        def by_bucket(ordered: np.ndarray) -> pa.Array:
-            return as_binary(ordered.astype("<u4"), np.append(np.searchsorted(ordered, buckets << 32), len(ordered)))
-
-        return {"bucket": buckets, "chunk": number, "blocks": by_bucket(blocks), "probes": by_bucket(keys)}
+        probes = np.sort(distinct_per_run(keys, np.searchsorted(starts, chunk.words.offsets))[0])
+        every = np.sort(keys)
+        sent = {
+            "blocks": np.unique(keys[self._is_block(chunk, starts)]),
+            "probes": probes[~_comes_after(probes, self.crowd + 2)],
+            "frequent": np.unique(every[_comes_after(every, self.crowd)]),
+        }
+        buckets = (probes >> 32)[is_first(probes >> 32)]
+        edges = np.append(buckets, self.parts) << 32
+        by_bucket = {name: as_binary(own.astype("<u4"), np.searchsorted(own, edges)) for name, own in sent.items()}
+        return {"bucket": buckets, "chunk": number, **by_bucket}
 
     def anchors_hit(self, bucket: int, rows: pa.Table) -> Columns:
-        """Tell each chunk which of its probes met an anchor that occurs more than once, and if that is crowded."""
-        probes, offsets = from_binary(rows["probes"].combine_chunks(), "<u4")
-        at = among(probes, from_binary(rows["blocks"].combine_chunks(), "<u4")[0])
+        """Tell each chunk which of its probes met an anchor that several texts have, and whether that is crowded."""
+        (probes, offsets), (blocks, _), (frequent, _) = (
+            from_binary(rows[name].combine_chunks(), "<u4") for name in ("probes", "blocks", "frequent")
+        )
+        at = among(probes, blocks)
         _, which, counts = np.unique(probes[at], return_inverse=True, return_counts=True)
         at, counts = at[counts[which] > 1], counts[which][counts[which] > 1]
         per_chunk = np.diff(np.searchsorted(at, offsets))
@@ -139,7 +148,7 @@ class _Search:
         return {
             "chunk": rows["chunk"].to_numpy()[per_chunk > 0],
             "anchors": as_lists(probes[at].astype(np.int64) | bucket << 32, offsets),
-            "crowded": as_lists(counts > self.crowd, offsets),
+            "crowded": as_lists((counts > self.crowd) | np.isin(probes[at], frequent), offsets),
         }
 
     def rare_hits(self, number: int, rows: pa.Table, anchors: pa.Table) -> Columns:
@@ -170,16 +179,17 @@ class _Search:
                         back = _agreeing(words[: hit["lead"]][::-1], earlier[: block["lead"]][::-1])
                         on = _agreeing(words[hit["lead"] :], earlier[block["lead"] :])
                         if back + on >= self.window:
-                            spans.append((hit["chunk"], hit["start"] - back, hit["start"] + on))
+                            spans.append((hit["chunk"], hit["start"] - back, hit["start"] + on, _NOTHING))
             if len(spans) >= 10_000:
                 yield _span_columns(spans)
                 spans = []
         yield _span_columns(spans)
 
     def crowded_windows(self, number: int, rows: pa.Table, anchors: pa.Table) -> Columns:
-        """Every window around an occurrence of a crowded anchor, under its name.
+        """The windows around the occurrences of crowded anchors. Only the chunk's first of each name has a `doc_id`.
 
-        One that an earlier text of this very chunk has is known to be `repeated`. It travels under a name of its own.
+        Those in later texts are repeats in any case, and those in the same text follow the first. Both kinds travel
+        under names of their own.
         """
         chunk = _Chunk(rows)
         hits, _ = self._hits(chunk, anchors, crowded=True)
@@ -193,15 +203,19 @@ class _Search:
         order = np.argsort(high, kind="stable")
         high, low, doc_ids, starts = (values[order].view(np.int64) for values in (high, low, doc_ids, starts))
         first = is_first(high) | is_first(low)
-        repeated = doc_ids > doc_ids[first][np.cumsum(first) - 1]
+        leaders = np.flatnonzero(first)[np.cumsum(first) - 1]
+        later = doc_ids > doc_ids[leaders]
+        following = ~first & ~later
+        sure_starts, sure_ends = runs(covered(starts[later], starts[later] + self.window, len(chunk.words)))
+        unnamed = np.concatenate([sure_starts, starts[following]])
         return {
-            "high": np.where(repeated, number, high),
-            "low": np.where(repeated, starts, low),
-            "doc_id": doc_ids,
-            "repeated": repeated,
+            "high": np.concatenate([high[first], np.full(len(unnamed), number)]),
+            "low": np.concatenate([low[first], unnamed]),
+            "doc_id": pa.concat_arrays([pa.array(doc_ids[first]), pa.nulls(len(unnamed), pa.int64())]),
             "chunk": number,
-            "start": starts,
-            "end": starts + self.window,
+            "start": np.concatenate([starts[first], unnamed]),
+            "end": np.concatenate([starts[first] + self.window, sure_ends, starts[following] + self.window]),
+            "follows": np.concatenate([np.full(first.sum() + len(sure_starts), _NOTHING), starts[leaders[following]]]),
         }
 
     def _keys(self, chunk: _Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -220,18 +234,27 @@ class _Search:
         return starts[at], keys[at]
 
 
+def _comes_after(ordered: np.ndarray, equals: int) -> np.ndarray:
+    """Which values have so many equal ones before them."""
+    flags = np.zeros(len(ordered), bool)
+    flags[equals:] = ordered[equals:] == ordered[: len(flags[equals:])]
+    return flags
+
+
 def _agreeing(words: list[bytes], others: list[bytes]) -> int:
     return len(words) if words == others else sum(takewhile(bool, map(eq, words, others)))
 
 
 def _span_columns(spans: list[tuple[int, int, int]]) -> Columns:
-    return dict(zip(("chunk", "start", "end"), np.array(spans, np.int64).reshape(-1, 3).T, strict=True))
+    return dict(zip(("chunk", "start", "end", "follows"), np.array(spans, np.int64).reshape(-1, 4).T, strict=True))
 
 
 def _cut(_: int, rows: pa.Table, spans: pa.Table) -> Columns:
     chunk = _Chunk(rows)
     words, texts = chunk.words, chunk.texts.cast(pa.binary()).to_pylist()
-    removed = covered(spans["start"].to_numpy(), spans["end"].to_numpy(), len(words))
+    starts, ends, follows = (spans[name].to_numpy() for name in ("start", "end", "follows"))
+    holds = np.isin(follows, np.append(starts[follows == _NOTHING], _NOTHING))
+    removed = covered(starts[holds], ends[holds], len(words))
     counts, merged = np.bincount(words.owners[removed], minlength=len(texts)), [[]] * len(texts)
     for row in np.flatnonzero(counts):
         own = removed[words.offsets[row] : words.offsets[row + 1]]
