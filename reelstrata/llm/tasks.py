@@ -75,7 +75,9 @@ def annotate(rows: DataFrame, measure: Callable[..., Columns], schema: str, text
 
     def measured(*inputs: pa.Array) -> pa.Array:
         parts = (_batch(measure(*(column[piece] for column in inputs)), layout) for piece in pieces(inputs[0]))
-        return pa.concat_arrays([pa.array([], pa.struct(layout)), *(part.to_struct_array() for part in parts)])
+        joined = pa.concat_arrays([pa.array([], pa.struct(layout)), *(part.to_struct_array() for part in parts)])
+        _return_free_memory()
+        return joined
 
     # Spark would run a deterministic function a second time for a filter on its results.
     function = F.arrow_udf(measured, fields).asNondeterministic()
@@ -90,7 +92,12 @@ def map_batches(
     """`mapInArrow` for work that yields plain columns."""
     ship_package(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(columns, layout) for columns in work(batches)), schema)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, layout) for columns in work(batches))
+        _return_free_memory()
+
+    return rows.mapInArrow(results, schema)
 
 
 def map_groups(
@@ -109,6 +116,12 @@ def map_groups(
     return both.applyInArrow(lambda value, own, other: result(value, own, other), schema)
 
 
+def _return_free_memory() -> None:
+    """Spark keeps several idle Python workers per core, and each would hold on to all the memory it ever used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     size = max(len(values) for values in columns.values() if not isinstance(values, int))
     full = {name: np.full(size, values) if isinstance(values, int) else values for name, values in columns.items()}
