@@ -2,7 +2,8 @@ WITH words AS (
     SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place, len(list) AS size
     FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM documents)
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
+    SELECT *, string_agg(word, ' ')
+        OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
     FROM words
 ), dated AS (
     SELECT doc_id, word, place, place + 49 <= size AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
