@@ -22,7 +22,8 @@ from reelstrata.llm.minhash import PARITY_WORDS, band_keys, band_width, parities
 from reelstrata.llm.positions import row_hash
 from reelstrata.llm.tasks import Columns, map_batches, pieces
 from reelstrata.operators.components import connected_components
-from reelstrata.operators.joins import lookup, tiled_join
+from reelstrata.operators.joins import PAIRS_PER_TILE, lookup, tiled_join
+from reelstrata.session import task_count
 from reelstrata.storage.scratch import materialize, release
 
 SHINGLE_WORDS = 5
@@ -198,7 +199,10 @@ def _pairs_across_components(hopeful: DataFrame, least: Fraction) -> DataFrame:
     sides = F.explode(F.when(in_main, F.lit([False])).otherwise(F.lit([False, True])))
     larger = hopeful.select("shingle", sides.alias("in_main"), own.alias("a"))
     smaller = hopeful.where(_can_be_smaller(least)).select("shingle", in_main.alias("in_main"), own.alias("b"))
-    pairs = tiled_join(larger, smaller, ["shingle", "in_main"]).where("a.component != b.component and a.size >= b.size")
+    # Tiles shrink with a task's share of the rows, so that more tasks always shorten a common shingle's part.
+    edge = max(hopeful.count() // (8 * task_count(hopeful.sparkSession)), 16)
+    pairs = tiled_join(larger, smaller, ["shingle", "in_main"], pairs_per_tile=min(edge**2, PAIRS_PER_TILE))
+    pairs = pairs.where("a.component != b.component and a.size >= b.size")
     differing = sum(F.expr(f"bit_count(a.parity[{word}] ^ b.parity[{word}])") for word in range(PARITY_WORDS))
     sizes = F.col("a.size"), F.col("b.size")
     at_most = F.least("a.at_most", "b.at_most", F.shiftright(sum(sizes) - differing, 1))
