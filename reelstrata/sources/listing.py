@@ -66,9 +66,9 @@ def with_lines(ranges: DataFrame, root: str) -> DataFrame:
             lines = file.read(max(row["end"] - file.tell(), 0))
             if lines and not lines.endswith(b"\n"):
                 lines += file.readline()
-            lines = lines if row["begin"] else lines.removeprefix(BOM_UTF8)
-            closed = lines if lines[-1:] in b"\n" else lines + b"\n"
-            return {**row, "begin": file.tell() - len(lines), "lines": closed}
+            begin = file.tell() - len(lines)
+        lines = lines if begin else lines.removeprefix(BOM_UTF8)
+        return {**row, "begin": begin, "lines": lines + b"\n" if lines and not lines.endswith(b"\n") else lines}
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

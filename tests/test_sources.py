@@ -105,6 +105,13 @@ def test_any_values_come_back_as_they_were_written(spark, tmp_path, split_above)
     assert_same_rows(files.records().select("recordNumber", "expectedFields"), [(number, 2) for number in range(301)])
 
 
+@pytest.mark.parametrize("split_above", [0, 12, 10**12])
+def test_a_byte_order_mark_costs_no_record(spark, tmp_path, split_above):
+    root = write_files(tmp_path, {"c/titles.csv": "\N{BYTE ORDER MARK}id\na\nb\nc\nd\n"})
+    records = LandedFiles.find(spark, root, split_above).records()
+    assert_same_rows(records.select("recordNumber", "record"), enumerate(["id", *"abcd"]))
+
+
 def test_a_large_file_is_shared_out_despite_stray_quotes_and_invalid_bytes(spark, tmp_path):
     (tmp_path / "c").mkdir()
     (tmp_path / "c/titles.csv").write_bytes(b"id,title,type\n" + b'tm1,A 5" Reel,"\xff\n\xff\xff\xff"\n' * 2000)
