@@ -84,10 +84,7 @@ class KeyedTable:
         which makes the retry of a stream's batch harmless; by default the next free number is taken. Once there are
         many revisions, those before this one are folded into one.
         """
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        changes = changes.select(*self.base.schema.names, *self.sequence_by, DELETED)
-        numbers = self.revision_numbers()
+        changes, numbers = self._conformed(changes), self.revision_numbers()
         revision = max(numbers, default=_BEFORE_ALL) + 1 if revision is None else revision
         if numbers:
             self.revisions.write_partition(revision, changes)
@@ -127,11 +124,11 @@ class KeyedTable:
         def wanted(among: DataFrame) -> DataFrame:
             return among if only is None else having_key(among, only, only.columns, nulls_match=True)
 
-        changes = None if pending is None else pending.withColumn(REVISION, F.lit(AFTER_ALL))
+        changes = None if pending is None else self._conformed(pending).withColumn(REVISION, F.lit(AFTER_ALL))
         if self._is_revised():
             # The partition filter also makes Spark measure the changes: if they are few, the base is not shuffled.
             stored = self.revisions.read().where(F.col(REVISION) < before)
-            changes = stored if changes is None else stored.union(changes.select(*stored.columns))
+            changes = stored if changes is None else stored.unionByName(changes)
         if changes is None:
             return wanted(rows)
         merged = self._merged_sql(rows.columns, "{rows}", "{changes}")
@@ -156,6 +153,13 @@ class KeyedTable:
         """The revisions that apply."""
         return list(map(int, self.revisions.partition_values())) if self._is_revised() else []
 
+    def _conformed(self, changes: DataFrame) -> DataFrame:
+        """Changes with just the stored columns. One of the table's that they lack is null."""
+        schema = self.base.schema
+        defaults = {field.name: F.lit(None).cast(field.dataType) for field in schema} | {DELETED: F.lit(False)}
+        filled = changes.withColumns({name: value for name, value in defaults.items() if name not in changes.columns})
+        return filled.select(*schema.names, *self.sequence_by, DELETED)
+
     def _generation(self) -> str:
         """Names the last overwrite. Revisions count only if they were made under the same name."""
         return self.base.notes()["generation"]

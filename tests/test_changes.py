@@ -6,7 +6,8 @@ from unittest.mock import patch
 import pytest
 
 from reelstrata.plans import changes, gold, history, reports
-from reelstrata.plans.bronze import from_export
+from reelstrata.plans.bronze import Landing, from_export
+from reelstrata.plans.refresh import refresh_from_landing
 from reelstrata.plans.snapshot import Snapshot
 from reelstrata.plans.steps import run_steps
 from reelstrata.sources.exports import SCHEMAS
@@ -19,6 +20,7 @@ from tests.helpers import (
     frame,
     settings,
     write_exports,
+    write_files,
 )
 
 
@@ -96,3 +98,12 @@ def test_a_delivery_of_one_row_reads_only_its_buckets(spark, exports):
     scans = re.findall(r"FileScan parquet \w+\.\w+\.(\w+)\[.*PartitionFilters: \[(.*?)\]", "\n".join(plans))
     assert {table for table, _ in scans} == {"titles_by_id", "titles_by_film", "ratings_by_id", "credits_of_directors"}
     assert all(re.search(r"key_bucket#\d+L = \d", condition) for _, condition in scans)
+
+
+def test_changes_lack_the_further_columns_of_landed_titles(spark, lake, tmp_path):
+    root = write_files(tmp_path, {"c/titles.csv": "id,title,type,Studio\ntm1,Dawn,MOVIE,North\ntm2,Ebb,MOVIE,South\n"})
+    refresh_from_landing(lake, Landing(root, by_name=True))
+    raw = frame(spark, SCHEMAS["title_changes"], [change(1, id="tm1", type="MOVIE", title="Dusk")])
+    changes.apply_changes(lake, changes.clean_changes(raw))
+    assert_same_rows(lake.titles.read().select("title", "studio"), [("Dusk", None), ("Ebb", "South")])
+    assert_same_rows(lake.movies.read().select("title"), [("Dusk",), ("Ebb",)])
