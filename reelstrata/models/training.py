@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.operators.joins import lookup, tiled_join
+from reelstrata.operators.joins import lookup, spread
 from reelstrata.operators.ranking import first_per_key, highest, lowest
 from reelstrata.storage.scratch import materialize, materialize_all
 
 # Logarithms are whole multiples of one part in this many, so that sums do not depend on the order of their terms.
 _LOG_UNIT = 1_000_000
+_LABELS_PER_LIST = 1000
 
 
 def held_out() -> Column:
@@ -31,23 +32,28 @@ def classify(examples: DataFrame, tokens: DataFrame, smoothing: float) -> DataFr
     examples, tokens = materialize_all(examples, tokens.groupBy("id", "token").agg(F.count("*").alias("times")))
     teaching = training_rows(examples)
     seen = lookup(tokens, teaching, ["id"], "inner").groupBy("token", "known").agg(F.sum("times").alias("both"))
-    sizes = teaching.groupBy("known").count().withColumn("label", F.monotonically_increasing_id())
-    seen, labels = materialize_all(seen, sizes)
-
-    totals = {name: seen.groupBy(name).agg(F.sum("both").alias(f"{name}Total")) for name in ("token", "known")}
-    counts = lookup(lookup(seen, totals["token"], ["token"]), totals["known"].join(labels, "known"), ["known"])
-    lift = F.col("both") / F.col("knownTotal") / F.col("tokenTotal") * seen.agg(F.sum("both")).scalar()
-    gains = materialize(counts.select("token", "label", _log(1 + (1 - smoothing) / smoothing * lift).alias("gain")))
-
-    evidence = tiled_join(tokens, gains, ["token"]).selectExpr("id", "label", "times * gain AS gain")
-    commonest = labels.orderBy(F.desc("count"), "known").limit(1).select("label").scalar()
-    votes = evidence.union(examples.select("id", commonest, F.lit(0)))
-    scored = lookup(votes.groupBy("id", "label").agg(F.sum("gain").alias("gain")), labels, ["label"], "inner")
-    score = F.col("gain") + _log(F.col("count"))
-    scored = scored.select("id", F.col("known").alias("predicted"), score.alias("score"))
-    best = first_per_key(scored, ["id"], highest("score") + lowest("predicted"))
+    seen, priors = materialize_all(seen, teaching.groupBy("known").agg(_log(F.count("*")).alias("prior")))
+    commonest = priors.orderBy(F.desc("prior"), "known").select(F.struct("known", "prior")).limit(1).scalar()
+
+    evidence = lookup(spread(tokens, "id"), _gains(seen, priors, smoothing), ["token"], "inner")
+    votes = evidence.select("id", "times", F.inline("gains")).selectExpr("id", "known", "prior", "times * gain AS gain")
+    fallback = examples.select("id", commonest.alias("label")).select("id", "label.*", F.col("label.prior"))
+    scored = votes.groupBy("id", "known", "prior").agg((F.col("prior") + F.sum("gain")).alias("score")).union(fallback)
+    best = first_per_key(scored, ["id"], highest("score") + lowest("known")).selectExpr("id", "known AS predicted")
     return examples.join(best, "id", "left").select("id", "known", held_out().alias("heldOut"), "predicted")
 
 
+def _gains(seen: DataFrame, priors: DataFrame, smoothing: float) -> DataFrame:
+    """Per `token`, lists of bounded length of the labels that it favours, and by how much."""
+    lists = F.ceil(F.count("*") / _LABELS_PER_LIST).alias("lists")
+    by_token = seen.groupBy("token").agg(F.sum("both").alias("ofToken"), lists)
+    by_label = seen.groupBy("known").agg(F.sum("both").alias("ofLabel")).join(priors, "known")
+    lift = F.col("both") / F.col("ofLabel") / F.col("ofToken") * seen.agg(F.sum("both")).scalar()
+    counts = lookup(lookup(seen, by_token, ["token"]), by_label, ["known"])
+    gains = counts.withColumn("gain", _log(1 + (1 - smoothing) / smoothing * lift))
+    listed = gains.groupBy("token", F.pmod(F.xxhash64("known"), F.col("lists")).alias("list"))
+    return materialize(listed.agg(F.collect_list(F.struct("known", "prior", "gain")).alias("gains")))
+
+
 def _log(value: Column) -> Column:
     return (F.log(value) * _LOG_UNIT).cast("bigint")

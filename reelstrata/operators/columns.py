@@ -66,8 +66,9 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def infer_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Give string columns the narrowest type that loses none of their values, at the cost of a pass over them."""
-    types = rows.agg(*(lossless_type(column(name)) for name in names)).first()
-    return rows.withColumns({name: column(name).cast(dtype) for name, dtype in zip(names, types, strict=True)})
+    values = rows.select(F.posexplode(F.array(*map(column, names))).alias("index", "value"))
+    types = values.groupBy("index").agg(lossless_type(F.col("value"))).collect()
+    return rows.withColumns({names[index]: column(names[index]).cast(dtype) for index, dtype in types})
 
 
 def prefer(rows: DataFrame, preferred: Mapping[str, str]) -> DataFrame:

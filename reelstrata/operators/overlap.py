@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstrata.operators.joins import lacking_key, lookup, tiled_join
 from reelstrata.storage.scratch import materialize
 
-CROWD_SIZE = 64
+CROWD_SIZE = 128
 
 
 def overlapping_pairs(memberships: DataFrame, at_least: int, crowd_size: int = CROWD_SIZE) -> DataFrame:

@@ -137,7 +137,7 @@ def test_doubling_a_cast_inside_larger_ones_does_not_quadruple_the_candidates(sp
 
 def test_a_company_that_shares_many_crowds_is_counted_exactly(spark):
     rows = [(member, group) for member in range(70) for group in range(12)]
-    pairs = overlapping_pairs(frame(spark, "member int, title int", rows), 3)
+    pairs = overlapping_pairs(frame(spark, "member int, title int", rows), 3, crowd_size=64)
     assert rows_of(pairs.groupBy("shared").count()) == [(12, 70 * 69 // 2)]
 
 
