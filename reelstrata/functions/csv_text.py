@@ -18,8 +18,8 @@ def records(text: Column, *, span_lines: bool = True) -> Column:
 
 
 def first_record(text: Column) -> Column:
-    """The first of the `records`, or null if there is none."""
-    return F.regexp_substr(text, F.lit(_RECORD))
+    """The first of the `records`, or '' if there is none."""
+    return F.regexp_extract(text, _RECORD, 0)
 
 
 def fields(record: Column) -> Column:

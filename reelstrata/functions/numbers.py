@@ -14,7 +14,7 @@ _DECIMAL = r"([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?"
 _SCALED = rf"\A{_DECIMAL}[KM]?\z"
 # Numbers without a plus sign or needless zeros, which a cast would lose.
 _PLAIN_INTEGER = r"0|-?[1-9]\d*+"
-_PLAIN_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.(?:0|\d*[1-9]))?"
+_PLAIN_DECIMAL = r"-?(?=\.?\d)(?:0|[1-9]\d*+)?(?:\.(?:0|\d*[1-9]))?"
 _DOUBLE_DIGITS = 15
 _BIGINT_DIGITS = 19
 # Text this short stays below 10^15 even in millions, so a double holds its whole part exactly.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.functions import csv_text
+from reelstrata.functions.text import non_empty
 from reelstrata.sources.datasets import dataset_files
 from reelstrata.storage import files
 
@@ -16,7 +17,8 @@ from reelstrata.storage import files
 def archived_headers(archive: DataFrame) -> DataFrame:
     """What `LandedFiles.headers` would say of the restored files."""
     text = F.concat(F.ltrim("content", F.lit("\N{BYTE ORDER MARK}")), F.lit("\n"))
-    return dataset_files(archive).select("path", "dataset", csv_text.names(csv_text.first_record(text)).alias("header"))
+    header = csv_text.names(non_empty(csv_text.first_record(text)))
+    return dataset_files(archive).select("path", "dataset", header.alias("header"))
 
 
 def restore_files(archive: DataFrame, root: str) -> None:
