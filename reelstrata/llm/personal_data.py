@@ -1,5 +1,6 @@
 """Finding and masking personal data: patterns propose spans, validators confirm them, nearby words adjust the score."""
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,10 @@ CONTEXT_WEIGHT = 0.3
 # Words that suggest a number or key belongs to a thing rather than to a person.
 DOUBTING_WORDS = frozenset("checksum commit dummy example invoice isbn order sample serial sku version".split())
 
+_CARD_WORDS = "amex card credit debit mastercard visa"
+_PHONE_WORDS = "call fax mobile phone tel telephone"
+_HOST_WORDS = "address client host ip server"
+_LONG_NUMBER = "[0-9][ 0-9-]{14}"
 _FOUND = "spans array<struct<kind: string, start: long, end: long, score: double>>, masked_text string"
 
 
@@ -38,6 +43,9 @@ class Recogniser:
 
     Group 1 of `pattern` is the span. A match without that group only skips a run in which no span can start, which
     keeps the search linear. Texts without the `hint`, an RE2 pattern that every span implies, are not searched.
+
+    A pattern may run on, as from an account number into `EUR`. If the recogniser `shortens`, a match that is not
+    confirmed loses its last words until it is. A `fallback` counts only where no other span covers it.
     """
 
     kind: str
@@ -46,16 +54,29 @@ class Recogniser:
     score: float
     confirms: Callable[[str], bool] = bool
     supporting_words: str = ""
+    shortens: bool = False
+    fallback: bool = False
 
     def find(self, text: str) -> Iterator[Span]:
-        """The leftmost matches that do not overlap and are confirmed. A failed one is not tried again shorter."""
+        """The confirmed matches from left to right, each scored by the words around it."""
         for match in re.finditer(self.pattern, text):
-            if match[1] and self.confirms(match[1]):
-                start, end = match.span(1)
+            found = match[1]
+            while found and not self.confirms(found):
+                found = found.rpartition(" ")[0].rstrip(" (.-") if self.shortens else None
+            if found:
+                start, end = match.start(1), match.start(1) + len(found)
                 around = f"{text[max(start - CONTEXT_CHARS, 0) : start]} {text[end : end + CONTEXT_CHARS]}"
-                nearby = set(re.findall(r"[^\W\d_]+", around.lower()))
-                lean = bool(nearby & set(self.supporting_words.split())) - bool(nearby & DOUBTING_WORDS)
-                yield Span(self.kind, start, end, round(min(max(self.score + lean * CONTEXT_WEIGHT, 0.0), 1.0), 6))
+                yield Span(self.kind, start, end, self._score_amid(around))
+
+    def _score_amid(self, around: str) -> float:
+        """Part of a nearby address, as in `order@example.org`, casts no doubt."""
+        supported = not _words(around).isdisjoint(self.supporting_words.split())
+        doubted = not _words(re.sub(r"[\w-]+(?:[.@][^\W\d][\w-]*)+", " ", around)).isdisjoint(DOUBTING_WORDS)
+        return round(min(max(self.score + (supported - doubted) * CONTEXT_WEIGHT, 0.0), 1.0), 6)
+
+
+def _words(text: str) -> set[str]:
+    return set(re.findall(r"[^\W\d_]+", text.lower()))
 
 
 def _digits(text: str) -> str:
@@ -83,6 +104,15 @@ def _is_ip(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in text.split("."))
 
 
+def _is_ipv6(text: str) -> bool:
+    """With under three groups, as in `a::b` or `1::2`, it is more likely program code."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return False
+    return len(re.findall("[^:]+", text)) >= 3
+
+
 def _is_phone(text: str) -> bool:
     return 10 <= len(_digits(text)) <= 15
 
@@ -96,7 +126,7 @@ def _looks_random(text: str) -> bool:
     return bool(_digits(text)) and len(set(text)) >= 6
 
 
-# The first five score so high that no context dismisses them. The last three count only with a supporting word.
+# From a score of 0.8 on, no context dismisses a span. Below 0.5, it counts only with a supporting word.
 RECOGNISERS = (
     Recogniser(
         "email",
@@ -105,16 +135,25 @@ RECOGNISERS = (
         score=0.9,
         supporting_words="contact email mail mailto",
     ),
-    Recogniser("ip", r"([0-9]+(?:\.[0-9]+){3})|[0-9]+", "[0-9]", 0.8, _is_ip, "address client host ip server"),
-    Recogniser("card", r"([0-9](?:[ -]?[0-9])+)", "[0-9]", 0.85, _is_card, "amex card credit debit mastercard visa"),
-    Recogniser("phone", r"(\+[0-9][ ().0-9-]+[0-9])", "[0-9]", 0.8, _is_phone, "call fax mobile phone tel telephone"),
+    Recogniser("ip", r"([0-9]+(?:\.[0-9]+){3})|[0-9]+", "[0-9]", 0.8, _is_ip, _HOST_WORDS),
+    Recogniser("card", r"([0-9](?:[ -]?[0-9])+)", "[0-9]", 0.85, _is_card, _CARD_WORDS),
+    Recogniser("phone", r"(\+[0-9][ ().0-9-]+[0-9])", "[0-9]", 0.8, _is_phone, _PHONE_WORDS),
     Recogniser(
         "iban",
-        r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
-        hint="[0-9]",
+        r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)",
+        hint="[A-Z]{2}[0-9]{2}",
         score=0.9,
         confirms=passes_mod_97,
         supporting_words="account bank iban transfer",
+        shortens=True,
+    ),
+    Recogniser(
+        "ipv6",
+        r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?!:?\w)",
+        hint=":[0-9A-Fa-f]*:",
+        score=0.8,
+        confirms=_is_ipv6,
+        supporting_words=_HOST_WORDS,
     ),
     Recogniser(
         "ssn",
@@ -129,7 +168,7 @@ RECOGNISERS = (
         r"\+[0-9][ ().0-9-]+|(?<![\w.-])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![\w-])",
         hint="[0-9]",
         score=0.4,
-        supporting_words="call fax mobile phone tel telephone",
+        supporting_words=_PHONE_WORDS,
     ),
     Recogniser(
         "secret",
@@ -139,6 +178,35 @@ RECOGNISERS = (
         confirms=_looks_random,
         supporting_words="apikey authorization key passwd password pwd secret token",
     ),
+    # Cards and phone numbers that stand next to other digits, such as an expiry date or a second number.
+    Recogniser(
+        "embedded_card",
+        r"(?<![\w.-])([0-9]{15,16})(?![\w-])",
+        hint=_LONG_NUMBER,
+        score=0.6,
+        confirms=_is_card,
+        supporting_words=_CARD_WORDS,
+        fallback=True,
+    ),
+    Recogniser(
+        "embedded_card",
+        r"\b(?=([0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))\b)",
+        hint=_LONG_NUMBER,
+        score=0.4,
+        confirms=_is_card,
+        supporting_words=_CARD_WORDS,
+        fallback=True,
+    ),
+    Recogniser(
+        "embedded_phone",
+        r"(\+[0-9][ ().0-9-]{8,30}[0-9])\b",
+        hint="[0-9]",
+        score=0.6,
+        confirms=_is_phone,
+        supporting_words=_PHONE_WORDS,
+        shortens=True,
+        fallback=True,
+    ),
 )
 
 
@@ -176,8 +244,13 @@ def find_spans(
     text: str, recognisers: Sequence[Recogniser] = RECOGNISERS, least_score: float = LEAST_SCORE
 ) -> list[Span]:
     """The spans of one text that score high enough, in order."""
-    found = (span for recogniser in recognisers for span in recogniser.find(text) if span.score >= least_score)
-    return sorted(found, key=lambda span: span.start)
+    found = [(span, each.fallback) for each in recognisers for span in each.find(text) if span.score >= least_score]
+    spans, covered_to = [], 0
+    for span, fallback in sorted(found, key=lambda entry: (entry[0].start, entry[1])):
+        if not fallback or span.end > covered_to:
+            spans.append(span)
+            covered_to = max(covered_to, span.end)
+    return spans
 
 
 def masked(text: str, spans: Sequence[Span]) -> str:

@@ -48,6 +48,19 @@ def test_the_commonest_kinds_are_found_in_any_context(text):
         ("4111-1111-1111-1111 or 4111-1111-1111-1112", "[CARD] or 4111-1111-1111-1112"),
         ("to GB82 WEST 1234 5698 7654 32 now", "to [IBAN] now"),
         ("to GB83WEST12345698765432 now", "to GB83WEST12345698765432 now"),
+        ("IBAN BE68 5390 0754 7034 BIC GKCCBEBB", "IBAN [IBAN] BIC GKCCBEBB"),
+        ("pay ES91 2100 0418 4502 0005 1332 EUR 50", "pay [IBAN] EUR 50"),
+        ("BE68 5390 0754 7034 BE68 5390 0754 7034", "[IBAN] [IBAN]"),
+        ("card 4111 1111 1111 1111 12/27", "card [EMBEDDED_CARD] 12/27"),
+        ("amex 2026 3782-822463-10005 123", "amex 2026 [EMBEDDED_CARD] 123"),
+        ("rows 4111 1111 1111 1111 1234", "rows 4111 1111 1111 1111 1234"),
+        ("4111111111111112 4111111111111111", "4111111111111112 [EMBEDDED_CARD]"),
+        ("serial 4111111111111111 2026", "serial 4111111111111111 2026"),
+        ("+1 (555) 010-0199 (555) 010-0198", "[EMBEDDED_PHONE] 010-0198"),
+        ("+1 (555) 010-0199 192.168.10.20", "[EMBEDDED_PHONE] [IP]"),
+        ("+1 (555) 010-0199 - 192.168.10.20", "[EMBEDDED_PHONE] - [IP]"),
+        ("from 2001:db8::8a2e:370:7334: refused", "from [IPV6]: refused"),
+        ("x[1::2] at 10:30:59 in face::add", "x[1::2] at 10:30:59 in face::add"),
         ("SSN 078-05-1120", "SSN [SSN]"),
         ("part 078-05-1120", "part 078-05-1120"),
         ("SSN 666-05-1120", "SSN 666-05-1120"),
@@ -55,6 +68,8 @@ def test_the_commonest_kinds_are_found_in_any_context(text):
         ("call about order 555-010-0199", "call about order 555-010-0199"),
         ("call +1 (555) 010-0199", "call [PHONE]"),
         ('token = "9f8e7d6c5b4a3f2e1d0c"', 'token = "[SECRET]"'),
+        ("ann@example.org token=9f8e7d6c5b4a3f2e1d0c", "[EMAIL] token=[SECRET]"),
+        ("an example token=9f8e7d6c5b4a3f2e1d0c", "an example token=9f8e7d6c5b4a3f2e1d0c"),
         ("id=9f8e7d6c5b4a3f2e1d0c", "id=9f8e7d6c5b4a3f2e1d0c"),
         ("root@10.0.0.1!", "[EMAIL]!"),
     ],
@@ -70,7 +85,7 @@ def test_context_moves_the_score():
 
 def test_long_runs_take_linear_time():
     started = time.process_time()
-    for run in ("a", "1", "1.", "1 ", "a.", "=a", "+1 "):
+    for run in ("a", "1", "1.", "1 ", "a.", "=a", "+1 ", "1:", "1234 "):
         find_spans(run * 100_000 + " @ " + "9" * 5000 + ".1.1.1")
     assert time.process_time() - started < 20
 
