@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstrata.llm.arrays import GOLDEN, laid_out, offsets_of, ranges
-from reelstrata.llm.tasks import Columns, annotate, map_batches, pieces
+from reelstrata.llm.tasks import Columns, annotate, map_batches, pieces, valid_text
 from reelstrata.llm.words import LETTERS, SPACE
 
 UNDETERMINED = "und"
@@ -49,7 +49,7 @@ def learn_languages(labelled: DataFrame, most_languages: int = MOST_LANGUAGES) -
     Rows without a language or without a letter teach nothing, and repeated rows count each time. More than
     `most_languages` languages are an error. Other columns are ignored.
     """
-    examples = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(F.isnotnull("lang"))
+    examples = labelled.select(F.col("lang").cast("string"), valid_text()).where(F.isnotnull("lang"))
     if (found := examples.select("lang").distinct().count()) > most_languages:
         raise ValueError(f"{found} languages are more than {most_languages}")
 

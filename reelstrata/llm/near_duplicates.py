@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelstrata.llm.arrays import as_lists, rows_as_lists
 from reelstrata.llm.minhash import PARITY_WORDS, band_keys, band_width, parities, shingle_sets, signatures
 from reelstrata.llm.positions import row_hash
-from reelstrata.llm.tasks import Columns, map_batches, pieces
+from reelstrata.llm.tasks import Columns, map_batches, pieces, valid_text
 from reelstrata.operators.components import connected_components
 from reelstrata.operators.joins import PAIRS_PER_TILE, lookup, tiled_join
 from reelstrata.session import task_count
@@ -74,7 +74,7 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float) -> DataFram
     if not 0 < similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
     least = Fraction(similarity).limit_denominator(10_000)
-    texts = docs.select(_origin(), F.col("text").cast("string"))
+    texts = docs.select(_origin(), valid_text())
     sketches = materialize(_sketches(texts, shingle_words, band_width(similarity, MISS_RATE)))
     equal_sets = sketches.where("n_shingles > 0").groupBy("digest", "buckets")
     merged = equal_sets.agg(F.min("origin").alias("origin"), F.count("*").alias("copies"))

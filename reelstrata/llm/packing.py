@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelstrata.llm.arrays import as_binary, offsets_of, ranges
 from reelstrata.llm.positions import cell, cell_sizes, hash_stretch, row_hash, with_position
-from reelstrata.llm.tasks import Columns, map_batches, pieces
+from reelstrata.llm.tasks import Columns, map_batches, pieces, valid_text
 from reelstrata.llm.tokens import ID_BYTES, encoder_for, share_tokenizer
 from reelstrata.session import task_count
 from reelstrata.storage.scratch import materialize
@@ -51,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
                 "ids": as_binary(ids, offsets_of(lengths)),
             }
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     return map_batches(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 

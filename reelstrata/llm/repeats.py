@@ -37,7 +37,7 @@ from reelstrata.llm.arrays import (
     runs,
     window_hashes,
 )
-from reelstrata.llm.tasks import Columns, map_batches, map_groups
+from reelstrata.llm.tasks import Columns, map_batches, map_groups, valid_text
 from reelstrata.llm.words import Words
 from reelstrata.session import task_count
 
@@ -68,7 +68,7 @@ def remove_repeats(
     A null or empty text has no words and stays as it is. Rows that share an id are not earlier than each other, and a
     row without an id is neither earlier nor later than any. No rows give no rows. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     size = texts.agg(F.sum(F.ifnull(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     search = _Search(window, max(math.ceil(size / chunk_bytes), task_count(docs.sparkSession)), crowd)
     chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), search.parts))

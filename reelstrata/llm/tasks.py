@@ -64,6 +64,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text as Python can decode it. Spark's strings may hold bytes that are not UTF-8, and these become U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def annotate(rows: DataFrame, measure: Callable[..., Columns], schema: str, text: str, *more: Column) -> DataFrame:
     """Add the columns of `schema`, which `measure` computes from pieces of the texts and of `more` columns.
 
@@ -82,7 +87,7 @@ def annotate(rows: DataFrame, measure: Callable[..., Columns], schema: str, text
     # Spark would run a deterministic function a second time for a filter on its results.
     function = F.arrow_udf(measured, fields).asNondeterministic()
     result = unused_name(rows, "measured")
-    with_result = rows.withColumn(result, function(F.col(text).cast("string"), *more))
+    with_result = rows.withColumn(result, function(valid_text(text), *more))
     return with_result.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from reelstrata.llm.arrays import as_binary, offsets_of
 from reelstrata.llm.grammar import Grammar
 from reelstrata.llm.positions import cell, cell_sizes, with_position
-from reelstrata.llm.tasks import Columns, TaskFolder, map_batches, pieces
+from reelstrata.llm.tasks import Columns, TaskFolder, map_batches, pieces, valid_text
 from reelstrata.llm.tokens import ID_TYPE, Encoder, encoder_for, share_tokenizer
 from reelstrata.session import task_count
 from reelstrata.storage.scratch import materialize, release
@@ -107,7 +107,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shar
             "part": [TaskContext.get().partitionId()] * len(byte_counts),
         }
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     ordered = texts.repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id", "text")
     written = materialize(map_batches(ordered, write, f"{_INDEX}, part int"))
     shards = written.select("*", cell(F.lit(0), F.col("part")))
