@@ -13,8 +13,8 @@ from itertools import combinations, pairwise, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstrata.operators.joins import lookup, spread, tiled_join
-from reelstrata.storage.scratch import materialize, materialize_all
+from reelstrata.operators.joins import having_key, lookup, spread, tiled_join
+from reelstrata.storage.scratch import materialize, release
 
 MAX_EDITS = 2
 _SEGMENTS = 6
@@ -59,9 +59,12 @@ def candidate_pairs(
     ]
     candidates = []
     while sides:
-        signed = _signed(sides[0], _PROBE_CUTS), _signed(sides[1], _KNOWN_CUTS)
-        shared = materialize(_shared_signatures(*signed, signature_cost))
-        settled, sides = materialize_all(*(_among(rows, shared) for rows in signed)), []
+        # Each side is signed once. Of the probes' many signatures, only those that meet a known text are stored.
+        offered = materialize(_signed(sides[1], _KNOWN_CUTS))
+        met = materialize(having_key(_signed(sides[0], _PROBE_CUTS), offered, ["_signature"]))
+        shared = materialize(_shared_signatures(met, offered, signature_cost))
+        settled, sides = [met, materialize(_among(offered, shared))], []
+        release(offered)
         if not (crowded := shared.where("crowded")).isEmpty():
             sides = [_among(rows, crowded) for rows in settled]
             settled = [_among(rows, shared.where(~F.col("crowded"))) for rows in settled]
