@@ -112,8 +112,10 @@ def contending_pairings(titles: DataFrame, ratings: DataFrame, rating_origin: Se
     """
     kind = ["imdbId", F.isnull("ratedScore"), F.isnull("ratedVotes")]
     order = highest("ratedScore", "ratedVotes") + lowest("movieLink", *rating_origin)
-    contenders = first_per_key(_offers(ratings, *rating_origin), kind, order)
-    return _preferring_ratings(lookup(_keyed(titles), contenders, ["imdbId"]))
+    contenders = first_per_key(_offers(ratings, *rating_origin), kind, order).withColumnRenamed("imdbId", "ratedId")
+    # Titles without an `imdbId` would all meet in one task. They get keys of their own, which no lower-case id equals.
+    scattered = _keyed(titles).withColumn("ratedId", F.coalesce("imdbId", F.concat(F.lit("NONE"), "id")))
+    return _preferring_ratings(lookup(scattered, contenders, ["ratedId"]).drop("ratedId"))
 
 
 def pairing_order() -> list[Column]:

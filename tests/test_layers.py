@@ -12,7 +12,15 @@ from reelstrata.plans.snapshot import Snapshot
 from reelstrata.quality.audit import AuditError, check_gold
 from reelstrata.sources.datasets import CREDITS, MERGED
 from reelstrata.storage.tables import MissingTableError
-from tests.helpers import assert_matches_plain_sql, assert_same_rows, executed_plan, frame, rows_of, write_files
+from tests.helpers import (
+    assert_matches_plain_sql,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    rows_of,
+    settings,
+    write_files,
+)
 from tests.sample import GOLD_ROWS, LANDED_FILES, REPORT_ROWS
 
 
@@ -110,3 +118,13 @@ def test_one_id_on_very_many_titles_and_ratings_does_not_yield_their_product(spa
     rows = spark.range(100_000).withColumns(shared)
     ratings = rows.withColumns({"movieLink": F.lit("link"), "fileYear": F.lit("2020")})
     assert gold.contending_pairings(rows, ratings).count() == 200_000
+
+
+def test_titles_without_a_ratings_id_are_shared_out(spark):
+    rows = spark.range(4000).withColumns({"imdbScore": F.lit(5.0), "imdbVotes": F.lit(1)})
+    ratings = rows.withColumns({"imdbId": F.lit("tt1"), "movieLink": F.lit("link"), "fileYear": F.lit("2020")})
+    titles = rows.withColumn("imdbId", F.when(F.col("id") == 0, "tt1"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        tasks = gold.contending_pairings(titles, ratings).groupBy(F.spark_partition_id())
+        _, sizes, rated = zip(*rows_of(tasks.agg(F.count("*"), F.count("movieLink"))), strict=True)
+    assert (sum(sizes), sum(rated)) == (4000, 1) and max(sizes) < 1000
