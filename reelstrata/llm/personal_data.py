@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -117,6 +118,15 @@ def _is_phone(text: str) -> bool:
     return 10 <= len(_digits(text)) <= 15
 
 
+def _is_several_phones(text: str) -> bool:
+    """Whether the words make an international number and then national ones, of 9 to 11 digits each."""
+    ends = set()
+    for digits in accumulate(len(_digits(word)) for word in text.split()):
+        if 10 <= digits <= 15 or not ends.isdisjoint(range(digits - 11, digits - 8)):
+            ends.add(digits)
+    return digits > 15 and digits in ends
+
+
 def _is_social_security_number(text: str) -> bool:
     area, group, serial = map(int, text.split("-"))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
@@ -197,6 +207,15 @@ RECOGNISERS = (
         supporting_words=_CARD_WORDS,
         fallback=True,
     ),
+    Recogniser(
+        "embedded_phone",
+        r"(\+[0-9][ ()0-9-]+[0-9])(?!\w|\.[0-9])",
+        hint="[0-9]",
+        score=0.6,
+        confirms=_is_several_phones,
+        supporting_words=_PHONE_WORDS,
+        fallback=True,
+    ),
     Recogniser(
         "embedded_phone",
         r"(\+[0-9][ ().0-9-]{8,30}[0-9])\b",

@@ -56,7 +56,11 @@ def test_the_commonest_kinds_are_found_in_any_context(text):
         ("rows 4111 1111 1111 1111 1234", "rows 4111 1111 1111 1111 1234"),
         ("4111111111111112 4111111111111111", "4111111111111112 [EMBEDDED_CARD]"),
         ("serial 4111111111111111 2026", "serial 4111111111111111 2026"),
-        ("+1 (555) 010-0199 (555) 010-0198", "[EMBEDDED_PHONE] 010-0198"),
+        ("+1 (555) 010-0199 (555) 010-0198", "[EMBEDDED_PHONE]"),
+        ("+44 20 7946 0958 020 7946 0959 020 7946 0960.", "[EMBEDDED_PHONE]."),
+        ("+1 (555) 010-0199 555-010-0198 192.168.10.20", "[EMBEDDED_PHONE] [IP]"),
+        ("+1 (555) 010-0199 2026-01-05", "[EMBEDDED_PHONE] 2026-01-05"),
+        ("+1 (555) 010-0199 4111111111111111", "[EMBEDDED_PHONE] [EMBEDDED_CARD]"),
         ("+1 (555) 010-0199 192.168.10.20", "[EMBEDDED_PHONE] [IP]"),
         ("+1 (555) 010-0199 - 192.168.10.20", "[EMBEDDED_PHONE] - [IP]"),
         ("from 2001:db8::8a2e:370:7334: refused", "from [IPV6]: refused"),
