@@ -12,17 +12,19 @@ from reelstrata.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_table
 from reelstrata.llm.tokens import tokenizer_file
 from reelstrata.storage.scratch import materialize, release
 
-# Low enough for a text that is evenly in two languages.
-LEAST_LANGUAGE_SCORE = 0.4
+# Low enough for a short text that two languages explain equally well.
+LEAST_LANGUAGE_COVERAGE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not clearly in a language learned from the labelled ones, and fill in missing labels.
+    """Drop documents that are not clearly in languages learned from the labelled ones, and fill in missing labels.
 
-    Null texts and those without a letter go, and so does everything if no document is labelled.
+    A text may mix any number of them. Null texts, those without a letter and those mostly in an unknown script go, and
+    so does everything if no document is labelled.
     """
-    judged = with_languages(_wrapped(docs), learn_languages(docs)).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return _unwrapped(judged, lang=F.coalesce("doc.lang", "lang_pred"))
+    judged = with_languages(_wrapped(docs), learn_languages(docs))
+    known = judged.where(F.col("coverage") >= LEAST_LANGUAGE_COVERAGE)
+    return _unwrapped(known, lang=F.coalesce("doc.lang", "lang_pred"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 Each language is a distribution over hashed byte n-grams, counted over all labelled texts. A text is read as short
 segments, each in one language. Expectation-maximisation estimates the languages' shares of the segments, and languages
 join the text's set, the largest first, for as long as each raises the likelihood by more than a penalty.
+
+Chance, under which all n-grams are equally likely, takes part like a language. It gets the segments that no learned
+language explains, which would otherwise all go to the one that fits least badly.
 """
 
 from collections import defaultdict
@@ -76,15 +79,19 @@ def learn_languages(labelled: DataFrame, most_languages: int = MOST_LANGUAGES) -
 
 
 def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add each whole text's `languages` with their shares, its main language `lang_pred`, and that one's `score`.
+    """Add each whole text's `languages` with their shares, its main language `lang_pred`, a `score` and `coverage`.
+
+    The score is the main language's share, and the coverage that of all its languages. Both are lowered as far as a
+    language outside the set explains the main language's passages as well. Passages in an unknown script, and
+    gibberish, count for no language. A text of nothing else has no `languages` and score 0, and `lang_pred` names the
+    nearest.
 
-    The score is the main language's share, lowered as far as a language outside the set explains the text as well. A
-    text that is null or has no letter is `und` with score 0, and so are all texts if the model knows no language. A tie
-    goes to the first language by name. Each row is judged on its own; columns of the three new names are replaced, and
-    all others stay.
+    A text that is null or has no letter is `und` with score 0, and so are all texts if the model knows no language. A
+    tie goes to the first language by name. Each row is judged on its own; columns of the four new names are replaced,
+    and all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
+    schema = "lang_pred string, score double, coverage double, languages array<struct<lang: string, share: double>>"
     return annotate(docs, lambda texts: _identify(texts, shared.value), schema, text)
 
 
@@ -109,7 +116,7 @@ def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _segment_scores(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """The log-likelihood of each segment (column) in each language (row), and the number of each text's segments."""
+    """Each segment's (column) log-likelihood in each language (row) and last by chance; how many each text has."""
     grams, offsets = _grams(texts)
     counts = np.maximum(np.diff(offsets) // _SEGMENT_BYTES, 1)
     starts = np.repeat(offsets[:-1], counts) + ranges(np.zeros_like(counts), counts) * _SEGMENT_BYTES
@@ -118,8 +125,12 @@ def _segment_scores(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray,
         own = edges[first : first + _SEGMENTS_AT_ONCE + 1]
         per_byte = sum(model.log_probabilities.take(hashes[own[0] : own[-1]], axis=0) for hashes in grams)
         scores.append(np.add.reduceat(per_byte, own[:-1] - own[0]))
+    # An n-gram of each order starts at every byte but the last few of a text.
+    n_grams = np.diff(edges) * len(_ORDERS)
+    n_grams[np.cumsum(counts) - 1] -= sum(_ORDERS) - len(_ORDERS)
+    with_chance = np.vstack([*np.concatenate(scores).T, n_grams * -np.log(2**_GRAM_BITS)])
     # The n-grams overlap, so each byte has been counted several times.
-    return np.ascontiguousarray(np.concatenate(scores).T, np.float64) / sum(_ORDERS), counts
+    return with_chance / sum(_ORDERS), counts
 
 
 def fit_shares(likelihoods: np.ndarray, counts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,8 +152,8 @@ def select_shares(likelihoods: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The shares within the set of languages that has the best penalised likelihood; the others get none."""
     every = np.ones((len(likelihoods), len(counts)), bool)
     ranks = np.argsort(np.argsort(-fit_shares(likelihoods, counts, every)[0], axis=0, kind="stable"), axis=0)
-    shares = (ranks == 0) * 1.0
-    best = (np.add.reduceat(np.log(likelihoods), offsets_of(counts)[:-1], axis=1) * shares).sum(axis=0)
+    alone = np.add.reduceat(np.log(likelihoods), offsets_of(counts)[:-1], axis=1)
+    shares, best = np.eye(len(likelihoods))[:, alone.argmax(axis=0)], alone.max(axis=0)
     growing = np.arange(len(counts))
     for size in range(2, len(likelihoods) + 1):
         wider, fit = fit_shares(likelihoods, counts, ranks[:, growing] < size)
@@ -155,18 +166,29 @@ def select_shares(likelihoods: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return shares
 
 
+def _certainty(likelihoods: np.ndarray, counts: np.ndarray, shares: np.ndarray, main: np.ndarray) -> np.ndarray:
+    """The main language's probability against the learned ones outside the set, on the segments that fall to it."""
+    joint = np.repeat(shares, counts, axis=1) * likelihoods
+    of_main = np.repeat(main, counts), np.arange(counts.sum())
+    leads = np.log(likelihoods / likelihoods[of_main]) * (joint[of_main] / joint.sum(axis=0))
+    rivals = np.where(shares == 0, np.add.reduceat(leads, offsets_of(counts)[:-1], axis=1), -np.inf)[:-1]
+    return np.exp(-np.logaddexp.reduce(rivals, axis=0, initial=0.0))
+
+
 def _identify(texts: pa.Array, model: LanguageModel) -> Columns:
-    predicted, score, mixtures = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
+    predicted, mixtures = [UNDETERMINED] * len(texts), [[]] * len(texts)
+    score, coverage = np.zeros((2, len(texts)))
     rows = np.flatnonzero(_has_letter(texts))
     if len(rows) and model.languages:
         scores, counts = _segment_scores(texts.take(rows), model)
-        shares = select_shares(np.maximum(np.exp(scores - scores.max(axis=0)), _LEAST_RATIO), counts)
-        main = shares.argmax(axis=0)
-        whole = np.add.reduceat(scores, offsets_of(counts)[:-1], axis=1)
-        rivals = np.where(shares == 0, whole - whole[main, np.arange(len(rows))], -np.inf)
-        score[rows] = np.minimum(shares.max(axis=0), 1) * np.exp(-np.logaddexp.reduce(rivals, axis=0, initial=0.0))
-        for row, own in zip(rows, shares.T.tolist(), strict=True):
+        likelihoods = np.maximum(np.exp(scores - scores.max(axis=0)), _LEAST_RATIO)
+        with_chance = select_shares(likelihoods, counts)
+        shares, whole = with_chance[:-1], np.add.reduceat(scores[:-1], offsets_of(counts)[:-1], axis=1)
+        main = np.where(shares.any(axis=0), shares.argmax(axis=0), whole.argmax(axis=0))
+        certainty = _certainty(likelihoods, counts, with_chance, main)
+        score[rows], coverage[rows] = np.minimum([shares.max(axis=0), shares.sum(axis=0)], 1) * certainty
+        for row, own, language in zip(rows, shares.T.tolist(), main, strict=True):
             present = (entry for entry in zip(model.languages, own, strict=True) if entry[1] > 0)
             mixtures[row] = sorted(present, key=lambda entry: -entry[1])
-            predicted[row] = mixtures[row][0][0]
-    return {"lang_pred": predicted, "score": score, "languages": mixtures}
+            predicted[row] = model.languages[language]
+    return {"lang_pred": predicted, "score": score, "coverage": coverage, "languages": mixtures}

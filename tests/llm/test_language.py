@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from reelstrata.llm.language import fit_shares, learn_languages, with_languages
+from reelstrata.llm.language import fit_shares, learn_languages, select_shares, with_languages
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 
@@ -58,6 +58,32 @@ def test_odd_texts_are_judged_each_on_its_own(spark, model):
     assert all(0 <= score <= 1 for _, score in verdicts.values()) and verdicts[texts[-1]][0] == "st"
 
 
+def test_text_in_no_learned_language_counts_for_none(spark, model):
+    known, greek = speech("ka", 7, 200), "αυτό είναι ένα κείμενο στα ελληνικά " * 10
+    texts = [greek, "これは日本語で書かれた文章です", "qzx vvkj wpqq zzxk jjqv " * 9, f"{known} {greek}"]
+    *unknown, mixed = with_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [(row.score, row.coverage, row.languages) for row in unknown] == [(0.0, 0.0, [])] * 3
+    assert all(row.lang_pred in model.languages for row in unknown)
+    share = pytest.approx(len(known) / len(mixed.text.encode()), abs=0.03)
+    assert (mixed.lang_pred, mixed.score, list(map(tuple, mixed.languages))) == ("ka", share, [("ka", share)])
+
+
+def test_a_single_language_is_chosen_by_likelihood_not_by_share():
+    likelihoods = np.array([[1, 1, 1e-4], [0.1, 0.1, 1]])
+    assert select_shares(likelihoods, np.array([3])).ravel().tolist() == [0, 1]
+
+
+def test_a_mixed_text_is_not_doubted_for_a_language_that_has_a_little_of_each(spark):
+    rows = [(language, speech(language, 0, 3000)) for language in SYLLABLES]
+    borrowing = learn_languages(frame(spark, LABELLED, [*rows, ("st", speech("ka", 1, 300) + speech("cy", 1, 300))]))
+    texts = [f"{speech('ka', 2, 300)} {speech('cy', 2, 120)}"]
+    texts.append(f"{speech('ka', 3, 180)} {speech('cy', 3, 100)} {speech('st', 3, 160)}")
+    two, three = with_languages(documents(spark, enumerate(texts)), borrowing).orderBy("doc_id").collect()
+    assert [entry.lang for entry in two.languages] == ["ka", "cy"]
+    assert two.score == pytest.approx(two.languages[0].share)
+    assert three.score < 0.4 and (two.coverage, three.coverage) == pytest.approx((1, 1))
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = learn_languages(frame(spark, LABELLED, [("b", "same words"), ("a", "same words")]))
     assert rows_of(with_languages(documents(spark, [(1, "same")]), twins).select("lang_pred", "score")) == [("a", 0.5)]

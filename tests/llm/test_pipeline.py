@@ -18,9 +18,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         6: f"{speech('ka', 3, 30)} {item}",
         7: f"{long_story}\n{item}",
         8: f"{speech('st', 4, 60)} ann@example.org",
+        9: "αυτό είναι ένα κείμενο στα ελληνικά " * 10,
         None: speech("ka", 5, 40),
     }
-    langs = {7: "st", 8: None}
+    langs = {7: "st", 8: None, 9: None}
     rows = [(doc_id, text, langs.get(doc_id, "ka"), None, len(text or "")) for doc_id, text in texts.items()]
     folder = write_corpus(tmp_path, documents=[*rows, rows[0]], benchmark=[(1, item), (None, None)])
     docs = with_clashing_columns(read_table(spark, folder, "documents"), "doc", "score", "contaminated", "spans", "row")
