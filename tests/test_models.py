@@ -158,6 +158,26 @@ def test_neighbours_are_scored_alike_in_one_row_and_by_joins(spark):
     assert_same_rows(nearest_neighbours(items, held.repartition(5), 4, longest_vector=3), found)
 
 
+@pytest.mark.parametrize("options", [{}, {"bands": 2, "bucket_size": 4, "longest_vector": 7, "tile_edge": 16}])
+def test_neighbours_among_common_traits_are_those_of_comparing_all_pairs(spark, options):
+    chance = random.Random(4)
+    sets = [set(chance.sample(range(24), chance.randint(2, 8))) for _ in range(900)]
+    sets += [{0, 1, 2}] * 100 + [{3, 4, -n} for n in range(1, 100)] + [{50}, {50, 51}, {52}, set()]
+    traits = dict(enumerate(chance.sample(sets, len(sets))))
+    holders = Counter(trait for own in sets for trait in own)
+    weights = {trait: round(math.log1p(len(sets) / count) ** 2 * 256) for trait, count in holders.items()}
+    norms = {item: math.sqrt(sum(map(weights.get, own))) or 1 for item, own in traits.items()}
+    expected = []
+    for a, own in traits.items():
+        scores = {b: sum(map(weights.get, own & traits[b])) / (norms[a] * norms[b]) for b in traits if b != a}
+        best = sorted(scores, key=scores.get, reverse=True)[:5]
+        expected += [(a, b, scores[b], place) for place, b in enumerate(best, 1)]
+
+    items = frame(spark, "item bigint", [(item,) for item in traits])
+    held = frame(spark, "item bigint, trait bigint", [(item, trait) for item in traits for trait in traits[item]])
+    assert_same_rows(nearest_neighbours(items, held.withColumn("trait", F.xxhash64("trait")), 5, **options), expected)
+
+
 def test_no_bucket_of_equal_items_is_paired_whole(spark):
     profiles = spark.range(5000).select(F.col("id").alias("item"), F.lit([0.1, 0.2]).alias("draws"))
     assert bucketed(profiles, 20).groupBy("bucket").count().agg(F.max("count")).first()[0] < 50
