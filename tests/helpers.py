@@ -121,3 +121,10 @@ def executed_plan(rows: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

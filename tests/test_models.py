@@ -12,7 +12,7 @@ from reelstrata.models import queries
 from reelstrata.operators.neighbours import bucketed, nearest_neighbours
 from reelstrata.plain_sql import plain_sql
 from reelstrata.sources.exports import read_export
-from tests.helpers import assert_same_rows, frame, rows_of, sql_rows, write_exports
+from tests.helpers import assert_same_rows, frame, rows_of, shuffled_bytes, sql_rows, write_exports
 
 TITLES = f"({plain_sql('silver_titles')})"
 LABELS = {
@@ -178,6 +178,23 @@ def test_neighbours_among_common_traits_are_those_of_comparing_all_pairs(spark,
     assert_same_rows(nearest_neighbours(items, held.withColumn("trait", F.xxhash64("trait")), 5, **options), expected)
 
 
+def test_weak_neighbours_are_found_without_shuffling_traits_over_and_over(spark):
+    chance = np.random.default_rng(7)
+    has = chance.random((3000, 900)) < 5 / np.arange(6, 906)
+    has[:20] = chance.random((20, 900)) < 0.8
+    weights = np.round(np.log1p(len(has) / has.sum(axis=0)) ** 2 * 256)
+    norms = np.sqrt(has @ weights)
+    scores = has * weights @ has.T / np.outer(norms, norms)
+    np.fill_diagonal(scores, -1)
+    best = np.argsort(-scores, kind="stable")[:, :5].tolist()
+    expected = [(a, b, float(scores[a, b]), place) for a, own in enumerate(best) for place, b in enumerate(own, 1)]
+
+    held = frame(spark, "item bigint, trait bigint", np.argwhere(has).tolist()).withColumn("trait", F.xxhash64("trait"))
+    before = shuffled_bytes(spark)
+    assert_same_rows(nearest_neighbours(spark.range(len(has)).toDF("item"), held, 5), expected)
+    assert 0 < (shuffled_bytes(spark) - before) / has.sum() < 250
+
+
 def test_no_bucket_of_equal_items_is_paired_whole(spark):
     profiles = spark.range(5000).select(F.col("id").alias("item"), F.lit([0.1, 0.2]).alias("draws"))
     assert bucketed(profiles, 20).groupBy("bucket").count().agg(F.max("count")).first()[0] < 50
