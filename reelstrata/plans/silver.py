@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelstrata.functions.numbers import integer, scaled_count
 from reelstrata.functions.text import link_id
 from reelstrata.operators.columns import cast_columns, rename_columns, trim_text
+from reelstrata.operators.distinct import distinct_rows
 from reelstrata.plans.bronze import bronze_table
 from reelstrata.plans.steps import Step, run_steps
 from reelstrata.sources.datasets import CREDITS, MERGED, TITLES, Dataset
@@ -96,6 +97,10 @@ class SilverSpec(NamedTuple):
         """The distinct cleaned rows. Cleaning comes first, so copies that differ only in padding become one."""
         return self.clean(bronze.drop(*ORIGIN)).distinct()
 
+    def rows_of_stored(self, bronze: DataFrame) -> DataFrame:
+        """The same `rows` of a stored table, which is read several times so that little of it is shuffled."""
+        return distinct_rows(self.clean(bronze.drop(*ORIGIN)))
+
 
 def silver_specs(lake: Lakehouse, years: Years = RATING_YEARS) -> dict[str, SilverSpec]:
     """The three silver tables by name. The ratings provider's other two datasets end in bronze."""
@@ -108,7 +113,7 @@ def silver_specs(lake: Lakehouse, years: Years = RATING_YEARS) -> dict[str, Silv
 
 def silver_step(lake: Lakehouse, spec: SilverSpec) -> Step:
     """The step that fills one silver table from its stored bronze table."""
-    return Step(spec.table, lambda: spec.rows(bronze_table(lake, spec.source).read()))
+    return Step(spec.table, lambda: spec.rows_of_stored(bronze_table(lake, spec.source).read()))
 
 
 def silver_steps(lake: Lakehouse, years: Years = RATING_YEARS) -> list[Step]:

@@ -11,6 +11,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from reelstrata.storage import files
 
 _FOLDERS = ("even", "odd")
+# Left to itself Spark compresses Parquet lightly and text not at all. Other formats keep their own defaults.
+_CODECS = {"parquet": "zstd", "json": "gzip", "csv": "gzip", "xml": "gzip"}
 
 
 class MissingTableError(LookupError):
@@ -101,7 +103,7 @@ class Table:
         self._restamp(folder)
         for value in emptied:
             nothing = rows.drop(column).limit(0)
-            nothing.write.format(file_format).mode("overwrite").save(f"{folder}/{column}={value}")
+            self._file_writer(nothing, file_format).save(f"{folder}/{column}={value}")
         self._writer(rows, file_format, "dynamic").save(folder)
         self.spark.catalog.recoverPartitions(self.name)
         self._restamp(folder)
@@ -110,7 +112,7 @@ class Table:
         """Make `rows` the whole content of one partition of a table that is partitioned by a number."""
         (column,) = self.partition_by
         self.create_if_absent(StructType([*rows.schema, StructField(column, IntegerType())]))
-        rows.write.format(self._stored()["format"]).mode("overwrite").save(f"{self.folder}/{column}={number:d}")
+        self._file_writer(rows, self._stored()["format"]).save(f"{self.folder}/{column}={number:d}")
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({column} = {number:d})")
 
     def register(self) -> None:
@@ -128,8 +130,15 @@ class Table:
         if self.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def _file_writer(self, rows: DataFrame, file_format: str) -> DataFrameWriter:
+        """A writer of compressed files. A codec that the session sets for the format comes first."""
+        writer, name = rows.write.format(file_format).mode("overwrite"), file_format.lower()
+        if name not in _CODECS or self.spark.conf.get(f"spark.sql.{name}.compression.codec", None):
+            return writer
+        return writer.option("compression", _CODECS[name])
+
     def _writer(self, rows: DataFrame, file_format: str, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = self._file_writer(rows, file_format).option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
     def _folder(self, version: int) -> str:

@@ -13,7 +13,7 @@ from reelstrata.storage.keyed import KeyedTable
 from reelstrata.storage.lakehouse import Lakehouse, Namespaces
 from reelstrata.storage.scratch import materialize, release, shared_folder
 from reelstrata.storage.tables import MissingTableError, Table
-from tests.helpers import assert_same_rows, executed_plan, frame
+from tests.helpers import assert_same_rows, executed_plan, frame, settings
 
 
 def reopened(lake: Lakehouse) -> Lakehouse:
@@ -61,14 +61,32 @@ def test_a_failed_overwrite_leaves_the_earlier_rows_readable_by_name(spark, lake
 def test_readers_need_not_know_the_format(spark, lake):
     rows = [(2**63 - 1, "", None, "2010"), (None, 'a\r\n"ü"', None, "2011"), (0, None, None, "2011")]
     later = reopened(lake)
-    for file_format in ("orc", "json", "parquet"):
+    for file_format, ending in (("orc", "orc"), ("json", "json.gz"), ("parquet", "parquet")):
         table = replace(lake, file_format=file_format).ratings
         table.overwrite(frame(spark, "a bigint, b string, c double, fileYear string", rows))
-        assert all(path.endswith(file_format) for path in spark.table(table.name).inputFiles())
+        assert all(path.endswith(ending) for path in spark.table(table.name).inputFiles())
         assert_same_rows(spark.table(table.name), rows)
         assert_same_rows(later.ratings.read(), rows)
 
 
+def test_json_tables_take_less_room_than_their_values(spark, lake):
+    table = replace(lake, file_format="json").table("bronze", "t", ("part",))
+    rows = spark.range(20_000).select("id", F.lit("a value of 20 bytes.").alias("text"))
+    table.overwrite(rows.withColumn("part", F.lit(0)))
+    table.replace_partitions(rows.withColumn("part", F.lit(1)))
+    table.write_partition(2, rows)
+    assert table.read().count() == 60_000
+    assert sum(Path(path.removeprefix("file:")).stat().st_size for path in table.read().inputFiles()) < 60_000 * 5
+
+
+def test_the_codec_of_the_session_comes_first(spark, lake):
+    table = lake.table("bronze", "t")
+    for chosen, ending in (({}, ".zstd.parquet"), ({"spark.sql.parquet.compression.codec": "gzip"}, ".gz.parquet")):
+        with settings(spark, chosen):
+            table.overwrite(spark.range(3))
+        assert {path.endswith(ending) for path in table.read().inputFiles()} == {True}
+
+
 def test_scratch_namespaces_go_when_python_ends(spark):
     with patch("atexit.register") as register:
         lake = Lakehouse.scratch(spark)
